@@ -41,7 +41,16 @@ COLUMNS = {
 HOT_CUSTOMER = 7
 ODD_TEXTS = [
     *("", " ", "NA", "Na", " lead", "trail ", "a,b", 'say "hi"', '"', '""', "back\\slash", "\\"),
-    *("two\nlines", "cr\rlf\r\n", "caf\u00e9", "cafe\u0301", "\uff5e", "\U0001f600", "#1", "x" * 5000),
+    *(
+        "two\nlines",
+        "cr\rlf\r\n",
+        "caf\u00e9",
+        "cafe\u0301",
+        "\uff5e",
+        "\U0001f600",
+        "#1",
+        "x" * 5000,
+    ),
 ]
 ODD_KEYS = [
     *(None, "", "NULL", "007", "7.0", "7.", "7.9", " 7 ", "+7", "-3", "-0.5", ".5", "1e2", "7\n"),
@@ -58,7 +67,19 @@ ODD_DATES = [
     *("2025-03-15 12:00:00", "2025-03-15T12:00:01", "2015-03-18 12:00:00", "2015-03-18"),
 ]
 ODD_DOCUMENTS = [
-    *(None, "", " ", "null", "7", '"text"', "[]", '[{"id_client":1}]', "{}", "{", "{'id_client':1}"),
+    *(
+        None,
+        "",
+        " ",
+        "null",
+        "7",
+        '"text"',
+        "[]",
+        '[{"id_client":1}]',
+        "{}",
+        "{",
+        "{'id_client':1}",
+    ),
     *('{"id_client":1} trailing', '{"id_client":1}{"id_client":2}', '{"id_client":1}}'),
     *('{"id_client":1,}', '{"id_client":1,"nom":"cut', '{"id_client":1', '{"id_client":1,"x":{}'),
     '{"id_client":"3","id_achat":"4","montant":"12.5","produit":"quoted numbers"}',
@@ -71,7 +92,9 @@ ODD_DOCUMENTS = [
 ]
 ODD_LOG_TIMES = [None, "", "2024-05-01", "2024-05-01T10:00", "2024-05-01 10:00:00"]
 ODD_LOG_TIMES += ["2024-05-01T10:00:00.", "2024-05-01T10:00:00.1234567", "2024-02-30T10:00:00"]
-COLLECTIONS = ["gold_kpis"] * 4 + ["gold_agg_jour", "gold_fact_achats", "GOLD_KPIS", "shop1_kpis", ""]
+COLLECTIONS = ["gold_kpis"] * 4 + [
+    "gold_agg_jour", "gold_fact_achats", "GOLD_KPIS", "shop1_kpis", ""
+]
 
 
 def write_snapshot(folder: Path, tables: dict[str, list]) -> None:
@@ -109,7 +132,9 @@ def _day(dice: random.Random) -> date:
 
 
 def _country(dice: random.Random) -> str | None:
-    return _mostly(dice, dice.choice(["Nord", "Nord", "Sud", "nord"]), [None, None, *ODD_TEXTS], 0.3)
+    return _mostly(
+        dice, dice.choice(["Nord", "Nord", "Sud", "nord"]), [None, None, *ODD_TEXTS], 0.3
+    )
 
 
 def _product(dice: random.Random) -> str | None:
@@ -147,7 +172,9 @@ def _raw_customer(dice: random.Random) -> list:
     return [
         _mostly(dice, str(dice.randrange(260)), ODD_KEYS),
         _mostly(dice, "Ada", [None, *ODD_TEXTS]),
-        _mostly(dice, address, [*spellings, None, "null", "at", "\uff20", "\u00c9@x", "\u00e9@x"], 0.3),
+        _mostly(
+            dice, address, [*spellings, None, "null", "at", "\uff20", "\u00c9@x", "\u00e9@x"], 0.3
+        ),
         _mostly(dice, str(_day(dice)), ODD_DATES, 0.25),
         _country(dice),
     ]
@@ -173,13 +200,17 @@ def _delivered(dice: random.Random, records: list[list]) -> list[tuple]:
 
 def _csv_line(dice: random.Random, values: list) -> str:
     texts = [(value or "").replace("\n", " ").replace("\r", " ") for value in values]
-    line = ",".join(_mostly(dice, text, ['"' + text.replace('"', '""') + '"'], 0.5) for text in texts)
+    line = ",".join(
+        _mostly(dice, text, ['"' + text.replace('"', '""') + '"'], 0.5) for text in texts
+    )
     damaged = ["", " ", ",", line + ",", line + ",extra", '"' + line, line[: len(line) // 2]]
     return _mostly(dice, line, damaged, 0.1)
 
 
 def _source_lines(dice: random.Random) -> list[tuple]:
-    files = {"empty/achats.csv": ["", ""], "notes.csv": ["a,b", "1,2"], "achats.csv.bak": ["a", "1"]}
+    files = {
+        "empty/achats.csv": ["", ""], "notes.csv": ["a,b", "1,2"], "achats.csv.bak": ["a", "1"]
+    }
     for name, fields, make in [
         ("clients", CUSTOMER_FIELDS, _raw_customer),
         ("achats", PURCHASE_FIELDS, _raw_purchase),
@@ -226,7 +257,9 @@ def _documents(dice: random.Random, customers: list[tuple]) -> list[tuple]:
 
 def _moment(dice: random.Random) -> datetime:
     """Times that often coincide, some in an hour that daylight saving skips, one before 1970."""
-    bases = [datetime(2024, 3, 10, 2, 30), datetime(2025, 3, 15, 11, 59), datetime(1969, 12, 31, 23, 59)]
+    bases = [
+        datetime(2024, 3, 10, 2, 30), datetime(2025, 3, 15, 11, 59), datetime(1969, 12, 31, 23, 59)
+    ]
     step = timedelta(seconds=dice.randrange(0, 120, 8), microseconds=dice.choice([0, 0, 1, 500000]))
     return dice.choice(bases) + step
 

@@ -7,9 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward import write_awkward_snapshot
-from tests.support import session_settings
+from tests.awkward import write_awkward_snapshot, write_snapshot
+from tests.support import AS_IF_LARGE, session_settings
 from tillhouse.session import build_session
+from tillhouse.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
@@ -45,12 +46,19 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_snapshot(folder, {})
+    return str(folder)
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lake:
+    return Lake.at(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: no broadcast, no merged partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -11,6 +11,11 @@ from pyspark.sql.types import StructType
 
 from tillhouse.runtime import small_table
 
+# Small inputs take the paths of large ones if nothing is broadcast and no partitions are merged.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 SPARK_TYPE_OF = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -71,6 +76,14 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write UTF-8 text files with their line ends as given, and return the folder."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 

@@ -55,27 +55,27 @@ def revenue_forecast(
 def _expected_weekly_revenue(weeks: int) -> Column:
     """Aggregate over the history: the chain's recent level, times last year's seasonal move."""
 
-    def weekly(measure: str, newest: int, length: int) -> Column:
-        return total(F.when(F.col("weeks_ago").between(newest, newest + length - 1), F.col(measure))) / length
+    def over(measure: str, newest: int, length: int) -> Column:
+        return total(
+            F.when(F.col("weeks_ago").between(newest, newest + length - 1), F.col(measure))
+        )
 
     weeks_known = F.max("weeks_ago") + 1
-    level = weekly("ca_total", 0, LEVEL_WEEKS) * LEVEL_WEEKS / F.least(weeks_known, F.lit(LEVEL_WEEKS))
-    move = F.try_divide(
-        weekly("ca_total", YEAR_WEEKS - weeks, weeks), weekly("ca_total", YEAR_WEEKS, LEVEL_WEEKS)
+    level = over("ca_total", 0, LEVEL_WEEKS) / F.least(weeks_known, F.lit(LEVEL_WEEKS))
+    level_last_year = over("ca_total", YEAR_WEEKS, LEVEL_WEEKS) / LEVEL_WEEKS
+    what_followed = over("ca_total", YEAR_WEEKS - weeks, weeks) / weeks
+    move = F.when(
+        weeks_known > YEAR_WEEKS + LEVEL_WEEKS, F.try_divide(what_followed, level_last_year)
     )
-    move = F.when(weeks_known > YEAR_WEEKS + LEVEL_WEEKS, move)
-    evidence = weekly("nb_achats", YEAR_WEEKS, LEVEL_WEEKS) * LEVEL_WEEKS
-    return level * _shrunk(move, F.lit(1.0), evidence)
+    return level * _shrunk(move, F.lit(1.0), over("nb_achats", YEAR_WEEKS, LEVEL_WEEKS))
 
 
 def _day_shares(history: DataFrame, days: Column) -> DataFrame:
     """Each country's ``share`` of the chain's week on each ``date`` in the array ``days``."""
     weight = F.pow(0.5, F.col("weeks_ago") / SHARE_HALF_LIFE_WEEKS)
     revenue = weight * F.col("ca_total")
-    week = F.struct(
-        total(revenue).alias("whole"),
-        F.array(*(total(F.when(F.weekday("date") == day, revenue)) for day in range(7))).alias("days"),
-    )
+    by_weekday = (total(F.when(F.weekday("date") == day, revenue)) for day in range(7))
+    week = F.struct(total(revenue).alias("whole"), F.array(*by_weekday).alias("days"))
 
     def weekday_share(of: str) -> Column:
         return F.try_divide(F.get(f"{of}.days", F.weekday("date")), f"{of}.whole")

@@ -95,7 +95,9 @@ def _product_probabilities(held: DataFrame, buyers: DataFrame) -> DataFrame:
 
 def _regroup(held: DataFrame, products: DataFrame) -> DataFrame:
     """Each buyer's one most likely group as ``tastes``, and their number of products."""
-    logs = products.select("produit", F.transform("probabilities", lambda p: F.log(p)).alias("logs"))
+    logs = products.select(
+        "produit", F.transform("probabilities", lambda p: F.log(p)).alias("logs")
+    )
     likelihoods = F.array(*(F.sum(F.col("logs")[taste]) for taste in range(TASTES)))
     best = F.array_position("likelihoods", F.array_max("likelihoods")).cast("int") - 1
     return materialize(
@@ -107,7 +109,9 @@ def _regroup(held: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _first_free_places(held: DataFrame, buyers: DataFrame, menus: DataFrame, count: int) -> DataFrame:
+def _first_free_places(
+    held: DataFrame, buyers: DataFrame, menus: DataFrame, count: int
+) -> DataFrame:
     """For each buyer, the first ``count`` places on their group's menu that they do not hold.
 
     Each of those lies at most ``count`` places after the top of the menu or after a held place,

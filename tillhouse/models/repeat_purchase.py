@@ -48,7 +48,10 @@ def _buyers_as_of(purchases: DataFrame, day: date, horizon: timedelta) -> DataFr
     return (
         purchases.where(F.col("date_achat") <= day + horizon)
         .groupBy("id_client")
-        .agg(F.array(*map(F.log1p, history)).alias("history"), F.bool_or(age < 0).alias("bought_again"))
+        .agg(
+            F.array(*map(F.log1p, history)).alias("history"),
+            F.bool_or(age < 0).alias("bought_again"),
+        )
         .where(F.col("history")[0].isNotNull())
     )
 
@@ -60,5 +63,6 @@ def _fitted_probability(lessons: DataFrame) -> Column:
         F.col("bought_again").cast("double").alias("label"),
     )
     model = LogisticRegression(regParam=REGULARISATION, tol=1e-4).fit(examples)
-    terms = (F.col("history")[i] * weight for i, weight in enumerate(model.coefficients.toArray().tolist()))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col("history")[index] * weight for index, weight in enumerate(weights))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -17,7 +17,9 @@ MAX_ITERATIONS = 100
 TOLERANCE = 0.01
 
 
-def customer_segments(purchases: DataFrame, today: date, segments: int = 5, seed: int = 1) -> DataFrame:
+def customer_segments(
+    purchases: DataFrame, today: date, segments: int = 5, seed: int = 1
+) -> DataFrame:
     """Every buyer's profile with a ``segment`` from 1 up, found by k-means.
 
     All three traits are heavily skewed, so buyers are compared on their logarithms, scaled to
@@ -34,4 +36,5 @@ def customer_segments(purchases: DataFrame, today: date, segments: int = 5, seed
     scaler = StandardScaler(inputCol="logs", outputCol="features", withMean=True)
     points = scaler.fit(logged).transform(logged)
     model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE).fit(points)
-    return model.transform(points).select(*profiles.columns, (F.col("prediction") + 1).alias("segment"))
+    segment = (F.col("prediction") + 1).alias("segment")
+    return model.transform(points).select(*profiles.columns, segment)

@@ -19,7 +19,9 @@ def holdings(purchases: DataFrame) -> DataFrame:
     return materialize(named.select("id_client", "produit").distinct(), "holdings")
 
 
-def product_pairs(purchases: DataFrame, min_buyers: int = 5, tile_size: int = TILE_SIZE) -> DataFrame:
+def product_pairs(
+    purchases: DataFrame, min_buyers: int = 5, tile_size: int = TILE_SIZE
+) -> DataFrame:
     """The pairs of products that at least ``min_buyers`` customers have both bought, with their
     ``lift``: how much more often than if the two were independent. All counts are exact.
 
@@ -88,8 +90,9 @@ def _count_together(coded: DataFrame, tile_size: int) -> DataFrame:
     blocks = coded.groupBy("id_client", F.floor(F.col("code") / tile_size).alias("block")).agg(
         F.collect_list("code").alias("codes")
     )
+    blocks = materialize(blocks, "baskets")
     rows = blocks.toDF("id_client", "row_block", "lows")
-    columns = blocks.toDF("id_client", "column_block", "highs")
+    columns = blocks.where(F.col("block") > 0).toDF("id_client", "column_block", "highs")
     off_diagonal = (
         rows.join(columns, "id_client")
         .where(F.col("row_block") < F.col("column_block"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import rules
 from tillhouse.functions.parsing import null_if_missing, parse_field
 from tillhouse.operators.columns import compute_once, require_columns, unused_name
+from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.quantiles import OrderStatistics
 from tillhouse.schemas import (
     CUSTOMERS,
@@ -48,7 +49,8 @@ def with_extra_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """
     if EXTRA_FIELDS not in raw.columns:
         return raw
-    names = raw.where(rules.all_present(dataset.required)).select(F.explode(F.map_keys(EXTRA_FIELDS)))
+    complete = raw.where(rules.all_present(dataset.required))
+    names = complete.select(F.explode(F.map_keys(EXTRA_FIELDS)))
     found = sorted(name for (name,) in names.distinct().take(MAX_EXTRA_COLUMNS + 1))
     if len(found) > MAX_EXTRA_COLUMNS:
         return raw.withColumn(EXTRA_FIELDS, F.to_json(EXTRA_FIELDS))
@@ -142,34 +144,24 @@ def valid_rows(screened: DataFrame) -> DataFrame:
     return screened.where(F.col(REJECTION).isNull()).drop(REJECTION)
 
 
+def keep_first(rows: DataFrame, key: str) -> DataFrame:
+    """The first row of each key in source order. ``dropDuplicates`` would keep any of them."""
+    return top_per_group(rows, [key], [SOURCE_ORDER], 1, "_position").drop("_position")
+
+
 def first_of_each_key(rows: DataFrame, key: str) -> DataFrame:
-    """Per key, the ``first`` row in source order as a struct, and its number of ``copies``.
+    """``keep_first`` as an aggregate: the ``first`` row as a struct, and its number of ``copies``.
 
-    As an aggregate this is reduced in every task before the shuffle, however often a key was
-    delivered, and it also runs on a stream.
+    This is a little slower, but it counts what it drops and it also runs on a stream.
     """
     return rows.groupBy(key).agg(
         F.min_by(F.struct("*"), SOURCE_ORDER).alias("first"), F.count("*").alias("copies")
     )
 
 
-def keep_first(rows: DataFrame, key: str) -> DataFrame:
-    """The first row of each key in source order. ``dropDuplicates`` would keep any of them."""
-    return first_of_each_key(rows, key).select("first.*")
-
-
-def clean(
-    raw: DataFrame, dataset: Dataset, as_of: datetime, only: Iterable[str] | None = None
-) -> DataFrame:
-    """The silver rows of a bronze table. Columns that the dataset does not know pass through.
-
-    :param only: the columns wanted beside the key. Spark cannot prune the others through
-        ``keep_first`` by itself.
-    """
-    valid = valid_rows(screen(raw, dataset, as_of))
-    if only is not None:
-        valid = valid.select(dataset.key, SOURCE_ORDER, *only)
-    return keep_first(valid, dataset.key)
+def clean(raw: DataFrame, dataset: Dataset, as_of: datetime) -> DataFrame:
+    """The silver rows of a bronze table. Columns that the dataset does not know pass through."""
+    return keep_first(valid_rows(screen(raw, dataset, as_of)), dataset.key)
 
 
 def _day_text(dataset: Dataset) -> Column:
@@ -177,9 +169,9 @@ def _day_text(dataset: Dataset) -> Column:
 
 
 def _screen(raw: DataFrame, dataset: Dataset, checks: dict[str, Column]) -> DataFrame:
-    typed = compute_once(
+    parsed = compute_once(
         with_all_fields(raw, dataset), typed_fields(dataset) | {"_day_text": _day_text(dataset)}
     )
-    return typed.withColumns(
+    return parsed.withColumns(
         {REJECTION: rules.first_broken(checks), dataset.day: F.col(dataset.day).cast("date")}
     ).drop("_day_text")

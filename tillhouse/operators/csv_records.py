@@ -29,26 +29,33 @@ def dataset_of(file_name: Column) -> Column:
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """``file_name``, ``dataset``, ``header_line`` and ``header`` names of each delivered file.
+    """One row per delivered file: its ``dataset``, its ``header_line`` and ``header`` names, and
+    where the dataset's fields (``positions``) and any others (``extra_positions``) stand in it.
 
     Files of neither dataset are left out. A header with broken quoting has no names, and so has
     a file of empty lines. The result is stored, because every later step joins it back.
     """
-    is_empty = F.col("line_text") == ""
-    first_lines = (
-        _dataset_lines(lines)
-        .groupBy("file_name")
-        .agg(F.coalesce(F.min(F.when(~is_empty, F.col("line_id"))), F.min("line_id")).alias("first"))
-    )
-    names = F.transform(split_fields(F.when(~is_empty, F.col("line_text"))), unquote)
+    lines = _dataset_lines(lines)
+    filled = F.col("line_text") != ""
+    first_line = F.coalesce(F.min(F.when(filled, F.col("line_id"))), F.min("line_id"))
+    first_lines = lines.groupBy("file_name").agg(first_line.alias("line_id")).select("line_id")
+
+    def position(name: Column) -> Column:
+        return F.array_position("header", name).cast("int") - 1
+
+    names = F.transform(split_fields(F.when(filled, F.col("line_text"))), unquote)
+    extra_names = F.array_except("header", _expected_names())
+    extra_positions = F.map_from_arrays(extra_names, F.transform(extra_names, position))
     headers = (
-        _dataset_lines(lines)
-        .join(first_lines.select(F.col("first").alias("line_id")), "line_id", "left_semi")
+        lines.join(materialize(first_lines, "first-lines"), "line_id", "left_semi")
+        .withColumn("header", F.coalesce(names, F.array()))
         .select(
             "file_name",
             "dataset",
             F.col("line_id").alias("header_line"),
-            F.coalesce(names, F.array()).alias("header"),
+            "header",
+            F.transform(_expected_names(), position).alias("positions"),
+            extra_positions.alias("extra_positions"),
         )
     )
     return materialize(headers, "headers")
@@ -72,12 +79,12 @@ def bronze_rows(records: DataFrame, dataset: Dataset) -> DataFrame:
     Fields that the dataset does not know go into the ``extra_fields`` map, so that the table
     has one schema whatever the shops send, even ``Montant`` beside ``montant``.
     """
-    extra_names = F.array_except("header", F.lit(list(dataset.fields)))
+    positions = F.col("positions")
     return records.where((F.col("dataset") == dataset.name) & ~F.col("malformed")).select(
         SOURCE_ORDER,
-        *(_field_named(F.lit(name)).alias(name) for name in dataset.fields),
+        *(_field_at(positions[index]).alias(name) for index, name in enumerate(dataset.fields)),
         "file_name",
-        F.map_from_arrays(extra_names, F.transform(extra_names, _field_named)).alias(EXTRA_FIELDS),
+        F.transform_values("extra_positions", lambda _, at: _field_at(at)).alias(EXTRA_FIELDS),
     )
 
 
@@ -95,7 +102,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("nb_records"), F.count_if("malformed").alias("nb_malformed"))
     )
-    expected = _by_dataset({name: list(dataset.fields) for name, dataset in DATASETS.items()})
+    expected = _expected_names()
     required = _by_dataset({name: dataset.required for name, dataset in DATASETS.items()})
     unexpected = F.filter("header", lambda name: ~F.array_contains(expected, name))
     return (
@@ -118,9 +125,13 @@ def _dataset_lines(lines: DataFrame) -> DataFrame:
     return named.where(F.col("dataset").isNotNull())
 
 
-def _field_named(name: Column) -> Column:
-    position = F.array_position("header", name).cast("int") - 1
-    return F.nullif(unquote(F.get("fields", position)), F.lit(""))
+def _field_at(position: Column) -> Column:
+    field = F.get("fields", position)
+    return F.when(~field.isin("", '""'), unquote(field))
+
+
+def _expected_names() -> Column:
+    return _by_dataset({name: list(dataset.fields) for name, dataset in DATASETS.items()})
 
 
 def _by_dataset(names: dict[str, list[str]]) -> Column:

@@ -13,7 +13,7 @@ from tillhouse.functions.rules import is_email
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.quantiles import OrderStatistics
-from tillhouse.runtime import materialize
+from tillhouse.runtime import for_each, materialize
 
 SCORE_LEVELS = 5
 
@@ -64,7 +64,8 @@ def rfm_scores(purchases: DataFrame, today: date) -> DataFrame:
         "score_f": F.col("nb_achats"),
         "score_m": to_cents("ca_total"),
     }
-    return profiles.withColumns({name: _score(profiles, merit) for name, merit in merits.items()})
+    scores = for_each(profiles.sparkSession, merits, lambda name: _score(profiles, merits[name]))
+    return profiles.withColumns(scores)
 
 
 def _score(profiles: DataFrame, merit: Column) -> Column:

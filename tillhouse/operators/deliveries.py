@@ -56,6 +56,7 @@ def upserted_customers(dimension: DataFrame, versions: DataFrame) -> DataFrame:
     A version replaces all attributes, even by null. Further columns of the dimension stay.
     """
     attributes = [name for name in CUSTOMERS.fields if name != CUSTOMERS.key]
+    delivered = versions.select("id_client", F.struct(*attributes).alias("_new"))
     old, new = F.col("_old"), F.col("_new")
     action = (
         F.when(old.isNull(), "inserted")
@@ -64,7 +65,7 @@ def upserted_customers(dimension: DataFrame, versions: DataFrame) -> DataFrame:
     )
     return (
         dimension.withColumn("_old", F.struct(*attributes))
-        .join(versions.select("id_client", F.struct(*attributes).alias("_new")), "id_client", "full")
+        .join(delivered, "id_client", "full")
         .withColumns({name: F.coalesce(new, old)[name] for name in attributes} | {"action": action})
         .drop("_old", "_new")
     )

@@ -76,7 +76,9 @@ def trim_until_stable(purchases: DataFrame) -> DataFrame:
         if cutoffs.isEmpty():
             break
         kept = lookup(ranks, cutoffs, "produit", spread_by="montant", how="inner")
-        kept = materialize(kept.where(amount <= F.col("cutoff")).drop("cutoff", "group_size"), "kept")
+        kept = materialize(
+            kept.where(amount <= F.col("cutoff")).drop("cutoff", "group_size"), "kept"
+        )
         sizes = kept.groupBy("produit").agg(F.max("at_or_below").alias("group_size"))
         ranks = lookup(kept, sizes, "produit", spread_by="montant", how="inner")
     return reduce(DataFrame.unionByName, settled).select(

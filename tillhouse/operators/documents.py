@@ -36,7 +36,8 @@ def with_document_fields(documents: DataFrame, schema: StructType) -> DataFrame:
     values = {
         name: parse_day(fields[name]) if name in dates else fields[name] for name in schema.names
     }
-    return parsed.where(F.col("_doc.complete") & fields.isNotNull()).withColumns(values).drop("_doc")
+    is_whole_object = F.col("_doc.complete") & fields.isNotNull()
+    return parsed.where(is_whole_object).withColumns(values).drop("_doc")
 
 
 def customer_changes(customers: DataFrame, documents: DataFrame) -> DataFrame:

@@ -3,15 +3,15 @@
 import math
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import periods_of
 
 # 2^15 HyperLogLog registers: at most 32 KB a day, for a standard error of 0.6%.
 SKETCH_PRECISION = 15
-# Frequent-item sketches of all tasks are merged in this many groups before the final merge.
-MERGE_GROUPS = 256
+# Buyers are divided among this many frequent-item sketches, so that no one task merges them all.
+BUYER_SKETCHES = 16
 BOX_QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
 
 
@@ -63,19 +63,17 @@ def frequent_buyers(purchases: DataFrame, share: float = 0.005, error: float = 0
     """Every buyer with at least ``share`` of the purchases, and none below ``share - error``.
 
     Counts are off by at most ``error`` of all purchases. Only sketches are shuffled, never a row
-    per buyer.
+    per buyer, and each of them yields a bounded number of candidates.
     """
-    threshold = share - error / 2
-    # A sketch that tracks k items is off by at most 3.5 / k of all rows.
-    tracked = math.ceil(3.5 / (error / 2))
-    partial = purchases.groupBy(F.pmod(F.hash("id_client"), F.lit(MERGE_GROUPS))).agg(
-        F.count("*").alias("purchases"),
-        F.call_function("approx_top_k_accumulate", F.col("id_client"), F.lit(tracked)).alias("sketch"),
-    )
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(math.ceil(1 / (share - error))))
+    # A sketch that tracks k items is off by at most 3.5 / k of its rows: here half the error.
+    tracked = math.ceil(7 / error)
+    most_possible = math.ceil(1 / (share - error / 2))
+    leaders = F.call_function("approx_top_k", "id_client", F.lit(most_possible), F.lit(tracked))
+    all_purchases = F.sum("purchases").over(Window.partitionBy()).alias("nb_achats_total")
     return (
-        partial.agg(F.sum("purchases").alias("nb_achats_total"), leaders.alias("leaders"))
+        purchases.groupBy(F.pmod(F.hash("id_client"), F.lit(BUYER_SKETCHES)))
+        .agg(F.count("*").alias("purchases"), leaders.alias("leaders"))
+        .select("leaders", all_purchases)
         .select(F.inline("leaders").alias("id_client", "nb_achats_approx"), "nb_achats_total")
-        .where(F.col("nb_achats_approx") >= threshold * F.col("nb_achats_total"))
+        .where(F.col("nb_achats_approx") >= (share - error / 2) * F.col("nb_achats_total"))
     )

@@ -65,7 +65,8 @@ def data_ages(
         F.coalesce("duration_seconds", F.lit(0.0)).alias("write_duration_seconds"),
     )
     error = F.when(F.col("write_timestamp").isNull(), NEVER_EXPORTED).alias("error")
-    return names.join(ages, "full_collection_name", "left").select("collection", *ages.columns, error)
+    every_table = names.join(ages, "full_collection_name", "left")
+    return every_table.select("collection", *ages.columns, error)
 
 
 def age_summary(ages: DataFrame) -> DataFrame:
@@ -96,7 +97,14 @@ def age_per_read(reads: DataFrame, log: DataFrame) -> DataFrame:
         "collection", "log_id", F.col("write_end").alias("write_timestamp")
     )
     requests = _distinct_requests(reads)
-    seen = as_of_join(requests, exports, "collection", "read_timestamp", "write_timestamp", "log_id")
+    seen = as_of_join(
+        requests,
+        exports,
+        key="collection",
+        event_time="read_timestamp",
+        version_time="write_timestamp",
+        tie_break="log_id",
+    )
     age = elapsed_seconds(F.col("write_timestamp"), F.col("read_timestamp"))
     return seen.select(
         *requests.columns, "log_id", "write_timestamp", age.alias("refresh_time_seconds")
@@ -107,7 +115,12 @@ def reads_during_exports(reads: DataFrame, log: DataFrame) -> DataFrame:
     """Each request with every export that was replacing its collection at that moment."""
     exports = readable_entries(log).select("collection", "log_id", "write_start", "write_end")
     hits = interval_join(
-        _distinct_requests(reads), exports, "collection", "read_timestamp", "write_start", "write_end"
+        _distinct_requests(reads),
+        exports,
+        key="collection",
+        event_time="read_timestamp",
+        start="write_start",
+        end="write_end",
     )
     left = elapsed_seconds(F.col("read_timestamp"), F.col("write_end"))
     return hits.select("read_id", "log_id", "collection", left.alias("seconds_left"))

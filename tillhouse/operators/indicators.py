@@ -7,6 +7,7 @@ from tillhouse.functions.measures import growth_percent, to_cents, total
 from tillhouse.functions.periods import month_start
 from tillhouse.operators.quantiles import OrderStatistics, ranked_quantile, value_ranks
 from tillhouse.operators.rollups import with_country
+from tillhouse.runtime import materialize
 from tillhouse.schemas import GOLD
 
 
@@ -23,7 +24,8 @@ def headline_indicators(purchases: DataFrame) -> DataFrame:
 
 def country_indicators(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """The same indicators for each country. Growth compares revenues in whole cents."""
-    sales = with_country(purchases, customers)
+    sales = with_country(purchases, customers).select("pays", "id_client", "date_achat", "montant")
+    sales = materialize(sales, "sales")
     medians = (
         value_ranks(sales, ["pays"], "montant")
         .groupBy("pays")

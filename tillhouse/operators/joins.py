@@ -11,21 +11,21 @@ MAX_HOT_KEYS = 256
 MIN_SAMPLED_ROWS = 10
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
+# Up to this share of a table per shuffle partition, tasks hash it instead of sorting both sides.
+MAX_HASHED_BYTES = 16 << 20
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's own size estimate. It comes from the files' sizes, and no filter lowers it."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
+def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict[int, int]:
     """Into how many pieces each overly frequent key should be cut, by hash of the key.
 
     This is read off a sample. It only decides where rows are sent, never what a join returns,
     and a key that it misses is still split by adaptive execution.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     most_frequent = (
         rows.sample(SAMPLE_FRACTION, seed=0)
         .select(F.xxhash64(key).alias("key_hash"))
@@ -53,8 +53,9 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per ``key``.
 
-    A small table is broadcast. Otherwise both sides are shuffled, and the rows of each hot key
-    are salted over many tasks, each of which gets a copy of that key's row in ``table``.
+    A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise both sides
+    are shuffled, and the rows of each hot key are salted over many tasks, each of which gets a
+    copy of that key's row in ``table``.
 
     :param spread_by: a column of ``rows`` that varies within a key. The salt is its hash rather
         than a random number, so a task that is run again sends every row to the same place.
@@ -66,15 +67,19 @@ def lookup(
     table = table.withColumnRenamed(key, "_table_key")
     row_key, table_key = F.col(key), F.col("_table_key")
     same_key = row_key.eqNullSafe(table_key) if match_nulls else row_key == table_key
-    if fits_broadcast(table):
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    size, partitions = estimated_bytes(table), settings.numShufflePartitions()
+    if size <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), same_key, how).drop("_table_key")
 
-    pieces = hot_keys(rows if sample_from is None else sample_from, key)
+    pieces = hot_keys(rows if sample_from is None else sample_from, key, partitions)
     if pieces:
         every_salt = F.sequence(F.lit(0), _pieces_of(table_key, pieces) - 1)
         table = table.withColumn("_table_salt", F.explode(every_salt))
         rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _pieces_of(row_key, pieces)))
         same_key &= F.col("_salt") == F.col("_table_salt")
+    if size <= MAX_HASHED_BYTES * partitions:
+        table = table.hint("shuffle_hash")
     return rows.join(table, same_key, how).drop("_table_key", "_table_salt", "_salt")
 
 

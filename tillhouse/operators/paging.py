@@ -1,5 +1,7 @@
 """Serving the fact table a page at a time."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,50 +14,56 @@ PREVIEW_SIZE = 100
 MAX_BROADCAST_PAGE = 1_000_000
 
 
-def page(rows: DataFrame, key: str, skip: int = 0, limit: int = PAGE_SIZE) -> tuple[DataFrame, int]:
-    """The ``limit`` rows after the first ``skip`` in order of a unique numeric key, and their
-    number. A limit of 0 means no limit.
+@dataclass(frozen=True)
+class Page:
+    """Some consecutive ``rows`` of a table, their number, and the number in the whole table."""
+
+    rows: DataFrame
+    size: int
+    total: int
+
+
+def page_of(rows: DataFrame, key: str, skip: int = 0, limit: int = PAGE_SIZE) -> Page:
+    """The ``limit`` rows after the first ``skip``, in order of a unique numeric key.
 
-    ``offset`` would drag all skipped rows through one task. Instead the page's first and last
-    key are found by rank, and the page is a range filter: the last page costs as little as the
-    first.
+    A limit of 0 means no limit. ``offset`` would drag all skipped rows through one task. Instead
+    the page's first and last key are found by rank, and the page is a range filter, so the last
+    page costs as little as the first.
     """
     if skip < 0 or limit < 0:
         raise ValueError(f"skip and limit must not be negative, but are {skip} and {limit}")
     keys = OrderStatistics(rows, key)
     end = min(skip + limit, keys.count) if limit else keys.count
     if end <= skip:
-        return rows.limit(0), 0
+        return Page(rows.limit(0), 0, keys.count)
     borders = keys.at_ranks([skip, end - 1])
-    return rows.where(F.col(key).between(borders[skip], borders[end - 1])), end - skip
+    on_page = F.col(key).between(borders[skip], borders[end - 1])
+    return Page(rows.where(on_page), end - skip, keys.count)
 
 
 def fact_page(
     purchases: DataFrame, customers: DataFrame, skip: int = 0, limit: int = PAGE_SIZE
 ) -> DataFrame:
-    """One ``page`` of the fact table by ``id_achat``, with its size in ``nb_rows``."""
-    rows, size = page(purchases, "id_achat", skip, limit)
-    return _facts_of(rows, customers, size).withColumn("nb_rows", F.lit(size).cast("bigint"))
-
-
-def preview(facts: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
-    """The first rows of a ready fact table by ``id_achat``, with its whole size in ``nb_total``."""
-    return _with_row_count(facts.orderBy("id_achat").limit(size), facts)
+    """One page of the fact table by ``id_achat``, with its size in ``nb_rows``."""
+    page = page_of(purchases, "id_achat", skip, limit)
+    return _facts_of(page, customers).withColumn("nb_rows", F.lit(page.size).cast("bigint"))
 
 
 def fact_preview(purchases: DataFrame, customers: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
-    """The ``preview`` of the fact table, without building the rest of it."""
-    first_rows = purchases.orderBy("id_achat").limit(size)
-    return _with_row_count(_facts_of(first_rows, customers, size), purchases)
+    """The first fact rows by ``id_achat``, with the whole table's size in ``nb_total``."""
+    page = page_of(purchases, "id_achat", limit=size)
+    return _facts_of(page, customers).withColumn("nb_total", F.lit(page.total).cast("bigint"))
 
 
-def _with_row_count(rows: DataFrame, whole: DataFrame) -> DataFrame:
-    return rows.withColumn("nb_total", whole.agg(F.count("*")).scalar())
+def preview(facts: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
+    """The same preview of a ready fact table, in which keys may repeat or be null."""
+    first_rows = facts.orderBy(F.asc_nulls_last("id_achat")).limit(size)
+    return first_rows.withColumn("nb_total", facts.agg(F.count("*")).scalar())
 
 
-def _facts_of(purchases: DataFrame, customers: DataFrame, size: int) -> DataFrame:
-    """The fact rows of at most ``size`` purchases, in key order, shuffling only their buyers."""
-    if size <= MAX_BROADCAST_PAGE:
-        buyers = F.broadcast(purchases.select("id_client"))
+def _facts_of(page: Page, customers: DataFrame) -> DataFrame:
+    """The fact rows of a page of purchases in key order, without building any others."""
+    if page.size <= MAX_BROADCAST_PAGE:
+        buyers = F.broadcast(page.rows.select("id_client"))
         customers = customers.join(buyers, "id_client", "left_semi")
-    return fact_table(purchases, customers).orderBy("id_achat")
+    return fact_table(page.rows, customers).orderBy("id_achat")

@@ -7,6 +7,7 @@ from tillhouse.functions.periods import calendar_parts, month_label, week_label
 from tillhouse.operators.columns import unused_name
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ordering import number_rows
+from tillhouse.runtime import materialize
 from tillhouse.schemas import LINEAGE_COLUMNS, SOURCE_ORDER
 
 
@@ -15,24 +16,23 @@ def customer_dimension(customers: DataFrame) -> DataFrame:
     return customers.drop(*LINEAGE_COLUMNS)
 
 
-def join_customers(purchases: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+def join_customers(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Each purchase with its customer's columns, which are null if the customer is unknown.
 
-    A customer column whose name a purchase column has too gets the suffix ``_client``. An
-    ``inner`` join leaves out the purchases of unknown customers instead.
+    A customer column whose name a purchase column has too gets the suffix ``_client``.
     """
     purchases, customers = purchases.drop(*LINEAGE_COLUMNS), customer_dimension(customers)
     names = []
     for name in customers.columns:
         taken = [] if name == "id_client" else [*purchases.columns, *names]
         names.append(unused_name(name, taken, "_client"))
-    return lookup(purchases, customers.toDF(*names), "id_client", spread_by="id_achat", how=how)
+    return lookup(purchases, customers.toDF(*names), "id_client", spread_by="id_achat")
 
 
-def fact_table(purchases: DataFrame, customers: DataFrame, how: str = "left") -> DataFrame:
+def fact_table(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     """Each purchase with its customer's columns and the labels of its month and week."""
     day = F.col("date_achat")
-    return join_customers(purchases, customers, how).withColumns(
+    return join_customers(purchases, customers).withColumns(
         {"annee_mois": month_label(day), "annee_semaine": week_label(day)}
     )
 
@@ -40,11 +40,20 @@ def fact_table(purchases: DataFrame, customers: DataFrame, how: str = "left") ->
 def product_dimension(purchases: DataFrame) -> DataFrame:
     """The distinct products, null included, numbered from 1 in order of first appearance.
 
-    Tills invent one-off names, so products grow with the data and are numbered in parallel.
+    That order is by ``src_ord``, then ``id_achat``. The two minima are taken one after the other,
+    because a minimum over the pair would make Spark sort all purchases. Tills invent one-off
+    names, so products grow with the data and are numbered in parallel.
     """
-    appearance = F.struct(SOURCE_ORDER, "id_achat")
-    products = purchases.groupBy("produit").agg(F.min(appearance).alias("appearance"))
-    return number_rows(products, ["appearance"], "id_produit").select("id_produit", "produit")
+    firsts = purchases.groupBy("produit").agg(F.min(SOURCE_ORDER).alias("first_ord"))
+    firsts = materialize(firsts, "products")
+    products = (
+        lookup(purchases, firsts, "produit", spread_by="id_achat", match_nulls=True)
+        .where(F.col(SOURCE_ORDER) == F.col("first_ord"))
+        .groupBy("produit", "first_ord")
+        .agg(F.min("id_achat").alias("first_id"))
+    )
+    numbered = number_rows(products, ["first_ord", "first_id"], "id_produit")
+    return numbered.select("id_produit", "produit")
 
 
 def date_dimension(purchases: DataFrame) -> DataFrame:
@@ -62,6 +71,7 @@ def date_dimension(purchases: DataFrame) -> DataFrame:
 
 def with_dimension_keys(purchases: DataFrame, products: DataFrame, dates: DataFrame) -> DataFrame:
     """Each purchase with ``id_produit`` and ``id_date`` in place of its product and date."""
+    # The calendar bounds the date dimension, so it can always be broadcast.
     day_keys = dates.select(F.col("date").alias("date_achat"), "id_date")
     return (
         lookup(purchases, products, "produit", spread_by="id_achat", match_nulls=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.csv_records import bronze_rows, file_headers, malformed_rows, split_records
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import for_each, scratch_scope
 from tillhouse.schemas import CUSTOMERS, DATASETS, PURCHASES, SOURCE_ORDER
 from tillhouse.sources.csv_folder import read_lines
 from tillhouse.sources.layer import Layer
@@ -21,6 +21,7 @@ class MissingSourceError(FileNotFoundError):
     """The source lacks customer files or purchase files."""
 
 
+@scratch_scope()
 def run_bronze(source: Source, bronze: Layer) -> dict[str, DataFrame]:
     """Replace the two bronze tables and the table of malformed records, and return them by name.
 
@@ -34,8 +35,7 @@ def run_bronze(source: Source, bronze: Layer) -> dict[str, DataFrame]:
             raise MissingSourceError(f"The source has no file ending in {dataset.file_suffix}")
 
     tables = bronze_tables(split_records(lines, headers))
-    stored = in_parallel(bronze.spark, (partial(bronze.write, *item) for item in tables.items()))
-    return dict(zip(tables, stored))
+    return for_each(bronze.spark, tables, lambda name: bronze.write(name, tables[name]))
 
 
 def bronze_tables(records: DataFrame) -> dict[str, DataFrame]:
@@ -47,7 +47,9 @@ def bronze_tables(records: DataFrame) -> dict[str, DataFrame]:
 def landed_records(tables: dict[str, DataFrame]) -> DataFrame:
     """The three bronze tables as one list of records, for tracing a line back to its file."""
     parts = [
-        tables[dataset.bronze_table].withColumns({"dataset": F.lit(name), "malformed": F.lit(False)})
+        tables[dataset.bronze_table].withColumns(
+            {"dataset": F.lit(name), "malformed": F.lit(False)}
+        )
         for name, dataset in DATASETS.items()
     ]
     parts.append(tables[MALFORMED_TABLE].withColumn("malformed", F.lit(True)))
@@ -58,3 +60,11 @@ def landed_records(tables: dict[str, DataFrame]) -> DataFrame:
         *(PURCHASES.types | CUSTOMERS.types),
         "malformed",
     )
+
+
+def records_per_file(landed: DataFrame) -> DataFrame:
+    """How many records of each file were landed, and how many were set aside."""
+    return landed.groupBy("file_name", "dataset").agg(
+        F.count_if(~F.col("malformed")).alias("nb_rows"),
+        F.count_if("malformed").alias("nb_malformed"),
+    )

@@ -1,14 +1,12 @@
 """The data behind the dashboard's product and amount panels."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tillhouse.operators.distribution import amount_boxplot, amount_histogram
 from tillhouse.operators.paging import preview
 from tillhouse.operators.rankings import rank_by_revenue, with_revenue_share
 from tillhouse.operators.rollups import product_rollup
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import for_each
 from tillhouse.sources.layer import Layer
 
 
@@ -31,8 +29,4 @@ def store_panels(facts: DataFrame, panels: Layer) -> dict[str, DataFrame]:
 
     The panels scan ``facts`` several times, so pass a stored table such as ``load_published``'s.
     """
-
-    def store(name: str) -> tuple[str, DataFrame]:
-        return name, panels.write(name, PANELS[name](facts))
-
-    return dict(in_parallel(panels.spark, (partial(store, name) for name in PANELS)))
+    return for_each(panels.spark, PANELS, lambda name: panels.write(name, PANELS[name](facts)))

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.bronze import Source, run_bronze
+from tillhouse.plans.bronze import MissingSourceError, Source, run_bronze
 from tillhouse.plans.gold import run_gold
 from tillhouse.plans.publish import run_publish
 from tillhouse.plans.silver import run_silver
@@ -35,7 +35,7 @@ def run_all(
     :raises StageError: at the first stage that fails. A single failed export is only reported.
     """
     if start_at == "bronze" and source is None:
-        raise ValueError("A run that starts at the bronze stage needs a source")
+        raise MissingSourceError("A run that starts at the bronze stage needs a source")
     jobs = {
         "bronze": lambda: run_bronze(source, lake.bronze),
         "silver": lambda: run_silver(lake.bronze, lake.silver, as_of),

@@ -1,6 +1,6 @@
 """The gold stage: the star schema and the revenue summaries, built from silver."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -11,39 +11,38 @@ from tillhouse.functions.periods import DAY, MONTH, WEEK
 from tillhouse.operators import rollups, star
 from tillhouse.operators.indicators import headline_indicators
 from tillhouse.plans.silver import read_silver
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import for_each, scratch_scope
 from tillhouse.schemas import CUSTOMERS, GOLD, PURCHASES
 from tillhouse.sources.layer import Layer, MissingTableError
 
 
-def _countries_by_revenue(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    countries = rollups.country_rollup(rollups.buyer_totals(purchases), customers)
-    return countries.orderBy(*highest_revenue_first("pays"))
-
-
-# How each table is built from silver purchases and customers. The summaries read the narrow
-# purchases rather than the wide fact table, so no table has to wait for another.
-_RECIPES: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "fact_achats": star.fact_table,
-    "kpis": lambda purchases, _: headline_indicators(purchases),
-    "dim_clients": lambda _, customers: star.customer_dimension(customers),
-    "dim_produits": lambda purchases, _: star.product_dimension(purchases),
-    "dim_dates": lambda purchases, _: star.date_dimension(purchases),
-    "agg_jour": lambda purchases, _: rollups.period_rollup(purchases, DAY),
-    "agg_semaine": lambda purchases, _: rollups.period_rollup(purchases, WEEK),
-    "agg_mois": lambda purchases, _: rollups.period_rollup(purchases, MONTH),
-    "ca_par_pays": _countries_by_revenue,
-}
-
-
+@scratch_scope()
 def run_gold(silver: Layer, gold: Layer, tables: Iterable[str] = GOLD) -> dict[str, DataFrame]:
-    """Replace the given gold tables, by default all nine, and return them by name."""
-    purchases, customers = read_silver(silver, PURCHASES), read_silver(silver, CUSTOMERS)
+    """Replace the given gold tables, by default all nine, and return them by name.
+
+    The summaries read the narrow silver purchases rather than the wide fact table, so no table
+    has to wait for another. Only the fact table and ``dim_clients`` take silver's extra columns.
+    """
+    purchases = silver.read_columns(PURCHASES.silver_table, PURCHASES.silver_schema)
+    customers = silver.read_columns(CUSTOMERS.silver_table, GOLD["dim_clients"])
+    with_extras = partial(read_silver, silver)
+    recipes = {
+        "fact_achats": lambda: star.fact_table(with_extras(PURCHASES), with_extras(CUSTOMERS)),
+        "kpis": lambda: headline_indicators(purchases),
+        "dim_clients": lambda: star.customer_dimension(with_extras(CUSTOMERS)),
+        "dim_produits": lambda: star.product_dimension(purchases),
+        "dim_dates": lambda: star.date_dimension(purchases),
+        "agg_jour": lambda: rollups.period_rollup(purchases, DAY),
+        "agg_semaine": lambda: rollups.period_rollup(purchases, WEEK),
+        "agg_mois": lambda: rollups.period_rollup(purchases, MONTH),
+        "ca_par_pays": lambda: _countries_by_revenue(purchases, customers),
+    }
+    return for_each(gold.spark, tables, lambda name: gold.write(name, recipes[name]()))
 
-    def build(name: str) -> tuple[str, DataFrame]:
-        return name, gold.write(name, _RECIPES[name](purchases, customers))
 
-    return dict(in_parallel(gold.spark, (partial(build, name) for name in tables)))
+def _countries_by_revenue(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    countries = rollups.country_rollup(rollups.buyer_totals(purchases), customers)
+    return countries.orderBy(*highest_revenue_first("pays"))
 
 
 def read_gold(gold: Layer, name: str) -> DataFrame:
@@ -63,7 +62,9 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
         amounts = [column for column in ("montant", "ca_total") if column in GOLD[name].names]
         revenue = total(amounts[0]) if amounts else F.lit(None).cast("double")
         return rows.agg(
-            F.lit(name).alias("table_name"), F.count("*").alias("nb_rows"), revenue.alias("ca_total")
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("nb_rows"),
+            revenue.alias("ca_total"),
         )
 
     return reduce(DataFrame.unionByName, (measure(*item) for item in tables.items()))
@@ -74,6 +75,6 @@ def ask(gold: Layer, question: str, **parameters: object) -> DataFrame:
 
     ``parameters`` fill the query's ``:name`` markers. The views stay for the rest of the session.
     """
-    for name, rows in zip(GOLD, in_parallel(gold.spark, (partial(read_gold, gold, n) for n in GOLD))):
+    for name, rows in for_each(gold.spark, GOLD, partial(read_gold, gold)).items():
         rows.createOrReplaceTempView(name)
     return gold.spark.sql(question, args=parameters)

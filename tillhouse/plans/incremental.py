@@ -6,12 +6,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import deliveries
+from tillhouse.operators.cleaning import with_extra_columns
+from tillhouse.plans.bronze import run_bronze
+from tillhouse.plans.gold import run_gold
 from tillhouse.plans.silver import read_silver
-from tillhouse.runtime import materialize
-from tillhouse.schemas import GOLD, PURCHASES
+from tillhouse.runtime import materialize, now, scratch_folder
+from tillhouse.schemas import CUSTOMERS, GOLD, PURCHASES, SOURCE_ORDER
+from tillhouse.sources.csv_folder import read_lines
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.layer import Layer
 
 
+def apply_delivery(folder: str, lake: Lake, as_of: datetime | None = None) -> DataFrame:
+    """Fold a folder of newly delivered CSV files into silver, ``agg_jour`` and ``dim_clients``.
+
+    The delivery's lines are numbered on from the stored purchases, so products keep their keys.
+    The other gold tables catch up at the next run of the gold stage.
+
+    :return: the ``count`` of rows per ``dataset`` and ``outcome``.
+    """
+    spark, as_of = lake.silver.spark, as_of or now()
+    (last_line,) = read_silver(lake.silver, PURCHASES).agg(F.max(SOURCE_ORDER)).first()
+    landed = run_bronze(
+        read_lines(spark, folder, first_id=(last_line or 0) + 1),
+        Layer(spark, scratch_folder(spark, "delivery")),
+    )
+    purchases = merge_purchases(landed[PURCHASES.bronze_table], lake.silver, as_of, lake.gold)
+    customers = upsert_customers(
+        landed[CUSTOMERS.bronze_table], lake.silver, CUSTOMERS.silver_table, as_of
+    )
+    run_gold(lake.silver, lake.gold, ["dim_clients"])
+    outcomes = purchases.select(F.lit(PURCHASES.name), "origine").union(
+        customers.select(F.lit(CUSTOMERS.name), "action")
+    )
+    return outcomes.toDF("dataset", "outcome").groupBy("dataset", "outcome").count()
+
+
 def merge_purchases(
     delivery: DataFrame, silver: Layer, as_of: datetime, gold: Layer | None = None
 ) -> DataFrame:
@@ -35,7 +65,7 @@ def merge_purchases(
 
 def find_new_purchases(stored: DataFrame, delivery: DataFrame, as_of: datetime) -> DataFrame:
     """The delivery's new purchases in the columns of ``stored``, fixed before anything changes."""
-    new = deliveries.new_purchases(stored, delivery, as_of)
+    new = deliveries.new_purchases(stored, with_extra_columns(delivery, PURCHASES), as_of)
     return materialize(new.to(stored.schema), "new-purchases")
 
 
@@ -52,15 +82,15 @@ def update_daily_rollup(gold: Layer, stored: DataFrame, new: DataFrame) -> DataF
     )
 
 
-def upsert_customers(delivery: DataFrame, gold: Layer, as_of: datetime) -> DataFrame:
-    """Insert new customers into ``dim_clients`` and replace changed ones; delete none.
+def upsert_customers(delivery: DataFrame, layer: Layer, name: str, as_of: datetime) -> DataFrame:
+    """Insert new customers into a stored customer table and replace changed ones; delete none.
 
-    :return: the whole dimension, with the ``action`` taken for each customer.
+    :return: the whole table, with the ``action`` taken for each customer.
     """
     versions = deliveries.latest_customer_versions(delivery, as_of)
-    return gold.update(
-        "dim_clients",
-        GOLD["dim_clients"],
-        lambda dimension: deliveries.upserted_customers(dimension, versions),
+    return layer.update(
+        name,
+        CUSTOMERS.silver_schema,
+        lambda customers: deliveries.upserted_customers(customers, versions),
         notes=["action"],
     )

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.operators.freshness import MONITORED_TABLES, age_summary, data_ages
 from tillhouse.runtime import now, small_table
@@ -60,16 +59,17 @@ def refresh_summary(
 
 def check_freshness(store: ServingStore, read_at: datetime | None = None) -> DataFrame:
     """The ``refresh_times`` of the monitored tables as a reader sees them. Logs their summary."""
-    report = refresh_times(
-        store.documents(*MONITORED_TABLES), store.log.read(), MONITORED_TABLES, read_at, store.prefix
-    )
+    documents = store.documents(*MONITORED_TABLES)
+    report = refresh_times(documents, store.log.read(), MONITORED_TABLES, read_at, store.prefix)
     logger.info(
         "Age of %d collections: mean %s s, least %s s, greatest %s s", *age_summary(report).first()
     )
     return report
 
 
-def _checked_ages(log: DataFrame, tables: Sequence[str], read_at: datetime, prefix: str) -> list[dict]:
+def _checked_ages(
+    log: DataFrame, tables: Sequence[str], read_at: datetime, prefix: str
+) -> list[dict]:
     """The one row of ``data_ages`` per table, with a warning for each that was never exported."""
     ages = data_ages(log, tables, read_at, prefix).collect()
     for age in ages:

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Iterable
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.rules import OUTLIER_FACTOR, is_within_cutoff
 from tillhouse.operators import cleaning
 from tillhouse.operators.quality import CLEANING_REPORT, quarantine
-from tillhouse.runtime import in_parallel, now, small_table
+from tillhouse.runtime import for_each, now, small_table
 from tillhouse.schemas import DATASETS, Dataset
 from tillhouse.sources.layer import Layer
 
@@ -28,9 +27,12 @@ def run_silver(
         bronze table that is copied as it is.
     """
     as_of = as_of or now()
-    raw = {kind: bronze.read(DATASETS[kind].bronze_table if kind in DATASETS else kind) for kind in kinds}
-    report = in_parallel(silver.spark, (partial(_refine, kind, raw[kind], silver, as_of) for kind in raw))
-    return small_table(silver.spark, report, CLEANING_REPORT)
+    raw = {
+        kind: bronze.read(DATASETS[kind].bronze_table if kind in DATASETS else kind)
+        for kind in kinds
+    }
+    report = for_each(silver.spark, raw, lambda kind: _refine(kind, raw[kind], silver, as_of))
+    return small_table(silver.spark, report.values(), CLEANING_REPORT)
 
 
 def _refine(kind: str, raw: DataFrame, silver: Layer, as_of: datetime) -> dict[str, str | int]:

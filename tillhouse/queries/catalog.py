@@ -25,7 +25,21 @@ from tillhouse.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (bronze, silver, gold, incremental, serving, freshness, reports, customers, estimates, models, streams, steps, storage)
+_MODULES = (
+    bronze,
+    silver,
+    gold,
+    incremental,
+    serving,
+    freshness,
+    reports,
+    customers,
+    estimates,
+    models,
+    streams,
+    steps,
+    storage,
+)
 _SQL = resources.files("tillhouse.queries") / "sql"
 
 QUERIES: dict[str, Query] = {
@@ -39,7 +53,7 @@ QUERIES: dict[str, Query] = {
 
 
 def sql_statements() -> dict[str, str]:
-    """The DuckDB statement of each query that has one, over views named like the snapshot's tables."""
+    """The DuckDB statement of each query that has one, over the snapshot's tables as views."""
     names = sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())
     return {name: expand(f"SELECT * FROM {{{{{name}}}}}") for name in names}
 

@@ -83,10 +83,8 @@ def ca_par_pays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ca_par_pays_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean both bronze tables and report revenue per country, without storing anything."""
-    purchases = cleaning.clean(
-        snapshot.raw_purchases(spark, data_dir), PURCHASES, AS_OF, ["id_client", "montant"]
-    )
-    customers = cleaning.clean(snapshot.raw_customers(spark, data_dir), CUSTOMERS, AS_OF, ["pays"])
+    purchases = cleaning.clean(snapshot.raw_purchases(spark, data_dir), PURCHASES, AS_OF)
+    customers = cleaning.clean(snapshot.raw_customers(spark, data_dir), CUSTOMERS, AS_OF)
     return rollups.country_rollup(rollups.buyer_totals(purchases), customers)
 
 
@@ -105,5 +103,7 @@ def adhoc_gold_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ask(gold, QUARTERLY_BUSINESS_SQL)
 
 
-def _gold_table(spark: SparkSession, data_dir: str, name: str, format: str = "parquet") -> DataFrame:
+def _gold_table(
+    spark: SparkSession, data_dir: str, name: str, format: str = "parquet"
+) -> DataFrame:
     return run_gold(Layer(spark, data_dir), snapshot.new_lake(spark, format).gold, [name])[name]

@@ -22,7 +22,8 @@ def dim_clients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the stored customer dimension up to date from the deliveries."""
     gold = snapshot.new_lake(spark).gold
     run_gold(Layer(spark, data_dir), gold, ["dim_clients"])
-    return incremental.upsert_customers(snapshot.raw_customers(spark, data_dir), gold, AS_OF)
+    deliveries = snapshot.raw_customers(spark, data_dir)
+    return incremental.upsert_customers(deliveries, gold, "dim_clients", AS_OF)
 
 
 def agg_jour_incremental(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning, quality
-from tillhouse.plans.silver import read_silver, run_silver, store_cleaned, store_quarantine
+from tillhouse.plans.silver import run_silver, store_cleaned, store_quarantine
 from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
 from tillhouse.schemas import CUSTOMERS, PURCHASES, Dataset
@@ -53,4 +53,4 @@ def duplicate_purchase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def _silver_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     silver = snapshot.new_lake(spark).silver
     store_cleaned(Layer(spark, data_dir).read(dataset.bronze_table), dataset, silver, AS_OF)
-    return read_silver(silver, dataset).select(*dataset.silver_schema.names)
+    return silver.read_columns(dataset.silver_table, dataset.silver_schema)

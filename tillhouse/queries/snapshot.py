@@ -24,7 +24,6 @@ from tillhouse import schemas
 from tillhouse.plans.gold import run_gold
 from tillhouse.runtime import in_parallel, scratch_folder
 from tillhouse.schemas import CUSTOMERS, PURCHASES
-from tillhouse.sources.formats import read_columns
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.serving import ServingStore
@@ -97,4 +96,4 @@ def refresh_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _declared(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:
-    return read_columns(spark, Layer(spark, data_dir).path(name), schema)
+    return Layer(spark, data_dir).read_columns(name, schema)

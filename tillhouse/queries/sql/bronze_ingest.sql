@@ -14,7 +14,8 @@ SELECT line_id, file_name, dataset,
        CASE WHEN NOT malformed AND dataset = 'clients'
             THEN nullif(fields[list_position(header, 'email')], '') END AS email,
        CASE WHEN NOT malformed AND dataset = 'clients'
-            THEN nullif(fields[list_position(header, 'date_inscription')], '') END AS date_inscription,
+            THEN nullif(fields[list_position(header, 'date_inscription')], '') END
+           AS date_inscription,
        CASE WHEN NOT malformed AND dataset = 'clients'
             THEN nullif(fields[list_position(header, 'pays')], '') END AS pays,
        malformed

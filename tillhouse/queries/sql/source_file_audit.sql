@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT DISTINCT file_name, regexp_extract(file_name, '(clients|achats)\.csv$', 1) AS dataset,
-           CASE dataset WHEN 'clients' THEN ['id_client', 'nom', 'email', 'date_inscription', 'pays']
+           CASE dataset
+                WHEN 'clients' THEN ['id_client', 'nom', 'email', 'date_inscription', 'pays']
                 ELSE ['id_achat', 'id_client', 'date_achat', 'montant', 'produit'] END AS expected
     FROM source_lines
     WHERE dataset <> ''

@@ -1,5 +1,6 @@
 SELECT pays,
-       row_number() OVER (PARTITION BY pays ORDER BY round(sum(montant), 2) DESC, id_client) AS rang,
+       row_number() OVER (PARTITION BY pays ORDER BY round(sum(montant), 2) DESC, id_client)
+           AS rang,
        id_client, nom,
        sum(montant) AS ca_total,
        count(*) AS nb_achats,

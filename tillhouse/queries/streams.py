@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import outlier_cutoff
+from tillhouse.plans.bronze import records_per_file
 from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
 from tillhouse.runtime import scratch_folder
@@ -15,19 +16,19 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land CSV files in bronze as they arrive, and count what was stored of each."""
     job = ingest.BronzeIngest(spark, scratch_folder(spark, "stream"))
     files = Feed(snapshot.source_lines(spark, data_dir), unit="file_name")
-    return ingest.records_per_file(replay(job, files))
+    return records_per_file(replay(job, files))
 
 
 def stream_silver_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the silver customers valid and unique as bronze rows stream in."""
-    job = ingest.SilverCustomers(spark, scratch_folder(spark, "stream"), AS_OF)
+    job = ingest.SilverTable.of_customers(spark, scratch_folder(spark, "stream"), AS_OF)
     return replay(job, Feed(snapshot.raw_customers(spark, data_dir), unit="src_ord"))
 
 
 def stream_silver_achats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean purchases as they stream in, judging outliers against the stored history."""
     cutoff = outlier_cutoff(snapshot.purchases(spark, data_dir))
-    job = ingest.SilverPurchases(spark, scratch_folder(spark, "stream"), cutoff, AS_OF)
+    job = ingest.SilverTable.of_purchases(spark, scratch_folder(spark, "stream"), cutoff, AS_OF)
     return replay(job, Feed(snapshot.raw_purchases(spark, data_dir), unit="src_ord"))
 
 

@@ -6,9 +6,12 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
+from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -16,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.filesystem import Location
+from tillhouse.filesystem import Location, OwnedFolder
 
 Result = TypeVar("Result")
 
 _local_default_lock = threading.Lock()
+_scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
 def now() -> datetime:
@@ -47,12 +51,33 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder in shared storage, which lasts until the application ends."""
+    """A new folder in shared storage, which lasts as long as its ``scratch_scope``, or else
+    until the application ends."""
     folder = Location(spark, shared_folder(spark)).new_folder(f"{purpose}-{uuid.uuid4().hex}")
-    folder.remove_on_exit()
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.append(folder)
     return folder.uri
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in this block when it ends.
+
+    DataFrames that were built inside may read them, so only stored results should leave it.
+    """
+    folders = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
@@ -84,5 +109,13 @@ def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> li
     """
     jobs = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(job) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in jobs]
     return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession, names: Iterable[str], job: Callable[[str], Result]
+) -> dict[str, Result]:
+    """Run ``job`` for every name ``in_parallel``, and return the results by name."""
+    names = list(names)
+    return dict(zip(names, in_parallel(spark, (partial(job, name) for name in names))))

@@ -11,16 +11,17 @@ from tillhouse.runtime import materialize
 _DELIVERED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, first_id: int = 1) -> DataFrame:
     """``line_id``, ``file_name`` and ``line_text`` of all customer and purchase files in a folder.
 
     Files are UTF-8, lie at any depth, and are named relative to ``folder``.
     """
-    return number_lines(_located(spark.read.options(**_DELIVERED_FILES).text(folder), folder))
+    text = spark.read.options(**_DELIVERED_FILES).text(folder)
+    return number_lines(_located(text, folder), first_id)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The same files as a stream in which each arrives whole. Pass each batch to ``number_lines``."""
+    """The same files as a stream, each arriving whole. Pass every batch to ``number_lines``."""
     reader = spark.readStream.options(**_DELIVERED_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -36,7 +37,9 @@ def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     """
     block = ["file_name", "block_start"]
     scanned = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "lines")
-    blocks = scanned.groupBy(*block).agg(F.count("*").alias("size"), F.max("position").alias("last"))
+    blocks = scanned.groupBy(*block).agg(
+        F.count("*").alias("size"), F.max("position").alias("last")
+    )
     shifts = running_sums(blocks, {"lines_so_far": F.col("size")}, block).select(
         *block, (F.col("lines_so_far") - F.col("last") + (first_id - 1)).alias("shift")
     )

@@ -1,10 +1,8 @@
 """Reading and writing one table. A path that ends in ``.csv`` is CSV; any other is Parquet."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
 # RFC 4180: quotes are doubled, a backslash is ordinary, and spaces belong to the value.
 _CSV_DIALECT = {
@@ -38,17 +36,17 @@ def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
         writer.parquet(path)
 
 
-def read_table(spark: SparkSession, path: str, types: Mapping[str, DataType] | None = None) -> DataFrame:
-    """All columns of a table. CSV columns are text, except those that ``types`` names."""
+def read_table(spark: SparkSession, path: str, declared: StructType | None = None) -> DataFrame:
+    """All columns of a table. CSV columns bind by header name, and are text unless ``declared``."""
     if not is_csv(path):
         return spark.read.parquet(path)
     text = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
-    known = {name: kind for name, kind in (types or {}).items() if name in text.columns}
-    return text.withColumns({name: F.col(name).cast(kind) for name, kind in known.items()})
+    known = (field for field in declared or () if field.name in text.columns)
+    return text.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in known})
 
 
 def read_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Just the columns of ``schema``. For Parquet this saves the job that infers one."""
+    """Just the columns of ``schema``, in its order."""
     if is_csv(path):
-        return read_table(spark, path, {f.name: f.dataType for f in schema}).to(schema)
+        return read_table(spark, path, schema).to(schema)
     return spark.read.schema(schema).parquet(path)

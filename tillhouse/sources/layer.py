@@ -11,6 +11,7 @@ from tillhouse.filesystem import Location
 from tillhouse.sources import formats
 
 FORMATS = ("parquet", "csv")
+_APPLIED = ".applied"
 
 
 class MissingTableError(FileNotFoundError):
@@ -38,15 +39,18 @@ class Layer:
 
     def read(self, name: str, declared: StructType | None = None) -> DataFrame:
         """The table with all its columns. In CSV, the ``declared`` ones get their types back."""
-        if not Location(self.spark, self.path(name)).exists():
-            raise MissingTableError(f"There is no table {name} in {self.root}")
-        types = {field.name: field.dataType for field in declared or ()}
-        return formats.read_table(self.spark, self.path(name), types)
+        return formats.read_table(self.spark, self._existing_path(name), declared)
+
+    def read_columns(self, name: str, schema: StructType) -> DataFrame:
+        """Just the columns of ``schema``. For Parquet this saves the job that infers one."""
+        return formats.read_columns(self.spark, self._existing_path(name), schema)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the last copy, and return the stored table."""
         formats.write_table(rows, self.path(name))
-        return formats.read_columns(self.spark, self.path(name), rows.schema.toNullable())
+        for staged in self._unapplied(name):
+            Location(self.spark, f"{staged.uri}{_APPLIED}").touch()
+        return self.read_columns(name, rows.schema.toNullable())
 
     def append(self, name: str, rows: DataFrame) -> None:
         formats.write_table(rows, self.path(name), mode="append")
@@ -66,19 +70,27 @@ class Layer:
         :param notes: columns that ``change`` adds for the caller, and that the table does not get.
         :return: the new rows with their notes.
         """
-        staging = Location(self.spark, f"{self.root}/staged/{name}")
-        for run in staging.complete_folders():
-            if not (staging / f"{run}.applied").exists():
-                self._apply(name, staging / run, notes)
-
-        current = self.read(name, declared)
-        staged = staging.new_folder(uuid.uuid4().hex)
-        changed = change(current)
+        for staged in self._unapplied(name):
+            self.write(name, self.spark.read.parquet(staged.uri).drop(*notes))
+
+        changed = change(self.read(name, declared))
+        staged = self._staging(name).new_folder(uuid.uuid4().hex)
         formats.marked_writer(changed, "append").parquet(staged.uri)
-        self._apply(name, staged, notes)
+        changed = formats.read_columns(self.spark, staged.uri, changed.schema)
+        self.write(name, changed.drop(*notes))
         staged.remove_on_exit()
-        return formats.read_columns(self.spark, staged.uri, changed.schema)
+        return changed
+
+    def _existing_path(self, name: str) -> str:
+        if not Location(self.spark, self.path(name)).exists():
+            raise MissingTableError(f"There is no table {name} in {self.root}")
+        return self.path(name)
+
+    def _staging(self, name: str) -> Location:
+        return Location(self.spark, f"{self.root}/staged/{name}")
 
-    def _apply(self, name: str, staged: Location, notes: Sequence[str]) -> None:
-        self.write(name, self.spark.read.parquet(staged.uri).drop(*notes))
-        Location(self.spark, f"{staged.uri}.applied").touch()
+    def _unapplied(self, name: str) -> list[Location]:
+        """Rows that an update staged, if no write of the table has come to an end since."""
+        staging = self._staging(name)
+        runs = staging.complete_folders()
+        return [staging / run for run in runs if not (staging / f"{run}{_APPLIED}").exists()]

@@ -118,7 +118,7 @@ class ServingStore:
 
     def documents(self, *tables: str) -> DataFrame:
         """``collection`` and ``doc_json`` of all that is stored for these tables, if anything."""
-        folders = [path for path in map(self._folder, tables) if Location(self.spark, path).exists()]
+        folders = [uri for uri in map(self._folder, tables) if Location(self.spark, uri).exists()]
         if not folders:
             return small_table(self.spark, [], DOCUMENTS)
         reader = self.spark.read.schema(DOCUMENTS).option("basePath", self._collections)

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import running_sums
+from tillhouse.schemas import CUSTOMERS, PURCHASES
+from tillhouse.sources.layer import Layer
 
 # The sample shop's markets, spelt as its reports expect them.
 COUNTRIES = (
@@ -38,9 +40,11 @@ PRICE_RANGES = {
     "Speaker": (50, 500),
     "Charger": (15, 100),
 }
-SYLLABLES = ("ba", "cel", "da", "fen", "gri", "jo", "ka", "lu", "mir", "nel", "or", "sa", "tre", "vi")
+SYLLABLES = ("ba", "cel", "da", "fen", "gri", "jo", "ka", "lu", "mir", "nel", "or", "sa", "tre")
 HISTORY_DAYS = 3 * 365
 NEWEST_SIGNUP_DAYS = 30
+DEFAULT_CUSTOMERS = 1500
+DEFAULT_PURCHASES = 5
 DEFAULT_SEED = 42
 
 
@@ -49,6 +53,20 @@ def customer_keys(spark: SparkSession, count: int) -> DataFrame:
     return spark.range(1, count + 1).toDF("id_client")
 
 
+def write_sample_delivery(
+    spark: SparkSession,
+    folder: str,
+    today: date,
+    customers: int = DEFAULT_CUSTOMERS,
+    mean_purchases: float = DEFAULT_PURCHASES,
+    seed: int = DEFAULT_SEED,
+) -> None:
+    """Write ``clients.csv`` and ``achats.csv`` into ``folder``, ready for the bronze stage."""
+    keys, delivery = customer_keys(spark, customers), Layer(spark, folder, "csv")
+    delivery.write(CUSTOMERS.name, synthetic_customers(keys, today, seed))
+    delivery.write(PURCHASES.name, synthetic_purchases(keys, today, mean_purchases, seed))
+
+
 def synthetic_customers(keys: DataFrame, today: date, seed: int = DEFAULT_SEED) -> DataFrame:
     """A customer for each ``id_client``, who signed up between three years and a month ago."""
 
@@ -59,17 +77,21 @@ def synthetic_customers(keys: DataFrame, today: date, seed: int = DEFAULT_SEED)
         return F.concat(*(_pick(SYLLABLES, draw(f"{field}{index}")) for index in range(length)))
 
     first_name, last_name = word("first", 2), word("last", 3)
+    email = F.concat(first_name, F.lit("."), last_name, "id_client", F.lit("@example.com"))
     return keys.select(
         "id_client",
         F.initcap(F.concat_ws(" ", first_name, last_name)).alias("nom"),
-        F.concat(first_name, F.lit("."), last_name, "id_client", F.lit("@example.com")).alias("email"),
+        email.alias("email"),
         _day_before(today, NEWEST_SIGNUP_DAYS, draw("signup")).alias("date_inscription"),
         _pick(COUNTRIES, draw("country")).alias("pays"),
     )
 
 
 def synthetic_purchases(
-    keys: DataFrame, today: date, mean_purchases: float = 5, seed: int = DEFAULT_SEED
+    keys: DataFrame,
+    today: date,
+    mean_purchases: float = DEFAULT_PURCHASES,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Purchases of the last three years for each ``id_client``, numbered from 1 in key order.
 

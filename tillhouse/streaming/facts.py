@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.star import fact_table
-from tillhouse.runtime import in_parallel
-from tillhouse.schemas import CUSTOMERS, GOLD, PURCHASES
+from tillhouse.schemas import BOOLEAN, CUSTOMERS, GOLD, PURCHASES
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.streaming.tables import BatchTable
 
@@ -27,8 +27,8 @@ class FactTable(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._customers = BatchTable(spark, f"{folder}/dim_clients", GOLD["dim_clients"])
-        self._matched = BatchTable(spark, f"{folder}/fact_achats/matched", GOLD["fact_achats"])
-        self._waiting = BatchTable(spark, f"{folder}/fact_achats/waiting", GOLD["fact_achats"])
+        flagged = StructType([*GOLD["fact_achats"], StructField("matched", BOOLEAN)])
+        self._facts = BatchTable(spark, f"{folder}/fact_achats", flagged, partition_by=["matched"])
 
     def changes(self, purchases: DataFrame, customers: DataFrame) -> DataFrame:
         return purchases.select(*PURCHASES.fields).unionByName(
@@ -38,28 +38,21 @@ class FactTable(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         is_purchase = F.col("id_achat").isNotNull()
         self._customers.write(batch.where(~is_purchase), batch_id)
-        known, newcomers = self._customers.read(), self._customers.read_latest()
-
-        purchases = batch.where(is_purchase).select(*PURCHASES.fields)
-        waiting = self._waiting.read(before=batch_id).select(*PURCHASES.fields)
-        matched = fact_table(purchases, known, how="inner").union(
-            fact_table(waiting, newcomers, how="inner")
-        )
-        unmatched = fact_table(_without_customer(purchases, known), known.limit(0))
-        in_parallel(
-            self.spark,
-            [
-                lambda: self._matched.write(matched, batch_id),
-                lambda: self._waiting.write(unmatched, batch_id),
-            ],
-        )
+        arrived = _flagged_facts(batch.where(is_purchase), self._customers.read())
+        waiting = self._facts.read(before=batch_id).where(~F.col("matched"))
+        completed = _flagged_facts(waiting, self._customers.read_latest()).where("matched")
+        self._facts.write(arrived.union(completed), batch_id)
 
     def read(self) -> DataFrame:
-        stored = min(len(self._matched.batch_ids()), len(self._waiting.batch_ids()))
-        unmatched = _without_customer(self._waiting.read(stored), self._customers.read(stored))
-        return self._matched.read(stored).unionByName(unmatched)
-
-
-def _without_customer(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    keys = customers.select("id_client")
-    return lookup(purchases, keys, "id_client", spread_by="id_achat", how="left_anti")
+        batch_ids = self._facts.batch_ids()
+        facts = self._facts.read_batches(batch_ids)
+        known = self._customers.read_batches(batch_ids).select("id_client")
+        waiting = facts.where(~F.col("matched"))
+        still_waiting = lookup(waiting, known, "id_client", spread_by="id_achat", how="left_anti")
+        return facts.where("matched").union(still_waiting).select(*GOLD["fact_achats"].names)
+
+
+def _flagged_facts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Fact rows with ``matched`` telling whether their customer was found."""
+    found = customers.withColumn("matched", F.lit(True))
+    return fact_table(purchases.select(*PURCHASES.fields), found).fillna({"matched": False})

@@ -1,15 +1,16 @@
 """Bronze and silver, fed continuously."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators import cleaning
 from tillhouse.operators.csv_records import file_headers, split_records
 from tillhouse.plans.bronze import MALFORMED_TABLE, bronze_tables, landed_records
-from tillhouse.runtime import in_parallel
+from tillhouse.runtime import for_each
 from tillhouse.schemas import CUSTOMERS, DATASETS, MALFORMED_RECORDS, PURCHASES, Dataset
 from tillhouse.sources.csv_folder import number_lines
 from tillhouse.sources.layer import Layer
@@ -45,65 +46,48 @@ class BronzeIngest(StreamingJob):
         if "line_id" not in batch.columns:
             batch = number_lines(batch, first_id=batch_id * LINES_PER_BATCH + 1)
         tables = bronze_tables(split_records(batch, file_headers(batch)))
-        in_parallel(
-            self.spark,
-            (partial(self._tables[name].write, rows, batch_id) for name, rows in tables.items()),
-        )
+        for_each(self.spark, tables, lambda name: self._tables[name].write(tables[name], batch_id))
 
     def read(self) -> DataFrame:
         return landed_records({name: table.read() for name, table in self._tables.items()})
 
 
-def records_per_file(landed: DataFrame) -> DataFrame:
-    """How many records of each file were landed, and how many were set aside."""
-    return landed.groupBy("file_name", "dataset").agg(
-        F.count_if(~F.col("malformed")).alias("nb_rows"),
-        F.count_if("malformed").alias("nb_malformed"),
-    )
+class SilverTable(StreamingJob):
+    """Keeps the first valid row of each key in source order, even if it is the last to arrive."""
 
-
-class _SilverTable(StreamingJob):
-    """The first valid row of each key in source order, even if it is the last to arrive."""
-
-    def __init__(self, spark: SparkSession, folder: str, dataset: Dataset):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        dataset: Dataset,
+        screen: Callable[[DataFrame], DataFrame],
+    ):
         super().__init__(spark, folder)
+        self._key = dataset.key
+        self._screen = screen
         path = f"{folder}/{dataset.silver_table}"
         self._table = KeyedTable(spark, path, dataset.silver_schema, [dataset.key])
 
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.upsert(batch, batch_id)
-
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-
-class SilverCustomers(_SilverTable):
-    """Keeps the silver customers valid and unique. Without ``as_of``, dates are judged against
-    the time of their batch."""
+    @classmethod
+    def of_customers(cls, spark: SparkSession, folder: str, as_of: datetime | None = None) -> Self:
+        """Without ``as_of``, dates are judged against the time of their batch."""
+        return cls(spark, folder, CUSTOMERS, partial(cleaning.screen_customers, as_of=as_of))
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None):
-        super().__init__(spark, folder, CUSTOMERS)
-        self._as_of = as_of
+    @classmethod
+    def of_purchases(
+        cls, spark: SparkSession, folder: str, cutoff: float | None, as_of: datetime | None = None
+    ) -> Self:
+        """The outlier ``cutoff`` is fixed beforehand, usually by ``outlier_cutoff`` of the stored
+        history. A percentile of the stream itself would make a row's fate depend on its batch."""
+        screen = partial(cleaning.screen_purchases, as_of=as_of, cutoff=cutoff)
+        return cls(spark, folder, PURCHASES, screen)
 
     def changes(self, raw: DataFrame) -> DataFrame:
-        screened = cleaning.screen_customers(raw, self._as_of)
-        return cleaning.keep_first(cleaning.valid_rows(screened), CUSTOMERS.key)
+        valid = cleaning.valid_rows(self._screen(raw))
+        return cleaning.first_of_each_key(valid, self._key).select("first.*")
 
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self._table.upsert(batch, batch_id)
 
-class SilverPurchases(_SilverTable):
-    """Keeps the silver purchases valid and unique.
-
-    The outlier ``cutoff`` is fixed beforehand, usually by ``outlier_cutoff`` of the stored
-    history. A percentile of the stream itself would make a row's fate depend on its batch.
-    """
-
-    def __init__(
-        self, spark: SparkSession, folder: str, cutoff: float | None, as_of: datetime | None = None
-    ):
-        super().__init__(spark, folder, PURCHASES)
-        self._cutoff = cutoff
-        self._as_of = as_of
-
-    def changes(self, raw: DataFrame) -> DataFrame:
-        screened = cleaning.screen_purchases(raw, self._as_of, self._cutoff)
-        return cleaning.keep_first(cleaning.valid_rows(screened), PURCHASES.key)
+    def read(self) -> DataFrame:
+        return self._table.read()

@@ -1,11 +1,27 @@
 """What all streaming jobs have in common: how they start, stop and resume."""
 
+import threading
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.runtime import scratch_scope
+
+# State is never evicted, so it is kept on disk rather than on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_starting = threading.Lock()
+
 
 class StreamingJob(ABC):
     """Keeps a table in ``folder`` current, with its checkpoint beside it.
@@ -34,14 +50,15 @@ class StreamingJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``, or else until input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.changes(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.store)
+            .foreachBatch(scratch_scope()(self.store))
             .trigger(**trigger)
-            .start()
         )
+        with _starting, _defaults(self.spark, STATE_SETTINGS):
+            return writer.start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that has arrived, then stop."""
@@ -56,3 +73,16 @@ def parquet_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open. A query copies them as it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -111,7 +111,8 @@ class HeadlineIndicators(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._indicators.read_latest(before=batch_id).agg(F.max("nb_clients_uniques"))
         buyers = F.when(F.col("nb_achats").isNull(), _plus_new_buyers(earlier.scalar()))
-        self._tallies.upsert(_folded(batch, "month", "amount").withColumn("buyers", buyers), batch_id)
+        changed = _folded(batch, "month", "amount").withColumn("buyers", buyers)
+        self._tallies.upsert(changed, batch_id)
         self._indicators.write(self._current_indicators(), batch_id)
 
     def read(self) -> DataFrame:

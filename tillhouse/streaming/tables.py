@@ -21,7 +21,7 @@ from tillhouse.sources.formats import marked_writer
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table that is partitioned by ``batch_id``.
+    """A table that is partitioned by ``batch_id``, and within that by ``partition_by``.
 
     Where a method takes ``before``, it sees the table as it was when that batch began. A batch
     must read it that way, or it would see its own rows when it is run again.
@@ -30,9 +30,11 @@ class BatchTable:
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        marked_writer(rows.select(*self.schema.names)).parquet(self._folder(batch_id))
+        writer = marked_writer(rows.select(*self.schema.names)).partitionBy(*self.partition_by)
+        writer.parquet(self._folder(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that were written to the end, oldest first."""
@@ -69,7 +71,12 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int = 50
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        compact_every: int = 50,
     ):
         self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
