@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
 from tillhouse.operators.ordering import number_rows, running_sums, top_per_group
-from tillhouse.operators.quantiles import OrderStatistics, ranked_quantile, value_ranks
+from tillhouse.operators.quantiles import (
+    OrderStatistics,
+    ranked_quantile,
+    value_counts,
+    value_ranks,
+)
+from tillhouse.operators.trimming import trim_until_stable
 
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -90,8 +96,30 @@ def test_weights_count_as_repeats(spark):
 
 
 def test_quantiles_per_group(spark, scores, any_slicing):
-    ranks = value_ranks(
-        frame(spark, "id int, team string, score double", scores), ["team"], "score"
-    )
+    table = frame(spark, "id int, team string, score double", scores)
+    ranks = value_ranks(value_counts(table, ["team"], "score"), ["team"], "score")
     for team, quantile in rows_of(ranks.groupBy("team").agg(ranked_quantile("score", 0.9))):
         assert quantile == pytest.approx(np.quantile([s for _, t, s in scores if t == team], 0.9))
+
+
+def trimmed_by_hand(amounts):
+    kept, passes = np.array(amounts), 0
+    while (kept > (cutoff := 2 * np.quantile(kept, 0.99))).any():
+        kept, passes = kept[kept <= cutoff], passes + 1
+    return passes, float(cutoff), len(kept), len(amounts) - len(kept), float(kept.sum())
+
+
+@pytest.mark.parametrize(("max_listed", "steps"), [(1000, 60), (3, 3)], ids=["listed", "spread"])
+def test_trimming_goes_on_until_nothing_is_removed(spark, as_if_large, max_listed, steps):
+    amounts = {
+        "staircase": [1.0] * 70 + [1000.0**step for step in range(1, steps + 1)],
+        "long tail": np.random.default_rng(4).pareto(1.2, 500).round(2).tolist(),
+        "free": [0.0] * 200 + [5.0],
+        "single": [9.5],
+    }
+    rows = [(product, amount) for product in amounts for amount in amounts[product]]
+    purchases = frame(spark, "produit string, montant double", [*rows, (None, 1.0)])
+    assert_same_rows(
+        trim_until_stable(purchases, max_listed).collect(),
+        [(product, *trimmed_by_hand(amounts[product])) for product in amounts],
+    )

@@ -9,9 +9,10 @@ Every step is a join or an aggregate over one row per buyer and product. No pair
 of buyers are formed, and every product can be offered to everyone.
 """
 
+from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import holdings
@@ -20,8 +21,12 @@ from tillhouse.operators.ordering import running_sums, top_per_group
 from tillhouse.runtime import materialize
 
 TASTES = 24
+# Counted like one more taste group, of which every buyer is a member.
+EVERYONE = -1
 # Each group is given this many imaginary holdings that follow overall popularity.
 SMOOTHING = 200
+# Places on a menu that share one bitmask.
+PAGE = 32
 
 
 def recommend_products(
@@ -65,31 +70,27 @@ def _seed_groups(held: DataFrame) -> DataFrame:
 
 
 def _product_probabilities(held: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each product's share of the holdings of each group, as an array of ``probabilities``.
-
-    A buyer with several ``tastes`` is divided equally among them.
-    """
-    weights = [
-        F.when(F.array_contains("tastes", taste), 1 / F.size("tastes")).otherwise(0.0)
-        for taste in range(TASTES)
-    ]
+    """Each product's share of the holdings of each group, as an array of ``probabilities``."""
+    groups = F.array_append(F.coalesce("tastes", F.array()), EVERYONE)
     counts = materialize(
         lookup(held, buyers.select("id_client", "tastes"), "id_client", spread_by="produit")
-        .groupBy("produit")
-        .agg(F.count("*").alias("holders"), F.array(*map(F.sum, weights)).alias("by_taste")),
+        .select("produit", F.explode(groups).alias("taste"))
+        .groupBy("produit", "taste")
+        .count(),
         "product-counts",
     )
-    by_taste = F.col("by_taste")
-    totals = F.struct(
-        F.sum("holders").alias("holders"),
-        F.array(*(F.sum(by_taste[taste]) for taste in range(TASTES))).alias("by_taste"),
-    )
-    imaginary = SMOOTHING * F.col("holders") / F.col("totals.holders")
-    probabilities = F.zip_with(
-        by_taste, "totals.by_taste", lambda part, whole: (part + imaginary) / (whole + SMOOTHING)
-    )
-    return counts.withColumn("totals", counts.agg(totals).scalar()).select(
-        "produit", probabilities.alias("probabilities")
+    totals = Counter(dict(counts.groupBy("taste").sum("count").collect()))
+    holders = F.col("holders")
+    imaginary = SMOOTHING * holders[EVERYONE] / totals[EVERYONE]
+
+    def probability(total: Column, taste: Column) -> Column:
+        return (F.zeroifnull(holders[taste]) + imaginary) / (total + SMOOTHING)
+
+    group_totals = F.lit([totals[taste] for taste in range(TASTES)])
+    return (
+        counts.groupBy("produit")
+        .agg(F.map_from_entries(F.collect_list(F.struct("taste", "count"))).alias("holders"))
+        .select("produit", F.transform(group_totals, probability).alias("probabilities"))
     )
 
 
@@ -114,21 +115,26 @@ def _first_free_places(
 ) -> DataFrame:
     """For each buyer, the first ``count`` places on their group's menu that they do not hold.
 
-    Each of those lies at most ``count`` places after the top of the menu or after a held place,
-    so only such places are looked at. That is exact, and never gathers a buyer's products.
+    Held places are marked in one bitmask per page of the menu. A wanted place is at most
+    ``count`` after the top or after a held one, so only the pages there are looked at. That is
+    exact, and never gathers a buyer's products.
     """
+    place = F.col("place")
     taken = (
         lookup(held, buyers, "id_client", spread_by="produit")
         .join(menus, ["taste", "produit"])
-        .where(F.col("place") < F.col("nb_held") + count)
-    )
-    starts = taken.select("id_client", "taste", "place").union(
-        buyers.select("id_client", "taste", F.lit(0))
+        .where(place < F.col("nb_held") + count)
+        .select("id_client", "taste", "place")
+        .union(buyers.select("id_client", "taste", F.lit(0)))
     )
+    own_page, last_page = F.floor(place / PAGE), F.floor((place + count) / PAGE)
+    mark = F.when(F.col("page") == own_page, F.pow(2, place % PAGE).cast("bigint")).otherwise(0)
+    unmarked = F.filter(F.lit(list(range(PAGE))), lambda line: F.getbit("marks", line) == 0)
     free = (
-        starts.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(count))))
-        .groupBy("id_client", "taste", (F.col("place") + F.col("step")).alias("place"))
-        .agg(F.min("step").alias("steps_from_taken"))
-        .where(F.col("steps_from_taken") > 0)
+        taken.withColumn("page", F.explode(F.sequence(own_page, last_page)))
+        .groupBy("id_client", "taste", "page")
+        .agg(F.bit_or(mark).alias("marks"))
+        .withColumn("line", F.explode(F.slice(unmarked, 1, count)))
+        .select("id_client", "taste", (F.col("page") * PAGE + F.col("line")).alias("place"))
     )
     return top_per_group(free, ["id_client"], ["place"], count)

@@ -14,9 +14,13 @@ MASK_BITS = 63
 
 
 def holdings(purchases: DataFrame) -> DataFrame:
-    """The distinct ``id_client`` and non-null ``produit``, stored for repeated use."""
-    named = purchases.where(F.col("produit").isNotNull())
-    return materialize(named.select("id_client", "produit").distinct(), "holdings")
+    """The distinct ``id_client`` and non-null ``produit``, stored for repeated use.
+
+    A buyer's rows are stored together, so later aggregates per buyer are nearly finished before
+    their shuffle. Rebalancing still splits a buyer who is too large for one task.
+    """
+    held = purchases.where(F.col("produit").isNotNull()).select("id_client", "produit").distinct()
+    return materialize(held.hint("rebalance", "id_client"), "holdings")
 
 
 def product_pairs(

@@ -1,15 +1,9 @@
-"""How purchase amounts are distributed, and which of them stand out."""
-
-from functools import reduce
-from itertools import count
+"""How purchase amounts are distributed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rules import OUTLIER_FACTOR, OUTLIER_QUANTILE
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.quantiles import OrderStatistics, ranked_quantile, value_ranks
-from tillhouse.runtime import materialize
+from tillhouse.operators.quantiles import OrderStatistics
 
 # A box plot's fences lie this many interquartile ranges beyond the box.
 FENCE_DISTANCE = 1.5
@@ -52,45 +46,3 @@ def amount_boxplot(purchases: DataFrame) -> DataFrame:
         F.max(F.when(inside, amount)).alias("whisker_high"),
         F.count_if(~inside).alias("nb_outliers"),
     )
-
-
-def trim_until_stable(purchases: DataFrame) -> DataFrame:
-    """Repeat the outlier rule within each product until it removes nothing.
-
-    Gives one row per product: how many passes removed something (``nb_rounds``), the final
-    ``cutoff``, and what was kept and dropped. A purchase is kept if it is within that cutoff.
-
-    A pass only ever removes a product's highest amounts, so the ranks of the others stay valid.
-    The purchases are thus sorted once, and each later pass reads just the distinct amounts of
-    the products that are still changing.
-    """
-    amount = F.col("montant")
-    ranks = value_ranks(purchases.where(F.col("produit").isNotNull()), ["produit"], "montant")
-    ranks = ranks.withColumn("nb_initial", F.col("group_size"))
-    settled = []
-    for passes in count():
-        verdicts = materialize(_judge_products(ranks), "cutoffs")
-        stable = F.col("highest") <= F.col("cutoff")
-        settled.append(verdicts.where(stable).withColumn("nb_rounds", F.lit(passes)))
-        cutoffs = verdicts.where(~stable).select("produit", "cutoff")
-        if cutoffs.isEmpty():
-            break
-        kept = lookup(ranks, cutoffs, "produit", spread_by="montant", how="inner")
-        kept = materialize(
-            kept.where(amount <= F.col("cutoff")).drop("cutoff", "group_size"), "kept"
-        )
-        sizes = kept.groupBy("produit").agg(F.max("at_or_below").alias("group_size"))
-        ranks = lookup(kept, sizes, "produit", spread_by="montant", how="inner")
-    return reduce(DataFrame.unionByName, settled).select(
-        "produit", "nb_rounds", "cutoff", "nb_kept", "nb_dropped", "ca_kept"
-    )
-
-
-def _judge_products(ranks: DataFrame) -> DataFrame:
-    return ranks.groupBy("produit").agg(
-        (OUTLIER_FACTOR * ranked_quantile("montant", OUTLIER_QUANTILE)).alias("cutoff"),
-        F.max("montant").alias("highest"),
-        F.sum("occurrences").alias("nb_kept"),
-        (F.max("nb_initial") - F.sum("occurrences")).alias("nb_dropped"),
-        F.sum(F.col("montant") * F.col("occurrences")).alias("ca_kept"),
-    )

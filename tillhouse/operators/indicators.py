@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.measures import growth_percent, to_cents, total
 from tillhouse.functions.periods import month_start
-from tillhouse.operators.quantiles import OrderStatistics, ranked_quantile, value_ranks
+from tillhouse.operators.quantiles import (
+    OrderStatistics,
+    ranked_quantile,
+    value_counts,
+    value_ranks,
+)
 from tillhouse.operators.rollups import with_country
 from tillhouse.runtime import materialize
 from tillhouse.schemas import GOLD
@@ -27,7 +32,7 @@ def country_indicators(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     sales = with_country(purchases, customers).select("pays", "id_client", "date_achat", "montant")
     sales = materialize(sales, "sales")
     medians = (
-        value_ranks(sales, ["pays"], "montant")
+        value_ranks(value_counts(sales, ["pays"], "montant"), ["pays"], "montant")
         .groupBy("pays")
         .agg(ranked_quantile("montant", 0.5).alias("montant_median"))
     )

@@ -128,13 +128,13 @@ def _histogram(values: DataFrame, first_rank: Column, bucket: Column) -> list[_B
     return buckets
 
 
-def value_ranks(rows: DataFrame, within: Sequence[str], column: str) -> DataFrame:
-    """One row per group and distinct value of ``column``.
+def value_counts(rows: DataFrame, within: Sequence[str], column: str) -> DataFrame:
+    """One row per group and distinct value of ``column``, with its ``occurrences``."""
+    return rows.groupBy(*within, column).agg(F.count("*").alias("occurrences"))
 
-    ``occurrences`` counts the value's rows, ``at_or_below`` the group's rows up to and including
-    the value, and ``group_size`` all rows of the group.
-    """
-    counts = rows.groupBy(*within, column).agg(F.count("*").alias("occurrences"))
+
+def value_ranks(counts: DataFrame, within: Sequence[str], column: str) -> DataFrame:
+    """Add to ``value_counts`` the rows ``at_or_below`` each value, and the ``group_size``."""
     ranks = running_sums(counts, {"at_or_below": F.col("occurrences")}, [column], within)
     return ranks.withColumnRenamed("at_or_below_overall", "group_size")
 

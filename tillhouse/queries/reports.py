@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators import distribution, paging, rankings, rollups, trends
+from tillhouse.operators import distribution, paging, rankings, rollups, trends, trimming
 from tillhouse.operators.indicators import country_indicators
 from tillhouse.queries import snapshot
 
@@ -73,7 +73,7 @@ def amount_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_filter_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat the outlier rule within each product until it removes nothing."""
-    return distribution.trim_until_stable(snapshot.purchases(spark, data_dir))
+    return trimming.trim_until_stable(snapshot.purchases(spark, data_dir))
 
 
 def fact_page(spark: SparkSession, data_dir: str) -> DataFrame:
