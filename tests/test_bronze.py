@@ -4,8 +4,16 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, session_settings, write_files
-from tillhouse.plans.bronze import MALFORMED_TABLE, MissingSourceError, run_bronze
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    rows_of,
+    session_settings,
+    write_files,
+)
+from tillhouse.plans.bronze import MALFORMED_TABLE, MissingSourceError, landed_records, run_bronze
+from tillhouse.queries.catalog import expand
 from tillhouse.sources.csv_folder import read_lines
 
 
@@ -23,6 +31,17 @@ def test_line_numbers_follow_the_files_however_they_are_split(spark, tmp_path, a
     assert found == [(number, *line) for number, line in enumerate(in_order, 1)]
 
 
+def test_files_on_disk_land_like_the_table_of_their_lines(spark, sample_dir, lake, tmp_path):
+    with database(sample_dir) as tables:
+        files = tables.sql(
+            """SELECT file_name, string_agg(line_text || chr(10), '' ORDER BY line_id)
+               FROM source_lines GROUP BY file_name"""
+        ).fetchall()
+    landed = landed_records(run_bronze(write_files(tmp_path / "source", dict(files)), lake.bronze))
+    statement = expand("SELECT * EXCLUDE (line_id) FROM {{bronze_ingest}}")
+    assert_matches_sql(landed.drop("line_id"), sample_dir, statement)
+
+
 def test_records_land_untouched_and_malformed_ones_keep_their_text(lake, tmp_path):
     files = {
         "clients.csv": '﻿pays,note,id_client,Pays\r\nNA," a, b ",007,x\r\n\r\n"open\r\n,,8\r\n',

@@ -43,6 +43,9 @@ def test_each_stage_alone_and_then_a_new_delivery(spark, command, tmp_path):
     assert dict(command("quarantine", "clients", *lake, *CLOCK).collect())["missing"] == 2
     assert dict(rows_of(command("gold", *lake), "table_name", "nb_rows")) == small_shop.GOLD_SIZES
     assert ("shop_kpis", "ok") in rows_of(command("publish", *lake), "collection", "status")
+    sink = ["--sink", "orc", "--sink-option", "path", f"{tmp_path}/orc/{{collection}}"]
+    command("publish", *lake, *sink)
+    assert command("read", "agg_mois", *lake, *sink).count() == 3
     assert command("freshness", *lake).where("refresh_time_seconds > 0").count() == 6
     assert command("read", "kpis", *lake).first().ca_total == 200
     page = command("read", "fact_achats", "--skip", "3", "--limit", "1", *lake)

@@ -17,7 +17,7 @@ from tillhouse.sources.layer import Layer
 
 class LayerThatStopsHalfway(Layer):
     def write(self, name, rows):
-        write_table(rows.limit(20), self.path(name))
+        write_table(rows.limit(20), self.path(name), "overwrite")
         raise OSError("Connection lost")
 
     def append(self, name, rows):

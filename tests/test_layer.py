@@ -50,7 +50,7 @@ def test_writing_replaces_the_last_copy_even_by_nothing(spark, tmp_path, format)
 
 class LayerThatDiesWhileOverwriting(Layer):
     def write(self, name, rows):
-        write_table(rows.limit(1), self.path(name))
+        write_table(rows.limit(1), self.path(name), "overwrite")
         raise OSError("Connection lost")
 
 

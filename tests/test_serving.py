@@ -20,6 +20,7 @@ from tillhouse.queries import freshness, serving, snapshot
 from tillhouse.queries.catalog import expand
 from tillhouse.runtime import now
 from tillhouse.schemas import DOCUMENTS, GOLD
+from tillhouse.sources.serving import ConnectorStore
 
 
 def test_publishing_everything_replaces_old_documents_and_logs_once(spark, awkward_dir):
@@ -94,6 +95,27 @@ def test_a_write_that_fails_midway_leaves_the_old_documents(spark, lake):
     assert lake.store.log.read().count() == 1
 
 
+def test_gold_tables_are_read_in_the_format_of_their_name(spark, lake):
+    small_shop.write_silver(lake.silver)
+    run_gold(lake.silver, lake.gold, ["agg_mois"])
+    run_gold(lake.silver, replace(lake.gold, format="csv"), ["agg_jour"])
+    outcomes = run_publish(lake.gold, lake.store, ["agg_mois", "agg_jour"])
+    assert rows_of(with_store_counts(outcomes, lake.store), "record_count") == [(3,), (5,)]
+    assert lake.store.read("agg_jour").agg(F.sum("ca_total")).first()[0] == 200
+
+
+def test_publishing_through_a_spark_data_source(spark, lake, tmp_path):
+    small_shop.write_silver(lake.silver)
+    days = run_gold(lake.silver, lake.gold, ["agg_jour"])["agg_jour"]
+    options = {"path": f"{tmp_path}/{{collection}}"}
+    store = ConnectorStore(spark, lake.store.root, format="orc", options=options)
+    for _ in range(2):
+        assert store.publish("agg_jour", days).record_count == 5
+    assert rows_of(spark.read.orc(f"{tmp_path}/gold_agg_jour")) == rows_of(days)
+    assert rows_of(store.read("agg_jour")) == rows_of(days)
+    assert store.read("kpis").isEmpty() and store.log.read().count() == 2
+
+
 def test_a_failure_to_log_only_warns(spark, lake, caplog):
     Path(lake.store.root).mkdir(parents=True)
     Path(lake.store.log.path).write_text("a file where the log's folder should be")

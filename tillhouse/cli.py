@@ -4,6 +4,7 @@ import argparse
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,7 @@ from tillhouse.sources.csv_folder import read_lines, stream_lines
 from tillhouse.sources.formats import write_table
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layer import FORMATS, Layer
+from tillhouse.sources.serving import ConnectorStore
 from tillhouse.streaming import ingest, summaries
 from tillhouse.streaming.facts import FactTable
 from tillhouse.streaming.job import StreamingJob, parquet_stream
@@ -153,7 +155,12 @@ def _as_of(args: Namespace) -> datetime:
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake.at(spark, args.lake, args.format, args.prefix)
+    lake = Lake.at(spark, args.lake, args.format, args.prefix)
+    if not args.sink:
+        return lake
+    options = dict(args.sink_option)
+    store = ConnectorStore(spark, lake.store.root, args.prefix, format=args.sink, options=options)
+    return replace(lake, store=store)
 
 
 def _published(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
@@ -186,6 +193,15 @@ def build_parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="the root folder or URI of the lake")
     lake.add_argument("--format", choices=FORMATS, default="parquet", help="of silver and gold")
     lake.add_argument("--prefix", default=DEFAULT_PREFIX, help="of the published collections")
+    lake.add_argument("--sink", help="a Spark data source to publish to, in place of JSON folders")
+    lake.add_argument(
+        "--sink-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("KEY", "VALUE"),
+        help="an option of that source; {collection} stands for a collection's name",
+    )
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="the folder of CSV files")
     clock = argparse.ArgumentParser(add_help=False)

@@ -9,9 +9,9 @@ from tillhouse.schemas import BOOLEAN, table
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def row_as_document() -> Column:
-    """All columns of the row as one JSON object, with nulls written out."""
-    return F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+def as_document(*columns: str) -> Column:
+    """The columns as one JSON object, with nulls written out."""
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
 
 
 def parse_document(text: Column, schema: StructType) -> Column:

@@ -20,12 +20,11 @@ def dataset_of(file_name: Column) -> Column:
 
     A large export comes as a folder with such a name, whose part files all count.
     """
-    return F.coalesce(
-        *(
-            F.when(file_name.endswith(suffix) | file_name.contains(f"{suffix}/part-"), name)
-            for name, suffix in ((name, dataset.file_suffix) for name, dataset in DATASETS.items())
-        )
-    )
+
+    def is_named(suffix: str) -> Column:
+        return file_name.endswith(suffix) | file_name.contains(f"{suffix}/part-")
+
+    return F.coalesce(*(F.when(is_named(DATASETS[name].file_suffix), name) for name in DATASETS))
 
 
 def file_headers(lines: DataFrame) -> DataFrame:

@@ -145,7 +145,8 @@ def identity_groups(raw_customers: DataFrame) -> DataFrame:
     address = F.when(is_email(email), F.translate(F.trim(email), ascii_uppercase, ascii_lowercase))
     accounts = raw_customers.select(
         parse_key(F.col("id_client")).alias("id_client"), address.alias("address")
-    ).where(F.col("id_client").isNotNull())
+    )
+    accounts = materialize(accounts.where(F.col("id_client").isNotNull()).distinct(), "accounts")
 
     reachable = accounts.where(F.col("address").isNotNull())
     shared = (

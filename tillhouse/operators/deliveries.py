@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import DAY
@@ -49,13 +49,36 @@ def latest_customer_versions(deliveries: DataFrame, as_of: datetime) -> DataFram
     return latest.select(*CUSTOMERS.fields)
 
 
+def customer_history(deliveries: DataFrame, as_of: datetime) -> DataFrame:
+    """Every state that a customer has been in, as a slowly changing dimension.
+
+    A delivery speaks through its first valid row of a key, and opens a new ``version`` only if an
+    attribute differs from the delivery before. ``valid_to`` is the day of the next version, and
+    null for the current one. A customer has at most one row per day by the time of the windows.
+    """
+    state = F.struct(*CUSTOMERS.attributes)
+    by_day = Window.partitionBy("id_client").orderBy("received_on")
+    valid = valid_rows(screen_customers(deliveries, as_of))
+    return (
+        top_per_group(valid, ["id_client", "received_on"], [SOURCE_ORDER], 1)
+        .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(by_day)))
+        .where("changed")
+        .select(
+            *CUSTOMERS.fields,
+            F.row_number().over(by_day).alias("version"),
+            F.col("received_on").alias("valid_from"),
+            F.lead("received_on").over(by_day).alias("valid_to"),
+        )
+    )
+
+
 def upserted_customers(dimension: DataFrame, versions: DataFrame) -> DataFrame:
     """The dimension with ``versions`` applied, and whether each customer was ``inserted``,
     ``updated`` or is ``unchanged``.
 
     A version replaces all attributes, even by null. Further columns of the dimension stay.
     """
-    attributes = [name for name in CUSTOMERS.fields if name != CUSTOMERS.key]
+    attributes = CUSTOMERS.attributes
     delivered = versions.select("id_client", F.struct(*attributes).alias("_new"))
     old, new = F.col("_old"), F.col("_new")
     action = (

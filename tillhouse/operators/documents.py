@@ -4,19 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.json_text import parse_document, row_as_document
+from tillhouse.functions.json_text import as_document, parse_document
 from tillhouse.functions.parsing import parse_day
 from tillhouse.operators.columns import compute_once
-from tillhouse.operators.joins import lookup
 from tillhouse.schemas import BIGINT, CUSTOMERS, DATE, STRING, table
 
-_ATTRIBUTES = [name for name in CUSTOMERS.fields if name != CUSTOMERS.key]
+_ATTRIBUTES = CUSTOMERS.attributes
 _CUSTOMER_AS_TEXT = table(id_client=BIGINT, **dict.fromkeys(_ATTRIBUTES, STRING))
 
 
 def to_documents(rows: DataFrame) -> DataFrame:
     """One ``doc_json`` per row."""
-    return rows.select(row_as_document().alias("doc_json"))
+    return rows.select(as_document("*").alias("doc_json"))
 
 
 def from_documents(documents: DataFrame, schema: StructType) -> DataFrame:
@@ -40,45 +39,34 @@ def with_document_fields(documents: DataFrame, schema: StructType) -> DataFrame:
     return parsed.where(is_whole_object).withColumns(values).drop("_doc")
 
 
-def customer_changes(customers: DataFrame, documents: DataFrame) -> DataFrame:
-    """What to ``insert``, ``replace`` or ``delete`` so that each customer has one true document.
+def reconcile_customers(customers: DataFrame, documents: DataFrame) -> DataFrame:
+    """Per customer key on either side: the ``action`` that leaves it with one true document, if
+    any is needed, and that ``doc_json``.
 
-    A customer with several documents is replaced even if they are right.
+    The action is ``insert``, ``delete`` or ``replace``, the last also for several documents that
+    are all right. A document that needs none keeps its text. Those without a key are ignored.
     """
+    old = F.struct(F.struct(*_ATTRIBUTES).alias("attributes"), "doc_json")
     published = (
-        _customer_documents(documents)
+        with_document_fields(documents, _CUSTOMER_AS_TEXT)
+        .where(F.col("id_client").isNotNull())
         .groupBy("id_client")
-        .agg(F.count("*").alias("nb_old_docs"), F.min(F.struct(*_ATTRIBUTES)).alias("published"))
+        .agg(F.count("*").alias("nb_old_docs"), F.min(old).alias("old"))
     )
     current = F.struct(*(F.col(name).cast("string").alias(name) for name in _ATTRIBUTES))
-    copies = F.col("nb_old_docs")
-    action = (
+    copies, action = F.col("nb_old_docs"), F.col("action")
+    needed = (
         F.when(copies == 0, "insert")
         .when(F.col("on_file").isNull(), "delete")
-        .when((copies > 1) | (F.col("published") != current), "replace")
+        .when((copies > 1) | (F.col("old.attributes") != current), "replace")
+    )
+    document = F.when(action.isNull(), F.col("old.doc_json")).when(
+        action != "delete", as_document(*CUSTOMERS.fields)
     )
     return (
         customers.select(*CUSTOMERS.fields, F.lit(True).alias("on_file"))
         .join(published, "id_client", "full")
         .fillna({"nb_old_docs": 0})
-        .select("id_client", action.alias("action"), copies, *_ATTRIBUTES)
-        .where(F.col("action").isNotNull())
-    )
-
-
-def apply_customer_changes(documents: DataFrame, changes: DataFrame) -> DataFrame:
-    """The documents after ``customer_changes``. Right ones keep their text; unusable ones go."""
-    untouched = lookup(
-        _customer_documents(documents),
-        changes.select("id_client"),
-        "id_client",
-        spread_by="doc_json",
-        how="left_anti",
+        .withColumn("action", needed)
+        .select("id_client", action, copies, *_ATTRIBUTES, document.alias("doc_json"))
     )
-    sent = changes.where(F.col("action") != "delete").select(*CUSTOMERS.fields)
-    return untouched.select("doc_json").unionByName(to_documents(sent))
-
-
-def _customer_documents(documents: DataFrame) -> DataFrame:
-    parsed = with_document_fields(documents, _CUSTOMER_AS_TEXT)
-    return parsed.where(F.col("id_client").isNotNull())

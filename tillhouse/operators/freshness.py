@@ -5,11 +5,12 @@ last export. Log entries whose ``write_end`` cannot be read are ignored througho
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.measures import percent
 from tillhouse.functions.parsing import parse_log_time
 from tillhouse.functions.periods import elapsed_seconds, instant, month_label, month_start
 from tillhouse.operators.columns import compute_once
@@ -20,6 +21,7 @@ from tillhouse.schemas import DEFAULT_PREFIX, STRING, table
 # The tables that the dashboard depends on most, and that the freshness check looks at.
 MONITORED_TABLES = ("kpis", "fact_achats", "ca_par_pays", "dim_clients", "dim_produits", "agg_jour")
 NEVER_EXPORTED = "No write metadata found"
+FRESHNESS_TARGET = timedelta(days=1)
 
 
 def readable_entries(log: DataFrame) -> DataFrame:
@@ -111,6 +113,25 @@ def age_per_read(reads: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
+def service_level(aged_reads: DataFrame, target: timedelta = FRESHNESS_TARGET) -> DataFrame:
+    """Per collection and month of ``age_per_read``: how old the data was that readers got, and
+    the percentage of reads within ``target``. A read before any export misses the target."""
+    age = F.col("refresh_time_seconds")
+    fresh = F.count_if(age <= target.total_seconds())
+    return (
+        aged_reads.where(F.col("collection").isNotNull())
+        .groupBy("collection", month_start(F.col("read_timestamp").cast("date")).alias("mois"))
+        .agg(
+            F.count("*").alias("nb_reads"),
+            F.count_if(age.isNull()).alias("nb_never_exported"),
+            F.avg(age).alias("avg_refresh"),
+            F.max(age).alias("max_refresh"),
+            percent(fresh, F.count("*")).alias("fresh_pct"),
+        )
+        .withColumn("mois", month_label(F.col("mois")))
+    )
+
+
 def reads_during_exports(reads: DataFrame, log: DataFrame) -> DataFrame:
     """Each request with every export that was replacing its collection at that moment."""
     exports = readable_entries(log).select("collection", "log_id", "write_start", "write_end")

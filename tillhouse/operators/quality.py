@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import null_if_missing, parse_field, parse_key
 from tillhouse.operators.cleaning import REJECTION, screen, valid_rows, with_all_fields
+from tillhouse.operators.columns import require_columns
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize, small_table
 from tillhouse.schemas import BIGINT, DATASETS, SOURCE_ORDER, STRING, Dataset, table
@@ -86,6 +87,44 @@ def repeated_purchase_keys(valid: DataFrame) -> DataFrame:
     )
 
 
+def double_entries(purchases: DataFrame) -> DataFrame:
+    """Silver purchases that agree in buyer, day, amount and product, but not in their key.
+
+    Deduplication cannot see a till that sends a sale again under a new key. Each group names its
+    lowest key, and ``ca_en_double`` is the revenue of the others. They are
+    only suspects: a busy account may well buy the same thing twice in a day.
+    """
+    return (
+        purchases.groupBy("id_client", "date_achat", "montant", "produit")
+        .agg(
+            F.min("id_achat").alias("premier_id_achat"),
+            F.count("*").alias("nb_achats"),
+            ((F.count("*") - 1) * F.col("montant")).alias("ca_en_double"),
+        )
+        .where(F.col("nb_achats") > 1)
+    )
+
+
+def delivery_quality(raw: DataFrame, dataset: Dataset, as_of: datetime) -> DataFrame:
+    """Rows per delivery and ``outcome``, which is ``valid`` or the rule that they break.
+
+    The delays are the days from a row's own date to its delivery, where that date is readable.
+    A jump in one reason or in the delay points to the week in which an export went wrong.
+    """
+    require_columns(raw, ["received_on"], dataset.bronze_table)
+    delay = F.datediff("received_on", dataset.day)
+    outcome = F.coalesce(REJECTION, F.lit("valid")).alias("outcome")
+    return (
+        screen(raw, dataset, as_of)
+        .groupBy(F.lit(dataset.name).alias("dataset"), "received_on", outcome)
+        .agg(
+            F.count("*").alias("nb_rows"),
+            F.avg(delay).alias("avg_delay_days"),
+            F.max(delay).alias("max_delay_days"),
+        )
+    )
+
+
 def column_profile(raw_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per dataset and field: how many values are missing, unreadable or distinct, and the
     greatest length. ``raw_tables`` holds the bronze tables by dataset name."""

@@ -48,7 +48,7 @@ def product_dimension(purchases: DataFrame) -> DataFrame:
     firsts = materialize(firsts, "products")
     products = (
         lookup(purchases, firsts, "produit", spread_by="id_achat", match_nulls=True)
-        .where(F.col(SOURCE_ORDER) == F.col("first_ord"))
+        .where(F.col(SOURCE_ORDER).eqNullSafe(F.col("first_ord")))
         .groupBy("produit", "first_ord")
         .agg(F.min("id_achat").alias("first_id"))
     )

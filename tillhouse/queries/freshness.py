@@ -36,6 +36,11 @@ def refresh_time_per_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.age_per_read(reads, log)
 
 
+def freshness_service_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collection and month, the share of requests that got data at most a day old."""
+    return freshness.service_level(refresh_time_per_read(spark, data_dir))
+
+
 def reads_during_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that came while their collection was being replaced."""
     reads, log = snapshot.refresh_reads(spark, data_dir), snapshot.refresh_log(spark, data_dir)

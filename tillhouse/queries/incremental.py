@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators.deliveries import customer_history
 from tillhouse.plans import incremental
 from tillhouse.plans.gold import run_gold
 from tillhouse.queries import snapshot
@@ -26,6 +27,11 @@ def dim_clients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert_customers(deliveries, gold, "dim_clients", AS_OF)
 
 
+def dim_clients_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every delivered customer, with the days between which it held."""
+    return customer_history(snapshot.raw_customers(spark, data_dir), AS_OF)
+
+
 def agg_jour_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored daily rollup, recomputing only the days that got new purchases."""
     gold = snapshot.new_lake(spark).gold

@@ -50,6 +50,18 @@ def duplicate_purchase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.repeated_purchase_keys(cleaning.valid_rows(screened))
 
 
+def double_entered_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the silver purchases that look like one sale stored under several keys."""
+    return quality.double_entries(snapshot.purchases(spark, data_dir))
+
+
+def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each delivery's valid and rejected rows, and tell how late they came."""
+    customers = quality.delivery_quality(snapshot.raw_customers(spark, data_dir), CUSTOMERS, AS_OF)
+    purchases = quality.delivery_quality(snapshot.raw_purchases(spark, data_dir), PURCHASES, AS_OF)
+    return customers.unionByName(purchases)
+
+
 def _silver_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     silver = snapshot.new_lake(spark).silver
     store_cleaned(Layer(spark, data_dir).read(dataset.bronze_table), dataset, silver, AS_OF)

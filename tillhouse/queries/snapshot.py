@@ -26,7 +26,7 @@ from tillhouse.runtime import in_parallel, scratch_folder
 from tillhouse.schemas import CUSTOMERS, PURCHASES
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.serving import ServingStore
+from tillhouse.sources.serving import FolderStore
 
 # When the snapshot was taken. Dates and ages are judged against it, so results are repeatable.
 AS_OF = datetime(2025, 3, 15, 12)
@@ -52,7 +52,7 @@ def lake_before_publishing(
     return lake
 
 
-def restore_store(spark: SparkSession, data_dir: str, store: ServingStore) -> None:
+def restore_store(spark: SparkSession, data_dir: str, store: FolderStore) -> None:
     """Load the snapshot's documents and log entries into an empty store."""
     store.restore(serving_docs(spark, data_dir))
     store.log.append(refresh_log(spark, data_dir))

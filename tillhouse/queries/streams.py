@@ -7,6 +7,8 @@ from tillhouse.plans.bronze import records_per_file
 from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
 from tillhouse.runtime import scratch_folder
+from tillhouse.schemas import CUSTOMERS, PURCHASES, SOURCE_ORDER, Dataset
+from tillhouse.sources.layer import Layer
 from tillhouse.streaming import ingest, summaries
 from tillhouse.streaming.facts import FactTable
 from tillhouse.streaming.replay import Feed, replay
@@ -22,14 +24,14 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the silver customers valid and unique as bronze rows stream in."""
     job = ingest.SilverTable.of_customers(spark, scratch_folder(spark, "stream"), AS_OF)
-    return replay(job, Feed(snapshot.raw_customers(spark, data_dir), unit="src_ord"))
+    return replay(job, _bronze_rows(spark, data_dir, CUSTOMERS))
 
 
 def stream_silver_achats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean purchases as they stream in, judging outliers against the stored history."""
     cutoff = outlier_cutoff(snapshot.purchases(spark, data_dir))
     job = ingest.SilverTable.of_purchases(spark, scratch_folder(spark, "stream"), cutoff, AS_OF)
-    return replay(job, Feed(snapshot.raw_purchases(spark, data_dir), unit="src_ord"))
+    return replay(job, _bronze_rows(spark, data_dir, PURCHASES))
 
 
 def stream_fact_achats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,5 +66,10 @@ def stream_latest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, Feed(snapshot.refresh_log(spark, data_dir), unit="log_id"))
 
 
+def _bronze_rows(spark: SparkSession, data_dir: str, dataset: Dataset) -> Feed:
+    rows = Layer(spark, data_dir).read_columns(dataset.bronze_table, dataset.raw_schema)
+    return Feed(rows, unit=SOURCE_ORDER)
+
+
 def _purchases(spark: SparkSession, data_dir: str) -> Feed:
     return Feed(snapshot.purchases(spark, data_dir), unit="id_achat")

@@ -61,6 +61,10 @@ class Dataset:
     def required(self) -> list[str]:
         return [name for name in self.fields if name not in self.optional]
 
+    @property
+    def attributes(self) -> list[str]:
+        return [name for name in self.fields if name != self.key]
+
     @property
     def types(self) -> dict[str, T.DataType]:
         return {name: kind.value for name, kind in self.fields.items()}

@@ -20,12 +20,12 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").endswith(".csv")
 
 
-def marked_writer(rows: DataFrame, mode: str = "overwrite") -> DataFrameWriter:
+def marked_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     """A writer that leaves a ``_SUCCESS`` marker even where the cluster has turned those off."""
     return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_table(rows: DataFrame, path: str, mode: str) -> None:
     """Write a folder of part files. In CSV, null and empty text are both an empty field."""
     writer = marked_writer(rows, mode)
     if is_csv(path):

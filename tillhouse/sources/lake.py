@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from tillhouse.schemas import DEFAULT_PREFIX
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.serving import ServingStore
+from tillhouse.sources.serving import FolderStore, ServingStore
 
 
 @dataclass(frozen=True)
@@ -27,5 +27,5 @@ class Lake:
             bronze=Layer(spark, f"{root}/bronze"),
             silver=Layer(spark, f"{root}/silver", format),
             gold=Layer(spark, f"{root}/gold", format),
-            store=ServingStore(spark, f"{root}/serving", prefix),
+            store=FolderStore(spark, f"{root}/serving", prefix),
         )

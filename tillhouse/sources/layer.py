@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -20,7 +20,10 @@ class MissingTableError(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Layer:
-    """Tables are stored as ``<root>/<name>.<format>`` on any Hadoop-compatible file system."""
+    """Tables are written as ``<root>/<name>.<format>`` on any Hadoop-compatible file system.
+
+    A table that exists only in the other format is read from there, by the ending of its name.
+    """
 
     spark: SparkSession
     root: str
@@ -31,11 +34,15 @@ class Layer:
             raise ValueError(f"The format must be one of {FORMATS}, not {self.format!r}")
 
     def path(self, name: str) -> str:
+        """Where the table is written."""
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} cannot name a table")
         return f"{self.root}/{name}.{self.format}"
 
     def has(self, name: str) -> bool:
         """Whether the table was written to the end."""
-        return Location(self.spark, self.path(name)).is_complete()
+        stored = self._find(name)
+        return stored is not None and stored.is_complete()
 
     def read(self, name: str, declared: StructType | None = None) -> DataFrame:
         """The table with all its columns. In CSV, the ``declared`` ones get their types back."""
@@ -47,13 +54,14 @@ class Layer:
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` in place of the last copy, and return the stored table."""
-        formats.write_table(rows, self.path(name))
+        formats.write_table(rows, self.path(name), mode="overwrite")
         for staged in self._unapplied(name):
             Location(self.spark, f"{staged.uri}{_APPLIED}").touch()
         return self.read_columns(name, rows.schema.toNullable())
 
     def append(self, name: str, rows: DataFrame) -> None:
-        formats.write_table(rows, self.path(name), mode="append")
+        """Add ``rows`` to a stored table, as new files beside the old ones."""
+        formats.write_table(rows, self._existing_path(name), mode="append")
 
     def update(
         self,
@@ -81,10 +89,16 @@ class Layer:
         staged.remove_on_exit()
         return changed
 
+    def _find(self, name: str) -> Location | None:
+        paths = (replace(self, format=format).path(name) for format in (self.format, *FORMATS))
+        places = (Location(self.spark, path) for path in paths)
+        return next((place for place in places if place.exists()), None)
+
     def _existing_path(self, name: str) -> str:
-        if not Location(self.spark, self.path(name)).exists():
+        stored = self._find(name)
+        if stored is None:
             raise MissingTableError(f"There is no table {name} in {self.root}")
-        return self.path(name)
+        return stored.uri
 
     def _staging(self, name: str) -> Location:
         return Location(self.spark, f"{self.root}/staged/{name}")

@@ -1,17 +1,15 @@
-"""The serving store: collections of JSON documents, and a log of when each was refreshed.
-
-A collection is a folder of JSON Lines files, which document databases and search engines
-bulk-load as they are.
-"""
+"""The serving store: collections of JSON documents, and a log of when each was refreshed."""
 
 import logging
 import re
 import time
 import uuid
-from collections.abc import Iterable
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,13 +63,24 @@ class RefreshLog:
 
 
 @dataclass(frozen=True)
-class ServingStore:
-    """Tables are addressed by their gold name; ``prefix`` keeps the tenants of one store apart."""
+class ServingStore(ABC):
+    """Tables are addressed by their gold name; ``prefix`` keeps the tenants of one store apart.
+
+    The refresh log lies under ``root``, wherever the collections themselves are.
+    """
 
     spark: SparkSession
     root: str
     prefix: str = DEFAULT_PREFIX
 
+    @abstractmethod
+    def publish(self, table: str, rows: DataFrame) -> Export:
+        """Replace a collection by one flat document per row, and log the export."""
+
+    @abstractmethod
+    def documents(self, *tables: str) -> DataFrame:
+        """``collection`` and ``doc_json`` of all that is stored for these tables, if anything."""
+
     @property
     def log(self) -> RefreshLog:
         return RefreshLog(self.spark, f"{self.root}/refresh_log")
@@ -83,51 +92,51 @@ class ServingStore:
             raise ValueError(f"{name!r} cannot name a collection")
         return name
 
+    def read(self, table: str) -> DataFrame:
+        """One of the nine published tables as typed rows."""
+        return published_table(self.documents(table), table, self.prefix)
+
+    def _logged(self, table: str, export: Callable[[], int]) -> Export:
+        """Time and log an ``export``, which returns the number of documents that it wrote."""
+        started, stopwatch = now(), time.perf_counter()
+        count = export()
+        seconds = time.perf_counter() - stopwatch
+        done = Export(self.collection(table), started, now(), seconds, count)
+        self.log.record(done)
+        return done
+
+
+class FolderStore(ServingStore):
+    """Each collection is a folder of JSON Lines files, which databases bulk-load as they are."""
+
     def publish(self, table: str, rows: DataFrame) -> Export:
-        """Replace a collection by one flat document per row, and log the export."""
         return self.publish_documents(table, to_documents(rows))
 
     def publish_documents(self, table: str, documents: DataFrame) -> Export:
         """Replace a collection by the ``doc_json`` of ``documents``, and log the export.
 
-        The old documents stay until the new ones are all written. So a failed export leaves the
-        collection as it was, and ``documents`` may be derived from the collection itself.
+        The old documents stay until the new ones are all written, so a failed export leaves the
+        collection as it was.
         """
-        collection, written = self.collection(table), Observation()
-        started, stopwatch = now(), time.perf_counter()
-        self._replace_collections(
-            documents.observe(written, F.count("*").alias("count")).withColumn(
-                "collection", F.lit(collection)
-            )
-        )
-        count = written.get["count"]
-        if count == 0:
-            nothing = small_table(self.spark, [], DOCUMENTS).select("doc_json")
-            nothing.write.mode("overwrite").text(self._folder(table))
-        export = Export(collection, started, now(), time.perf_counter() - stopwatch, count)
-        self.log.record(export)
-        return export
+        return self._logged(table, lambda: self._replace(table, documents))
 
     def restore(self, dump: DataFrame) -> None:
-        """Load the ``collection`` and ``doc_json`` of another store's dump, broken ones too.
+        """Fill a new store with the ``collection`` and ``doc_json`` of a dump, broken ones too.
 
         Rebalancing gives each small collection one file and still splits the large ones.
         """
         lines = dump.select("collection", on_one_line(F.col("doc_json")).alias("doc_json"))
-        self._replace_collections(lines.hint("rebalance", "collection"))
+        lines.hint("rebalance", "collection").write.partitionBy("collection").text(
+            self._collections
+        )
 
     def documents(self, *tables: str) -> DataFrame:
-        """``collection`` and ``doc_json`` of all that is stored for these tables, if anything."""
         folders = [uri for uri in map(self._folder, tables) if Location(self.spark, uri).exists()]
         if not folders:
             return small_table(self.spark, [], DOCUMENTS)
         reader = self.spark.read.schema(DOCUMENTS).option("basePath", self._collections)
         return reader.text(folders).select(*DOCUMENTS.names)
 
-    def read(self, table: str) -> DataFrame:
-        """One of the nine published tables as typed rows."""
-        return published_table(self.documents(table), table, self.prefix)
-
     @property
     def _collections(self) -> str:
         return f"{self.root}/collections"
@@ -135,9 +144,56 @@ class ServingStore:
     def _folder(self, table: str) -> str:
         return f"{self._collections}/collection={self.collection(table)}"
 
-    def _replace_collections(self, documents: DataFrame) -> None:
-        writer = documents.select(*DOCUMENTS.names).write.partitionBy("collection")
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(self._collections)
+    def _replace(self, table: str, documents: DataFrame) -> int:
+        """A dynamic overwrite swaps the folder as the job commits, but only if it wrote a row."""
+        written = Observation()
+        lines = documents.select("doc_json").observe(written, F.count("*").alias("count"))
+        (
+            lines.withColumn("collection", F.lit(self.collection(table)))
+            .write.partitionBy("collection")
+            .mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .text(self._collections)
+        )
+        if written.get["count"] == 0:
+            nothing = small_table(self.spark, [], lines.schema)
+            nothing.write.mode("overwrite").text(self._folder(table))
+        return written.get["count"]
+
+
+@dataclass(frozen=True, kw_only=True)
+class ConnectorStore(ServingStore):
+    """Collections behind any Spark data source, such as a document database's connector.
+
+    ``{collection}`` in the value of an option stands for the collection's full name. What readers
+    see while a collection is being replaced is up to the data source.
+    """
+
+    format: str
+    options: Mapping[str, str]
+
+    def publish(self, table: str, rows: DataFrame) -> Export:
+        def overwrite() -> int:
+            rows.write.format(self.format).options(**self._options(table)).save(mode="overwrite")
+            return rows.count()
+
+        return self._logged(table, overwrite)
+
+    def documents(self, *tables: str) -> DataFrame:
+        found = small_table(self.spark, [], DOCUMENTS)
+        for table in tables:
+            try:
+                rows = self.spark.read.format(self.format).options(**self._options(table)).load()
+            except AnalysisException as error:
+                logger.warning("Found no collection %s: %s", self.collection(table), error)
+                continue
+            documents = to_documents(rows.to(GOLD[table]))
+            found = found.union(documents.select(F.lit(self.collection(table)), "doc_json"))
+        return found
+
+    def _options(self, table: str) -> dict[str, str]:
+        name = self.collection(table)
+        return {key: value.replace("{collection}", name) for key, value in self.options.items()}
 
 
 def documents_of(dump: DataFrame, tables: Iterable[str], prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -33,8 +33,8 @@ class BatchTable:
     partition_by: Sequence[str] = ()
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = marked_writer(rows.select(*self.schema.names)).partitionBy(*self.partition_by)
-        writer.parquet(self._folder(batch_id))
+        writer = marked_writer(rows.select(*self.schema.names), "overwrite")
+        writer.partitionBy(*self.partition_by).parquet(self._folder(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that were written to the end, oldest first."""
@@ -93,7 +93,8 @@ class KeyedTable:
     def read(self, before: int | None = None) -> DataFrame:
         """The current row of every key."""
         snapshot = self._snapshots.batch_ids(before)[-1:]
-        newer = [batch for batch in self._changes.batch_ids(before) if [batch] > snapshot]
+        merged_up_to = max(snapshot, default=-1)
+        newer = [batch for batch in self._changes.batch_ids(before) if batch > merged_up_to]
         versions = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(newer))
         if len(snapshot) + len(newer) > 1:
             versions = top_per_group(versions, self._key, [F.desc(BATCH)], 1)
