@@ -72,11 +72,11 @@ def crash_once_after_batch(job, crashing_batch):
         if batch_id == crashing_batch and stored.count(batch_id) == 1:
             raise OSError("Power cut")
 
-    def catch_up_with_restart(*streams):
+    def catch_up_with_restart(*streams, **options):
         try:
-            catch_up(*streams)
+            catch_up(*streams, **options)
         except StreamingQueryException:
-            catch_up(*streams)
+            catch_up(*streams, **options)
 
     job.store, job.catch_up = store_then_crash, catch_up_with_restart
     return stored

@@ -26,6 +26,14 @@ def parse_document(text: Column, schema: StructType) -> Column:
     return F.from_json(envelope, table(fields=schema, complete=BOOLEAN), _STRICT_JSON)
 
 
+def integer_field(text: Column, name: str) -> Column:
+    """One integer field of a document from ``as_document``, without parsing the others.
+
+    The document is flat and quotes inside its texts are escaped, so only the field can match.
+    """
+    return F.regexp_extract(text, f'[{{,]"{name}":(-?[0-9]+)', 1).try_cast("bigint")
+
+
 def on_one_line(text: Column) -> Column:
     """Tabs for line breaks. JSON treats the two alike, so no document changes its meaning."""
     return F.translate(text, "\r\n", "\t\t")

@@ -49,12 +49,17 @@ def null_if_missing(text: Column) -> Column:
     return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
+def is_key(text: Column) -> Column:
+    """Whether ``parse_key`` can read the text."""
+    return _matches(text, _KEY)
+
+
 def parse_key(text: Column) -> Column:
     """A key of up to 18 digits: ``7``, ``007`` and ``7.0`` are all 7.
 
     The fraction is cut off as text, because a double would corrupt keys above 2^53.
     """
-    return F.when(_matches(text, _KEY), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.when(is_key(text), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def parse_amount(text: Column) -> Column:

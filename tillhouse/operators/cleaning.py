@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
-from tillhouse.functions.parsing import null_if_missing, parse_field
+from tillhouse.functions.parsing import is_key, null_if_missing, parse_field
 from tillhouse.operators.columns import compute_once, require_columns, unused_name
 from tillhouse.operators.ordering import top_per_group
-from tillhouse.operators.quantiles import OrderStatistics
+from tillhouse.operators.quantiles import OrderStatistics, value_counts
+from tillhouse.runtime import materialize, scratch_scope
 from tillhouse.schemas import (
     CUSTOMERS,
     EXTRA_FIELDS,
@@ -82,7 +83,7 @@ def screen(raw: DataFrame, dataset: Dataset, as_of: datetime) -> DataFrame:
     """Screen a whole bronze table. Purchases are judged against their own outlier cutoff."""
     if dataset is CUSTOMERS:
         return screen_customers(raw, as_of)
-    return screen_purchases(raw, as_of, outlier_cutoff(priced_purchases(raw)))
+    return screen_purchases(raw, as_of, delivery_cutoff(raw))
 
 
 def screen_customers(raw: DataFrame, as_of: datetime | None) -> DataFrame:
@@ -118,25 +119,22 @@ def priced_purchases(raw: DataFrame) -> DataFrame:
     Rows with a repeated key or a bad date are among them, since those are only dropped later.
     """
     numbers = typed_fields(PURCHASES, ["id_achat", "id_client", "montant"])
-    dated = with_all_fields(raw, PURCHASES).where(_day_text(PURCHASES).isNotNull())
-    return compute_once(dated, numbers).where(
-        rules.all_present(numbers) & rules.is_non_negative(F.col("montant"))
-    )
+    return compute_once(_identified(raw), numbers).where(rules.is_non_negative(F.col("montant")))
 
 
-def outlier_cutoff(purchases: DataFrame, rank_error: float = 0.0) -> float | None:
-    """Twice the 99th percentile of ``montant``, or None without purchases.
+def delivery_cutoff(raw: DataFrame, rank_error: float = 0.0) -> float | None:
+    """The ``outlier_cutoff`` of the ``priced_purchases`` in a bronze table.
 
-    The amounts are counted once and the quantile search runs on those counts, so the text
-    behind them is parsed a single time.
+    Amounts are counted while still text, so only the distinct ones have to be parsed.
     """
-    counts = purchases.groupBy("montant").count().persist()
-    try:
-        amounts = OrderStatistics(counts, "montant", weight="count")
-        (quantile,) = amounts.quantiles([rules.OUTLIER_QUANTILE], rank_error)
-    finally:
-        counts.unpersist()
-    return None if quantile is None else rules.OUTLIER_FACTOR * quantile
+    counts = value_counts(_identified(raw), [], "montant")
+    amounts = compute_once(counts, typed_fields(PURCHASES, ["montant"]))
+    return _cutoff(amounts.where(rules.is_non_negative(F.col("montant"))), rank_error)
+
+
+def outlier_cutoff(purchases: DataFrame) -> float | None:
+    """Twice the 99th percentile of typed amounts, or None without purchases."""
+    return _cutoff(value_counts(purchases, [], "montant"), rank_error=0.0)
 
 
 def valid_rows(screened: DataFrame) -> DataFrame:
@@ -164,6 +162,20 @@ def clean(raw: DataFrame, dataset: Dataset, as_of: datetime) -> DataFrame:
     return keep_first(valid_rows(screen(raw, dataset, as_of)), dataset.key)
 
 
+def _identified(raw: DataFrame) -> DataFrame:
+    """The bronze purchases with two readable keys and something in their date field."""
+    keyed = is_key(F.col("id_achat")) & is_key(F.col("id_client"))
+    return with_all_fields(raw, PURCHASES).where(keyed & _day_text(PURCHASES).isNotNull())
+
+
+@scratch_scope()
+def _cutoff(counts: DataFrame, rank_error: float) -> float | None:
+    """The counts are stored, so that the quantile's passes do not go back to the purchases."""
+    amounts = OrderStatistics(materialize(counts, "amounts"), "montant", weight="occurrences")
+    (quantile,) = amounts.quantiles([rules.OUTLIER_QUANTILE], rank_error)
+    return None if quantile is None else rules.OUTLIER_FACTOR * quantile
+
+
 def _day_text(dataset: Dataset) -> Column:
     return null_if_missing(F.col(dataset.day))
 

@@ -34,28 +34,26 @@ def file_headers(lines: DataFrame) -> DataFrame:
     Files of neither dataset are left out. A header with broken quoting has no names, and so has
     a file of empty lines. The result is stored, because every later step joins it back.
     """
-    lines = _dataset_lines(lines)
-    filled = F.col("line_text") != ""
-    first_line = F.coalesce(F.min(F.when(filled, F.col("line_id"))), F.min("line_id"))
-    first_lines = lines.groupBy("file_name").agg(first_line.alias("line_id")).select("line_id")
+    filled_line = F.when(F.col("line_text") != "", F.col("line_id"))
+    first_lines = (
+        _dataset_lines(lines)
+        .groupBy("file_name", "dataset")
+        .agg(
+            F.min(filled_line).alias("header_line"),
+            F.min_by("line_text", filled_line).alias("header"),
+        )
+    )
 
     def position(name: Column) -> Column:
         return F.array_position("header", name).cast("int") - 1
 
-    names = F.transform(split_fields(F.when(filled, F.col("line_text"))), unquote)
+    names = F.coalesce(F.transform(split_fields(F.col("header")), unquote), F.array())
     extra_names = F.array_except("header", _expected_names())
-    extra_positions = F.map_from_arrays(extra_names, F.transform(extra_names, position))
-    headers = (
-        lines.join(materialize(first_lines, "first-lines"), "line_id", "left_semi")
-        .withColumn("header", F.coalesce(names, F.array()))
-        .select(
-            "file_name",
-            "dataset",
-            F.col("line_id").alias("header_line"),
-            "header",
-            F.transform(_expected_names(), position).alias("positions"),
-            extra_positions.alias("extra_positions"),
-        )
+    headers = first_lines.withColumn("header", names).withColumns(
+        {
+            "positions": F.transform(_expected_names(), position),
+            "extra_positions": F.map_from_arrays(extra_names, F.transform(extra_names, position)),
+        }
     )
     return materialize(headers, "headers")
 

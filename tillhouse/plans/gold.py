@@ -12,7 +12,7 @@ from tillhouse.operators import rollups, star
 from tillhouse.operators.indicators import headline_indicators
 from tillhouse.plans.silver import read_silver
 from tillhouse.runtime import for_each, scratch_scope
-from tillhouse.schemas import CUSTOMERS, GOLD, PURCHASES
+from tillhouse.schemas import CUSTOMERS, GOLD, PURCHASES, REVENUE
 from tillhouse.sources.layer import Layer, MissingTableError
 
 
@@ -59,8 +59,7 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def measure(name: str, rows: DataFrame) -> DataFrame:
-        amounts = [column for column in ("montant", "ca_total") if column in GOLD[name].names]
-        revenue = total(amounts[0]) if amounts else F.lit(None).cast("double")
+        revenue = total(REVENUE[name]) if name in REVENUE else F.lit(None).cast("double")
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("nb_rows"),

@@ -84,7 +84,7 @@ def store_within_estimated_cutoff(
     estimate, the cutoff that was applied, and exact counts.
     """
     priced = cleaning.priced_purchases(raw)
-    cutoff = cleaning.outlier_cutoff(priced, rank_error)
+    cutoff = cleaning.delivery_cutoff(raw, rank_error)
     seen = Observation()
     counted = priced.observe(seen, F.count("*").alias("rows"))
     kept = silver.write(

@@ -1,8 +1,9 @@
 """Publishing gold tables as documents, and reading them back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.operators.documents import with_document_fields
+from tillhouse.functions.json_text import integer_field
 from tillhouse.operators.star import fact_table
 from tillhouse.plans import publish
 from tillhouse.plans.dashboard import store_panels
@@ -11,7 +12,6 @@ from tillhouse.plans.gold import run_gold
 from tillhouse.plans.monitoring import check_freshness
 from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
-from tillhouse.schemas import BIGINT, table
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.serving import documents_of
 
@@ -29,8 +29,8 @@ def publish_fact_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the fact table as flat JSON documents, and give them as they read back."""
     store = snapshot.new_lake(spark).store
     store.publish("fact_achats", fact_table(*snapshot.silver_tables(spark, data_dir)))
-    keyed = with_document_fields(store.documents("fact_achats"), table(id_achat=BIGINT))
-    return keyed.select("id_achat", "collection", "doc_json")
+    key = integer_field(F.col("doc_json"), "id_achat").alias("id_achat")
+    return store.documents("fact_achats").select(key, "collection", "doc_json")
 
 
 def publish_client_changes(spark: SparkSession, data_dir: str) -> DataFrame:

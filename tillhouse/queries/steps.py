@@ -52,8 +52,9 @@ def filter_non_negative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priced bronze purchases within twice the exact 99th percentile of their amounts."""
-    priced = cleaning.priced_purchases(snapshot.raw_purchases(spark, data_dir))
-    return priced.where(rules.is_within_cutoff(F.col("montant"), cleaning.outlier_cutoff(priced)))
+    raw = snapshot.raw_purchases(spark, data_dir)
+    within = rules.is_within_cutoff(F.col("montant"), cleaning.delivery_cutoff(raw))
+    return cleaning.priced_purchases(raw).where(within)
 
 
 def filter_not_future(spark: SparkSession, data_dir: str) -> DataFrame:

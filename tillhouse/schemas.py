@@ -154,6 +154,10 @@ GOLD = {
     "agg_mois": table(mois=STRING, **_MEASURES),
     "ca_par_pays": table(pays=STRING, **_MEASURES),
 }
+# The column that holds the revenue, in every gold table but the dimensions.
+REVENUE = {"fact_achats": "montant"} | {
+    name: "ca_total" for name, schema in GOLD.items() if "ca_total" in schema.names
+}
 
 DEFAULT_PREFIX = "gold_"
 DOCUMENTS = table(collection=STRING, doc_json=STRING)

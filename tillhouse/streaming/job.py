@@ -47,8 +47,14 @@ class StreamingJob(ABC):
     def read(self) -> DataFrame:
         """The table as of the last stored batch."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Run a batch ``every`` interval, such as ``"1 minute"``, or else until input runs out."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Run a batch ``every`` interval, such as ``"1 minute"``, or else until input runs out.
+
+        The state is split into ``partitions``, by default the session's shuffle partitions. That
+        number is fixed by the first start.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.changes(*streams)
@@ -57,12 +63,12 @@ class StreamingJob(ABC):
             .foreachBatch(scratch_scope()(self.store))
             .trigger(**trigger)
         )
-        with _starting, _defaults(self.spark, STATE_SETTINGS):
+        with _query_settings(self.spark, partitions):
             return writer.start()
 
-    def catch_up(self, *streams: DataFrame) -> None:
+    def catch_up(self, *streams: DataFrame, partitions: int | None = None) -> None:
         """Process all input that has arrived, then stop."""
-        self.start(*streams).awaitTermination()
+        self.start(*streams, partitions=partitions).awaitTermination()
 
 
 def parquet_stream(
@@ -76,13 +82,26 @@ def parquet_stream(
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves open. A query copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
+def _query_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the session for just as long as a starting query takes to copy its settings.
+
+    What the session says about the state store takes precedence over ``STATE_SETTINGS``.
+    """
+    with _starting:
+        settings = {key: spark.conf.get(key, default) for key, default in STATE_SETTINGS.items()}
+        if partitions:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            _assign(spark, settings)
+            yield
+        finally:
+            _assign(spark, before)
+
+
+def _assign(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

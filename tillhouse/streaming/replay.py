@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.filesystem import Location
+from tillhouse.operators.joins import estimated_bytes
 from tillhouse.runtime import in_parallel, scratch_folder
 from tillhouse.streaming.job import StreamingJob, parquet_stream
 
+# Adaptive execution cannot resize streaming state, so it is sized from the stored input.
+BYTES_PER_PARTITION = 128 << 20
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -32,12 +36,14 @@ def replay(job: StreamingJob, *feeds: Feed, deliveries: int = 3) -> DataFrame:
         parquet_stream(spark, f"{folder.uri}/inbox", feed.rows.schema)
         for feed, folder in zip(feeds, folders)
     ]
+    size = sum(estimated_bytes(feed.rows) for feed in feeds)
+    partitions = max(spark.sparkContext.defaultParallelism, size // BYTES_PER_PARTITION)
     for number in range(deliveries):
         for folder in folders:
             delivery = folder / f"waiting/delivery={number}"
             if delivery.exists():
                 delivery.move_to(folder / f"inbox/{number}")
-        job.catch_up(*streams)
+        job.catch_up(*streams, partitions=partitions)
     return job.read()
 
 
