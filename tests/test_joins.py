@@ -50,6 +50,16 @@ def test_a_small_table_is_broadcast_without_sampling(skewed, names):
     assert "BroadcastHashJoin" in plan and "_salt" not in plan
 
 
+def test_few_rows_pick_their_keys_out_of_a_large_table(spark):
+    rows = spark.range(6).select("id", (F.col("id") % 3 - 1).alias("key"))
+    table = spark.range(5_000_000).select(
+        F.col("id").alias("key"), (F.col("id") * 2).alias("twice")
+    )
+    found = lookup(rows, table, "key", spread_by="id")
+    assert "LeftSemi, BuildRight" in physical_plan(found)
+    assert dict(rows_of(found, "id", "twice")) == {0: None, 1: 0, 2: 2, 3: None, 4: 0, 5: 2}
+
+
 def test_even_keys_are_not_salted(spark):
     assert hot_keys(spark.range(60_000), "id", partitions=8) == {}
     assert hot_keys(spark.range(0), "id", partitions=8) == {}

@@ -48,6 +48,19 @@ def test_writing_replaces_the_last_copy_even_by_nothing(spark, tmp_path, format)
     assert layer.read("numbers").columns == ["id"]
 
 
+def test_what_a_failed_write_leaves_is_not_an_empty_table(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    with pytest.raises(Exception, match="bad row"):
+        layer.write("numbers", spark.range(3).where(F.raise_error("bad row").isNull()))
+    with pytest.raises(MissingTableError):
+        layer.read_columns("numbers", table(id=BIGINT))
+
+
+def test_a_table_name_cannot_leave_its_layer(spark, tmp_path):
+    with pytest.raises(ValueError, match="cannot name a table"):
+        Layer(spark, str(tmp_path)).write("../numbers", spark.range(1))
+
+
 class LayerThatDiesWhileOverwriting(Layer):
     def write(self, name, rows):
         write_table(rows.limit(1), self.path(name), "overwrite")

@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import small_shop
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    session_settings,
+    write_files,
+)
 from tillhouse.operators.cleaning import outlier_cutoff
 from tillhouse.plans.silver import read_silver, run_silver
 from tillhouse.queries import snapshot
@@ -20,7 +27,7 @@ from tillhouse.streaming.facts import FactTable
 from tillhouse.streaming.ingest import BronzeIngest, SilverTable
 from tillhouse.streaming.job import STATE_SETTINGS, parquet_stream
 from tillhouse.streaming.replay import Feed, replay
-from tillhouse.streaming.tables import KeyedTable
+from tillhouse.streaming.tables import BatchTable, KeyedTable
 
 JOBS = [
     "bronze_ingest",
@@ -141,6 +148,14 @@ def test_without_a_fixed_time_dates_are_judged_against_the_batch(spark, tmp_path
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_partitioned_batch_commits_where_overwrites_are_dynamic_by_default(spark, tmp_path):
+    schema = table(key=BIGINT, part=BIGINT)
+    batches = BatchTable(spark, str(tmp_path), schema, partition_by=["part"])
+    with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
+        batches.write(frame(spark, schema, [(1, 2)]), 0)
+    assert rows_of(batches.read()) == [(1, 2)]
+
+
 def test_a_keyed_table_merges_only_the_batches_since_its_snapshot(spark, tmp_path):
     schema = table(key=BIGINT, version=BIGINT)
     keyed = KeyedTable(spark, str(tmp_path), schema, ["key"], compact_every=3)

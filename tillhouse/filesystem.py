@@ -1,5 +1,7 @@
 """File operations through the session's Hadoop configuration, so that any URI scheme works."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -28,16 +30,15 @@ class Location:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
-    def complete_folders(self) -> list[str]:
-        """Names of the folders directly inside this one whose Spark write has committed."""
+    def names(self) -> Iterator[str]:
+        """What Spark would read here: the visible entries of a folder, or else the file itself."""
         if not self.exists():
-            return []
-        children = (status.getPath() for status in self._files.listStatus(self._path))
-        return sorted(
-            child.getName()
-            for child in children
-            if self._files.exists(child.suffix(f"/{SUCCESS_MARKER}"))
-        )
+            return
+        entries = self._files.listStatusIterator(self._path)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

@@ -122,19 +122,19 @@ def priced_purchases(raw: DataFrame) -> DataFrame:
     return compute_once(_identified(raw), numbers).where(rules.is_non_negative(F.col("montant")))
 
 
-def delivery_cutoff(raw: DataFrame, rank_error: float = 0.0) -> float | None:
+def delivery_cutoff(raw: DataFrame) -> float | None:
     """The ``outlier_cutoff`` of the ``priced_purchases`` in a bronze table.
 
     Amounts are counted while still text, so only the distinct ones have to be parsed.
     """
     counts = value_counts(_identified(raw), [], "montant")
     amounts = compute_once(counts, typed_fields(PURCHASES, ["montant"]))
-    return _cutoff(amounts.where(rules.is_non_negative(F.col("montant"))), rank_error)
+    return _cutoff(amounts.where(rules.is_non_negative(F.col("montant"))))
 
 
 def outlier_cutoff(purchases: DataFrame) -> float | None:
     """Twice the 99th percentile of typed amounts, or None without purchases."""
-    return _cutoff(value_counts(purchases, [], "montant"), rank_error=0.0)
+    return _cutoff(value_counts(purchases, [], "montant"))
 
 
 def valid_rows(screened: DataFrame) -> DataFrame:
@@ -169,10 +169,10 @@ def _identified(raw: DataFrame) -> DataFrame:
 
 
 @scratch_scope()
-def _cutoff(counts: DataFrame, rank_error: float) -> float | None:
+def _cutoff(counts: DataFrame) -> float | None:
     """The counts are stored, so that the quantile's passes do not go back to the purchases."""
     amounts = OrderStatistics(materialize(counts, "amounts"), "montant", weight="occurrences")
-    (quantile,) = amounts.quantiles([rules.OUTLIER_QUANTILE], rank_error)
+    (quantile,) = amounts.quantiles([rules.OUTLIER_QUANTILE])
     return None if quantile is None else rules.OUTLIER_FACTOR * quantile
 
 

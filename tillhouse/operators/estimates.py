@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import periods_of
 
-# 2^15 HyperLogLog registers: at most 32 KB a day, for a standard error of 0.6%.
-SKETCH_PRECISION = 15
+# 2^14 HyperLogLog registers: at most 16 KB a day, for a standard error of 0.8%.
+SKETCH_PRECISION = 14
 # Buyers are divided among this many frequent-item sketches, so that no one task merges them all.
 BUYER_SKETCHES = 16
 BOX_QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}

@@ -55,7 +55,8 @@ def lookup(
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise both sides
     are shuffled, and the rows of each hot key are salted over many tasks, each of which gets a
-    copy of that key's row in ``table``.
+    copy of that key's row in ``table``. If ``rows`` is within the threshold, as a micro-batch may
+    be, only its part of the table is shuffled.
 
     :param spread_by: a column of ``rows`` that varies within a key. The salt is its hash rather
         than a random number, so a task that is run again sends every row to the same place.
@@ -71,6 +72,8 @@ def lookup(
     size, partitions = estimated_bytes(table), settings.numShufflePartitions()
     if size <= settings.autoBroadcastJoinThreshold():
         return rows.join(F.broadcast(table), same_key, how).drop("_table_key")
+    if estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold():
+        table = table.join(F.broadcast(rows.select(key).distinct()), same_key, "left_semi")
 
     pieces = hot_keys(rows if sample_from is None else sample_from, key, partitions)
     if pieces:

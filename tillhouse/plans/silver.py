@@ -7,9 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.functions.rules import OUTLIER_FACTOR, is_within_cutoff
+from tillhouse.functions.rules import OUTLIER_FACTOR, OUTLIER_QUANTILE, is_within_cutoff
 from tillhouse.operators import cleaning
 from tillhouse.operators.quality import CLEANING_REPORT, quarantine
+from tillhouse.operators.quantiles import OrderStatistics
 from tillhouse.runtime import for_each, now, small_table
 from tillhouse.schemas import DATASETS, Dataset
 from tillhouse.sources.layer import Layer
@@ -84,17 +85,18 @@ def store_within_estimated_cutoff(
     estimate, the cutoff that was applied, and exact counts.
     """
     priced = cleaning.priced_purchases(raw)
-    cutoff = cleaning.delivery_cutoff(raw, rank_error)
+    (estimate,) = OrderStatistics(priced, "montant").quantiles([OUTLIER_QUANTILE], rank_error)
+    cutoff = None if estimate is None else OUTLIER_FACTOR * estimate
     seen = Observation()
     counted = priced.observe(seen, F.count("*").alias("rows"))
     kept = silver.write(
         "achats_within_cutoff", counted.where(is_within_cutoff(F.col("montant"), cutoff))
     )
-    rows, applied = F.lit(seen.get["rows"]).cast("bigint"), F.lit(cutoff).cast("double")
+    rows = F.lit(seen.get["rows"]).cast("bigint")
     return kept.agg(
         rows.alias("nb_rows"),
-        (applied / OUTLIER_FACTOR).alias("p99"),
-        applied.alias("cutoff"),
+        F.lit(estimate).cast("double").alias("p99"),
+        F.lit(cutoff).cast("double").alias("cutoff"),
         F.count("*").alias("nb_kept"),
         (rows - F.count("*")).alias("nb_dropped"),
     )

@@ -21,8 +21,15 @@ def is_csv(path: str) -> bool:
 
 
 def marked_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
-    """A writer that leaves a ``_SUCCESS`` marker even where the cluster has turned those off."""
-    return rows.write.mode(mode).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    """A writer that leaves a ``_SUCCESS`` marker whatever the cluster's defaults are.
+
+    Markers can be turned off, and a dynamic partition overwrite never leaves one.
+    """
+    return (
+        rows.write.mode(mode)
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        .option("partitionOverwriteMode", "static")
+    )
 
 
 def write_table(rows: DataFrame, path: str, mode: str) -> None:

@@ -90,9 +90,10 @@ class Layer:
         return changed
 
     def _find(self, name: str) -> Location | None:
+        """The stored table. The empty folder that a failed write leaves behind is not one."""
         paths = (replace(self, format=format).path(name) for format in (self.format, *FORMATS))
         places = (Location(self.spark, path) for path in paths)
-        return next((place for place in places if place.exists()), None)
+        return next((place for place in places if any(place.names())), None)
 
     def _existing_path(self, name: str) -> str:
         stored = self._find(name)
@@ -106,5 +107,10 @@ class Layer:
     def _unapplied(self, name: str) -> list[Location]:
         """Rows that an update staged, if no write of the table has come to an end since."""
         staging = self._staging(name)
-        runs = staging.complete_folders()
-        return [staging / run for run in runs if not (staging / f"{run}{_APPLIED}").exists()]
+        entries = set(staging.names())
+        runs = (
+            staging / entry
+            for entry in entries
+            if not entry.endswith(_APPLIED) and entry + _APPLIED not in entries
+        )
+        return [run for run in runs if run.is_complete()]

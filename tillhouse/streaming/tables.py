@@ -37,9 +37,11 @@ class BatchTable:
         writer.partitionBy(*self.partition_by).parquet(self._folder(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
-        """The batches that were written to the end, oldest first."""
-        folders = Location(self.spark, self.path).complete_folders()
+        """The batches that were written to the end, oldest first. Only the newest can be open."""
+        folders = Location(self.spark, self.path).names()
         ids = sorted(int(name.removeprefix(f"{BATCH}=")) for name in folders)
+        if ids and not Location(self.spark, self._folder(ids[-1])).is_complete():
+            ids.pop()
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
