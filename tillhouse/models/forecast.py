@@ -56,17 +56,15 @@ def _expected_weekly_revenue(weeks: int) -> Column:
     """Aggregate over the history: the chain's recent level, times last year's seasonal move."""
 
     def over(measure: str, newest: int, length: int) -> Column:
-        return total(
-            F.when(F.col("weeks_ago").between(newest, newest + length - 1), F.col(measure))
-        )
+        in_span = F.col("weeks_ago").between(newest, newest + length - 1)
+        return total(F.when(in_span, F.col(measure)))
 
     weeks_known = F.max("weeks_ago") + 1
     level = over("ca_total", 0, LEVEL_WEEKS) / F.least(weeks_known, F.lit(LEVEL_WEEKS))
     level_last_year = over("ca_total", YEAR_WEEKS, LEVEL_WEEKS) / LEVEL_WEEKS
     what_followed = over("ca_total", YEAR_WEEKS - weeks, weeks) / weeks
-    move = F.when(
-        weeks_known > YEAR_WEEKS + LEVEL_WEEKS, F.try_divide(what_followed, level_last_year)
-    )
+    knows_last_year = weeks_known > YEAR_WEEKS + LEVEL_WEEKS
+    move = F.when(knows_last_year, F.try_divide(what_followed, level_last_year))
     return level * _shrunk(move, F.lit(1.0), over("nb_achats", YEAR_WEEKS, LEVEL_WEEKS))
 
 

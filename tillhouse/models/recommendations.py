@@ -96,9 +96,7 @@ def _product_probabilities(held: DataFrame, buyers: DataFrame) -> DataFrame:
 
 def _regroup(held: DataFrame, products: DataFrame) -> DataFrame:
     """Each buyer's one most likely group as ``tastes``, and their number of products."""
-    logs = products.select(
-        "produit", F.transform("probabilities", lambda p: F.log(p)).alias("logs")
-    )
+    logs = products.select("produit", F.transform("probabilities", F.ln).alias("logs"))
     likelihoods = F.array(*(F.sum(F.col("logs")[taste]) for taste in range(TASTES)))
     best = F.array_position("likelihoods", F.array_max("likelihoods")).cast("int") - 1
     return materialize(

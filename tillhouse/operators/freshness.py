@@ -134,7 +134,8 @@ def service_level(aged_reads: DataFrame, target: timedelta = FRESHNESS_TARGET) -
 
 def reads_during_exports(reads: DataFrame, log: DataFrame) -> DataFrame:
     """Each request with every export that was replacing its collection at that moment."""
-    exports = readable_entries(log).select("collection", "log_id", "write_start", "write_end")
+    times = {name: parse_log_time(F.col(name)) for name in ("write_start", "write_end")}
+    exports = compute_once(log.select("collection", "log_id", *times), times)
     hits = interval_join(
         _distinct_requests(reads),
         exports,

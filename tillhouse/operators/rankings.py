@@ -7,6 +7,7 @@ from tillhouse.functions.measures import highest_revenue_first, percent, revenue
 from tillhouse.operators.columns import relabel
 from tillhouse.operators.ordering import number_rows, running_sums, top_per_group
 from tillhouse.operators.rollups import buyer_totals, country_rollup, product_rollup, with_country
+from tillhouse.runtime import materialize
 
 # The column headings that readers of the country report see.
 COUNTRY_HEADINGS = {
@@ -55,7 +56,7 @@ def country_table_for_readers(countries: DataFrame) -> DataFrame:
 def top_customers(purchases: DataFrame, customers: DataFrame, count: int = 10) -> DataFrame:
     """The biggest customers of each country, with their share of the whole country's revenue."""
     located = customers.select("id_client", "nom", "pays").where(F.col("pays").isNotNull())
-    buyers = buyer_totals(purchases).join(located, "id_client")
+    buyers = materialize(buyer_totals(purchases).join(located, "id_client"), "buyers")
     countries = buyers.groupBy("pays").agg(F.sum("ca_total").alias("country_revenue"))
     share = percent(F.col("ca_total"), F.col("country_revenue")).alias("share_pct")
     return (

@@ -64,8 +64,9 @@ def interval_join(
     event_cells = events.withColumn(
         "_width", F.explode(F.lit(widths_in_use).cast("array<bigint>"))
     ).withColumn("_cell", _cell(event_time))
+    # Spark's size estimate overlooks the explode, so left alone it might broadcast the cells.
     return (
-        event_cells.join(interval_cells, [key, "_width", "_cell"])
+        event_cells.join(interval_cells.hint("merge"), ["_cell", "_width", key])
         .where((F.col(start) <= F.col(event_time)) & (F.col(event_time) < F.col(end)))
         .drop("_width", "_cell")
     )

@@ -58,6 +58,7 @@ def merge_purchases(
     if gold:
         update_daily_rollup(gold, stored, new)
     silver.append(PURCHASES.silver_table, new)
+    # ``stored`` listed its files before the append, so it still holds only the old rows.
     return stored.withColumn("origine", F.lit("stored")).unionByName(
         new.withColumn("origine", F.lit("inserted"))
     )

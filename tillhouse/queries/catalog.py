@@ -55,7 +55,7 @@ QUERIES: dict[str, Query] = {
 def sql_statements() -> dict[str, str]:
     """The DuckDB statement of each query that has one, over the snapshot's tables as views."""
     names = sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())
-    return {name: expand(f"SELECT * FROM {{{{{name}}}}}") for name in names}
+    return {name: expand("SELECT * FROM {{" + name + "}}") for name in names}
 
 
 def expand(statement: str) -> str:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.measures import revenue_and_count, total
 from tillhouse.functions.periods import month_start
@@ -13,6 +14,9 @@ from tillhouse.schemas import BIGINT, DATE, DOUBLE, GOLD, STRING, TIMESTAMP, tab
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.streaming.tables import BatchTable, KeyedTable
 
+_BATCH_ONLY = ("montant_std", "montant_min", "montant_max")
+LIVE_INDICATORS = StructType([field for field in GOLD["kpis"] if field.name not in _BATCH_ONLY])
+
 
 def _tallies(purchases: DataFrame, *groupings: list[str]) -> DataFrame:
     """Running revenue and purchases of every group that a batch touches, for several groupings.
@@ -29,7 +33,7 @@ def _tallies(purchases: DataFrame, *groupings: list[str]) -> DataFrame:
     )
 
 
-def _folded(tallies: DataFrame, *keys: str) -> DataFrame:
+def _with_buyers_counted(tallies: DataFrame, *keys: str) -> DataFrame:
     """A batch of ``_tallies`` with the groups of single buyers reduced to ``new_buyers``."""
     is_buyer = F.col("id_client").isNotNull()
     return tallies.groupBy(*keys).agg(
@@ -56,7 +60,7 @@ class DailyRollup(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._days.read(before=batch_id).select("date", "nb_clients")
         days = (
-            _folded(batch, "date")
+            _with_buyers_counted(batch, "date")
             .join(earlier, "date", "left")
             .withColumn("nb_clients", _plus_new_buyers(F.col("nb_clients")))
         )
@@ -95,14 +99,14 @@ class HeadlineIndicators(StreamingJob):
     """Publishes the dashboard's seven headline figures after each batch, the median exactly.
 
     The stored tallies have a row per month, a row per distinct amount, and one row with neither
-    that counts the buyers. None of that grows with the number of purchases.
+    that counts the buyers. A new purchase seldom adds a row to them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         tallies = table(month=DATE, amount=DOUBLE, ca_total=DOUBLE, nb_achats=BIGINT, buyers=BIGINT)
         self._tallies = KeyedTable(spark, f"{folder}/tallies", tallies, ["month", "amount"])
-        self._indicators = BatchTable(spark, f"{folder}/kpis", GOLD["kpis"][:7])
+        self._indicators = BatchTable(spark, f"{folder}/kpis", LIVE_INDICATORS)
 
     def changes(self, purchases: DataFrame) -> DataFrame:
         keys = {"month": month_start(F.col("date_achat")), "amount": F.col("montant")}
@@ -111,7 +115,7 @@ class HeadlineIndicators(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         earlier = self._indicators.read_latest(before=batch_id).agg(F.max("nb_clients_uniques"))
         buyers = F.when(F.col("nb_achats").isNull(), _plus_new_buyers(earlier.scalar()))
-        changed = _folded(batch, "month", "amount").withColumn("buyers", buyers)
+        changed = _with_buyers_counted(batch, "month", "amount").withColumn("buyers", buyers)
         self._tallies.upsert(changed, batch_id)
         self._indicators.write(self._current_indicators(), batch_id)
 
