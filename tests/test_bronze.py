@@ -12,9 +12,9 @@ from tests.support import (
     session_settings,
     write_files,
 )
-from tillhouse.plans.bronze import MALFORMED_TABLE, MissingSourceError, landed_records, run_bronze
+from tillhouse.plans.bronze import MALFORMED_TABLE, landed_records, run_bronze
 from tillhouse.queries.catalog import expand
-from tillhouse.sources.csv_folder import read_lines
+from tillhouse.sources.csv_folder import MissingSourceError, read_lines
 
 
 def test_line_numbers_follow_the_files_however_they_are_split(spark, tmp_path, as_if_large):

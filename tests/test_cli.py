@@ -6,7 +6,7 @@ import pytest
 
 from tests import small_shop
 from tests.support import rows_of, write_files
-from tillhouse.cli import STREAM_INPUTS, main
+from tillhouse.cli import STREAM_INPUTS, build_parser, main
 from tillhouse.sources.lake import Lake
 
 CLOCK = ["--as-of", small_shop.AS_OF.isoformat()]
@@ -92,13 +92,26 @@ def test_every_stream_starts_on_an_empty_inbox(spark, command, tmp_path, table):
     assert command("stream", table, *inboxes, "--lake", str(tmp_path)).count() == (table == "kpis")
 
 
-def test_a_missing_layer_gives_a_message_and_a_failing_status(spark, tmp_path, caplog):
-    assert main(["gold", "--lake", str(tmp_path)]) == 1
-    assert "There is no table achats" in caplog.text
+@pytest.mark.parametrize(
+    ("name", "option", "message"),
+    [
+        ("gold", "--lake", "There is no table achats"),
+        ("publish", "--lake", "could be published"),
+        ("audit", "--source", "There is no source folder"),
+    ],
+)
+def test_a_missing_input_gives_a_message_and_fails(spark, tmp_path, caplog, name, option, message):
+    assert main([name, option, str(tmp_path / "nowhere")]) == 1
+    assert message in caplog.text
 
 
-def test_a_result_never_overwrites_an_existing_path(spark, sample_dir, tmp_path):
+def test_a_time_with_a_zone_is_taken_as_utc():
+    args = build_parser().parse_args(["silver", "--lake", "x", "--as-of", "2025-03-15T14:00+02:00"])
+    assert args.as_of == small_shop.AS_OF
+
+
+def test_a_result_never_overwrites_an_existing_path(spark, sample_dir, tmp_path, caplog):
     output = write_files(tmp_path, {"precious.txt": "keep"})
-    with pytest.raises(Exception, match="already exists"):
-        main(["query", "kpi_totals", sample_dir, "--output", output])
+    assert main(["query", "kpi_totals", sample_dir, "--output", output]) == 1
+    assert "already exists" in caplog.text
     assert Path(output, "precious.txt").exists()

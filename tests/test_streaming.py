@@ -137,6 +137,12 @@ def test_watched_files_land_once_in_a_layer_that_silver_can_read(spark, lake, tm
     )
 
 
+def test_a_layer_that_was_loaded_in_one_piece_cannot_be_watched(spark, lake):
+    lake.bronze.write("achats_raw", spark.range(3))
+    with pytest.raises(FileExistsError, match="not written by a stream"):
+        BronzeIngest(spark, lake.bronze.root)
+
+
 def test_without_a_fixed_time_dates_are_judged_against_the_batch(spark, tmp_path):
     days = [now() - timedelta(days=3652), now() - timedelta(hours=1), now() + timedelta(hours=1)]
     rows = [

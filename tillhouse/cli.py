@@ -5,8 +5,9 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import UTC, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import outlier_cutoff
@@ -19,7 +20,7 @@ from tillhouse.plans.end_to_end import STAGES, StageError, run_all
 from tillhouse.plans.gold import ask, control_totals, run_gold
 from tillhouse.plans.incremental import apply_delivery
 from tillhouse.plans.monitoring import check_freshness
-from tillhouse.plans.publish import load_published, run_publish
+from tillhouse.plans.publish import NothingPublishedError, load_published, run_publish
 from tillhouse.plans.silver import read_silver, run_silver, store_quarantine
 from tillhouse.queries.catalog import QUERIES
 from tillhouse.runtime import now
@@ -39,6 +40,15 @@ logger = logging.getLogger(__name__)
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+# What wrong arguments or missing inputs lead to. These get a message instead of a traceback.
+EXPECTED_ERRORS = (
+    AnalysisException,
+    FileExistsError,
+    FileNotFoundError,
+    MissingColumnError,
+    NothingPublishedError,
+    StageError,
+)
 # The streaming jobs that read Parquet files, with the schema of each of their inputs.
 STREAM_INPUTS = {
     "silver_clients": [CUSTOMERS.raw_schema],
@@ -184,11 +194,22 @@ def _streaming_job(table: str, lake: Lake, folder: str) -> StreamingJob:
     return self_contained[table](spark, folder)
 
 
+def utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
+def row_count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text!r} is not a number of rows")
+    return int(text)
+
+
 def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--master", help="a Spark master, such as local[8]")
     common.add_argument("--output", help="write the result to this new path (.csv or Parquet)")
-    common.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
+    common.add_argument("--rows", type=row_count, default=50, help="how many to print otherwise")
     lake = argparse.ArgumentParser(add_help=False)
     lake.add_argument("--lake", required=True, help="the root folder or URI of the lake")
     lake.add_argument("--format", choices=FORMATS, default="parquet", help="of silver and gold")
@@ -205,7 +226,7 @@ def build_parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="the folder of CSV files")
     clock = argparse.ArgumentParser(add_help=False)
-    clock.add_argument("--as-of", type=datetime.fromisoformat, help="a UTC time to use for now")
+    clock.add_argument("--as-of", type=utc_time, help="an ISO time to use for now; UTC by default")
     trigger = argparse.ArgumentParser(add_help=False)
     trigger.add_argument("--every", help="keep running, with a batch every '1 minute' or so")
 
@@ -219,7 +240,7 @@ def build_parser() -> argparse.ArgumentParser:
         return added
 
     generating = add(generate, source, clock)
-    generating.add_argument("--customers", type=int, default=synthetic.DEFAULT_CUSTOMERS)
+    generating.add_argument("--customers", type=row_count, default=synthetic.DEFAULT_CUSTOMERS)
     generating.add_argument("--mean-purchases", type=float, default=synthetic.DEFAULT_PURCHASES)
     generating.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
     add(audit, source)
@@ -235,8 +256,8 @@ def build_parser() -> argparse.ArgumentParser:
     add(freshness, lake, clock)
     reading = add(read, lake)
     reading.add_argument("table", choices=GOLD)
-    reading.add_argument("--skip", type=int, default=0)
-    reading.add_argument("--limit", type=int, default=PAGE_SIZE, help="0 means no limit")
+    reading.add_argument("--skip", type=row_count, default=0)
+    reading.add_argument("--limit", type=row_count, default=PAGE_SIZE, help="0 means no limit")
     add(dashboard, lake)
     add(sql, lake).add_argument("question")
     add(watch, source, lake, trigger)
@@ -256,7 +277,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
         result = args.command(build_session(args.master), args)
-    except (FileNotFoundError, MissingColumnError, StageError) as error:
+    except EXPECTED_ERRORS as error:
         logger.error("%s", error)
         return 1
     if result is not None and args.output:

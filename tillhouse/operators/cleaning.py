@@ -1,6 +1,6 @@
 """From bronze text to silver rows: type, validate, and keep the first row of each key.
 
-``screen`` types the rows and gives each a ``rejection``: the first rule that it breaks, or null.
+``screen`` types the rows and gives each a ``REJECTION``: the first rule that it breaks, or null.
 The silver table, the quarantine and the cleaning report are all read off that one column, so
 they cannot disagree. Deduplication comes last, so an invalid row never hides a valid later one.
 """

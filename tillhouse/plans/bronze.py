@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.csv_records import bronze_rows, file_headers, malformed_rows, split_records
 from tillhouse.runtime import for_each, scratch_scope
 from tillhouse.schemas import CUSTOMERS, DATASETS, PURCHASES, SOURCE_ORDER
-from tillhouse.sources.csv_folder import read_lines
+from tillhouse.sources.csv_folder import MissingSourceError, read_lines
 from tillhouse.sources.layer import Layer
 
 MALFORMED_TABLE = "malformed_records"
@@ -17,10 +17,6 @@ MALFORMED_TABLE = "malformed_records"
 Source = str | DataFrame
 
 
-class MissingSourceError(FileNotFoundError):
-    """The source lacks customer files or purchase files."""
-
-
 @scratch_scope()
 def run_bronze(source: Source, bronze: Layer) -> dict[str, DataFrame]:
     """Replace the two bronze tables and the table of malformed records, and return them by name.

@@ -5,10 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.plans.bronze import MissingSourceError, Source, run_bronze
+from tillhouse.plans.bronze import Source, run_bronze
 from tillhouse.plans.gold import run_gold
 from tillhouse.plans.publish import run_publish
 from tillhouse.plans.silver import run_silver
+from tillhouse.sources.csv_folder import MissingSourceError
 from tillhouse.sources.lake import Lake
 
 logger = logging.getLogger(__name__)

@@ -11,12 +11,16 @@ from tillhouse.runtime import materialize
 _DELIVERED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
 
 
+class MissingSourceError(FileNotFoundError):
+    """The source folder is not there, or lacks customer files or purchase files."""
+
+
 def read_lines(spark: SparkSession, folder: str, first_id: int = 1) -> DataFrame:
     """``line_id``, ``file_name`` and ``line_text`` of all customer and purchase files in a folder.
 
     Files are UTF-8, lie at any depth, and are named relative to ``folder``.
     """
-    text = spark.read.options(**_DELIVERED_FILES).text(folder)
+    text = spark.read.options(**_DELIVERED_FILES).text(_existing(spark, folder))
     return number_lines(_located(text, folder), first_id)
 
 
@@ -25,7 +29,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     reader = spark.readStream.options(**_DELIVERED_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(folder), folder)
+    return _located(reader.text(_existing(spark, folder)), folder)
 
 
 def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
@@ -48,6 +52,12 @@ def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     )
 
 
+def _existing(spark: SparkSession, folder: str) -> str:
+    if not Location(spark, folder).exists():
+        raise MissingSourceError(f"There is no source folder {folder}")
+    return folder
+
+
 def _located(text: DataFrame, folder: str) -> DataFrame:
     """Scanned ``text`` with the relative name of each line's file and the start of its block."""
     root = Location(text.sparkSession, folder).absolute_path().rstrip("/")

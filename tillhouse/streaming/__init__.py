@@ -2,6 +2,6 @@
 
 Purchases arrive late by months and even years, and every table must equal its batch twin. So no
 job has a watermark: state is kept for good, in the RocksDB state store. It is held in streaming
-aggregates, which reduce each task's rows before the shuffle, so that a hot key
-costs one row per task and batch.
+aggregates, which reduce each task's rows before the shuffle, so that a hot key costs one row per
+task and batch.
 """

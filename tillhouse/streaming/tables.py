@@ -32,6 +32,12 @@ class BatchTable:
     schema: StructType
     partition_by: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        """Refuse a table written in one piece: Spark would overlook its files beside a batch."""
+        first_entry = next(Location(self.spark, self.path).names(), None)
+        if first_entry and not first_entry.startswith(f"{BATCH}="):
+            raise FileExistsError(f"{self.path} holds a table that was not written by a stream")
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         writer = marked_writer(rows.select(*self.schema.names), "overwrite")
         writer.partitionBy(*self.partition_by).parquet(self._folder(batch_id))
