@@ -58,6 +58,14 @@ def test_running_sums_restart_in_each_group(spark, scores, any_slicing):
     )
 
 
+def test_a_hot_group_is_summed_by_all_tasks_evenly(spark, as_if_large):
+    rows = spark.range(80_000).withColumn("team", F.lit("hot"))
+    summed = running_sums(rows, {"sum": F.lit(1)}, ["id"], ["team"])
+    tasks = summed.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("sum")).collect()
+    assert max(size for _, size, _ in tasks) < 80_000 / 5
+    assert max(last for _, _, last in tasks) == 80_000
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, scores):
     top = top_per_group(frame(spark, "id int, team string, score int", scores), ["team"], ["id"], 2)
     assert "row_number(), 2, Partial" in physical_plan(top)

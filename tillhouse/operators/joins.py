@@ -49,6 +49,7 @@ def lookup(
     spread_by: str,
     how: str = "left",
     match_nulls: bool = False,
+    clustered: bool = False,
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per ``key``.
@@ -62,6 +63,8 @@ def lookup(
         than a random number, so a task that is run again sends every row to the same place.
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     :param match_nulls: let a null key find the table's row with a null key.
+    :param clustered: have a shuffled join sort, so that the rows of a key come out together and
+        the columns of ``table`` compress well when they are stored.
     :param sample_from: rows with the same keys that are cheaper to scan than ``rows``.
     :return: the columns of ``rows``, then the other columns of ``table``.
     """
@@ -81,7 +84,7 @@ def lookup(
         table = table.withColumn("_table_salt", F.explode(every_salt))
         rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _pieces_of(row_key, pieces)))
         same_key &= F.col("_salt") == F.col("_table_salt")
-    if size <= MAX_HASHED_BYTES * partitions:
+    if size <= MAX_HASHED_BYTES * partitions and not clustered:
         table = table.hint("shuffle_hash")
     return rows.join(table, same_key, how).drop("_table_key", "_table_salt", "_salt")
 

@@ -30,7 +30,7 @@ def number_rows(rows: DataFrame, order_by: Order, name: str = "rang") -> DataFra
     slices = materialize(
         ordered.withColumns({_SLICE: F.spark_partition_id(), name: position}), "numbered"
     )
-    if _is_one_slice(slices):
+    if _slice_count(slices) <= 1:
         return slices.drop(_SLICE)
     earlier = Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -76,8 +76,9 @@ def top_per_group(
     return top.withColumn(name, F.col(name).cast("bigint"))
 
 
-def _is_one_slice(slices: DataFrame) -> bool:
-    return len(slices.inputFiles()) <= 1
+def _slice_count(slices: DataFrame) -> int:
+    """Every slice was written by a task of its own, and so to a file of its own."""
+    return len(slices.inputFiles())
 
 
 def _running(
@@ -94,12 +95,13 @@ def _running(
     piece = Window.partitionBy(_SLICE, *within).orderBy(*order_by)
     so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole_piece = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    local = slices.withColumns(
-        {name: aggregate(value).over(so_far) for name, value in values.items()}
-        | {f"{name}_overall": aggregate(value).over(whole_piece) for name, value in values.items()}
-    )
-    if _is_one_slice(slices):
-        return local.drop(_SLICE)
+    in_piece = {}
+    for name, value in values.items():
+        in_piece[name] = aggregate(value).over(so_far)
+        in_piece[f"{name}_overall"] = aggregate(value).over(whole_piece)
+    count = _slice_count(slices)
+    if count <= 1:
+        return slices.withColumns(in_piece).drop(_SLICE)
 
     carry = F.col("_carry")
     corrected = {}
@@ -107,8 +109,11 @@ def _running(
         overall = f"{name}_overall"
         corrected[name] = add_carry(F.col(name), carry[name])
         corrected[overall] = F.coalesce(carry[overall], overall)
+    # The window's own shuffle would hash the slices, and so give some tasks several of them.
     return (
-        local.withColumn("_piece", F.struct(_SLICE, *within))
+        slices.repartitionById(count, _SLICE)
+        .withColumns(in_piece)
+        .withColumn("_piece", F.struct(_SLICE, *within))
         .join(F.broadcast(_carries(slices, values, within, aggregate)), "_piece", "left")
         .withColumns(corrected)
         .drop(_SLICE, "_piece", "_carry")

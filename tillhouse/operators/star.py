@@ -26,7 +26,8 @@ def join_customers(purchases: DataFrame, customers: DataFrame) -> DataFrame:
     for name in customers.columns:
         taken = [] if name == "id_client" else [*purchases.columns, *names]
         names.append(unused_name(name, taken, "_client"))
-    return lookup(purchases, customers.toDF(*names), "id_client", spread_by="id_achat")
+    renamed = customers.toDF(*names)
+    return lookup(purchases, renamed, "id_client", spread_by="id_achat", clustered=True)
 
 
 def fact_table(purchases: DataFrame, customers: DataFrame) -> DataFrame:
@@ -40,20 +41,21 @@ def fact_table(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 def product_dimension(purchases: DataFrame) -> DataFrame:
     """The distinct products, null included, numbered from 1 in order of first appearance.
 
-    That order is by ``src_ord``, then ``id_achat``. The two minima are taken one after the other,
-    because a minimum over the pair would make Spark sort all purchases. Tills invent one-off
-    names, so products grow with the data and are numbered in parallel.
+    That order is by ``src_ord``, then ``id_achat``. A minimum over the pair would make Spark sort
+    all purchases, so the keys are only looked at if two products tie. Tills invent one-off names,
+    so products grow with the data and are numbered in parallel.
     """
     firsts = purchases.groupBy("produit").agg(F.min(SOURCE_ORDER).alias("first_ord"))
-    firsts = materialize(firsts, "products")
-    products = (
-        lookup(purchases, firsts, "produit", spread_by="id_achat", match_nulls=True)
-        .where(F.col(SOURCE_ORDER).eqNullSafe(F.col("first_ord")))
-        .groupBy("produit", "first_ord")
-        .agg(F.min("id_achat").alias("first_id"))
-    )
-    numbered = number_rows(products, ["first_ord", "first_id"], "id_produit")
-    return numbered.select("id_produit", "produit")
+    products, order = materialize(firsts, "products"), ["first_ord"]
+    if not products.groupBy("first_ord").count().where(F.col("count") > 1).isEmpty():
+        order.append("first_id")
+        products = (
+            lookup(purchases, products, "produit", spread_by="id_achat", match_nulls=True)
+            .where(F.col(SOURCE_ORDER).eqNullSafe(F.col("first_ord")))
+            .groupBy("produit", "first_ord")
+            .agg(F.min("id_achat").alias("first_id"))
+        )
+    return number_rows(products, order, "id_produit").select("id_produit", "produit")
 
 
 def date_dimension(purchases: DataFrame) -> DataFrame:
