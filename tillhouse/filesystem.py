@@ -26,6 +26,10 @@ class Location:
         """Whether this is a single file, or a folder whose Spark write has committed."""
         return self._files.isFile(self._path) or (self / SUCCESS_MARKER).exists()
 
+    def qualified_uri(self) -> str:
+        """The URI with its scheme and host, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toString()
+
     def absolute_path(self) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
@@ -46,6 +50,14 @@ class Location:
     def touch(self) -> None:
         self._files.create(self._path).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Create a small file that did not exist before."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def move_to(self, target: "Location") -> None:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
