@@ -67,8 +67,8 @@ class Limit:
         return np.sqrt(self.distance**2 + self.noise / np.maximum(lengths, 1))
 
 
-CHARACTER_LIMIT = Limit(distance=0.16, noise=12, min_length=100)
-WORD_LIMIT = Limit(distance=0.28, noise=6, min_length=40)
+CHARACTER_LIMIT = Limit(distance=0.24, noise=12, min_length=100)
+WORD_LIMIT = Limit(distance=0.28, noise=5.5, min_length=30)
 
 
 def fit_references(

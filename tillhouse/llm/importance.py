@@ -28,7 +28,7 @@ SMOOTHING = 100.0
 # Every document is weighed like an example of this many n-grams, so that length decides nothing.
 EXAMPLE_NGRAMS = 512
 # The mean log ratio down to which a document still passes for target text.
-MIN_LOG_RATIO = -0.15
+MIN_LOG_RATIO = -0.25
 
 _REPEATED_WORD = np.uint64(1)
 

@@ -44,7 +44,7 @@ _SPELLINGS = {
     "licenced": "licensed",
 }
 _CHARACTERS_PER_WORD = 12
-# Matches of three bytes count, and tables are small enough to set up for every block.
+# Short matches count, and tables are small enough to set up for every block.
 _COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 4, "hash_log": 12}
 
 
