@@ -22,6 +22,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.stage.maxConsecutiveAttempts": "100",
         # Far from UTC and with daylight saving, to expose anything that depends on the zone.
         "spark.sql.session.timeZone": "America/Los_Angeles",
@@ -34,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def snapshots() -> Path:
     """The folder that holds the sample snapshots ``sf0.001``, ``sf0.01`` and ``sf0.1``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -1,15 +1,19 @@
 """Helpers that tests share."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as LocalDataFrame
 from pyspark.sql.types import StructType
 
-from tillhouse.runtime import small_table
+from tillhouse.runtime import once, small_table
 
 # Small inputs take the paths of large ones if nothing is broadcast and no partitions are merged.
 AS_IF_LARGE = {
@@ -26,6 +30,8 @@ SPARK_TYPE_OF = {
     "VARCHAR": "string",
 }
 
+_submitted: ContextVar[list[str] | None] = ContextVar("submitted_plans", default=None)
+
 
 def frame(spark: SparkSession, schema: str | StructType, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the given tuples, spread over several partitions."""
@@ -76,6 +82,28 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(key, value)
 
 
+@contextmanager
+def losing_shuffle_output(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all map output again and again, ever less often so that jobs can end."""
+    tracker = spark.sparkContext._jsc.sc().env().mapOutputTracker()
+    executor = spark.conf.get("spark.executor.id")
+    done = threading.Event()
+
+    def keep_losing():
+        pause = 0.02
+        while not done.wait(pause):
+            tracker.removeOutputsOnExecutor(executor)
+            pause *= 1.05
+
+    saboteur = threading.Thread(target=keep_losing)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        done.set()
+        saboteur.join()
+
+
 def write_files(folder: Path, files: Mapping[str, str]) -> str:
     """Write UTF-8 text files with their line ends as given, and return the folder."""
     for name, text in files.items():
@@ -88,6 +116,55 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def submitted_plans() -> Iterator[list[str]]:
+    """The physical plan of every write and every other action in this block, parallel ones too."""
+    _watch_actions()
+    plans = []
+    token = _submitted.set(plans)
+    try:
+        yield plans
+    finally:
+        _submitted.reset(token)
+
+
+def scans_of(path: str, plans: Iterable[str]) -> int:
+    return sum("FileScan" in line and f"{path}]" in line for p in plans for line in p.splitlines())
+
+
+def rows_scanned(table: DataFrame) -> int:
+    """How many rows the file scans give out while the table is computed."""
+    with session_settings(table.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        table = table.select("*")
+        table.collect()
+    leaves = table._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(place) for place in range(leaves.size())]
+    counts = (scan.metrics().apply("numOutputRows") for scan in scans if "Scan" in scan.nodeName())
+    return sum(count.value() for count in counts)
+
+
+def stored_files(*folders: str) -> set[Path]:
+    """The part files that readers see in these folders."""
+    return {file for folder in folders for file in Path(folder).glob("*/part-*")}
+
+
+@once
+def _watch_actions() -> None:
+    def watched(action: Callable) -> Callable:
+        @wraps(action)
+        def noting_its_plan(target, *arguments, **options):
+            if (plans := _submitted.get()) is not None:
+                plans.append(physical_plan(target if isinstance(target, DataFrame) else target._df))
+            return action(target, *arguments, **options)
+
+        return noting_its_plan
+
+    actions = {LocalDataFrame: "collect count isEmpty", DataFrameWriter: "csv json parquet text"}
+    for kind, names in actions.items():
+        for name in names.split():
+            setattr(kind, name, watched(getattr(kind, name)))
+
+
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float | int):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)

@@ -1,5 +1,8 @@
 """Reading real source folders. The malformed lines here are made up for the tests."""
 
+import csv
+import io
+import random
 from pathlib import Path
 
 import pytest
@@ -8,13 +11,17 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     database,
+    frame,
     rows_of,
     session_settings,
     write_files,
 )
-from tillhouse.plans.bronze import MALFORMED_TABLE, landed_records, run_bronze
+from tillhouse.operators.csv_records import audit_files
+from tillhouse.operators.quoted_lines import join_quoted_lines
+from tillhouse.plans.bronze import landed_records, run_bronze
 from tillhouse.queries.catalog import expand
-from tillhouse.sources.csv_folder import MissingSourceError, read_lines
+from tillhouse.schemas import MALFORMED_TABLE, SOURCE_LINES
+from tillhouse.sources.csv_folder import MissingSourceError, read_lines, stream_lines
 
 
 def test_line_numbers_follow_the_files_however_they_are_split(spark, tmp_path, as_if_large):
@@ -27,7 +34,8 @@ def test_line_numbers_follow_the_files_however_they_are_split(spark, tmp_path, a
     folder = write_files(tmp_path / "in box", texts | {"a/horaires.csv": "x", "readme.txt": "x"})
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
         found = rows_of(read_lines(spark, folder + "/"))
-    in_order = [(name, line) for name in sorted(files) for line in files[name]]
+    named = {"c/clients.csv/part-00000.csv": "c/clients.csv/part-00000.csv#clients.csv"}
+    in_order = [(named.get(name, name), line) for name in sorted(files) for line in files[name]]
     assert found == [(number, *line) for number, line in enumerate(in_order, 1)]
 
 
@@ -64,3 +72,43 @@ def test_nothing_is_written_if_a_dataset_has_no_file(lake, tmp_path):
     with pytest.raises(MissingSourceError, match="achats.csv"):
         run_bronze(write_files(tmp_path / "source", {"clients.csv": "id_client\n1\n"}), lake.bronze)
     assert not Path(lake.bronze.root).exists()
+
+
+def test_exactly_the_delivered_files_are_read_even_if_spark_would_hide_them(spark, tmp_path):
+    delivered = ["_achats.csv", ".clients.csv", "_late/achats.csv", ".a/_achats.csv", "achats.csv"]
+    others = ["old/achats.csv/part-notes.txt", "x/achats.csv/_temporary/0/part-1.csv", "_notes.csv"]
+    folder = write_files(tmp_path / "in", {name: name for name in delivered + others})
+    assert rows_of(read_lines(spark, folder)) == [
+        (number, name, name) for number, name in enumerate(sorted(delivered), 1)
+    ]
+    with pytest.raises(MissingSourceError, match="_late/achats.csv"):
+        stream_lines(spark, folder)
+
+
+def test_in_a_table_of_lines_only_the_end_of_a_name_counts(spark):
+    names = ["old/achats.csv/part-notes.txt", "achats.csv/part-0.csv", "_achats.csv"]
+    lines = frame(spark, SOURCE_LINES, [(at, name, "id_achat") for at, name in enumerate(names)])
+    assert rows_of(audit_files(lines), "file_name") == [("_achats.csv",)]
+
+
+def test_quoted_line_breaks_are_an_option_even_in_split_files(spark, lake, tmp_path, as_if_large):
+    draw, file = random.Random(1), io.StringIO()
+    names = ["".join(draw.choices('ab,"\n\n\r ', k=draw.randint(1, 9))) for _ in range(1500)]
+    records = [(str(key), name, name[::-1]) for key, name in enumerate(names)]
+    csv.writer(file).writerows([("id_client", "nom", "pays"), *records])
+    files = {"clients.csv": file.getvalue(), "achats.csv": 'produit\n5" disk\n"a\nb"\n"open\nlast'}
+    folder = write_files(tmp_path / "source", files)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        tables = run_bronze(folder, lake.bronze, multiline=True)
+    landed = rows_of(tables["clients_raw"], "src_ord", "id_client", "nom", "pays")
+    assert [row[1:] for row in landed] == records
+    assert rows_of(tables["achats_raw"], "produit") == [('5" disk',), ("a\nb",), ("last",)]
+    assert rows_of(tables[MALFORMED_TABLE], "line_text") == [('"open',)]
+    assert run_bronze(folder, lake.bronze)[MALFORMED_TABLE].count() > 500
+
+
+def test_a_stray_quote_does_not_swallow_a_file(spark):
+    texts = ['"stray', "1", "2", 'x"', '"a', 'b"']
+    lines = frame(spark, SOURCE_LINES, [(at, "achats.csv", text) for at, text in enumerate(texts)])
+    joined = rows_of(join_quoted_lines(lines, max_lines=3), "line_id", "line_text")
+    assert joined == list(enumerate([*texts[:4], '"a\nb"']))

@@ -5,8 +5,10 @@ from pathlib import Path
 import pytest
 
 from tests import small_shop
-from tests.support import rows_of, write_files
+from tests.support import frame, rows_of, write_files
 from tillhouse.cli import STREAM_INPUTS, build_parser, main
+from tillhouse.runtime import now
+from tillhouse.schemas import CUSTOMERS
 from tillhouse.sources.lake import Lake
 
 CLOCK = ["--as-of", small_shop.AS_OF.isoformat()]
@@ -64,8 +66,44 @@ def test_each_stage_alone_and_then_a_new_delivery(spark, command, tmp_path):
     question = """SELECT ca_total, (SELECT pays FROM dim_clients WHERE id_client = 1) AS pays
                   FROM agg_jour WHERE date = '2025-03-01'"""
     assert rows_of(command("sql", question, *lake)) == [(42.0, "Italy")]
+    assert command("export", *lake).first()["CA Total"] == 212
     command("run", "--start-at", "gold", *lake)
     assert (5, "Cable") in rows_of(command("read", "dim_produits", *lake))
+    alone = command("freshness", "dim_dates", *lake)
+    assert rows_of(alone, "collection", "record_count", "count_gap") == [("shop_dim_dates", 5, 0)]
+
+
+def test_date_formats_and_quoted_line_breaks_are_options(command, tmp_path):
+    files = {
+        "clients.csv": 'id_client,nom,email,date_inscription\n1,"Ann\nLee",a@b,31.01.2025\n',
+        "achats.csv": "id_achat,id_client,date_achat,montant\n1,1,2025/01/31,5\n",
+    }
+    source = ["--source", write_files(tmp_path / "source", files), "--multiline"]
+    lake = ["--lake", str(tmp_path / "lake"), "--store", str(tmp_path / "store")]
+    command("run", *source, *lake, "--date-format", "dd.MM.yyyy")
+    assert rows_of(command("read", "dim_clients", *lake), "nom") == [("Ann\nLee",)]
+    assert rows_of(command("quarantine", "achats", *lake, *CLOCK)) == [("bad_date", 1)]
+    replayed = command("replay", "achats", *lake, *CLOCK, "--date-format", "yyyy/MM/dd")
+    assert rows_of(replayed) == [("inserted", 1)]
+
+
+def test_a_query_takes_its_time_from_the_clock_unless_it_is_given(spark, command, lake):
+    small_shop.write_silver(lake.silver)
+
+    def least_recency(*clock):
+        scores = command("query", "rfm_scores", lake.silver.root, *clock)
+        return rows_of(scores, "recence_jours")[0][0]
+
+    assert least_recency("--as-of", "2025-03-25") == 10
+    assert least_recency() == pytest.approx((now() - small_shop.AS_OF).days, abs=1)
+
+
+def test_a_stream_keeps_the_extra_columns_that_are_declared(spark, command, lake):
+    raw = frame(spark, CUSTOMERS.raw_schema, [(1, "1", "Ada", "a@b", "2024-01-01", None)])
+    lake.bronze.write("inbox", raw.selectExpr("*", "'vip' AS note"))
+    options = ["--lake", lake.silver.root, "--extra-columns", "note string"]
+    silver = command("stream", "silver_clients", lake.bronze.path("inbox"), *options)
+    assert rows_of(silver, "note") == [("vip",)]
 
 
 def test_generated_files_pass_cleaning_whole(command, tmp_path):

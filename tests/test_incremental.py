@@ -1,23 +1,37 @@
 """Deliveries that are applied twice, or stopped midway and applied again."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests import small_shop
+from tests.support import assert_same_rows, frame, rows_of, rows_scanned, stored_files, write_files
 from tillhouse.functions.periods import DAY
+from tillhouse.operators import deliveries
 from tillhouse.operators.rollups import period_rollup
+from tillhouse.plans.end_to_end import run_all
 from tillhouse.plans.gold import read_gold, run_gold
-from tillhouse.plans.incremental import merge_purchases, upsert_customers
+from tillhouse.plans.incremental import (
+    apply_delivery,
+    merge_purchases,
+    run_increment,
+    upsert_customers,
+)
 from tillhouse.plans.silver import read_silver
 from tillhouse.queries import incremental, snapshot
 from tillhouse.queries.snapshot import AS_OF
-from tillhouse.schemas import PURCHASES
-from tillhouse.sources.formats import write_table
+from tillhouse.schemas import CUSTOMERS, GOLD, PURCHASES
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.layer import Layer
 
 
 class LayerThatStopsHalfway(Layer):
     def write(self, name, rows):
-        write_table(rows.limit(20), self.path(name), "overwrite")
+        late = F.monotonically_increasing_id() > 20
+        with pytest.raises(Exception, match="bad disk"):
+            super().write(name, rows.where(F.when(late, F.raise_error("bad disk")).isNull()))
         raise OSError("Connection lost")
 
     def append(self, name, rows):
@@ -59,3 +73,72 @@ def test_a_stopped_upsert_run_again_gives_the_same_dimension(spark, awkward_dir,
     assert set(rows_of(again, "action")) == {("unchanged",)}
     undisturbed = incremental.dim_clients_upsert(spark, awkward_dir).drop("action")
     assert rows_of(read_gold(lake.gold, "dim_clients")) == rows_of(undisturbed)
+
+
+def assert_as_if_rebuilt(lake, tmp_path):
+    for name, rebuilt in run_gold(lake.silver, replace(lake.gold, root=f"{tmp_path}/anew")).items():
+        stored = read_gold(lake.gold, name)
+        assert stored.columns == rebuilt.columns
+        assert_same_rows(stored.collect(), rebuilt.collect())
+        assert_same_rows(lake.store.read(name).collect(), rebuilt.to(GOLD[name]).collect())
+
+
+def test_an_increment_stopped_twice_still_equals_a_rebuild(spark, awkward_dir, lake, tmp_path):
+    class LayerThatStops(Layer):
+        def write(self, name, rows):
+            if name in ("agg_mois", "clientele"):
+                raise OSError("Connection lost")
+            return super().write(name, rows)
+
+    for dataset in (PURCHASES, CUSTOMERS):
+        lake.silver.write(dataset.silver_table, read_silver(Layer(spark, awkward_dir), dataset))
+    run_all(None, lake, start_at="gold")
+    products = rows_of(read_gold(lake.gold, "dim_produits"))
+    raw = snapshot.raw_purchases(spark, awkward_dir), snapshot.raw_customers(spark, awkward_dir)
+    for name, layer in (("gold", lake.gold), ("silver", lake.silver)):
+        with pytest.raises(OSError, match="Connection lost"):
+            run_increment(*raw, replace(lake, **{name: LayerThatStops(spark, layer.root)}), AS_OF)
+    run_increment(*raw, lake, AS_OF)
+    assert_as_if_rebuilt(lake, tmp_path)
+    assert set(products) <= set(rows_of(read_gold(lake.gold, "dim_produits")))
+
+    folders = lake.silver.root, lake.gold.root, f"{lake.store.root}/collections"
+    before = stored_files(*folders)
+    run_increment(*raw, lake, AS_OF)
+    assert stored_files(*folders) == before
+
+
+@pytest.mark.parametrize("format", ["parquet", "csv"])
+def test_new_facts_leave_the_old_files_and_extra_columns_reach_the_facts(spark, tmp_path, format):
+    def deliver(folder, purchases, customers):
+        files = {
+            "achats.csv": f"id_achat,id_client,date_achat,montant,produit{purchases}",
+            "clients.csv": f"id_client,nom,email,date_inscription,pays{customers}",
+        }
+        apply_delivery(write_files(tmp_path / folder, files), lake, AS_OF)
+
+    lake = Lake.at(spark, str(tmp_path / "lake"), format)
+    small_shop.write_silver(lake.silver)
+    run_all(None, lake, start_at="gold")
+    old_files = set(lake.gold.read("fact_achats").inputFiles())
+    deliver("first", "\n20,1,2025-03-02,5,Cable", "")
+    assert old_files < set(lake.gold.read("fact_achats").inputFiles())
+    assert lake.store.log.read().where("collection = 'gold_dim_clients'").count() == 1
+
+    # Made up for the test: Ada moves, and the shop starts to send notes.
+    deliver("second", ",note\n21,2,2025-03-03,6,Pen,gift", ",note\n1,Ada,a@b,2024-01-10,Italy,vip")
+    noted = read_gold(lake.gold, "fact_achats").where("id_achat IN (1, 21)")
+    assert set(rows_of(noted, "id_achat", "pays", "note", "note_client")) == {
+        (1, "Italy", None, "vip"), (21, "Spain", "gift", None)
+    }
+    assert_as_if_rebuilt(lake, tmp_path)
+
+
+def test_a_one_day_delivery_reads_under_a_month_of_purchases(spark, lake):
+    day = F.date_add(F.lit(date(2022, 1, 1)), F.pmod(F.hash("id"), F.lit(1000)))
+    history = spark.range(0, 400_000, numPartitions=4).select("id", "id", day, F.lit(1.0))
+    columns = PURCHASES.silver_schema.names[:4]
+    stored = lake.silver.write("achats", history.toDF(*columns))
+    new = frame(spark, stored.schema, [(-1, 1, date(2023, 5, 5), 1.0)])
+    refreshed = deliveries.refreshed_rollup(frame(spark, GOLD["agg_jour"], []), stored, new, DAY)
+    assert 0 < rows_scanned(refreshed) < 400_000 * 30 / 1000

@@ -1,6 +1,7 @@
 """Storing tables: the CSV dialect, replacing, and updates that are stopped midway."""
 
 import csv
+from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +14,6 @@ from tillhouse.queries import snapshot
 from tillhouse.queries.gold import dim_clients_csv
 from tillhouse.runtime import in_parallel, materialize, scratch_folder, scratch_scope, shared_folder
 from tillhouse.schemas import BIGINT, CUSTOMERS, table
-from tillhouse.sources.formats import write_table
 from tillhouse.sources.layer import Layer, MissingTableError
 
 
@@ -61,22 +61,31 @@ def test_a_table_name_cannot_leave_its_layer(spark, tmp_path):
         Layer(spark, str(tmp_path)).write("../numbers", spark.range(1))
 
 
-class LayerThatDiesWhileOverwriting(Layer):
-    def write(self, name, rows):
-        write_table(rows.limit(1), self.path(name), "overwrite")
-        raise OSError("Connection lost")
+@contextmanager
+def stopping_before_a_rename_to(path):
+    """The block must fail, which it is made to do just as something would be moved there."""
+    move_to = Location.move_to
 
+    def move_or_stop(source, target):
+        if target.uri.startswith(path):
+            raise OSError("Connection lost")
+        move_to(source, target)
 
-def test_an_update_stopped_while_overwriting_is_finished_by_the_next(spark, tmp_path):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="Connection lost"):
+        patch.setattr(Location, "move_to", move_or_stop)
+        yield
+
+
+def test_an_update_stopped_between_its_renames_is_finished_by_the_next(spark, tmp_path):
     layer, schema = Layer(spark, str(tmp_path)), table(id=BIGINT)
     layer.write("numbers", spark.range(3))
 
     def add(number):
         return lambda rows: rows.union(frame(spark, schema, [(number,)])).distinct()
 
-    with pytest.raises(OSError, match="Connection lost"):
-        LayerThatDiesWhileOverwriting(spark, layer.root).update("numbers", schema, add(10))
-    layer.update("numbers", schema, add(10))
+    with stopping_before_a_rename_to(layer.path("numbers")):
+        layer.update("numbers", schema, add(10))
+    assert layer.has("numbers") and rows_of(layer.read("numbers")) == [(0,), (1,), (2,)]
     layer.update("numbers", schema, add(20))
     assert rows_of(layer.read("numbers")) == [(0,), (1,), (2,), (10,), (20,)]
 
@@ -84,15 +93,46 @@ def test_an_update_stopped_while_overwriting_is_finished_by_the_next(spark, tmp_
 def test_a_stopped_update_does_not_undo_a_later_rebuild(spark, tmp_path):
     layer, schema = Layer(spark, str(tmp_path)), table(id=BIGINT)
     layer.write("numbers", spark.range(3))
-    with pytest.raises(OSError, match="Connection lost"):
-        LayerThatDiesWhileOverwriting(spark, layer.root).update(
-            "numbers", schema, lambda rows: rows
-        )
+    with stopping_before_a_rename_to(layer.path("numbers")):
+        layer.update("numbers", schema, lambda rows: rows)
     layer.write("numbers", spark.range(7, 9))
     layer.update("numbers", schema, lambda rows: rows)
     assert rows_of(layer.read("numbers")) == [(7,), (8,)]
 
 
+@pytest.mark.parametrize("format", ["parquet", "csv"])
+def test_a_patch_rewrites_only_affected_files_even_if_it_is_stopped(spark, tmp_path, format):
+    layer, schema = Layer(spark, str(tmp_path), format), table(id=BIGINT)
+    before = set(layer.write("numbers", spark.range(0, 8, numPartitions=4)).inputFiles())
+    with stopping_before_a_rename_to(layer.path("numbers")):
+        layer.patch("numbers", schema, lambda r: r.where("id = 5"), lambda r: r.where("id <> 5"))
+    patched = layer.read_for_change("numbers", schema)
+    assert rows_of(patched) == [(key,) for key in range(8) if key != 5]
+    assert len(before & set(patched.inputFiles())) == 3
+
+
+def test_a_failed_rerun_leaves_the_last_good_table_and_a_good_one_keeps_it_aside(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    layer.write("numbers", spark.range(3))
+    with pytest.raises(Exception, match="bad row"):
+        layer.write("numbers", spark.range(9).where(F.raise_error("bad row").isNull()))
+    assert layer.has("numbers") and layer.read("numbers").count() == 3
+    layer.write("numbers", spark.range(1))
+    (replaced,) = tmp_path.glob("_history/numbers/*/old/numbers.parquet")
+    assert spark.read.parquet(str(replaced)).count() == 3
+
+
+@pytest.mark.parametrize("format", ["parquet", "csv"])
+def test_appended_rows_may_bring_and_lack_columns(spark, tmp_path, format):
+    layer = Layer(spark, str(tmp_path), format)
+    layer.write("notes", frame(spark, "id bigint, old string", [(1, "a")]))
+    layer.append("notes", frame(spark, "`a.b` string, id bigint", [("b", 2)]))
+    layer.append("notes", frame(spark, "id bigint", [(3,)]))
+    stored = layer.read("notes", table(id=BIGINT))
+    assert stored.columns == ["id", "old", "a.b"]
+    assert rows_of(stored) == [(3, None, None), (2, None, "b"), (1, "a", None)]
+
+
 def test_an_update_that_fails_while_staging_leaves_the_table(spark, tmp_path):
     layer, schema = Layer(spark, str(tmp_path)), table(id=BIGINT)
     layer.write("numbers", spark.range(3))

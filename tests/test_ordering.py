@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, physical_plan, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, physical_plan, rows_of
 from tillhouse.operators.ordering import number_rows, running_sums, top_per_group
 from tillhouse.operators.quantiles import (
     OrderStatistics,
@@ -18,6 +18,8 @@ from tillhouse.operators.quantiles import (
     value_ranks,
 )
 from tillhouse.operators.trimming import trim_until_stable
+from tillhouse.queries import snapshot
+from tillhouse.queries.catalog import sql_statements
 
 FEW_EXAMPLES = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
@@ -131,3 +133,8 @@ def test_trimming_goes_on_until_nothing_is_removed(spark, as_if_large, max_liste
         trim_until_stable(purchases, max_listed).collect(),
         [(product, *trimmed_by_hand(amounts[product])) for product in amounts],
     )
+
+
+def test_trimming_the_sample_as_if_its_products_were_huge(spark, sample_dir):
+    trimmed = trim_until_stable(snapshot.purchases(spark, sample_dir), max_listed=20)
+    assert_matches_sql(trimmed, sample_dir, sql_statements()["outlier_filter_until_stable"])

@@ -1,9 +1,12 @@
 """Reports on inputs so small or so flat that their formulas are at an edge, and their plans."""
 
+import csv
 from datetime import date
+from pathlib import Path
 
 import pytest
 
+from tests import small_shop
 from tests.support import frame, physical_plan, rows_of
 from tillhouse.functions.periods import MONTH, WEEK
 from tillhouse.operators.distribution import amount_boxplot, amount_histogram
@@ -12,8 +15,13 @@ from tillhouse.operators.paging import page_of
 from tillhouse.operators.rankings import rank_by_revenue, revenue_concentration, with_revenue_share
 from tillhouse.operators.rollups import period_rollup, product_rollup
 from tillhouse.operators.trends import revenue_series, rolling_revenue
+from tillhouse.plans.end_to_end import run_all
+from tillhouse.plans.export import export_panels
 from tillhouse.queries import snapshot
+from tillhouse.queries.reports import country_report
 from tillhouse.schemas import PURCHASES
+from tillhouse.sources.lake import Lake
+from tillhouse.sources.layer import Layer
 
 JANUARY, MARCH = date(2025, 1, 1), date(2025, 3, 1)
 
@@ -73,3 +81,36 @@ def test_a_rollup_reads_only_its_columns_and_aggregates_before_the_shuffle(store
 def test_a_page_is_a_range_filter_on_the_scan(stored):
     plan = physical_plan(page_of(stored, "id_achat", skip=20_000).rows)
     assert "GreaterThanOrEqual(id_achat," in plan and "Exchange" not in plan
+
+
+def exported_records(layer, name):
+    """A CSV table's header, and the first field of each record in the order of its files."""
+    parts = [
+        list(csv.reader(part.read_text(encoding="utf-8").splitlines()))
+        for part in sorted(Path(layer.path(name)).glob("part-*"))
+    ]
+    return parts[0][0], [record[0] for part in parts for record in part[1:]]
+
+
+def test_the_country_report_is_exported_in_rank_order(spark, sample_dir, tmp_path, monkeypatch):
+    lake = Lake.at(spark, str(tmp_path), "csv")
+    monkeypatch.setattr(snapshot, "new_lake", lambda *_: lake)
+    countries = [row.pays for row in country_report(spark, sample_dir).orderBy("rang").collect()]
+    headings = ["Pays", "CA Total (€)", "Panier Moyen (€)", "Nombre d'achats", "Nombre de clients"]
+    assert exported_records(lake.gold, "country_report") == (headings, countries)
+
+
+def test_panels_are_exported_in_display_order_and_a_rerun_replaces_them(spark, lake, tmp_path):
+    small_shop.write_silver(lake.silver)
+    run_all(None, lake, start_at="gold")
+    exports = Layer(spark, str(tmp_path / "exports"), "csv")
+    for _ in range(2):
+        export_panels(lake.store, exports)
+    assert exported_records(exports, "produits") == (
+        ["Produit", "CA Total (€)", "Nombre d'achats", "Panier moyen (€)"],
+        ["Laptop", "Phone", "Charger"],
+    )
+    assert exported_records(exports, "mois") == (
+        ["Mois", "CA Total (€)", "Nombre d'achats"],
+        ["2024-12", "2025-01", "2025-03"],
+    )

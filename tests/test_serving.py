@@ -3,23 +3,36 @@
 import json
 import logging
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests import small_shop
-from tests.support import assert_matches_sql, assert_same_rows, database, frame, rows_of
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    database,
+    frame,
+    rows_of,
+    stored_files,
+)
+from tillhouse.functions.json_text import is_one_object
+from tillhouse.operators import paging
+from tillhouse.operators.documents import from_documents
 from tillhouse.operators.freshness import MONITORED_TABLES, NEVER_EXPORTED
 from tillhouse.operators.paging import fact_page
 from tillhouse.plans.gold import run_gold
-from tillhouse.plans.monitoring import check_freshness
+from tillhouse.plans.monitoring import check_collection, check_freshness
 from tillhouse.plans.publish import publish_customer_changes, run_publish, with_store_counts
-from tillhouse.queries import freshness, serving, snapshot
+from tillhouse.queries import freshness, serving, snapshot, storage
 from tillhouse.queries.catalog import expand
 from tillhouse.runtime import now
-from tillhouse.schemas import DOCUMENTS, GOLD
+from tillhouse.schemas import DOCUMENTS, GOLD, STORE_DUMP
+from tillhouse.sources import refresh_log
+from tillhouse.sources.connector import Connector
 from tillhouse.sources.serving import ConnectorStore
 
 
@@ -108,16 +121,31 @@ def test_publishing_through_a_spark_data_source(spark, lake, tmp_path):
     small_shop.write_silver(lake.silver)
     days = run_gold(lake.silver, lake.gold, ["agg_jour"])["agg_jour"]
     options = {"path": f"{tmp_path}/{{collection}}"}
-    store = ConnectorStore(spark, lake.store.root, format="orc", options=options)
+    store = ConnectorStore(Connector(spark, "orc", options))
     for _ in range(2):
         assert store.publish("agg_jour", days).record_count == 5
     assert rows_of(spark.read.orc(f"{tmp_path}/gold_agg_jour")) == rows_of(days)
     assert rows_of(store.read("agg_jour")) == rows_of(days)
     assert store.read("kpis").isEmpty() and store.log.read().count() == 2
+    assert spark.read.orc(f"{tmp_path}/_refresh_metadata").count() == 2
+    assert not Path(lake.store.root).exists()
+
+    (tmp_path / "gold_kpis").mkdir()
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        store.read("kpis")
+
+
+def test_a_table_rebuilt_in_another_format_is_the_one_that_is_published(spark, lake):
+    for format, revenue in [("parquet", 1.0), ("csv", 999.0)]:
+        month = frame(spark, GOLD["agg_mois"], [("2025-01", revenue, revenue, 1, 1)])
+        replace(lake.gold, format=format).write("agg_mois", month)
+    run_publish(lake.gold, lake.store, ["agg_mois"])
+    assert rows_of(lake.store.read("agg_mois"), "ca_total") == [(999.0,)]
+    assert not Path(lake.gold.path("agg_mois")).exists()
 
 
 def test_a_failure_to_log_only_warns(spark, lake, caplog):
-    Path(lake.store.root).mkdir(parents=True)
+    Path(lake.store.log.path).parent.mkdir(parents=True)
     Path(lake.store.log.path).write_text("a file where the log's folder should be")
     assert lake.store.publish("numbers", spark.range(3)).record_count == 3
     assert "Could not log the export of gold_numbers" in caplog.text
@@ -173,3 +201,105 @@ def test_consecutive_pages_hold_every_purchase_once(spark, awkward_dir):
     assert page(3, 0) == keys[3:]
     with pytest.raises(ValueError, match="negative"):
         page(-1, 10)
+
+
+def test_only_files_with_a_changed_customer_are_rewritten(spark, sample_dir, lake):
+    customers = snapshot.customers(spark, sample_dir)
+    store = replace(lake.store, documents_per_file=500)
+    store.publish("dim_clients", customers)
+    before = stored_files(f"{store.root}/collections")
+    assert publish_customer_changes(customers, store).isEmpty()
+    assert stored_files(f"{store.root}/collections") == before and len(before) > 5
+
+    moved = customers.withColumn("pays", F.expr("if(id_client = 7, 'Elsewhere', pays)"))
+    assert rows_of(publish_customer_changes(moved, store), "id_client") == [(7,)]
+    assert len(before - stored_files(f"{store.root}/collections")) == 1
+    assert rows_of(store.read("dim_clients")) == rows_of(moved)
+
+
+def test_only_exactly_one_json_object_is_a_document(spark):
+    # Made up for the test: texts that try to pass for an object.
+    broken = [
+        '{"id_achat":1},"x":2',
+        '{"id_achat":2},"complete":true} junk',
+        '{"id_achat":4},"fields":{"id_achat":44}',
+        '{"id_achat":5},{"_seal":5}] junk',
+        '{"id_achat":6},{"id_achat":7}',
+        '{"id_achat":8},{"x":[1',
+        '{"id_achat":9,"nom":"\\q}',
+        *['{"montant":NaN}', '{"id_achat":1,}', "[{}]", "[]", "null", "7", '""', "", None],
+    ]
+    whole = [' {"id_achat":1,"_seal":"x"}\t', '{"id_achat":"2","nom":"\\u00e9"}', "{}"]
+    documents = frame(spark, "doc_json string", [(text,) for text in broken + whole])
+    assert rows_of(documents.where(is_one_object(F.col("doc_json")))) == [(t,) for t in whole]
+    assert rows_of(from_documents(documents, GOLD["fact_achats"]), "id_achat", "nom") == [
+        (None, None), (None, "é"), (1, None)
+    ]
+
+
+@pytest.mark.parametrize("most_sorted", [0, 100], ids=["numbered", "sorted"])
+def test_pages_hold_each_document_once_whatever_its_key(spark, monkeypatch, most_sorted):
+    monkeypatch.setattr(paging, "MAX_SORTED_ROWS", most_sorted)
+    monkeypatch.setattr(paging, "SPARE_ROWS", most_sorted)
+    keys = [1, 2, 2, 2, 2**60, 2**60 + 1, 2**60 + 1, None, None]
+    facts = [(key, str(place)) for place, key in enumerate(keys)]
+    rows = [(int(name), "c", json.dumps({"id_achat": key, "nom": name})) for key, name in facts]
+    documents = frame(spark, STORE_DUMP, [*rows, (99, "c", "{")])
+    served = [paging.published_page(documents, skip, 2).collect() for skip in range(0, 12, 2)]
+    assert [[(row.id_achat, row.nom) for row in page] for page in served] == [
+        facts[skip : skip + 2] for skip in range(0, 12, 2)
+    ]
+    assert rows_of(paging.published_pages(documents, 2), "page", "position", "nom", "nb_rows") == [
+        (number, position, row.nom, len(page))
+        for number, page in enumerate(served, 1)
+        for position, row in enumerate(page, 1)
+    ]
+    assert paging.published_page(documents.drop("storage_id"), 3, 0).count() == 6
+
+
+def test_a_log_entry_tells_when_the_write_began_and_ended(spark, awkward_dir):
+    started = now()
+    entries = storage.refresh_log_append(spark, awkward_dir)
+    untimed = entries.select("collection", "record_count", "nb_entries")
+    assert_matches_sql(untimed, awkward_dir, expand("FROM {{untimed/refresh_log_append}}"))
+    entry = entries.first()
+    assert started <= entry.write_start < entry.write_end <= now()
+    elapsed = (entry.write_end - entry.write_start).total_seconds()
+    assert 0 < entry.duration_seconds == pytest.approx(elapsed, abs=0.05)
+
+
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_the_log_in_the_store_keeps_old_entries_and_gains_one(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    log = serving.refresh_log_in_store(spark, data_dir)
+    old = snapshot.refresh_log(spark, data_dir)
+    assert rows_of(log.where("log_id IS NOT NULL")) == rows_of(old)
+    (new,) = log.where("log_id IS NULL").collect()
+    times = list(map(datetime.fromisoformat, (new.write_start, new.write_end, new.timestamp)))
+    assert times == sorted(times) and new.collection == "gold_dim_clients"
+    assert new.record_count == snapshot.customers(spark, data_dir).count()
+
+
+def test_the_small_files_of_the_log_are_merged(lake, monkeypatch):
+    monkeypatch.setattr(refresh_log, "MAX_SMALL_FILES", 4)
+    for number in range(11):
+        lake.store.log.record(refresh_log.Export(number, "gold_kpis", now(), now(), 0.0, 1))
+    log = lake.store.log.read()
+    assert rows_of(log, "log_id") == [(number,) for number in range(11)]
+    assert len(log.inputFiles()) < 4
+
+
+def test_a_collection_asked_for_alone_gets_its_row_of_the_audit(spark, sample_dir, lake):
+    snapshot.restore_store(spark, sample_dir, lake.store)
+    audit = {row[0]: row for row in rows_of(freshness.serving_store_audit(spark, sample_dir))}
+    of_a_shop = min(name for name in audit if name.startswith("shop"))
+    store, started = replace(lake.store, prefix=""), now()
+    for name in ("gold_fact_achats", "gold_dim_produits", of_a_shop):
+        *row, read_start, seconds = check_collection(store, name, snapshot.AS_OF).first()
+        assert tuple(row) == audit[name]
+        assert started <= read_start <= now() and seconds > 0
+
+    unknown = check_collection(lake.store, "unheard_of").first()
+    assert (unknown.record_count, unknown.nb_broken, unknown.error) == (0, 0, NEVER_EXPORTED)
+    live = check_collection(lake.store, "kpis").first()
+    assert live.refresh_time_seconds == (live.read_start - live.write_timestamp).total_seconds()

@@ -1,7 +1,5 @@
 """The cleaning rules at their edges. The people and the bad values are made up for the tests."""
 
-import json
-
 import pytest
 
 from tests.small_shop import AS_OF
@@ -84,8 +82,16 @@ def test_extra_fields_reach_the_fact_table_as_columns(spark, lake):
     }
 
 
-def test_too_many_extra_fields_stay_together(spark):
-    extras = {f"field{number}": "x" for number in range(cleaning.MAX_EXTRA_COLUMNS + 1)}
-    row = (1, "1", "7", "2025-01-01", "10", "Pen", "achats.csv", extras)
-    widened = cleaning.with_extra_columns(frame(spark, PURCHASES.landed_schema, [row]), PURCHASES)
-    assert json.loads(widened.first().extra_fields) == extras
+def test_any_number_of_extra_fields_become_fact_columns(spark, lake):
+    wide = {f"field{number}": str(number) for number in range(150)}
+    rows = [
+        (key, str(key), "7", "2025-01-01", "10", "Pen", "achats.csv", extras)
+        for key, extras in enumerate([wide, {"note": "gift"}])
+    ]
+    lake.bronze.write("achats_raw", frame(spark, PURCHASES.landed_schema, rows))
+    lake.bronze.write("clients_raw", frame(spark, CUSTOMERS.landed_schema, []))
+    run_silver(lake.bronze, lake.silver, AS_OF)
+    facts = run_gold(lake.silver, lake.gold, ["fact_achats"])["fact_achats"].orderBy("id_achat")
+    assert [row.asDict() for row in facts.drop(*GOLD["fact_achats"].names).collect()] == [
+        wide | {"note": None}, dict.fromkeys(wide) | {"note": "gift"}
+    ]

@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import small_shop
 from tests.support import (
@@ -27,7 +28,7 @@ from tillhouse.streaming.facts import FactTable
 from tillhouse.streaming.ingest import BronzeIngest, SilverTable
 from tillhouse.streaming.job import STATE_SETTINGS, parquet_stream
 from tillhouse.streaming.replay import Feed, replay
-from tillhouse.streaming.tables import BatchTable, KeyedTable
+from tillhouse.streaming.tables import BatchTable, BucketedTable, KeyedTable
 
 JOBS = [
     "bronze_ingest",
@@ -123,6 +124,38 @@ def test_a_purchase_shows_at_once_and_gets_its_customer_later(spark, tmp_path):
     assert names_after(CUSTOMERS, small_shop.SILVER_CUSTOMERS[2:]) == [
         "Ada", None, "Ada", "Cy", None
     ]
+    assert rows_of(FactTable(spark, str(tmp_path / "job")).waiting(), "id_achat") == [(2,), (5,)]
+
+
+def test_extra_columns_of_a_stream_pass_through(spark, tmp_path):
+    def noted(schema, rows, note):
+        return Feed(frame(spark, schema, rows).withColumn("note", F.lit(note)), "src_ord")
+
+    raw = noted(PURCHASES.raw_schema, [(1, "1", "7", "2025-01-01", "5", None)], "gift")
+    replay(SilverTable.of_purchases(spark, f"{tmp_path}/silver", None, AS_OF), raw, deliveries=1)
+    silver = SilverTable.of_purchases(spark, f"{tmp_path}/silver", None).read()
+    assert rows_of(silver, "id_achat", "note") == [(1, "gift")]
+
+    facts = replay(
+        FactTable(spark, f"{tmp_path}/facts"),
+        noted(PURCHASES.silver_schema, small_shop.SILVER_PURCHASES, "gift"),
+        noted(CUSTOMERS.silver_schema, small_shop.SILVER_CUSTOMERS, "vip"),
+    )
+    assert rows_of(facts, "note", "note_client") == [("gift", None), *[("gift", "vip")] * 4]
+
+
+def test_a_bucketed_table_reads_replaces_and_compacts_single_buckets(spark, tmp_path):
+    buckets = BucketedTable(spark, str(tmp_path), table(id=BIGINT), "id", 4, compact_every=2)
+    for batch in range(3):
+        buckets.write(spark.range(100 * batch, 100 * batch + 100), batch)
+    assert rows_of(buckets.read()) == [(key,) for key in range(300)]
+    assert all("batch_id=2" in file for file in buckets.read().inputFiles())
+
+    of_seven = buckets.buckets_of(spark.range(7, 8))
+    beside_seven = set(rows_of(buckets.read(of_seven)))
+    assert (7,) in beside_seven and len(beside_seven) < 120
+    buckets.write(spark.range(0), 3, replacing=of_seven)
+    assert set(rows_of(buckets.read())) == set(rows_of(buckets.read(before=3))) - beside_seven
 
 
 def test_watched_files_land_once_in_a_layer_that_silver_can_read(spark, lake, tmp_path):

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from tests.support import rows_of
-from tillhouse.queries import snapshot, storage
+from tillhouse.queries import snapshot
 from tillhouse.sources import synthetic
 
 TODAY = date(2025, 3, 15)
@@ -41,7 +41,8 @@ def test_output_depends_on_the_seed_but_not_on_partitioning(spark, as_if_large):
     assert rows_of(synthetic.synthetic_purchases(keys, TODAY, seed=1)) != purchases
 
 
-@pytest.mark.parametrize("query", [storage.generate_clients, storage.generate_achats])
-def test_every_customer_on_file_gets_stand_in_data(spark, awkward_dir, query):
-    on_file = rows_of(snapshot.customers(spark, awkward_dir), "id_client")
-    assert sorted(set(rows_of(query(spark, awkward_dir), "id_client"))) == on_file
+@pytest.mark.parametrize("make_up", [synthetic.synthetic_customers, synthetic.synthetic_purchases])
+def test_every_given_key_gets_stand_in_data(spark, awkward_dir, make_up):
+    customers = snapshot.customers(spark, awkward_dir)
+    keys = make_up(customers, TODAY).select("id_client").distinct()
+    assert rows_of(keys) == rows_of(customers, "id_client")

@@ -6,32 +6,38 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, datetime
+from itertools import zip_longest
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from tillhouse.functions.parsing import check_date_format
 from tillhouse.operators.cleaning import outlier_cutoff
 from tillhouse.operators.columns import MissingColumnError
 from tillhouse.operators.csv_records import audit_files
-from tillhouse.operators.paging import PAGE_SIZE, page_of
+from tillhouse.operators.paging import PAGE_SIZE, published_page
 from tillhouse.plans.bronze import landed_records, records_per_file, run_bronze
 from tillhouse.plans.dashboard import store_panels
 from tillhouse.plans.end_to_end import STAGES, StageError, run_all
+from tillhouse.plans.export import export_panels
 from tillhouse.plans.gold import ask, control_totals, run_gold
 from tillhouse.plans.incremental import apply_delivery
-from tillhouse.plans.monitoring import check_freshness
-from tillhouse.plans.publish import NothingPublishedError, load_published, run_publish
+from tillhouse.plans.monitoring import check_collection, check_freshness
+from tillhouse.plans.publish import PublishingError, load_published, run_publish
+from tillhouse.plans.replay import replay_bad_dates
 from tillhouse.plans.silver import read_silver, run_silver, store_quarantine
-from tillhouse.queries.catalog import QUERIES
+from tillhouse.queries.catalog import QUERIES, run_query
 from tillhouse.runtime import now
 from tillhouse.schemas import CUSTOMERS, DATASETS, DEFAULT_PREFIX, GOLD, PURCHASES, REFRESH_LOG
 from tillhouse.session import build_session
 from tillhouse.sources import synthetic
-from tillhouse.sources.csv_folder import read_lines, stream_lines
+from tillhouse.sources.connector import Connector
+from tillhouse.sources.csv_folder import read_lines
 from tillhouse.sources.formats import write_table
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layer import FORMATS, Layer
-from tillhouse.sources.serving import ConnectorStore
+from tillhouse.sources.serving import ConnectorStore, FolderStore
 from tillhouse.streaming import ingest, summaries
 from tillhouse.streaming.facts import FactTable
 from tillhouse.streaming.job import StreamingJob, parquet_stream
@@ -46,7 +52,7 @@ EXPECTED_ERRORS = (
     FileExistsError,
     FileNotFoundError,
     MissingColumnError,
-    NothingPublishedError,
+    PublishingError,
     StageError,
 )
 # The streaming jobs that read Parquet files, with the schema of each of their inputs.
@@ -70,32 +76,41 @@ def generate(spark: SparkSession, args: Namespace) -> None:
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Check the header and the records of every source file."""
-    return audit_files(read_lines(spark, args.source))
+    return audit_files(read_lines(spark, args.source, args.multiline))
 
 
 def run(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run all stages, from the source files to the published collections."""
-    return run_all(args.source, _lake(spark, args), args.as_of, args.start_at)
+    lake = _lake(spark, args)
+    return run_all(args.source, lake, args.as_of, args.start_at, args.date_format, args.multiline)
 
 
 def bronze(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land the source files as text."""
-    return records_per_file(landed_records(run_bronze(args.source, _lake(spark, args).bronze)))
+    tables = run_bronze(args.source, _lake(spark, args).bronze, args.multiline)
+    return records_per_file(landed_records(tables))
 
 
 def silver(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate, type and deduplicate the bronze tables."""
     lake = _lake(spark, args)
-    return run_silver(lake.bronze, lake.silver, args.as_of)
+    return run_silver(lake.bronze, lake.silver, args.as_of, date_formats=args.date_format)
 
 
 def quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the rows that cleaning removes, and count them by reason."""
-    lake = _lake(spark, args)
-    removed = store_quarantine(lake.bronze, lake.silver, DATASETS[args.dataset], _as_of(args))
+    lake, dataset = _lake(spark, args), DATASETS[args.dataset]
+    removed = store_quarantine(lake.bronze, lake.silver, dataset, _as_of(args), args.date_format)
     return removed.groupBy("reason").count()
 
 
+def replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Bring quarantined rows whose dates are in a further format back into silver."""
+    lake, dataset = _lake(spark, args), DATASETS[args.dataset]
+    judged = replay_bad_dates(lake.bronze, lake.silver, dataset, args.date_format, _as_of(args))
+    return judged.groupBy("outcome").count()
+
+
 def gold(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the star schema and the revenue summaries."""
     lake = _lake(spark, args)
@@ -109,27 +124,39 @@ def publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def merge(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fold a new delivery into silver, the daily rollup and the customer dimension."""
-    return apply_delivery(args.source, _lake(spark, args), args.as_of)
+    """Fold a new delivery into silver, gold and the published collections."""
+    lake = _lake(spark, args)
+    return apply_delivery(args.source, lake, args.as_of, args.date_format, args.multiline)
 
 
 def freshness(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Report the size and the age of the monitored collections, freshest first."""
-    return check_freshness(_lake(spark, args).store, args.as_of).orderBy("refresh_time_seconds")
+    """Report the size and the age of one collection, or of the monitored ones, freshest first."""
+    store = _lake(spark, args).store
+    if args.table:
+        return check_collection(store, args.table, args.as_of)
+    return check_freshness(store, args.as_of).orderBy("refresh_time_seconds")
 
 
 def read(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read a published table. The fact table comes a page at a time."""
-    rows = _published(spark, args, args.table)
+    documents = _lake(spark, args).store.documents(args.table)
     if args.table == "fact_achats":
-        return page_of(rows, "id_achat", args.skip, args.limit).rows.orderBy("id_achat")
-    return rows
+        return published_page(documents, args.skip, args.limit)
+    return load_published(documents, args.table, args.prefix)
 
 
 def dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store the product and amount panels, computed from the published facts."""
-    panels = Layer(spark, f"{args.lake}/dashboard", args.format)
-    return store_panels(_published(spark, args, "fact_achats"), panels)["products"].orderBy("rang")
+    documents = _lake(spark, args).store.documents("fact_achats")
+    facts = load_published(documents, "fact_achats", args.prefix)
+    panels = store_panels(facts, Layer(spark, f"{args.lake}/dashboard", args.format))
+    return panels["products"].orderBy("rang")
+
+
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export the product, country, trend and indicator tables under their display headings."""
+    exports = Layer(spark, f"{args.lake}/exports", args.format)
+    return export_panels(_lake(spark, args).store, exports)["kpis"]
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -140,7 +167,7 @@ def sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land source files as they arrive, each exactly once."""
     job = ingest.BronzeIngest(spark, _lake(spark, args).bronze.root)
-    job.start(stream_lines(spark, args.source), every=args.every).awaitTermination()
+    job.watch(args.source, args.every)
     return records_per_file(job.read())
 
 
@@ -149,6 +176,8 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     schemas = STREAM_INPUTS[args.table]
     if len(args.inbox) != len(schemas):
         raise SystemExit(f"{args.table} takes {len(schemas)} inbox folders")
+    extras = [StructType.fromDDL(columns) if columns else [] for columns in args.extra_columns]
+    schemas = [StructType([*a, *b]) for a, b in zip_longest(schemas, extras, fillvalue=[])]
     job = _streaming_job(args.table, _lake(spark, args), f"{args.lake}/streams/{args.table}")
     inputs = (parquet_stream(spark, inbox, schema) for inbox, schema in zip(args.inbox, schemas))
     job.start(*inputs, every=args.every).awaitTermination()
@@ -157,7 +186,7 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a snapshot folder, or a report over a silver layer."""
-    return QUERIES[args.name](spark, args.folder)
+    return run_query(args.name, spark, args.folder, _as_of(args))
 
 
 def _as_of(args: Namespace) -> datetime:
@@ -166,15 +195,12 @@ def _as_of(args: Namespace) -> datetime:
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
     lake = Lake.at(spark, args.lake, args.format, args.prefix)
-    if not args.sink:
-        return lake
-    options = dict(args.sink_option)
-    store = ConnectorStore(spark, lake.store.root, args.prefix, format=args.sink, options=options)
-    return replace(lake, store=store)
-
-
-def _published(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return load_published(_lake(spark, args).store.documents(table), table, args.prefix)
+    if args.sink:
+        connector = Connector(spark, args.sink, dict(args.sink_option))
+        return replace(lake, store=ConnectorStore(connector, args.prefix))
+    if args.store:
+        return replace(lake, store=FolderStore(spark, args.store, args.prefix))
+    return lake
 
 
 def _streaming_job(table: str, lake: Lake, folder: str) -> StreamingJob:
@@ -199,6 +225,13 @@ def utc_time(text: str) -> datetime:
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def date_format(text: str) -> str:
+    try:
+        return check_date_format(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def row_count(text: str) -> int:
     if not text.isdecimal():
         raise argparse.ArgumentTypeError(f"{text!r} is not a number of rows")
@@ -214,6 +247,7 @@ def build_parser() -> argparse.ArgumentParser:
     lake.add_argument("--lake", required=True, help="the root folder or URI of the lake")
     lake.add_argument("--format", choices=FORMATS, default="parquet", help="of silver and gold")
     lake.add_argument("--prefix", default=DEFAULT_PREFIX, help="of the published collections")
+    lake.add_argument("--store", help="where the JSON collections lie, if not within the lake")
     lake.add_argument("--sink", help="a Spark data source to publish to, in place of JSON folders")
     lake.add_argument(
         "--sink-option",
@@ -225,6 +259,16 @@ def build_parser() -> argparse.ArgumentParser:
     )
     source = argparse.ArgumentParser(add_help=False)
     source.add_argument("--source", required=True, help="the folder of CSV files")
+    dialect = argparse.ArgumentParser(add_help=False)
+    dialect.add_argument("--multiline", action="store_true", help="quoted fields may span lines")
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument(
+        "--date-format",
+        type=date_format,
+        action="append",
+        default=[],
+        help="a format to accept besides ISO, such as dd/MM/yyyy; the first that fits counts",
+    )
     clock = argparse.ArgumentParser(add_help=False)
     clock.add_argument("--as-of", type=utc_time, help="an ISO time to use for now; UTC by default")
     trigger = argparse.ArgumentParser(add_help=False)
@@ -243,28 +287,36 @@ def build_parser() -> argparse.ArgumentParser:
     generating.add_argument("--customers", type=row_count, default=synthetic.DEFAULT_CUSTOMERS)
     generating.add_argument("--mean-purchases", type=float, default=synthetic.DEFAULT_PURCHASES)
     generating.add_argument("--seed", type=int, default=synthetic.DEFAULT_SEED)
-    add(audit, source)
-    running = add(run, lake, clock)
+    add(audit, source, dialect)
+    running = add(run, lake, dialect, dates, clock)
     running.add_argument("--source", help="the folder of CSV files; not needed for a restart")
     running.add_argument("--start-at", choices=STAGES, default=STAGES[0])
-    add(bronze, source, lake)
-    add(silver, lake, clock)
-    add(quarantine, lake, clock).add_argument("dataset", choices=DATASETS)
+    add(bronze, source, lake, dialect)
+    add(silver, lake, dates, clock)
+    add(quarantine, lake, dates, clock).add_argument("dataset", choices=DATASETS)
+    add(replay, lake, dates, clock).add_argument("dataset", choices=DATASETS)
     add(gold, lake)
     add(publish, lake)
-    add(merge, source, lake, clock)
-    add(freshness, lake, clock)
+    add(merge, source, lake, dialect, dates, clock)
+    add(freshness, lake, clock).add_argument("table", nargs="?", help="any name under the prefix")
     reading = add(read, lake)
     reading.add_argument("table", choices=GOLD)
     reading.add_argument("--skip", type=row_count, default=0)
     reading.add_argument("--limit", type=row_count, default=PAGE_SIZE, help="0 means no limit")
     add(dashboard, lake)
+    add(export, lake)
     add(sql, lake).add_argument("question")
     add(watch, source, lake, trigger)
     streaming = add(stream, lake, trigger)
     streaming.add_argument("table", choices=STREAM_INPUTS)
     streaming.add_argument("inbox", nargs="+", help="fact_achats takes purchases, then customers")
-    querying = add(query)
+    streaming.add_argument(
+        "--extra-columns",
+        action="append",
+        default=[],
+        help="further columns to keep, such as 'note string'; give it once per inbox",
+    )
+    querying = add(query, clock)
     querying.add_argument("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     querying.add_argument("folder")
     return parser

@@ -1,5 +1,6 @@
 """File operations through the session's Hadoop configuration, so that any URI scheme works."""
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -7,24 +8,40 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)
+
+
 class Location:
     """A file or folder on HDFS, an object store or a local disk."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, beside: "Location | None" = None):
         self._spark = spark
         self.uri = uri
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(uri)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._path_of = beside._path_of if beside else self._java("org.apache.hadoop.fs.Path")
+        self._path = self._path_of(uri)
+        if beside:
+            self._files = beside._files
+        else:
+            settings = spark._jsparkSession.sessionState().newHadoopConf()
+            self._files = self._path.getFileSystem(settings)
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.uri}/{name}")
+        return Location(self._spark, f"{self.uri}/{name}", beside=self)
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def is_complete(self) -> bool:
         """Whether this is a single file, or a folder whose Spark write has committed."""
-        return self._files.isFile(self._path) or (self / SUCCESS_MARKER).exists()
+        return self.is_file() or (self / SUCCESS_MARKER).exists()
+
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
 
     def qualified_uri(self) -> str:
         """The URI with its scheme and host, which means the same on every machine."""
@@ -41,41 +58,71 @@ class Location:
         entries = self._files.listStatusIterator(self._path)
         while entries.hasNext():
             name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
+            if not is_hidden(name):
                 yield name
 
+    def descendants(self) -> Iterator[str]:
+        """The relative names of all files and folders beneath, hidden or not.
+
+        Each level is listed in the JVM and handed over as one text, not file by file.
+        """
+        root = self._files.makeQualified(self._path).toString().rstrip("/")
+        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
+        while entries := self._files.globStatus(self._path_of(pattern := f"{pattern}/*")):
+            paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+            listing = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+            yield from f",{listing[1:-1]}".split(f",{root}/")[1:]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
     def touch(self) -> None:
         self._files.create(self._path).close()
 
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_bytes(self, content: bytes) -> None:
-        """Create a small file that did not exist before."""
-        stream = self._files.create(self._path, False)
+        """Create a small file. It appears under its name only once it is whole."""
+        folder, _, name = self.uri.rpartition("/")
+        draft = Location(self._spark, f"{folder}/_{name}.draft", beside=self)
+        stream = self._files.create(draft._path)
         try:
             stream.write(content)
         finally:
             stream.close()
+        draft.move_to(self)
+
+    def copy_to(self, target: "Location") -> None:
+        self._java("org.apache.hadoop.fs.FileUtil").copy(
+            self._files, self._path, target._files, target._path, False, self._files.getConf()
+        )
 
     def move_to(self, target: "Location") -> None:
-        if not self._files.rename(self._path, target._path):
+        """Rename this to a name that is not taken."""
+        if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"Could not move {self.uri} to {target.uri}")
 
     def new_folder(self, name: str) -> "OwnedFolder":
         """Create a folder inside this one that did not exist before."""
-        return OwnedFolder(self._spark, f"{self.uri}/{name}")
+        folder = OwnedFolder(self._spark, f"{self.uri}/{name}", beside=self)
+        if folder.exists():
+            raise FileExistsError(folder.uri)
+        folder.make_folder()
+        return folder
+
+    def _java(self, class_name: str):
+        return getattr(self._spark._jvm, class_name)
 
 
 class OwnedFolder(Location):
     """A folder that this run created, which is the only kind of path the library removes."""
 
-    def __init__(self, spark: SparkSession, uri: str):
-        super().__init__(spark, uri)
-        if self.exists():
-            raise FileExistsError(uri)
-        self.make_folder()
-
     def remove(self) -> None:
         self._files.delete(self._path, True)
 

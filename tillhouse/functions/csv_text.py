@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 # A quoted field with doubled inner quotes, or anything else up to the next comma. Possessive
 # quantifiers keep matching linear in time and flat on the stack for fields of any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+)'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|(?!")[^,]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
@@ -22,6 +23,11 @@ def split_fields(line: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the line's last field opens a quote that it does not close."""
+    return line.contains('"') & line.rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def unquote(field: Column) -> Column:
     """The value of one field from ``split_fields``."""
     inside = F.substring(field, 2, F.length(field) - 2)

@@ -2,10 +2,11 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from tillhouse.schemas import BOOLEAN, table
+from tillhouse.schemas import BIGINT
 
+_SEAL = "_seal"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -15,15 +16,32 @@ def as_document(*columns: str) -> Column:
 
 
 def parse_document(text: Column, schema: StructType) -> Column:
-    """A struct of the document's ``fields`` and whether it is ``complete``.
+    """An array whose first element has the document's fields, provided that it ``is_one_object``.
 
     ``from_json`` reports a mistyped field and a cut-off document alike, and overlooks text after
-    the closing brace. So the document is parsed inside an envelope with a last field of its own,
-    which the parser reaches only if everything before it is well formed. A mistyped field is
-    then just null, and ``fields`` is null if the document is not an object.
+    the closing brace. So the document is parsed as the first element of an array that ends with a
+    seal, which the parser reaches only if everything before it is well formed. The seal is a hash
+    of the text, so no text can bring its own. A mistyped field is then just null.
     """
-    envelope = F.concat(F.lit('{"fields":'), text, F.lit(',"complete":true}'))
-    return F.from_json(envelope, table(fields=schema, complete=BOOLEAN), _STRICT_JSON)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":'), seal, F.lit("}]"))
+    return F.from_json(sealed, ArrayType(StructType(list(schema)).add(_SEAL, BIGINT)), _STRICT_JSON)
+
+
+def is_one_object(text: Column, parsed: Column | None = None) -> Column:
+    """Whether the text is exactly one object in standard JSON; false for null.
+
+    What ``parse_document`` gave for it saves parsing it again. That does not go for text with
+    escapes, since a parser that reads a field carries on after a bad one.
+    """
+
+    def is_sealed(elements: Column) -> Column:
+        return F.slice(elements[_SEAL], 2, 2).eqNullSafe(F.array(F.xxhash64(text)))
+
+    checked = is_sealed(parse_document(text, StructType()))
+    if parsed is not None:
+        checked = is_sealed(parsed) & (~text.contains("\\") | checked)
+    return checked & text.rlike(r"\A[ \t\r\n]*\{")
 
 
 def integer_field(text: Column, name: str) -> Column:

@@ -5,6 +5,8 @@ number), so every cast is guarded by a pattern.
 """
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ _KEY = r" *+[+-]?[0-9]{1,18}(?:\.[0-9]{0,18})? *+"
 _AMOUNT = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}:[0-9]{2}"
+_ISO_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_FORMAT_FIELD = re.compile("(yyyy|MM|dd|HH|mm|ss)")
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -73,6 +77,34 @@ def parse_moment(text: Column) -> Column:
     return F.when(_matches(text, f"{_DAY}(?:[ T]{_TIME})?"), text.try_cast("timestamp_ntz"))
 
 
+def check_date_format(format: str) -> str:
+    """A format has ``yyyy``, ``MM`` and ``dd``, and may have ``HH``, ``mm`` and ``ss``, each once.
+    Anything else in it stands for itself."""
+    fields = _FORMAT_FIELD.findall(format)
+    if len(fields) != len(set(fields)) or not {"yyyy", "MM", "dd"} <= set(fields):
+        raise ValueError(f"The date format {format!r} needs each of yyyy, MM and dd exactly once")
+    return format
+
+
+def to_iso(text: Column, formats: Sequence[str]) -> Column:
+    """Text that ``parse_moment`` cannot read, rewritten by the first format that gives a real day.
+
+    Other text is unchanged. Formats match exactly, with all their digits and nothing around them.
+    """
+
+    def rewritten(format: str) -> Column:
+        parts = _FORMAT_FIELD.split(check_date_format(format))
+        pattern = "".join(
+            f"(?<{part}>[0-9]{{{len(part)}}})" if place % 2 else re.escape(part)
+            for place, part in enumerate(parts)
+        )
+        iso = _FORMAT_FIELD.sub(lambda f: f"${{{f[0]}}}" if f[0] in parts else "00", _ISO_FORMAT)
+        return F.regexp_replace(text, rf"\A{pattern}\z", iso)
+
+    readings = [text, *map(rewritten, formats)]
+    return F.coalesce(*(F.when(parse_moment(iso).isNotNull(), iso) for iso in readings), text)
+
+
 def parse_day(text: Column) -> Column:
     """Exactly ``yyyy-MM-dd``, as a date."""
     return F.when(_matches(text, _DAY), text.try_cast("date"))

@@ -53,11 +53,9 @@ def recommend_products(
     )
     menus = materialize(menus.drop("place_overall"), "menus")
     buyers = buyers.select("id_client", F.get("tastes", 0).alias("taste"), "nb_held")
-    return (
-        _first_free_places(held, buyers, menus, count)
-        .join(menus, ["taste", "place"])
-        .select("id_client", F.col("rang").cast("int"), "produit", "score")
-    )
+    offers = materialize(_first_free_places(held, buyers, menus, count), "offers")
+    named = lookup(offers, menus, ["taste", "place"], spread_by="id_client", how="inner")
+    return named.select("id_client", F.col("rang").cast("int"), "produit", "score")
 
 
 def _seed_groups(held: DataFrame) -> DataFrame:
@@ -118,9 +116,9 @@ def _first_free_places(
     exact, and never gathers a buyer's products.
     """
     place = F.col("place")
+    grouped = materialize(lookup(held, buyers, "id_client", spread_by="produit"), "holdings")
     taken = (
-        lookup(held, buyers, "id_client", spread_by="produit")
-        .join(menus, ["taste", "produit"])
+        lookup(grouped, menus, ["taste", "produit"], spread_by="id_client", how="inner")
         .where(place < F.col("nb_held") + count)
         .select("id_client", "taste", "place")
         .union(buyers.select("id_client", "taste", F.lit(0)))

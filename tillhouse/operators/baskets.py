@@ -1,6 +1,6 @@
 """Which products the same customers buy."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
@@ -84,27 +84,36 @@ def product_pairs(
     )
 
 
-def _count_together(coded: DataFrame, tile_size: int) -> DataFrame:
-    """The ``count`` of customers who hold both product codes ``low`` and ``high``.
+def basket_tiles(coded: DataFrame, tile_size: int) -> DataFrame:
+    """Each customer's product codes as tiles of ``lows`` and ``highs``, on and above the diagonal.
 
-    This is a blocked product of the sparse customer-by-product matrix with itself. Codes follow
-    popularity, so most baskets lie in the first block. A wide basket becomes several tiles that
-    are dealt out to different tasks, and each task adds up its tiles before anything is shuffled.
+    Codes follow popularity, so most baskets are one block. The blocks of a wide basket are dealt
+    out before they are paired, and each row of its tiles is built by another task.
     """
     blocks = coded.groupBy("id_client", F.floor(F.col("code") / tile_size).alias("block")).agg(
         F.collect_list("code").alias("codes")
     )
-    blocks = materialize(blocks, "baskets")
-    rows = blocks.toDF("id_client", "row_block", "lows")
-    columns = blocks.where(F.col("block") > 0).toDF("id_client", "column_block", "highs")
-    off_diagonal = (
-        rows.join(columns, "id_client")
-        .where(F.col("row_block") < F.col("column_block"))
-        .repartition("id_client", "row_block", "column_block")
-        .select("lows", "highs")
+    nth = F.row_number().over(Window.partitionBy("id_client").orderBy("block"))
+    blocks = materialize(blocks.select("id_client", nth.alias("nth"), "codes"), "baskets")
+    columns = (
+        blocks.where(F.col("nth") > 1)
+        .repartition("id_client", "nth")
+        .select("id_client", F.explode(F.sequence(F.lit(1), F.col("nth") - 1)), "codes")
     )
+    tile = ["id_client", "row"]
+    rows = blocks.toDF(*tile, "lows").hint("merge")
+    off_diagonal = rows.join(columns.toDF(*tile, "highs"), tile).select("lows", "highs")
+    return off_diagonal.union(blocks.select("codes", "codes"))
+
+
+def _count_together(coded: DataFrame, tile_size: int) -> DataFrame:
+    """The ``count`` of customers who hold both product codes ``low`` and ``high``.
+
+    This is a blocked product of the sparse customer-by-product matrix with itself. Each task adds
+    up its tiles before anything is shuffled.
+    """
     return (
-        off_diagonal.union(blocks.select("codes", "codes"))
+        basket_tiles(coded, tile_size)
         .select(F.explode("lows").alias("low"), "highs")
         .select("low", F.explode("highs").alias("high"))
         .where(F.col("low") < F.col("high"))

@@ -5,14 +5,14 @@ The silver table, the quarantine and the cleaning report are all read off that o
 they cannot disagree. Deduplication comes last, so an invalid row never hides a valid later one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import rules
-from tillhouse.functions.parsing import is_key, null_if_missing, parse_field
+from tillhouse.functions.parsing import is_key, null_if_missing, parse_field, to_iso
 from tillhouse.operators.columns import compute_once, require_columns, unused_name
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.quantiles import OrderStatistics, value_counts
@@ -27,8 +27,6 @@ from tillhouse.schemas import (
 )
 
 REJECTION = "_rejection"
-# A file without a header makes up "names" from its first record, so their number has no bound.
-MAX_EXTRA_COLUMNS = 100
 
 
 def with_all_fields(raw: DataFrame, dataset: Dataset) -> DataFrame:
@@ -45,23 +43,28 @@ def with_all_fields(raw: DataFrame, dataset: Dataset) -> DataFrame:
 def with_extra_columns(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """Give each field in the ``extra_fields`` map of a landed table a column of its own.
 
-    A name that is taken gets the suffix ``_extra``. With more than ``MAX_EXTRA_COLUMNS`` names,
-    all of them stay together in ``extra_fields`` as JSON text.
+    A name that is taken gets the suffix ``_extra``. Names come only from rows that have every
+    required field, since a file without a header makes up "names" from its first record.
     """
     if EXTRA_FIELDS not in raw.columns:
         return raw
     complete = raw.where(rules.all_present(dataset.required))
     names = complete.select(F.explode(F.map_keys(EXTRA_FIELDS)))
-    found = sorted(name for (name,) in names.distinct().take(MAX_EXTRA_COLUMNS + 1))
-    if len(found) > MAX_EXTRA_COLUMNS:
-        return raw.withColumn(EXTRA_FIELDS, F.to_json(EXTRA_FIELDS))
     extras = {}
-    for name in found:
+    for (name,) in sorted(names.distinct().collect()):
         taken = ["", *raw.columns, *LINEAGE_COLUMNS, *extras]
         extras[unused_name(name, taken, "_extra")] = F.try_element_at(EXTRA_FIELDS, F.lit(name))
     return raw.withColumns(extras).drop(EXTRA_FIELDS)
 
 
+def with_iso_dates(raw: DataFrame, dataset: Dataset, formats: Sequence[str]) -> DataFrame:
+    """``raw`` with the dates that are in one of these further formats rewritten as ISO text."""
+    if not formats:
+        return raw
+    iso = {dataset.day: to_iso(F.col(dataset.day), formats)}
+    return compute_once(with_all_fields(raw, dataset), iso)
+
+
 def typed_fields(dataset: Dataset, names: Iterable[str] | None = None) -> dict[str, Column]:
     """The named fields, by default all, read from their text; null if missing or unreadable."""
     return {

@@ -5,6 +5,8 @@ Empty lines are skipped, and a file's first other line is its header. A record i
 its quoting is broken or it has more fields than the header; a short one just lacks the last.
 """
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,19 +14,13 @@ from tillhouse.functions.csv_text import split_fields, unquote
 from tillhouse.operators.columns import compute_once
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
-from tillhouse.schemas import DATASETS, EXTRA_FIELDS, MALFORMED_RECORDS, SOURCE_ORDER, Dataset
+from tillhouse.schemas import BRONZE, DATASETS, EXTRA_FIELDS, MALFORMED_TABLE, SOURCE_ORDER
 
 
 def dataset_of(file_name: Column) -> Column:
-    """``clients`` or ``achats`` by the end of a file's name, or null for any other file.
-
-    A large export comes as a folder with such a name, whose part files all count.
-    """
-
-    def is_named(suffix: str) -> Column:
-        return file_name.endswith(suffix) | file_name.contains(f"{suffix}/part-")
-
-    return F.coalesce(*(F.when(is_named(DATASETS[name].file_suffix), name) for name in DATASETS))
+    """``clients`` or ``achats`` by the end of a file's name, or null for any other file."""
+    named = (F.when(file_name.endswith(d.file_suffix), name) for name, d in DATASETS.items())
+    return F.coalesce(*named)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -70,24 +66,35 @@ def split_records(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return records.withColumn("malformed", malformed).withColumnRenamed("line_id", SOURCE_ORDER)
 
 
-def bronze_rows(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """The well-formed records of one dataset as untouched text, with empty fields as null.
+def bronze_rows(records: DataFrame) -> DataFrame:
+    """Each record with the name of its bronze ``table``, and the columns of all three.
 
-    Fields that the dataset does not know go into the ``extra_fields`` map, so that the table
-    has one schema whatever the shops send, even ``Montant`` beside ``montant``.
+    Fields are untouched text, and null if empty. Those that the dataset does not know go into the
+    ``extra_fields`` map, so that a table has one schema whatever the shops send, even ``Montant``
+    beside ``montant``. A malformed record has no fields, but keeps its whole ``line_text``.
     """
-    positions = F.col("positions")
-    return records.where((F.col("dataset") == dataset.name) & ~F.col("malformed")).select(
+    positions, in_table = F.col("positions"), F.col("table").eqNullSafe
+    tables = {name: dataset.bronze_table for name, dataset in DATASETS.items()}
+    places = defaultdict(list)
+    for dataset in DATASETS.values():
+        for index, name in enumerate(dataset.fields):
+            places[name].append(F.when(in_table(dataset.bronze_table), positions[index]))
+    extras = F.transform_values("extra_positions", lambda _, at: _field_at(at))
+    table = F.when(F.col("malformed"), MALFORMED_TABLE).otherwise(_by_dataset(tables))
+    return records.withColumn("table", table).select(
+        "table",
         SOURCE_ORDER,
-        *(_field_at(positions[index]).alias(name) for index, name in enumerate(dataset.fields)),
         "file_name",
-        F.transform_values("extra_positions", lambda _, at: _field_at(at)).alias(EXTRA_FIELDS),
+        "dataset",
+        *(_field_at(F.coalesce(*at)).alias(name) for name, at in places.items()),
+        F.when(~F.col("malformed"), extras).alias(EXTRA_FIELDS),
+        F.when(F.col("malformed"), F.col("line_text")).alias("line_text"),
     )
 
 
-def malformed_rows(records: DataFrame) -> DataFrame:
-    """The records that could not be split, with their whole text."""
-    return records.where("malformed").select(*MALFORMED_RECORDS.names)
+def bronze_table(rows: DataFrame, name: str) -> DataFrame:
+    """One of the three tables out of ``bronze_rows``."""
+    return rows.where(F.col("table") == name).select(*BRONZE[name].names)
 
 
 def audit_files(lines: DataFrame) -> DataFrame:
@@ -131,5 +138,5 @@ def _expected_names() -> Column:
     return _by_dataset({name: list(dataset.fields) for name, dataset in DATASETS.items()})
 
 
-def _by_dataset(names: dict[str, list[str]]) -> Column:
+def _by_dataset(names: dict[str, str | list[str]]) -> Column:
     return F.coalesce(*(F.when(F.col("dataset") == key, F.lit(names[key])) for key in names))

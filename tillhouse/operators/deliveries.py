@@ -1,66 +1,83 @@
 """What a new delivery changes in tables that are already stored."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime, timedelta
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.periods import DAY
+from tillhouse.functions.periods import Grain
 from tillhouse.operators.cleaning import clean, screen_customers, valid_rows
+from tillhouse.operators.columns import column
+from tillhouse.operators.joins import among, lookup
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.operators.rollups import period_rollup
-from tillhouse.schemas import CUSTOMERS, PURCHASES, SOURCE_ORDER
+from tillhouse.runtime import materialize
+from tillhouse.schemas import CUSTOMERS, LINEAGE_COLUMNS, PURCHASES, SOURCE_ORDER
+
+# More ranges of days than this are too many for a scan's filter, and are bridged.
+MAX_DAY_RANGES = 32
+_LONGEST_PERIOD = 31
 
 
 def new_purchases(stored: DataFrame, delivery: DataFrame, as_of: datetime) -> DataFrame:
     """The cleaned purchases of a bronze delivery whose key is not stored yet.
 
-    The delivery is cleaned by itself: stored amounts do not enter its outlier cutoff.
+    The delivery is cleaned by itself: stored amounts do not enter its outlier cutoff. Of the
+    stored keys, only those that it repeats are shuffled.
     """
-    cleaned = clean(delivery, PURCHASES, as_of)
-    return cleaned.join(stored.select("id_achat"), "id_achat", "left_anti")
+    cleaned = materialize(clean(delivery, PURCHASES, as_of), "delivery")
+    repeated = among(stored.select("id_achat"), cleaned, "id_achat")
+    return cleaned.join(repeated, "id_achat", "left_anti")
 
 
-def refreshed_daily_rollup(rollup: DataFrame, stored: DataFrame, new: DataFrame) -> DataFrame:
-    """The daily ``rollup`` of the ``stored`` purchases after ``new`` ones are added.
+def refreshed_rollup(
+    rollup: DataFrame, stored: DataFrame, new: DataFrame, grain: Grain
+) -> DataFrame:
+    """The ``rollup`` of the ``stored`` purchases after ``new`` ones are added.
 
-    Only days with a new purchase are recomputed, and are marked as ``refreshed``. They need
-    their stored purchases again, because distinct buyers cannot be added up.
+    Only periods with a new purchase are recomputed, and are marked as ``refreshed``. They need
+    their stored purchases again, because distinct buyers cannot be added up. The calendar bounds
+    their number, so they are handed to the scan as a filter.
     """
-    columns = ["date_achat", "id_client", "montant"]
-    # One row per calendar day at most, so this is small whatever the size of the delivery.
-    days = F.broadcast(new.select("date_achat").distinct())
-    affected = stored.select(*columns).join(days, "date_achat", "left_semi")
-    recomputed = period_rollup(affected.unionByName(new.select(*columns)), DAY)
-    untouched = rollup.join(days.toDF("date"), "date", "left_anti")
-    return untouched.withColumn("refreshed", F.lit(False)).unionByName(
+    columns, period = ["date_achat", "id_client", "montant"], rollup.columns[0]
+    affected = stored.select(*columns).where(_on_days(_days_of_periods(new, grain)))
+    recomputed = period_rollup(affected.unionByName(new.select(*columns)), grain)
+    versions = rollup.withColumn("refreshed", F.lit(False)).unionByName(
         recomputed.withColumn("refreshed", F.lit(True))
     )
+    return top_per_group(versions, [period], [F.desc("refreshed")], 1).drop("rang")
 
 
 def latest_customer_versions(deliveries: DataFrame, as_of: datetime) -> DataFrame:
-    """Each customer's first valid row in the latest delivery that has one.
+    """Each customer's first valid row in the latest delivery that has one, with extra columns.
 
     Deliveries are told apart by ``received_on``; without that column all rows are one delivery.
     """
     valid = valid_rows(screen_customers(deliveries, as_of))
     newest_first = [F.desc("received_on")] if "received_on" in valid.columns else []
-    latest = top_per_group(valid, ["id_client"], [*newest_first, SOURCE_ORDER], 1)
-    return latest.select(*CUSTOMERS.fields)
+    latest = top_per_group(valid, ["id_client"], [*newest_first, SOURCE_ORDER], 1, "_position")
+    return latest.drop("_position", *LINEAGE_COLUMNS)
 
 
-def customer_history(deliveries: DataFrame, as_of: datetime) -> DataFrame:
+def customer_history(on_file: DataFrame, deliveries: DataFrame, as_of: datetime) -> DataFrame:
     """Every state that a customer has been in, as a slowly changing dimension.
 
-    A delivery speaks through its first valid row of a key, and opens a new ``version`` only if an
-    attribute differs from the delivery before. ``valid_to`` is the day of the next version, and
-    null for the current one. A customer has at most one row per day by the time of the windows.
+    What was ``on_file`` is a first ``version`` with a null ``valid_from``. A delivery speaks
+    through its first valid row of a key, and opens a new version only if an attribute differs from
+    the one before. ``valid_to`` is the day of the next version, and null for the current one. A
+    customer has at most one row per day by the time of the windows.
     """
     state = F.struct(*CUSTOMERS.attributes)
-    by_day = Window.partitionBy("id_client").orderBy("received_on")
+    by_day = Window.partitionBy("id_client").orderBy(F.asc_nulls_first("received_on"))
     valid = valid_rows(screen_customers(deliveries, as_of))
     return (
         top_per_group(valid, ["id_client", "received_on"], [SOURCE_ORDER], 1)
+        .select(*CUSTOMERS.fields, "received_on")
+        .unionByName(on_file.select(*CUSTOMERS.fields), allowMissingColumns=True)
         .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(by_day)))
         .where("changed")
         .select(
@@ -72,14 +89,43 @@ def customer_history(deliveries: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def purchases_in_their_time(purchases: DataFrame, history: DataFrame) -> DataFrame:
+    """Each purchase with the ``customer_history`` version that held on its day, if any, and the
+    customer's present country as ``pays_actuel``.
+
+    A customer's versions, at most one per delivery day, are gathered into one row. So the join has
+    one match per purchase, and the largest accounts are salted like any other hot key.
+    """
+    version = F.struct("version", "valid_from", "valid_to", "email", "pays")
+    versions = history.groupBy("id_client").agg(F.collect_list(version).alias("versions"))
+    day = F.col("date_achat")
+
+    def held(candidate: Column) -> Column:
+        begun, ended = candidate["valid_from"] <= day, candidate["valid_to"] <= day
+        return F.coalesce(begun, F.lit(True)) & ~F.coalesce(ended, F.lit(False))
+
+    return (
+        lookup(purchases, materialize(versions, "versions"), "id_client", spread_by="id_achat")
+        .withColumn("then", F.get(F.filter("versions", held), 0))
+        .select(
+            *("id_achat", "id_client", "date_achat", "montant"),
+            *("then.version", "then.email", "then.pays"),
+            F.array_max("versions")["pays"].alias("pays_actuel"),
+        )
+    )
+
+
 def upserted_customers(dimension: DataFrame, versions: DataFrame) -> DataFrame:
-    """The dimension with ``versions`` applied, and whether each customer was ``inserted``,
-    ``updated`` or is ``unchanged``.
+    """The dimension with ``versions`` applied, and as ``_action`` whether each customer was
+    ``inserted``, ``updated`` or is ``unchanged``.
 
-    A version replaces all attributes, even by null. Further columns of the dimension stay.
+    A version replaces all the columns that it has, even by null, and may bring new ones. Further
+    columns of the dimension stay.
     """
-    attributes = CUSTOMERS.attributes
-    delivered = versions.select("id_client", F.struct(*attributes).alias("_new"))
+    dimension = dimension.unionByName(versions.limit(0), allowMissingColumns=True)
+    delivered = {name.lower() for name in versions.columns} - {"id_client"}
+    attributes = [name for name in dimension.columns if name.lower() in delivered]
+    state = F.struct(*(column(name).alias(name) for name in attributes))
     old, new = F.col("_old"), F.col("_new")
     action = (
         F.when(old.isNull(), "inserted")
@@ -87,8 +133,28 @@ def upserted_customers(dimension: DataFrame, versions: DataFrame) -> DataFrame:
         .otherwise("unchanged")
     )
     return (
-        dimension.withColumn("_old", F.struct(*attributes))
-        .join(delivered, "id_client", "full")
-        .withColumns({name: F.coalesce(new, old)[name] for name in attributes} | {"action": action})
-        .drop("_old", "_new")
+        dimension.withColumn("_old", state)
+        .join(versions.select("id_client", state.alias("_new")), "id_client", "full")
+        .withColumns({name: F.coalesce(new, old)[name] for name in attributes})
+        .select(*map(column, dimension.columns), action.alias("_action"))
     )
+
+
+def _days_of_periods(purchases: DataFrame, grain: Grain) -> list[date]:
+    """All days, in order, of the periods that have one of these purchases."""
+    start, day = F.col("start"), F.col("day")
+    starts = purchases.select(grain.start(F.col("date_achat")).alias("start")).distinct()
+    steps = starts.withColumn("step", F.explode(F.lit(list(range(_LONGEST_PERIOD)))))
+    days = steps.withColumn("day", F.date_add(start, "step")).where(grain.start(day) == start)
+    return sorted(row.day for row in days.collect())
+
+
+def _on_days(days: Sequence[date]) -> Column:
+    """Whether a purchase is on one of these sorted days, as ranges that Parquet can skip by."""
+    if not days:
+        return F.lit(False)
+    gaps = [at for at in range(1, len(days)) if days[at] - days[at - 1] > timedelta(days=1)]
+    widest = sorted(gaps, key=lambda at: days[at - 1] - days[at])[: MAX_DAY_RANGES - 1]
+    borders, day = [0, *sorted(widest), len(days)], F.col("date_achat")
+    in_ranges = reduce(or_, (day.between(days[a], days[b - 1]) for a, b in pairwise(borders)))
+    return in_ranges if len(widest) == len(gaps) else in_ranges & day.isin(*days)

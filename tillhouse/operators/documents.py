@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.json_text import as_document, parse_document
+from tillhouse.functions.json_text import as_document, is_one_object, parse_document
 from tillhouse.functions.parsing import parse_day
 from tillhouse.operators.columns import compute_once
 from tillhouse.schemas import BIGINT, CUSTOMERS, DATE, STRING, table
@@ -31,11 +31,11 @@ def with_document_fields(documents: DataFrame, schema: StructType) -> DataFrame:
     dates = {field.name for field in schema if field.dataType == DATE}
     as_stored = table(**{f.name: STRING if f.name in dates else f.dataType for f in schema})
     parsed = compute_once(documents, {"_doc": parse_document(F.col("doc_json"), as_stored)})
-    fields = F.col("_doc.fields")
+    fields = F.get("_doc", 0)
     values = {
         name: parse_day(fields[name]) if name in dates else fields[name] for name in schema.names
     }
-    is_whole_object = F.col("_doc.complete") & fields.isNotNull()
+    is_whole_object = is_one_object(F.col("doc_json"), F.col("_doc"))
     return parsed.where(is_whole_object).withColumns(values).drop("_doc")
 
 
@@ -44,9 +44,10 @@ def reconcile_customers(customers: DataFrame, documents: DataFrame) -> DataFrame
     any is needed, and that ``doc_json``.
 
     The action is ``insert``, ``delete`` or ``replace``, the last also for several documents that
-    are all right. A document that needs none keeps its text. Those without a key are ignored.
+    are all right. A document that needs none keeps its text and has the ``file`` that it is in.
+    Those without a key are ignored.
     """
-    old = F.struct(F.struct(*_ATTRIBUTES).alias("attributes"), "doc_json")
+    old = F.struct(F.struct(*_ATTRIBUTES).alias("attributes"), "doc_json", "file")
     published = (
         with_document_fields(documents, _CUSTOMER_AS_TEXT)
         .where(F.col("id_client").isNotNull())
@@ -68,5 +69,6 @@ def reconcile_customers(customers: DataFrame, documents: DataFrame) -> DataFrame
         .join(published, "id_client", "full")
         .fillna({"nb_old_docs": 0})
         .withColumn("action", needed)
-        .select("id_client", action, copies, *_ATTRIBUTES, document.alias("doc_json"))
+        .withColumns({"doc_json": document, "file": F.when(action.isNull(), F.col("old.file"))})
+        .select("id_client", action, copies, *_ATTRIBUTES, "doc_json", "file")
     )

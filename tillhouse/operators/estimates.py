@@ -12,6 +12,8 @@ from tillhouse.functions.periods import periods_of
 SKETCH_PRECISION = 14
 # Buyers are divided among this many frequent-item sketches, so that no one task merges them all.
 BUYER_SKETCHES = 16
+# The sketches of this many scanning tasks are merged first, and then the results.
+TASKS_PER_MERGE = 256
 BOX_QUANTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
 
 
@@ -68,11 +70,17 @@ def frequent_buyers(purchases: DataFrame, share: float = 0.005, error: float = 0
     # A sketch that tracks k items is off by at most 3.5 / k of its rows: here half the error.
     tracked = math.ceil(7 / error)
     most_possible = math.ceil(1 / (share - error / 2))
-    leaders = F.call_function("approx_top_k", "id_client", F.lit(most_possible), F.lit(tracked))
+    sketch = F.call_function("approx_top_k_accumulate", "id_client", F.lit(tracked))
+    merged = F.call_function("approx_top_k_combine", "sketch", F.lit(tracked))
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(most_possible))
     all_purchases = F.sum("purchases").over(Window.partitionBy()).alias("nb_achats_total")
     return (
-        purchases.groupBy(F.pmod(F.hash("id_client"), F.lit(BUYER_SKETCHES)))
-        .agg(F.count("*").alias("purchases"), leaders.alias("leaders"))
+        purchases.withColumn("part", F.pmod(F.hash("id_client"), F.lit(BUYER_SKETCHES)))
+        .withColumn("tasks", F.floor(F.spark_partition_id() / TASKS_PER_MERGE))
+        .groupBy("part", "tasks")
+        .agg(F.count("*").alias("purchases"), sketch.alias("sketch"))
+        .groupBy("part")
+        .agg(F.sum("purchases").alias("purchases"), leaders.alias("leaders"))
         .select("leaders", all_purchases)
         .select(F.inline("leaders").alias("id_client", "nb_achats_approx"), "nb_achats_total")
         .where(F.col("nb_achats_approx") >= (share - error / 2) * F.col("nb_achats_total"))

@@ -6,10 +6,12 @@ last export. Log entries whose ``write_end`` cannot be read are ignored througho
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_text import is_one_object
 from tillhouse.functions.measures import percent
 from tillhouse.functions.parsing import parse_log_time
 from tillhouse.functions.periods import elapsed_seconds, instant, month_label, month_start
@@ -60,17 +62,40 @@ def data_ages(
     )
     entries = log.where(F.col("collection").isin([prefix + name for name in tables]))
     ages = latest_exports(entries).select(
-        F.col("collection").alias("full_collection_name"),
-        F.col("write_end").alias("write_timestamp"),
-        instant(read_at).alias("read_timestamp"),
-        elapsed_seconds(F.col("write_end"), instant(read_at)).alias("refresh_time_seconds"),
-        F.coalesce("duration_seconds", F.lit(0.0)).alias("write_duration_seconds"),
+        F.col("collection").alias("full_collection_name"), *_age_columns(read_at)
     )
     error = F.when(F.col("write_timestamp").isNull(), NEVER_EXPORTED).alias("error")
     every_table = names.join(ages, "full_collection_name", "left")
     return every_table.select("collection", *ages.columns, error)
 
 
+def document_counts(documents: DataFrame) -> DataFrame:
+    """Per ``collection``: its ``record_count``, and how many of those are not one JSON object."""
+    broken = ~is_one_object(F.col("doc_json"))
+    return documents.groupBy("collection").agg(
+        F.count("*").alias("record_count"), F.count_if(broken).alias("nb_broken")
+    )
+
+
+def audit_collections(
+    counts: DataFrame, log: DataFrame, requests: DataFrame, read_at: datetime
+) -> DataFrame:
+    """For each collection that has ``document_counts``, a log entry or a request: how old its data
+    is at ``read_at``, and the ``count_gap`` between what it holds and what was last logged."""
+    names = reduce(DataFrame.union, (rows.select("collection") for rows in (log, requests)))
+    exports = latest_exports(log).select(
+        "collection", *_age_columns(read_at), F.col("record_count").alias("logged_count")
+    )
+    return (
+        counts.join(names.distinct(), "collection", "full")
+        .where(F.col("collection").isNotNull())
+        .fillna(0)
+        .join(exports.drop("read_timestamp"), "collection", "left")
+        .withColumn("count_gap", F.col("record_count") - F.col("logged_count"))
+        .withColumn("error", F.when(F.col("write_timestamp").isNull(), NEVER_EXPORTED))
+    )
+
+
 def age_summary(ages: DataFrame) -> DataFrame:
     """One row with the number of ``data_ages`` that are known, and their mean and extremes."""
     age = F.col("refresh_time_seconds")
@@ -171,6 +196,15 @@ def export_statistics(log: DataFrame) -> DataFrame:
     )
 
 
+def _age_columns(read_at: datetime) -> list[Column]:
+    return [
+        F.col("write_end").alias("write_timestamp"),
+        instant(read_at).alias("read_timestamp"),
+        elapsed_seconds(F.col("write_end"), instant(read_at)).alias("refresh_time_seconds"),
+        F.coalesce("duration_seconds", F.lit(0.0)).alias("write_duration_seconds"),
+    ]
+
+
 def _distinct_requests(reads: DataFrame) -> DataFrame:
     """Requests are delivered at least once, so copies are dropped."""
     return reads.select("read_id", "collection", "read_timestamp").distinct()

@@ -11,18 +11,36 @@ from tillhouse.operators.quantiles import (
     value_counts,
     value_ranks,
 )
-from tillhouse.operators.rollups import with_country
+from tillhouse.operators.rollups import Subtotals, with_country
 from tillhouse.runtime import materialize
 from tillhouse.schemas import GOLD
 
 
 def headline_indicators(purchases: DataFrame) -> DataFrame:
     """The ``kpis`` table: always one row, with zero totals and nulls if there are no purchases."""
-    (median,) = OrderStatistics(purchases, "montant").quantiles([0.5])
+    return indicators_from(Subtotals.in_one_scan(purchases))
+
+
+def indicators_from(subtotals: Subtotals) -> DataFrame:
+    """The ``headline_indicators``, without going back to the purchases."""
+    amounts, amount, count = subtotals.amounts, F.col("montant"), F.col("nb_achats")
+    ranks = OrderStatistics(amounts, "montant", weight="nb_achats")
+    (median,) = ranks.quantiles([0.5])
+    # Measured from the median, the squares are too small for their difference to lose digits.
+    offset = amount - (median or 0.0)
+    squares = F.sum(count * offset * offset) - F.pow(F.sum(count * offset), 2) / max(ranks.count, 1)
+    growth = monthly_growth(subtotals.days.withColumnRenamed("ca_total", "montant"))
     return (
-        totals(purchases)
-        .withColumn("taux_croissance_mensuel", monthly_growth(purchases).scalar())
-        .withColumn("montant_median", F.lit(median).cast("double"))
+        amounts.agg(
+            total("ca_total").alias("ca_total"),
+            F.lit(ranks.count).cast("bigint").alias("nb_achats_total"),
+            F.lit(median).cast("double").alias("montant_median"),
+            F.sqrt(F.try_divide(squares, F.lit(ranks.count - 1))).alias("montant_std"),
+            F.min(amount).alias("montant_min"),
+            F.max(amount).alias("montant_max"),
+        )
+        .withColumn("nb_clients_uniques", subtotals.buyers.agg(F.count("id_client")).scalar())
+        .withColumns(mean_indicators() | {"taux_croissance_mensuel": growth.scalar()})
         .select(*GOLD["kpis"].names)
     )
 

@@ -1,18 +1,27 @@
-"""A many-to-one join that stays balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data."""
 
 import math
+import re
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, eq
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_FRACTION = 0.01
-MAX_HOT_KEYS = 256
+MAX_HOT_KEYS = 1024
 # A key seen less often than this in the sample is too small to hold up a task.
 MIN_SAMPLED_ROWS = 10
 # A hot key is cut into pieces of about a quarter of an average shuffle partition.
 PIECES_PER_PARTITION = 4
 # Up to this share of a table per shuffle partition, tasks hash it instead of sorting both sides.
 MAX_HASHED_BYTES = 16 << 20
+# A broadcast table of this many numeric keys takes some 64 MB.
+MAX_BROADCAST_KEYS = 2_000_000
+SALT = "_salt"
+
+Key = str | Sequence[str]
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -20,7 +29,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict[int, int]:
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_keys(rows: DataFrame, key: Key, partitions: int) -> dict[int, int]:
     """Into how many pieces each overly frequent key should be cut, by hash of the key.
 
     This is read off a sample. It only decides where rows are sent, never what a join returns,
@@ -28,7 +41,7 @@ def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict[int, int]:
     """
     most_frequent = (
         rows.sample(SAMPLE_FRACTION, seed=0)
-        .select(F.xxhash64(key).alias("key_hash"))
+        .select(F.xxhash64(*_names(key)).alias("key_hash"))
         .rollup("key_hash")
         .agg(F.count("*").alias("sampled"))
         .orderBy(F.desc("sampled"), F.asc_nulls_first("key_hash"))
@@ -41,10 +54,43 @@ def hot_keys(rows: DataFrame, key: str, partitions: int) -> dict[int, int]:
     return {row.key_hash: math.ceil(row.sampled / piece) for row in keys if row.sampled > piece}
 
 
+def salted(
+    rows: DataFrame,
+    table: DataFrame,
+    key: Key,
+    spread_by: str,
+    sample_from: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join, and the columns to join them on, with the hot keys of ``rows`` split.
+
+    The rows of a hot key get different salts, and its rows in ``table`` are copied to each.
+
+    :param spread_by: a column of ``rows`` that varies within a key. The salt is its hash rather
+        than a random number, so a task that is run again sends every row to the same place.
+    :param sample_from: rows with the same keys that are cheaper to scan than ``rows``.
+    """
+    sampled, names = rows if sample_from is None else sample_from, _names(key)
+    pieces = hot_keys(sampled, names, shuffle_partitions(rows.sparkSession))
+    if not pieces:
+        return rows, table, names
+    types = sampled.schema.toNullable()
+    by_hash = F.map_from_arrays(
+        F.from_json(F.lit(str(list(pieces))), "array<bigint>"),
+        F.from_json(F.lit(str(list(pieces.values()))), "array<int>"),
+    )
+    key_hash = F.xxhash64(*(F.col(name).cast(types[name].dataType) for name in names))
+    count = F.coalesce(F.try_element_at(by_hash, key_hash), F.lit(1))
+    return (
+        rows.withColumn(SALT, F.pmod(F.hash(spread_by), count)),
+        table.withColumn(SALT, F.explode(F.sequence(F.lit(0), count - 1))),
+        [*names, SALT],
+    )
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
-    key: str,
+    key: Key,
     *,
     spread_by: str,
     how: str = "left",
@@ -55,42 +101,50 @@ def lookup(
     """Join ``rows`` to a ``table`` that has at most one row per ``key``.
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Otherwise both sides
-    are shuffled, and the rows of each hot key are salted over many tasks, each of which gets a
-    copy of that key's row in ``table``. If ``rows`` is within the threshold, as a micro-batch may
-    be, only its part of the table is shuffled.
+    are shuffled and ``salted``. If ``rows`` is within the threshold, as a micro-batch may be, only
+    its part of the table is shuffled.
 
-    :param spread_by: a column of ``rows`` that varies within a key. The salt is its hash rather
-        than a random number, so a task that is run again sends every row to the same place.
     :param how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     :param match_nulls: let a null key find the table's row with a null key.
     :param clustered: have a shuffled join sort, so that the rows of a key come out together and
         the columns of ``table`` compress well when they are stored.
-    :param sample_from: rows with the same keys that are cheaper to scan than ``rows``.
     :return: the columns of ``rows``, then the other columns of ``table``.
     """
-    table = table.withColumnRenamed(key, "_table_key")
-    row_key, table_key = F.col(key), F.col("_table_key")
-    same_key = row_key.eqNullSafe(table_key) if match_nulls else row_key == table_key
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    size, partitions = estimated_bytes(table), settings.numShufflePartitions()
-    if size <= settings.autoBroadcastJoinThreshold():
-        return rows.join(F.broadcast(table), same_key, how).drop("_table_key")
-    if estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold():
-        table = table.join(F.broadcast(rows.select(key).distinct()), same_key, "left_semi")
-
-    pieces = hot_keys(rows if sample_from is None else sample_from, key, partitions)
-    if pieces:
-        every_salt = F.sequence(F.lit(0), _pieces_of(table_key, pieces) - 1)
-        table = table.withColumn("_table_salt", F.explode(every_salt))
-        rows = rows.withColumn("_salt", F.pmod(F.hash(spread_by), _pieces_of(row_key, pieces)))
-        same_key &= F.col("_salt") == F.col("_table_salt")
-    if size <= MAX_HASHED_BYTES * partitions and not clustered:
+
+    def join(left: DataFrame, right: DataFrame, names: list[str], how: str) -> DataFrame:
+        renamed = {name: f"_table_{name}" for name in names}
+        equal = F.equal_null if match_nulls else eq
+        same_key = reduce(and_, (equal(F.col(a), F.col(b)) for a, b in renamed.items()))
+        return left.join(right.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+    spark, names, size = rows.sparkSession, _names(key), estimated_bytes(table)
+    if size <= _broadcast_threshold(spark):
+        return join(rows, F.broadcast(table), names, how)
+    if estimated_bytes(rows) <= _broadcast_threshold(spark):
+        table = join(table, F.broadcast(rows.select(*names).distinct()), names, "left_semi")
+    rows, table, names = salted(rows, table, names, spread_by, sample_from)
+    if size <= MAX_HASHED_BYTES * shuffle_partitions(spark) and not clustered:
         table = table.hint("shuffle_hash")
-    return rows.join(table, same_key, how).drop("_table_key", "_table_salt", "_salt")
+    return join(rows, table, names, how).drop(SALT)
 
 
-def _pieces_of(key: Column, pieces: dict[int, int]) -> Column:
-    by_hash = F.map_from_arrays(
-        F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values()))
-    )
-    return F.coalesce(F.try_element_at(by_hash, F.xxhash64(key)), F.lit(1))
+def among(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """The ``rows`` whose numeric ``key`` is in ``wanted``, or with ``left_anti`` is not.
+
+    ``wanted`` should be stored, as it is counted first. Up to ``MAX_BROADCAST_KEYS`` are broadcast,
+    so that ``rows`` is only scanned. More are joined by a shuffle.
+    """
+    keys = wanted.select(F.col(key).alias("_wanted"))
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return rows.join(keys, F.col(key) == keys["_wanted"], how)
+
+
+def _names(key: Key) -> list[str]:
+    return [key] if isinstance(key, str) else list(key)
+
+
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit)

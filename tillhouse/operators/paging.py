@@ -1,17 +1,25 @@
-"""Serving the fact table a page at a time."""
+"""Serving the fact table, and its published documents, a page at a time."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.documents import with_document_fields
+from tillhouse.operators.joins import MAX_BROADCAST_KEYS
+from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.quantiles import OrderStatistics
 from tillhouse.operators.star import fact_table
+from tillhouse.runtime import materialize
+from tillhouse.schemas import GOLD
 
 PAGE_SIZE = 1000
 PREVIEW_SIZE = 100
-# Up to this many purchases, their buyers' keys (8 MB) are broadcast to pick out the customers.
-MAX_BROADCAST_PAGE = 1_000_000
+# A range of keys is narrow enough once it holds at most this many rows beside each end of a page.
+SPARE_ROWS = 20_000
+# Up to this many rows are sorted by one task.
+MAX_SORTED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -23,22 +31,39 @@ class Page:
     total: int
 
 
-def page_of(rows: DataFrame, key: str, skip: int = 0, limit: int = PAGE_SIZE) -> Page:
-    """The ``limit`` rows after the first ``skip``, in order of a unique numeric key.
+def page_of(
+    rows: DataFrame,
+    key: str,
+    skip: int = 0,
+    limit: int = PAGE_SIZE,
+    tie_break: Sequence[str] = (),
+) -> Page:
+    """The ``limit`` rows after the first ``skip``, by a numeric key with nulls last.
 
-    A limit of 0 means no limit. ``offset`` would drag all skipped rows through one task. Instead
-    the page's first and last key are found by rank, and the page is a range filter, so the last
-    page costs as little as the first.
+    Where keys repeat, ``tie_break`` must order the rows that differ. A limit of 0 means no limit.
+    ``offset`` alone would drag all skipped rows through one task. Instead a narrow range of keys
+    around the page is found by rank, so the last page costs as little as the first.
     """
     if skip < 0 or limit < 0:
         raise ValueError(f"skip and limit must not be negative, but are {skip} and {limit}")
     keys = OrderStatistics(rows, key)
-    end = min(skip + limit, keys.count) if limit else keys.count
+    total = keys.count + keys.missing
+    end = min(skip + limit, total) if limit else total
     if end <= skip:
-        return Page(rows.limit(0), 0, keys.count)
-    borders = keys.at_ranks([skip, end - 1])
-    on_page = F.col(key).between(borders[skip], borders[end - 1])
-    return Page(rows.where(on_page), end - skip, keys.count)
+        return Page(rows.limit(0), 0, total)
+
+    nearby, before = F.lit(False), keys.count
+    if skip < keys.count:
+        low, high, before = keys.around(skip, min(end, keys.count) - 1, SPARE_ROWS)
+        nearby = F.col(key).between(low, high)
+    if end > keys.count:
+        nearby |= F.col(key).isNull()
+    order, first, last = _order(key, tie_break), skip - before, end - before
+    if last <= MAX_SORTED_ROWS:
+        return Page(rows.where(nearby).orderBy(*order).limit(last).offset(first), end - skip, total)
+    numbered = number_rows(rows.where(nearby), order, "_place")
+    on_page = numbered.where(F.col("_place").between(first + 1, last))
+    return Page(on_page.orderBy("_place").drop("_place"), end - skip, total)
 
 
 def fact_page(
@@ -51,7 +76,7 @@ def fact_page(
 
 def fact_preview(purchases: DataFrame, customers: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     """The first fact rows by ``id_achat``, with the whole table's size in ``nb_total``."""
-    page = page_of(purchases, "id_achat", limit=size)
+    page = Page(purchases.orderBy("id_achat").limit(size), size, purchases.count())
     return _facts_of(page, customers).withColumn("nb_total", F.lit(page.total).cast("bigint"))
 
 
@@ -61,9 +86,44 @@ def preview(facts: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     return first_rows.withColumn("nb_total", facts.agg(F.count("*")).scalar())
 
 
+def published_page(documents: DataFrame, skip: int = 0, limit: int = PAGE_SIZE) -> DataFrame:
+    """One page of the fact ``documents`` as typed rows. Their keys may repeat or be absent.
+
+    Documents with one key are ordered by ``storage_id`` if the store has one, else by their text.
+    """
+    facts = with_document_fields(documents, GOLD["fact_achats"])
+    page = page_of(facts, "id_achat", skip, limit, _tie_break(documents))
+    return page.rows.select(*GOLD["fact_achats"].names)
+
+
+def published_pages(documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """Every ``published_page`` at once, with each row's ``page``, its ``position`` there, both
+    from 1, and the page's ``nb_rows``."""
+    columns, tie_break = GOLD["fact_achats"].names, _tie_break(documents)
+    facts = with_document_fields(documents, GOLD["fact_achats"]).select(*columns, *tie_break)
+    numbered = number_rows(facts, _order("id_achat", tie_break), "place")
+    earlier = F.col("place") - 1
+    page_start = earlier - earlier % size
+    return numbered.select(
+        (F.floor(earlier / size) + 1).alias("page"),
+        (earlier % size + 1).cast("int").alias("position"),
+        *columns,
+        F.least(F.lit(size), numbered.count() - page_start).alias("nb_rows"),
+    )
+
+
+def _order(key: str, tie_break: Sequence[str]) -> list[Column | str]:
+    return [F.asc_nulls_last(key), *tie_break]
+
+
+def _tie_break(documents: DataFrame) -> list[str]:
+    return ["storage_id" if "storage_id" in documents.columns else "doc_json"]
+
+
 def _facts_of(page: Page, customers: DataFrame) -> DataFrame:
     """The fact rows of a page of purchases in key order, without building any others."""
-    if page.size <= MAX_BROADCAST_PAGE:
-        buyers = F.broadcast(page.rows.select("id_client"))
+    purchases = materialize(page.rows, "page")
+    if page.size <= MAX_BROADCAST_KEYS:
+        buyers = F.broadcast(purchases.select("id_client"))
         customers = customers.join(buyers, "id_client", "left_semi")
-    return fact_table(page.rows, customers).orderBy("id_achat")
+    return fact_table(purchases, customers).orderBy("id_achat")

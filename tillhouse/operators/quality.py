@@ -1,6 +1,6 @@
 """What is wrong with a delivery, and what cleaning does about it."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.parsing import null_if_missing, parse_field, parse_key
-from tillhouse.operators.cleaning import REJECTION, screen, valid_rows, with_all_fields
+from tillhouse.operators.cleaning import (
+    REJECTION,
+    screen,
+    valid_rows,
+    with_all_fields,
+    with_iso_dates,
+)
 from tillhouse.operators.columns import require_columns
 from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize, small_table
@@ -34,14 +40,17 @@ def cleaning_report(raw: DataFrame, dataset: Dataset, as_of: datetime) -> DataFr
     return counts.toDF(*CLEANING_REPORT.names)
 
 
-def quarantine(raw: DataFrame, dataset: Dataset, as_of: datetime) -> DataFrame:
+def quarantine(
+    raw: DataFrame, dataset: Dataset, as_of: datetime, date_formats: Sequence[str] = ()
+) -> DataFrame:
     """Every row that cleaning removes, as delivered, with the ``reason``.
 
     A valid row that repeats a key is a ``duplicate``, and ``kept_ord`` points to the row that
     silver kept. Only repeated keys take part in that lookup.
     """
     raw = with_all_fields(raw, dataset).select(SOURCE_ORDER, *dataset.fields)
-    screened = screen(raw.withColumn("delivered", F.struct(*dataset.fields)), dataset, as_of)
+    delivered = raw.withColumn("delivered", F.struct(*dataset.fields))
+    screened = screen(with_iso_dates(delivered, dataset, date_formats), dataset, as_of)
     repeated = (
         valid_rows(screened)
         .groupBy(dataset.key)

@@ -45,18 +45,34 @@ class OrderStatistics:
     pass. Every pass is a hash aggregate with a bounded number of groups, so almost nothing is
     shuffled, and later passes push their range down to the scan.
 
-    Nulls and NaN are ignored. ``weight`` names a column that says how often each value occurs.
+    Nulls and NaN are left out of the ``count``, and are the ``missing`` ones. ``weight`` names a
+    column that says how often each value occurs.
     """
 
     def __init__(self, rows: DataFrame, column: str, weight: str | None = None):
         value = F.col("value")
         self._values = rows.select(
             F.col(column).alias("value"), (F.col(weight) if weight else F.lit(1)).alias("weight")
-        ).where(value.isNotNull() & ~F.isnan(value))
+        )
         log_bucket = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * LOG_BUCKETS)
-        self._buckets = _histogram(self._values, first_rank=F.lit(0), bucket=log_bucket)
+        self._buckets, self.missing = _histogram(
+            self._values, first_rank=F.lit(0), bucket=F.when(~F.isnan(value), log_bucket)
+        )
         self.count = sum(bucket.size for bucket in self._buckets)
 
+    def around(self, first: int, last: int, spare: int) -> tuple[float, float, int]:
+        """A range of values that holds these ranks, and the number of values below it.
+
+        Beside each end it holds fewer than ``spare`` others, unless they equal the value there.
+        """
+        buckets = self._buckets
+        while True:
+            low, high = (next(b for b in buckets if b.holds(rank)) for rank in (first, last))
+            too_wide = {b for b in (low, high) if b.size > spare and b.low != b.high}
+            if not too_wide:
+                return low.low, high.high, low.first_rank
+            buckets = [*self._split(too_wide), low, high]
+
     def at_ranks(self, ranks: Iterable[int], tolerance: int = 0) -> dict[int, float]:
         """The value at each rank, counted from 0, or one at most ``tolerance`` ranks away."""
         pending = set(ranks)
@@ -110,22 +126,22 @@ class OrderStatistics:
             inside.append(in_bucket)
             first_ranks.append(F.when(in_bucket, bucket.first_rank))
             parts.append(F.when(in_bucket, F.floor(share * SUB_BUCKETS)))
-        return _histogram(
-            self._values.where(reduce(or_, inside)), F.coalesce(*first_ranks), F.coalesce(*parts)
-        )
+        wanted = self._values.where(reduce(or_, inside))
+        return _histogram(wanted, F.coalesce(*first_ranks), F.coalesce(*parts))[0]
 
 
-def _histogram(values: DataFrame, first_rank: Column, bucket: Column) -> list[_Bucket]:
-    """Count ``values`` per ``bucket`` in each range, a range being named by its first rank."""
+def _histogram(values: DataFrame, first_rank: Column, bucket: Column) -> tuple[list[_Bucket], int]:
+    """Count ``values`` per ``bucket`` in each range, a range being named by its first rank, and
+    those whose bucket is null."""
     counts = values.groupBy(first_rank.alias("range"), bucket.alias("bucket")).agg(
         F.min("value"), F.max("value"), F.sum("weight")
     )
-    buckets, next_rank = [], {}
-    for start, _, low, high, size in sorted(counts.collect()):
+    buckets, next_rank, rows = [], {}, counts.collect()
+    for start, _, low, high, size in sorted(row for row in rows if row.bucket is not None):
         rank = next_rank.get(start, start)
         buckets.append(_Bucket(low, high, rank, size))
         next_rank[start] = rank + size
-    return buckets
+    return buckets, sum(row[-1] or 0 for row in rows if row.bucket is None)
 
 
 def value_counts(rows: DataFrame, within: Sequence[str], column: str) -> DataFrame:

@@ -4,6 +4,8 @@ Wherever a country is needed, purchases are first reduced to one row per buyer.
 the customers is then one to one, so even an account with a third of all purchases is one row.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,32 @@ from tillhouse.functions.measures import (
 )
 from tillhouse.functions.periods import DAY, Grain, month_label, month_start
 from tillhouse.operators.joins import lookup
+from tillhouse.runtime import materialize
+
+_SUBTOTAL_KEYS = ("id_client", "montant", "date_achat")
+
+
+class Subtotals(NamedTuple):
+    """``ca_total`` and ``nb_achats`` per ``id_client``, per ``montant`` and per ``date_achat``."""
+
+    buyers: DataFrame
+    amounts: DataFrame
+    days: DataFrame
+
+    @classmethod
+    def on_demand(cls, purchases: DataFrame) -> Self:
+        """Each scans the purchases whenever it is used."""
+        return cls(*(purchases.groupBy(key).agg(*revenue_and_count()) for key in _SUBTOTAL_KEYS))
+
+    @classmethod
+    def in_one_scan(cls, purchases: DataFrame) -> Self:
+        """All three are computed at once and stored."""
+        keys = _SUBTOTAL_KEYS
+        kind = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys)).alias("per")
+        grouped = purchases.groupingSets([[key] for key in keys], *keys)
+        stored = materialize(grouped.agg(*revenue_and_count(), kind), "subtotals", "per")
+        parts = ((stored.where(F.col("per") == key), key) for key in keys)
+        return cls(*(part.select(key, "ca_total", "nb_achats") for part, key in parts))
 
 
 def measures() -> list[Column | str]:

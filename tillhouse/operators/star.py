@@ -58,6 +58,25 @@ def product_dimension(purchases: DataFrame) -> DataFrame:
     return number_rows(products, order, "id_produit").select("id_produit", "produit")
 
 
+def with_new_products(products: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The product dimension after later ``purchases``. The products in it keep their keys."""
+    unknown = lookup(
+        purchases.select("id_achat", "produit", SOURCE_ORDER),
+        products,
+        "produit",
+        spread_by="id_achat",
+        how="left_anti",
+        match_nulls=True,
+    )
+    key = F.col("id_produit") + products.count()
+    return products.unionByName(product_dimension(unknown).withColumn("id_produit", key))
+
+
+def with_new_dates(dates: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The date dimension after further ``purchases``. Its keys follow the calendar."""
+    return date_dimension(purchases.select("date_achat").union(dates.select("date")))
+
+
 def date_dimension(purchases: DataFrame) -> DataFrame:
     """The days that have purchases, with their calendar attributes, numbered from 1 in order.
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import EPOCH, instant
+from tillhouse.operators.joins import SALT, salted
 from tillhouse.operators.ordering import running_max
 
 CELLS_PER_INTERVAL = 64
@@ -51,7 +52,8 @@ def interval_join(
     Time is cut into cells, and only an event and an interval in the same cell are compared. An
     interval is filed under the finest cell width at which it spans at most 65 cells, and an
     event is looked up once for each width in use. So a write that hung for a year costs as much
-    as one that took minutes, and a busy key is spread over all its cells.
+    as one that took minutes, and a busy key is spread over all its cells. A burst of events
+    within one cell is salted.
     """
     length = _epoch_second(end) - _epoch_second(start)
     fitting_width = F.coalesce(
@@ -64,11 +66,14 @@ def interval_join(
     event_cells = events.withColumn(
         "_width", F.explode(F.lit(widths_in_use).cast("array<bigint>"))
     ).withColumn("_cell", _cell(event_time))
+    event_cells, interval_cells, cell = salted(
+        event_cells, interval_cells, ["_cell", "_width", key], spread_by="*"
+    )
     # Spark's size estimate overlooks the explode, so left alone it might broadcast the cells.
     return (
-        event_cells.join(interval_cells.hint("merge"), ["_cell", "_width", key])
+        event_cells.join(interval_cells.hint("merge"), cell)
         .where((F.col(start) <= F.col(event_time)) & (F.col(event_time) < F.col(end)))
-        .drop("_width", "_cell")
+        .drop("_width", "_cell", SALT)
     )
 
 

@@ -5,39 +5,35 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.csv_records import bronze_rows, file_headers, malformed_rows, split_records
-from tillhouse.runtime import for_each, scratch_scope
-from tillhouse.schemas import CUSTOMERS, DATASETS, PURCHASES, SOURCE_ORDER
+from tillhouse.operators.csv_records import bronze_rows, file_headers, split_records
+from tillhouse.operators.ordering import running_sums
+from tillhouse.runtime import scratch_scope
+from tillhouse.schemas import BRONZE, CUSTOMERS, DATASETS, MALFORMED_TABLE, PURCHASES, SOURCE_ORDER
 from tillhouse.sources.csv_folder import MissingSourceError, read_lines
 from tillhouse.sources.layer import Layer
 
-MALFORMED_TABLE = "malformed_records"
-
 # A folder of CSV files, or their lines if they were collected into a table already.
 Source = str | DataFrame
 
 
 @scratch_scope()
-def run_bronze(source: Source, bronze: Layer) -> dict[str, DataFrame]:
+def run_bronze(source: Source, bronze: Layer, multiline: bool = False) -> dict[str, DataFrame]:
     """Replace the two bronze tables and the table of malformed records, and return them by name.
 
-    Nothing is written unless both datasets have a file.
+    Nothing is written unless both datasets have a file. Lines are split once, in the one pass that
+    stores all three tables.
+
+    :param multiline: let the quoted fields of a folder's files hold line breaks.
     """
-    lines = read_lines(bronze.spark, source) if isinstance(source, str) else source
+    is_folder = isinstance(source, str)
+    lines = read_lines(bronze.spark, source, multiline=multiline) if is_folder else source
     headers = file_headers(lines)
     delivered = {name for (name,) in headers.select("dataset").distinct().collect()}
     for name, dataset in DATASETS.items():
         if name not in delivered:
             raise MissingSourceError(f"The source has no file ending in {dataset.file_suffix}")
 
-    tables = bronze_tables(split_records(lines, headers))
-    return for_each(bronze.spark, tables, lambda name: bronze.write(name, tables[name]))
-
-
-def bronze_tables(records: DataFrame) -> dict[str, DataFrame]:
-    """The split records, dealt out to the three tables of the layer."""
-    tables = {dataset.bronze_table: bronze_rows(records, dataset) for dataset in DATASETS.values()}
-    return tables | {MALFORMED_TABLE: malformed_rows(records)}
+    return bronze.write_together(bronze_rows(split_records(lines, headers)), "table", BRONZE)
 
 
 def landed_records(tables: dict[str, DataFrame]) -> DataFrame:
@@ -58,6 +54,12 @@ def landed_records(tables: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+def numbered_within_files(landed: DataFrame) -> DataFrame:
+    """The ``landed_records`` with ``record_no``, from 1 in each file, in place of their line."""
+    numbered = running_sums(landed, {"record_no": F.lit(1)}, ["line_id"], within=["file_name"])
+    return numbered.select("file_name", "record_no", *landed.drop("line_id", "file_name").columns)
+
+
 def records_per_file(landed: DataFrame) -> DataFrame:
     """How many records of each file were landed, and how many were set aside."""
     return landed.groupBy("file_name", "dataset").agg(

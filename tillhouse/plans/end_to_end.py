@@ -1,6 +1,7 @@
 """All stages as one Spark application."""
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -26,7 +27,12 @@ class StageError(RuntimeError):
 
 
 def run_all(
-    source: Source | None, lake: Lake, as_of: datetime | None = None, start_at: str = "bronze"
+    source: Source | None,
+    lake: Lake,
+    as_of: datetime | None = None,
+    start_at: str = "bronze",
+    date_formats: Sequence[str] = (),
+    multiline: bool = False,
 ) -> DataFrame:
     """Take the source files through to the published collections; return ``run_publish``'s report.
 
@@ -38,8 +44,8 @@ def run_all(
     if start_at == "bronze" and source is None:
         raise MissingSourceError("A run that starts at the bronze stage needs a source")
     jobs = {
-        "bronze": lambda: run_bronze(source, lake.bronze),
-        "silver": lambda: run_silver(lake.bronze, lake.silver, as_of),
+        "bronze": lambda: run_bronze(source, lake.bronze, multiline),
+        "silver": lambda: run_silver(lake.bronze, lake.silver, as_of, date_formats=date_formats),
         "gold": lambda: run_gold(lake.silver, lake.gold),
         "publish": lambda: run_publish(lake.gold, lake.store),
     }

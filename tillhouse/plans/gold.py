@@ -1,6 +1,6 @@
 """The gold stage: the star schema and the revenue summaries, built from silver."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Container, Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.measures import highest_revenue_first, total
 from tillhouse.functions.periods import DAY, MONTH, WEEK
 from tillhouse.operators import rollups, star
-from tillhouse.operators.indicators import headline_indicators
+from tillhouse.operators.indicators import indicators_from
+from tillhouse.operators.rollups import Subtotals
 from tillhouse.plans.silver import read_silver
-from tillhouse.runtime import for_each, scratch_scope
+from tillhouse.runtime import for_each, once, scratch_scope
 from tillhouse.schemas import CUSTOMERS, GOLD, PURCHASES, REVENUE
 from tillhouse.sources.layer import Layer, MissingTableError
 
+ROLLUPS = {"agg_jour": DAY, "agg_semaine": WEEK, "agg_mois": MONTH}
+
 
 @scratch_scope()
 def run_gold(silver: Layer, gold: Layer, tables: Iterable[str] = GOLD) -> dict[str, DataFrame]:
@@ -23,26 +26,35 @@ def run_gold(silver: Layer, gold: Layer, tables: Iterable[str] = GOLD) -> dict[s
     The summaries read the narrow silver purchases rather than the wide fact table, so no table
     has to wait for another. Only the fact table and ``dim_clients`` take silver's extra columns.
     """
+    tables = list(tables)
     purchases = silver.read_columns(PURCHASES.silver_table, PURCHASES.silver_schema)
     customers = silver.read_columns(CUSTOMERS.silver_table, GOLD["dim_clients"])
     with_extras = partial(read_silver, silver)
-    recipes = {
+    recipes = summary_recipes(purchases, customers, tables) | {
         "fact_achats": lambda: star.fact_table(with_extras(PURCHASES), with_extras(CUSTOMERS)),
-        "kpis": lambda: headline_indicators(purchases),
         "dim_clients": lambda: star.customer_dimension(with_extras(CUSTOMERS)),
         "dim_produits": lambda: star.product_dimension(purchases),
-        "dim_dates": lambda: star.date_dimension(purchases),
-        "agg_jour": lambda: rollups.period_rollup(purchases, DAY),
-        "agg_semaine": lambda: rollups.period_rollup(purchases, WEEK),
-        "agg_mois": lambda: rollups.period_rollup(purchases, MONTH),
-        "ca_par_pays": lambda: _countries_by_revenue(purchases, customers),
+        **{name: partial(rollups.period_rollup, purchases, ROLLUPS[name]) for name in ROLLUPS},
     }
     return for_each(gold.spark, tables, lambda name: gold.write(name, recipes[name]()))
 
 
-def _countries_by_revenue(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    countries = rollups.country_rollup(rollups.buyer_totals(purchases), customers)
-    return countries.orderBy(*highest_revenue_first("pays"))
+def summary_recipes(
+    purchases: DataFrame, customers: DataFrame, tables: Container[str]
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to make the three tables that share a scan if ``kpis`` is among the wanted ``tables``."""
+    compute = Subtotals.in_one_scan if "kpis" in tables else Subtotals.on_demand
+    subtotals = once(partial(compute, purchases))
+
+    def countries() -> DataFrame:
+        rollup = rollups.country_rollup(subtotals().buyers, customers)
+        return rollup.orderBy(*highest_revenue_first("pays"))
+
+    return {
+        "kpis": lambda: indicators_from(subtotals()),
+        "dim_dates": lambda: star.date_dimension(subtotals().days),
+        "ca_par_pays": countries,
+    }
 
 
 def read_gold(gold: Layer, name: str) -> DataFrame:

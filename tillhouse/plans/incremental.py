@@ -1,45 +1,112 @@
-"""Folding a new delivery into stored tables without rebuilding them."""
+"""Folding a new delivery into stored tables without rebuilding them.
 
+Silver is always changed last. Until then a run that was stopped finds the same new purchases and
+changed customers again, and every step before can be repeated without harm.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators import deliveries
-from tillhouse.operators.cleaning import with_extra_columns
+from tillhouse.functions.periods import DAY, Grain
+from tillhouse.operators import deliveries, star
+from tillhouse.operators.cleaning import with_extra_columns, with_iso_dates
+from tillhouse.operators.columns import column
+from tillhouse.operators.joins import among, lookup
 from tillhouse.plans.bronze import run_bronze
-from tillhouse.plans.gold import run_gold
+from tillhouse.plans.gold import ROLLUPS, summary_recipes
+from tillhouse.plans.publish import PublishingError, run_publish
 from tillhouse.plans.silver import read_silver
-from tillhouse.runtime import materialize, now, scratch_folder
-from tillhouse.schemas import CUSTOMERS, GOLD, PURCHASES, SOURCE_ORDER
-from tillhouse.sources.csv_folder import read_lines
+from tillhouse.runtime import for_each, in_parallel, materialize, now, scratch_folder
+from tillhouse.schemas import CUSTOMERS, GOLD, LINEAGE_COLUMNS, PURCHASES, SOURCE_ORDER
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.layer import Layer
 
+_FROM_CUSTOMERS = ("fact_achats", "dim_clients", "ca_par_pays")
+
+
+@dataclass(frozen=True)
+class Changes:
+    """A delivery's new ``purchases``, and all ``customers`` with their ``_action``."""
+
+    purchases: DataFrame
+    customers: DataFrame
 
-def apply_delivery(folder: str, lake: Lake, as_of: datetime | None = None) -> DataFrame:
-    """Fold a folder of newly delivered CSV files into silver, ``agg_jour`` and ``dim_clients``.
+    @property
+    def changed_customers(self) -> DataFrame:
+        return self.customers.where(F.col("_action") != "unchanged").select("id_client")
 
-    The delivery's lines are numbered on from the stored purchases, so products keep their keys.
-    The other gold tables catch up at the next run of the gold stage.
+
+def apply_delivery(
+    folder: str,
+    lake: Lake,
+    as_of: datetime | None = None,
+    date_formats: Sequence[str] = (),
+    multiline: bool = False,
+) -> DataFrame:
+    """``run_increment`` on a folder of newly delivered CSV files.
 
     :return: the ``count`` of rows per ``dataset`` and ``outcome``.
     """
-    spark, as_of = lake.silver.spark, as_of or now()
-    (last_line,) = read_silver(lake.silver, PURCHASES).agg(F.max(SOURCE_ORDER)).first()
-    landed = run_bronze(
-        read_lines(spark, folder, first_id=(last_line or 0) + 1),
-        Layer(spark, scratch_folder(spark, "delivery")),
-    )
-    purchases = merge_purchases(landed[PURCHASES.bronze_table], lake.silver, as_of, lake.gold)
-    customers = upsert_customers(
-        landed[CUSTOMERS.bronze_table], lake.silver, CUSTOMERS.silver_table, as_of
+    spark = lake.silver.spark
+    landed = run_bronze(folder, Layer(spark, scratch_folder(spark, "delivery")), multiline)
+    raw = (with_iso_dates(landed[d.bronze_table], d, date_formats) for d in (PURCHASES, CUSTOMERS))
+    nb_stored = read_silver(lake.silver, PURCHASES).count()
+    changes = run_increment(*raw, lake, as_of or now())
+    counts = F.create_map(F.lit("stored"), F.lit(nb_stored), F.lit("inserted"), F.count("*"))
+    purchases = changes.purchases.select(F.lit(PURCHASES.name), F.explode(counts))
+    customers = changes.customers.groupBy(F.lit(CUSTOMERS.name), "_action").count()
+    return purchases.union(customers).toDF("dataset", "outcome", "count")
+
+
+def run_increment(
+    raw_purchases: DataFrame, raw_customers: DataFrame, lake: Lake, as_of: datetime
+) -> Changes:
+    """Carry bronze deliveries through silver, gold and the serving store.
+
+    Afterwards all of them hold what a rebuild from the new silver tables would give. Tables that
+    the deliveries cannot have changed are neither written nor published.
+    """
+    spark, silver = lake.silver.spark, lake.silver
+    stored, on_file = (
+        silver.read_for_change(d.silver_table, d.silver_schema) for d in (PURCHASES, CUSTOMERS)
     )
-    run_gold(lake.silver, lake.gold, ["dim_clients"])
-    outcomes = purchases.select(F.lit(PURCHASES.name), "origine").union(
-        customers.select(F.lit(CUSTOMERS.name), "action")
+    finding = [
+        partial(find_new_purchases, stored, raw_purchases, as_of),
+        lambda: materialize(_upserted(on_file, raw_customers, as_of), "customers"),
+    ]
+    changes = Changes(*in_parallel(spark, finding))
+    any_purchases = not changes.purchases.isEmpty()
+    any_customers = not changes.changed_customers.isEmpty()
+    tables = [
+        name
+        for name in GOLD
+        if (any_purchases and name != "dim_clients") or (any_customers and name in _FROM_CUSTOMERS)
+    ]
+    _update_gold(lake.gold, tables, stored, changes)
+    failed = run_publish(lake.gold, lake.store, tables).where(F.col("status") != "ok").first()
+    if failed:
+        raise PublishingError(f"Could not publish {failed.table_name}: {failed.error}")
+    if any_customers:
+        silver.write(CUSTOMERS.silver_table, changes.customers.drop("_action"))
+    if any_purchases:
+        silver.append(PURCHASES.silver_table, changes.purchases)
+    return changes
+
+
+def with_fact_actions(facts: DataFrame, changes: Changes) -> DataFrame:
+    """Add whether each fact was ``inserted``, ``restated`` for its customer, or ``unchanged``."""
+    inserted = changes.purchases.select("id_achat", F.lit("inserted").alias("_inserted"))
+    restated = changes.changed_customers.withColumn("_restated", F.lit("restated"))
+    marked = lookup(facts, restated, "id_client", spread_by="id_achat")
+    action = F.coalesce("_inserted", "_restated", F.lit("unchanged"))
+    return marked.join(inserted, "id_achat", "left").select(
+        *GOLD["fact_achats"].names, action.alias("action")
     )
-    return outcomes.toDF("dataset", "outcome").groupBy("dataset", "outcome").count()
 
 
 def merge_purchases(
@@ -47,40 +114,42 @@ def merge_purchases(
 ) -> DataFrame:
     """Add the purchases of a bronze delivery whose key silver does not have yet.
 
-    Stored purchases never change, so the merge only appends. Run again after a stop, it finds
-    exactly the purchases that are still absent. If ``gold`` is given its daily rollup is updated
-    too, and first: afterwards nothing tells which purchases were new.
+    Stored purchases never change, so the merge only appends. If ``gold`` is given, its daily
+    rollup is updated too.
 
     :return: the merged table, with ``origine`` being ``stored`` or ``inserted``.
     """
-    stored = read_silver(silver, PURCHASES)
+    stored = silver.read_for_change(PURCHASES.silver_table, PURCHASES.silver_schema)
     new = find_new_purchases(stored, delivery, as_of)
     if gold:
-        update_daily_rollup(gold, stored, new)
+        update_rollup(gold, stored, new)
     silver.append(PURCHASES.silver_table, new)
-    # ``stored`` listed its files before the append, so it still holds only the old rows.
-    return stored.withColumn("origine", F.lit("stored")).unionByName(
-        new.withColumn("origine", F.lit("inserted"))
-    )
+    is_new = F.col(SOURCE_ORDER) >= new.agg(F.min(SOURCE_ORDER)).scalar()
+    origin = F.when(is_new, "inserted").otherwise("stored")
+    return read_silver(silver, PURCHASES).withColumn("origine", origin)
 
 
 def find_new_purchases(stored: DataFrame, delivery: DataFrame, as_of: datetime) -> DataFrame:
-    """The delivery's new purchases in the columns of ``stored``, fixed before anything changes."""
+    """The delivery's new purchases with their extra columns, fixed before anything changes.
+
+    They follow all stored purchases in source order, so that products keep their keys.
+    """
     new = deliveries.new_purchases(stored, with_extra_columns(delivery, PURCHASES), as_of)
-    return materialize(new.to(stored.schema), "new-purchases")
+    last_stored = stored.agg(F.max(SOURCE_ORDER)).scalar()
+    first_delivered = delivery.agg(F.min(SOURCE_ORDER)).scalar()
+    order = F.col(SOURCE_ORDER) + F.zeroifnull(last_stored + 1 - first_delivered)
+    untracked = [name for name in LINEAGE_COLUMNS if name not in stored.columns]
+    return materialize(new.withColumn(SOURCE_ORDER, order).drop(*untracked), "new-purchases")
 
 
-def update_daily_rollup(gold: Layer, stored: DataFrame, new: DataFrame) -> DataFrame:
-    """Recompute the days of ``agg_jour`` on which ``new`` purchases join the ``stored`` ones.
+def update_rollup(gold: Layer, stored: DataFrame, new: DataFrame, grain: Grain = DAY) -> DataFrame:
+    """Recompute the periods of a time rollup in which ``new`` purchases join the ``stored`` ones.
 
-    :return: the whole rollup, with ``refreshed`` marking those days.
+    :return: the whole rollup, with ``refreshed`` marking those periods.
     """
-    return gold.update(
-        "agg_jour",
-        GOLD["agg_jour"],
-        lambda rollup: deliveries.refreshed_daily_rollup(rollup, stored, new),
-        notes=["refreshed"],
-    )
+    name = f"agg_{grain.name}"
+    refresh = partial(deliveries.refreshed_rollup, stored=stored, new=new, grain=grain)
+    return gold.update(name, GOLD[name], refresh, notes=["refreshed"])
 
 
 def upsert_customers(delivery: DataFrame, layer: Layer, name: str, as_of: datetime) -> DataFrame:
@@ -88,10 +157,56 @@ def upsert_customers(delivery: DataFrame, layer: Layer, name: str, as_of: dateti
 
     :return: the whole table, with the ``action`` taken for each customer.
     """
-    versions = deliveries.latest_customer_versions(delivery, as_of)
-    return layer.update(
-        name,
-        CUSTOMERS.silver_schema,
-        lambda customers: deliveries.upserted_customers(customers, versions),
-        notes=["action"],
-    )
+    upsert = partial(_upserted, delivery=delivery, as_of=as_of)
+    upserted = layer.update(name, CUSTOMERS.silver_schema, upsert, notes=["_action"])
+    return upserted.withColumn("action", F.col("_action")).drop("_action")
+
+
+def _upserted(customers: DataFrame, delivery: DataFrame, as_of: datetime) -> DataFrame:
+    versions = deliveries.latest_customer_versions(with_extra_columns(delivery, CUSTOMERS), as_of)
+    return deliveries.upserted_customers(customers, versions)
+
+
+def _update_gold(gold: Layer, tables: list[str], stored: DataFrame, changes: Changes) -> None:
+    """Only ``kpis`` and ``ca_par_pays`` go back to all purchases, in one scan of three columns:
+    an exact median and distinct buyers cannot be had from the old figures."""
+    new, customers = changes.purchases, changes.customers.drop("_action")
+    purchases = stored.unionByName(new, allowMissingColumns=True)
+    rebuilt = summary_recipes(purchases, customers, tables) | {
+        "dim_clients": partial(star.customer_dimension, customers)
+    }
+
+    def update(name: str) -> None:
+        if name in ROLLUPS:
+            update_rollup(gold, stored, new, ROLLUPS[name])
+        elif name == "fact_achats":
+            _update_facts(gold, purchases, changes)
+        elif name == "dim_produits":
+            gold.update(name, GOLD[name], partial(star.with_new_products, purchases=new))
+        elif name == "dim_dates":
+            gold.update(name, GOLD[name], partial(star.with_new_dates, purchases=new))
+        else:
+            gold.write(name, rebuilt[name]())
+
+    for_each(gold.spark, tables, update)
+
+
+def _update_facts(gold: Layer, purchases: DataFrame, changes: Changes) -> None:
+    """Add the new facts, and write anew only the files that hold facts of changed customers."""
+    name, customers = "fact_achats", changes.customers.drop("_action")
+    facts = gold.read_for_change(name, GOLD[name])
+    if star.fact_table(purchases.limit(0), customers.limit(0)).columns != facts.columns:
+        gold.write(name, star.fact_table(purchases, customers))
+        return
+    from_stopped_run = among(facts.select("id_achat"), changes.purchases, "id_achat")
+    absent = changes.purchases.join(from_stopped_run, "id_achat", "left_anti")
+    changed = materialize(changes.changed_customers, "changed-customers")
+
+    def of_changed_customers(rows: DataFrame) -> DataFrame:
+        return lookup(rows, changed, "id_client", spread_by="id_achat", how="left_semi")
+
+    def restated(rows: DataFrame) -> DataFrame:
+        bare = rows.select(*map(column, purchases.drop(*LINEAGE_COLUMNS).columns))
+        return star.fact_table(bare.unionByName(absent, allowMissingColumns=True), customers)
+
+    gold.patch(name, GOLD[name], of_changed_customers, restated)

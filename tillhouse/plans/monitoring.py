@@ -6,9 +6,17 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.freshness import MONITORED_TABLES, age_summary, data_ages
-from tillhouse.runtime import now, small_table
+from tillhouse.functions.periods import instant
+from tillhouse.operators.freshness import (
+    MONITORED_TABLES,
+    age_summary,
+    audit_collections,
+    data_ages,
+    document_counts,
+)
+from tillhouse.runtime import for_each, now, small_table
 from tillhouse.schemas import BIGINT, DEFAULT_PREFIX, DOUBLE, GOLD, STRING, TIMESTAMP, table
 from tillhouse.sources.serving import ServingStore, documents_of
 
@@ -57,10 +65,36 @@ def refresh_summary(
     return age_summary(small_table(log.sparkSession, ages, REFRESH_TIMES))
 
 
+def check_collection(store: ServingStore, name: str, read_at: datetime | None = None) -> DataFrame:
+    """The one row of ``audit_collections`` for any collection under the store's prefix, known or
+    not, with the ``read_start`` and the ``read_duration_seconds`` of this very read.
+
+    Its age is taken at ``read_at``, by default the start of the read.
+    """
+    full_name, started, stopwatch = store.collection(name), now(), time.perf_counter()
+    counting = document_counts(store.documents(name))
+    counts = small_table(store.spark, (row.asDict() for row in counting.collect()), counting.schema)
+    seconds = time.perf_counter() - stopwatch
+    request = small_table(store.spark, [{"collection": full_name}], table(collection=STRING))
+    entries = store.log.read().where(F.col("collection") == full_name)
+    return audit_collections(counts, entries, request, read_at or started).withColumns(
+        {"read_start": instant(started), "read_duration_seconds": F.lit(seconds)}
+    )
+
+
 def check_freshness(store: ServingStore, read_at: datetime | None = None) -> DataFrame:
-    """The ``refresh_times`` of the monitored tables as a reader sees them. Logs their summary."""
-    documents = store.documents(*MONITORED_TABLES)
-    report = refresh_times(documents, store.log.read(), MONITORED_TABLES, read_at, store.prefix)
+    """The ``refresh_times`` of the monitored tables as a reader sees them, each counted and timed
+    by itself. Logs their summary."""
+
+    def count(name: str) -> dict[str, float]:
+        stopwatch = time.perf_counter()
+        counted = {"record_count": store.documents(name).count()}
+        return counted | {"read_duration_seconds": time.perf_counter() - stopwatch}
+
+    ages = _checked_ages(store.log.read(), MONITORED_TABLES, read_at or now(), store.prefix)
+    reads = for_each(store.spark, MONITORED_TABLES, count)
+    rows = (age | reads[age["collection"]] for age in ages)
+    report = small_table(store.spark, rows, REFRESH_TIMES)
     logger.info(
         "Age of %d collections: mean %s s, least %s s, greatest %s s", *age_summary(report).first()
     )

@@ -1,7 +1,7 @@
 """The silver stage: clean the bronze tables, store them, and account for every row."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -19,19 +19,27 @@ logger = logging.getLogger(__name__)
 
 
 def run_silver(
-    bronze: Layer, silver: Layer, as_of: datetime | None = None, kinds: Iterable[str] = DATASETS
+    bronze: Layer,
+    silver: Layer,
+    as_of: datetime | None = None,
+    kinds: Iterable[str] = DATASETS,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Replace the silver tables, and return the cleaning report with one row per table.
 
     :param as_of: the time against which dates are judged; by default now.
     :param kinds: ``clients`` and ``achats`` are cleaned by their rules. Any other name is a
         bronze table that is copied as it is.
+    :param date_formats: what to try, in order, on dates that are not ISO, such as ``dd/MM/yyyy``.
     """
-    as_of = as_of or now()
-    raw = {
-        kind: bronze.read(DATASETS[kind].bronze_table if kind in DATASETS else kind)
-        for kind in kinds
-    }
+
+    def read(kind: str) -> DataFrame:
+        if kind not in DATASETS:
+            return bronze.read(kind)
+        dataset = DATASETS[kind]
+        return cleaning.with_iso_dates(bronze.read(dataset.bronze_table), dataset, date_formats)
+
+    as_of, raw = as_of or now(), {kind: read(kind) for kind in kinds}
     report = for_each(silver.spark, raw, lambda kind: _refine(kind, raw[kind], silver, as_of))
     return small_table(silver.spark, report.values(), CLEANING_REPORT)
 
@@ -70,10 +78,16 @@ def read_silver(silver: Layer, dataset: Dataset) -> DataFrame:
     return silver.read(dataset.silver_table, dataset.silver_schema)
 
 
-def store_quarantine(bronze: Layer, silver: Layer, dataset: Dataset, as_of: datetime) -> DataFrame:
+def store_quarantine(
+    bronze: Layer,
+    silver: Layer,
+    dataset: Dataset,
+    as_of: datetime,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Replace the table of rows that cleaning removes, and return it."""
-    removed = quarantine(bronze.read(dataset.bronze_table), dataset, as_of)
-    return silver.write(f"{dataset.name}_quarantine", removed)
+    removed = quarantine(bronze.read(dataset.bronze_table), dataset, as_of, date_formats)
+    return silver.write(dataset.quarantine_table, removed)
 
 
 def store_within_estimated_cutoff(

@@ -2,7 +2,8 @@
 
 ``data_dir`` is a snapshot: a folder with the input of every stage as Parquet tables, described
 in ``snapshot``. A job that stores something does so in a new lake in shared scratch space, so
-queries neither touch the snapshot nor disturb each other.
+queries neither touch the snapshot nor disturb each other. A query that depends on the clock also
+takes ``as_of``, which by default is the time of the sample snapshot.
 
 Where plain SQL can state a query's result, ``sql/<name>.sql`` does so for DuckDB, and the tests
 hold the query to it.

@@ -3,6 +3,7 @@
 import inspect
 import re
 from collections.abc import Callable
+from datetime import datetime
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,13 @@ QUERIES: dict[str, Query] = {
 }
 
 
+def run_query(name: str, spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    """Run a query by name, judging dates and ages against ``as_of`` if it has any."""
+    query = QUERIES[name]
+    clock = {"as_of": as_of} if "as_of" in inspect.signature(query).parameters else {}
+    return query(spark, data_dir, **clock)
+
+
 def sql_statements() -> dict[str, str]:
     """The DuckDB statement of each query that has one, over the snapshot's tables as views."""
     names = sorted(file.name.removesuffix(".sql") for file in _SQL.iterdir() if file.is_file())

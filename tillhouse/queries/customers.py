@@ -1,5 +1,7 @@
 """Customers: their value, their loyalty and what they buy together."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import baskets, customers, rankings
@@ -22,9 +24,9 @@ def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.revenue_concentration(snapshot.purchases(spark, data_dir))
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def rfm_scores(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every buyer's scores from 1 to 5 for recency, frequency and spending."""
-    return customers.rfm_scores(snapshot.purchases(spark, data_dir), AS_OF.date())
+    return customers.rfm_scores(snapshot.purchases(spark, data_dir), as_of.date())
 
 
 def signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """How fresh the published collections are, and how their exports perform."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import freshness
@@ -8,21 +10,28 @@ from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
 
 
-def refresh_time(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_time(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each published table's age, last write and live number of documents."""
     documents, log = snapshot.serving_docs(spark, data_dir), snapshot.refresh_log(spark, data_dir)
-    return monitoring.refresh_times(documents, log, read_at=AS_OF)
+    return monitoring.refresh_times(documents, log, read_at=as_of)
 
 
-def refresh_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The mean, least and greatest age of the six monitored tables."""
-    return monitoring.refresh_summary(snapshot.refresh_log(spark, data_dir), AS_OF)
+    return monitoring.refresh_summary(snapshot.refresh_log(spark, data_dir), as_of)
 
 
-def refresh_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_ranking(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The monitored tables from freshest to stalest."""
     log = snapshot.refresh_log(spark, data_dir)
-    return freshness.age_ranking(freshness.data_ages(log, freshness.MONITORED_TABLES, AS_OF))
+    return freshness.age_ranking(freshness.data_ages(log, freshness.MONITORED_TABLES, as_of))
+
+
+def serving_store_audit(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every collection's age and broken documents, and whether it holds what was last written."""
+    counts = freshness.document_counts(snapshot.serving_docs(spark, data_dir))
+    reads, log = snapshot.refresh_reads(spark, data_dir), snapshot.refresh_log(spark, data_dir)
+    return freshness.audit_collections(counts, log, reads, as_of)
 
 
 def latest_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

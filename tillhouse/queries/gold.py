@@ -1,5 +1,7 @@
 """The star schema and the revenue summaries."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,10 +83,10 @@ def ca_par_pays(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_table(spark, data_dir, "ca_par_pays")
 
 
-def ca_par_pays_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
+def ca_par_pays_from_raw(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Clean both bronze tables and report revenue per country, without storing anything."""
-    purchases = cleaning.clean(snapshot.raw_purchases(spark, data_dir), PURCHASES, AS_OF)
-    customers = cleaning.clean(snapshot.raw_customers(spark, data_dir), CUSTOMERS, AS_OF)
+    purchases = cleaning.clean(snapshot.raw_purchases(spark, data_dir), PURCHASES, as_of)
+    customers = cleaning.clean(snapshot.raw_customers(spark, data_dir), CUSTOMERS, as_of)
     return rollups.country_rollup(rollups.buyer_totals(purchases), customers)
 
 

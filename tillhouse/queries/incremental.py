@@ -1,41 +1,65 @@
 """Applying the bronze tables as a new delivery to what the silver tables already hold."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.operators.deliveries import customer_history
+from tillhouse.operators.deliveries import customer_history, purchases_in_their_time
 from tillhouse.plans import incremental
-from tillhouse.plans.gold import run_gold
+from tillhouse.plans.gold import read_gold, run_gold
+from tillhouse.plans.publish import run_publish
 from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
-from tillhouse.schemas import PURCHASES
+from tillhouse.runtime import for_each
+from tillhouse.schemas import CUSTOMERS, PURCHASES
 from tillhouse.sources.layer import Layer
 
 
-def silver_achats_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_achats_merge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Merge delivered purchases into the silver table, keeping the first version of each key."""
     silver = snapshot.new_lake(spark).silver
     silver.write(PURCHASES.silver_table, snapshot.purchases(spark, data_dir))
-    merged = incremental.merge_purchases(snapshot.raw_purchases(spark, data_dir), silver, AS_OF)
+    merged = incremental.merge_purchases(snapshot.raw_purchases(spark, data_dir), silver, as_of)
     return merged.select(*PURCHASES.fields, "origine")
 
 
-def dim_clients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_clients_upsert(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Bring the stored customer dimension up to date from the deliveries."""
     gold = snapshot.new_lake(spark).gold
     run_gold(Layer(spark, data_dir), gold, ["dim_clients"])
     deliveries = snapshot.raw_customers(spark, data_dir)
-    return incremental.upsert_customers(deliveries, gold, "dim_clients", AS_OF)
+    return incremental.upsert_customers(deliveries, gold, "dim_clients", as_of)
+
+
+def dim_clients_history(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Every version of every customer, from the one on file, with the days on which it held."""
+    deliveries = snapshot.raw_customers(spark, data_dir)
+    return customer_history(snapshot.customers(spark, data_dir), deliveries, as_of)
 
 
-def dim_clients_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every version of every delivered customer, with the days between which it held."""
-    return customer_history(snapshot.raw_customers(spark, data_dir), AS_OF)
+def fact_point_in_time(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each purchase with the e-mail and country that its customer had on that day."""
+    history = dim_clients_history(spark, data_dir, as_of)
+    return purchases_in_their_time(snapshot.purchases(spark, data_dir), history)
 
 
-def agg_jour_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def agg_jour_incremental(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Update the stored daily rollup, recomputing only the days that got new purchases."""
     gold = snapshot.new_lake(spark).gold
     run_gold(Layer(spark, data_dir), gold, ["agg_jour"])
     stored = snapshot.purchases(spark, data_dir)
-    new = incremental.find_new_purchases(stored, snapshot.raw_purchases(spark, data_dir), AS_OF)
-    return incremental.update_daily_rollup(gold, stored, new)
+    new = incremental.find_new_purchases(stored, snapshot.raw_purchases(spark, data_dir), as_of)
+    return incremental.update_rollup(gold, stored, new)
+
+
+def incremental_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Carry the deliveries through a lake that holds and serves the silver tables, and give the
+    fact table with what happened to each row."""
+    lake, given = snapshot.new_lake(spark), Layer(spark, data_dir)
+    names = (PURCHASES.silver_table, CUSTOMERS.silver_table)
+    for_each(spark, names, lambda name: lake.silver.write(name, given.read(name)))
+    run_gold(lake.silver, lake.gold)
+    run_publish(lake.gold, lake.store)
+    delivered = snapshot.raw_purchases(spark, data_dir), snapshot.raw_customers(spark, data_dir)
+    changes = incremental.run_increment(*delivered, lake, as_of)
+    return incremental.with_fact_actions(read_gold(lake.gold, "fact_achats"), changes)

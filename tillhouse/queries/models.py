@@ -1,6 +1,6 @@
 """The models, each trained up to a day that leaves part of the snapshot to test it on."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,26 +10,35 @@ from tillhouse.models.repeat_purchase import repeat_purchase_probabilities
 from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
 
-# The snapshot's last complete month is February 2025. These leave 90 and 28 days of it unseen.
-CUSTOMER_CUTOFF = date(2024, 11, 30)
-FORECAST_CUTOFF = date(2025, 1, 31)
+# How many days before the end of the last complete month a model's training stops.
+CUSTOMER_TEST_DAYS = 90
+FORECAST_TEST_DAYS = 28
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Five segments of buyers who are alike in recency, frequency and spending."""
-    return segments.customer_segments(snapshot.purchases(spark, data_dir), AS_OF.date())
+    return segments.customer_segments(snapshot.purchases(spark, data_dir), as_of.date())
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each buyer's chance of buying again within 90 days, beside what really happened."""
-    return repeat_purchase_probabilities(snapshot.purchases(spark, data_dir), CUSTOMER_CUTOFF)
+    cutoff = _cutoff(as_of, CUSTOMER_TEST_DAYS)
+    return repeat_purchase_probabilities(snapshot.purchases(spark, data_dir), cutoff)
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each country's forecast daily revenue for 28 days, beside the actual figures."""
-    return forecast.revenue_forecast(*snapshot.silver_tables(spark, data_dir), FORECAST_CUTOFF)
+    cutoff = _cutoff(as_of, FORECAST_TEST_DAYS)
+    return forecast.revenue_forecast(*snapshot.silver_tables(spark, data_dir), cutoff)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """Five products that each buyer has not bought yet and is likely to want."""
-    return recommend_products(snapshot.purchases(spark, data_dir), CUSTOMER_CUTOFF)
+    cutoff = _cutoff(as_of, CUSTOMER_TEST_DAYS)
+    return recommend_products(snapshot.purchases(spark, data_dir), cutoff)
+
+
+def _cutoff(as_of: datetime, test_days: int) -> date:
+    return as_of.date().replace(day=1) - timedelta(days=test_days + 1)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import distribution, paging, rankings, rollups, trends, trimming
 from tillhouse.operators.indicators import country_indicators
+from tillhouse.operators.spellings import harmonize, labels_in_use
 from tillhouse.queries import snapshot
 
 
@@ -56,6 +57,11 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.revenue_reconciliation(*snapshot.silver_tables(spark, data_dir))
 
 
+def harmonize_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each spelling of a product or country with the usual one, and the revenue of them all."""
+    return harmonize(labels_in_use(*snapshot.silver_tables(spark, data_dir)))
+
+
 def top_products_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling products of each country and quarter."""
     return rankings.top_products(*snapshot.silver_tables(spark, data_dir))

@@ -1,19 +1,24 @@
 """Publishing gold tables as documents, and reading them back."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.json_text import integer_field
+from tillhouse.operators.paging import published_pages
 from tillhouse.operators.star import fact_table
 from tillhouse.plans import publish
 from tillhouse.plans.dashboard import store_panels
 from tillhouse.plans.end_to_end import run_all
+from tillhouse.plans.export import export_panels, exported_figures
 from tillhouse.plans.gold import run_gold
 from tillhouse.plans.monitoring import check_freshness
 from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
+from tillhouse.runtime import scratch_folder
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.serving import documents_of
+from tillhouse.sources.serving import FolderStore, documents_of
 
 
 def publish_all(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +60,39 @@ def read_published_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.load_published(snapshot.serving_docs(spark, data_dir), "fact_achats")
 
 
+def published_fact_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All pages of the published facts, on which every complete document is served once."""
+    return published_pages(documents_of(snapshot.serving_docs(spark, data_dir), ["fact_achats"]))
+
+
+def refresh_log_in_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the refresh log into a store of its own, publish the customers there, and give the log
+    as a reader of that store sees it. The new entry has no ``log_id`` from the old log."""
+    store = FolderStore(spark, scratch_folder(spark, "store"))
+    store.log.append(snapshot.refresh_log(spark, data_dir))
+    export = store.publish("dim_clients", snapshot.customers(spark, data_dir))
+    entries = store.log.read().withColumnRenamed("logged_at", "timestamp")
+    return entries.withColumn("log_id", F.nullif("log_id", F.lit(export.log_id)))
+
+
+def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the gold tables, export the dashboard's six tables from there, and list their
+    figures."""
+    lake = snapshot.new_lake(spark)
+    run_gold(Layer(spark, data_dir), lake.gold)
+    publish.run_publish(lake.gold, lake.store)
+    exports = Layer(spark, scratch_folder(spark, "exports"))
+    return exported_figures(export_panels(lake.store, exports))
+
+
 def dashboard_from_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dashboard's four panels from all published facts, and give the product panel."""
     facts = publish.load_published(snapshot.serving_docs(spark, data_dir), "fact_achats")
     return store_panels(facts, snapshot.new_lake(spark).gold)["products"]
 
 
-def end_to_end_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def end_to_end_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run every stage from the source files, and measure each collection that gets published."""
     lake = snapshot.new_lake(spark)
-    run_all(snapshot.source_lines(spark, data_dir), lake, AS_OF)
+    run_all(snapshot.source_lines(spark, data_dir), lake, as_of)
     return publish.published_totals(lake.store)

@@ -1,52 +1,73 @@
 """Cleaning the bronze tables, and accounting for what that removes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning, quality
+from tillhouse.plans.replay import replay_bad_dates
 from tillhouse.plans.silver import run_silver, store_cleaned, store_quarantine
 from tillhouse.queries import snapshot
 from tillhouse.queries.snapshot import AS_OF
-from tillhouse.schemas import CUSTOMERS, PURCHASES, Dataset
+from tillhouse.runtime import for_each
+from tillhouse.schemas import CUSTOMERS, DATASETS, PURCHASES, Dataset
 from tillhouse.sources.layer import Layer
 
+SLASHED_DATES = ("dd/MM/yyyy", "yyyy/MM/dd")
+
 
-def silver_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_clients(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the valid customers, typed, with the first row of each key."""
-    return _silver_table(spark, data_dir, CUSTOMERS)
+    return _silver_table(spark, data_dir, CUSTOMERS, as_of)
 
 
-def silver_achats(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_achats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store the valid purchases, typed, without outliers, with the first row of each key."""
-    return _silver_table(spark, data_dir, PURCHASES)
+    return _silver_table(spark, data_dir, PURCHASES, as_of)
 
 
-def silver_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_layer(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Run the silver stage, and report how many rows each table lost."""
-    return run_silver(Layer(spark, data_dir), snapshot.new_lake(spark).silver, AS_OF)
+    return run_silver(Layer(spark, data_dir), snapshot.new_lake(spark).silver, as_of)
 
 
-def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Report how many rows the silver stage would remove, without storing anything."""
-    customers = quality.cleaning_report(snapshot.raw_customers(spark, data_dir), CUSTOMERS, AS_OF)
-    purchases = quality.cleaning_report(snapshot.raw_purchases(spark, data_dir), PURCHASES, AS_OF)
+    customers = quality.cleaning_report(snapshot.raw_customers(spark, data_dir), CUSTOMERS, as_of)
+    purchases = quality.cleaning_report(snapshot.raw_purchases(spark, data_dir), PURCHASES, as_of)
     return customers.unionByName(purchases)
 
 
-def clients_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def clients_quarantine(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store every customer row that cleaning removes, with the rule that removed it."""
     silver = snapshot.new_lake(spark).silver
-    return store_quarantine(Layer(spark, data_dir), silver, CUSTOMERS, AS_OF)
+    return store_quarantine(Layer(spark, data_dir), silver, CUSTOMERS, as_of)
 
 
-def achats_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def achats_quarantine(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Store every purchase row that cleaning removes, with the rule that removed it."""
     silver = snapshot.new_lake(spark).silver
-    return store_quarantine(Layer(spark, data_dir), silver, PURCHASES, AS_OF)
+    return store_quarantine(Layer(spark, data_dir), silver, PURCHASES, as_of)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Store silver and its quarantines, then bring back the rows whose dates are in one of two
+    further formats, and tell what became of each row with a bad date."""
+    bronze, silver = Layer(spark, data_dir), snapshot.new_lake(spark).silver
+    run_silver(bronze, silver, as_of)
+
+    def replay(name: str) -> DataFrame:
+        store_quarantine(bronze, silver, DATASETS[name], as_of)
+        return replay_bad_dates(bronze, silver, DATASETS[name], SLASHED_DATES, as_of)
+
+    return DataFrame.union(*for_each(spark, DATASETS, replay).values())
 
 
-def duplicate_purchase_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_purchase_keys(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
     """List the purchase keys that came more than once, and whether their rows disagree."""
-    screened = cleaning.screen(snapshot.raw_purchases(spark, data_dir), PURCHASES, AS_OF)
+    screened = cleaning.screen(snapshot.raw_purchases(spark, data_dir), PURCHASES, as_of)
     return quality.repeated_purchase_keys(cleaning.valid_rows(screened))
 
 
@@ -55,14 +76,16 @@ def double_entered_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.double_entries(snapshot.purchases(spark, data_dir))
 
 
-def delivery_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_quality(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Count each delivery's valid and rejected rows, and tell how late they came."""
-    customers = quality.delivery_quality(snapshot.raw_customers(spark, data_dir), CUSTOMERS, AS_OF)
-    purchases = quality.delivery_quality(snapshot.raw_purchases(spark, data_dir), PURCHASES, AS_OF)
+    customers = quality.delivery_quality(snapshot.raw_customers(spark, data_dir), CUSTOMERS, as_of)
+    purchases = quality.delivery_quality(snapshot.raw_purchases(spark, data_dir), PURCHASES, as_of)
     return customers.unionByName(purchases)
 
 
-def _silver_table(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+def _silver_table(
+    spark: SparkSession, data_dir: str, dataset: Dataset, as_of: datetime
+) -> DataFrame:
     silver = snapshot.new_lake(spark).silver
-    store_cleaned(Layer(spark, data_dir).read(dataset.bronze_table), dataset, silver, AS_OF)
+    store_cleaned(Layer(spark, data_dir).read(dataset.bronze_table), dataset, silver, as_of)
     return silver.read_columns(dataset.silver_table, dataset.silver_schema)

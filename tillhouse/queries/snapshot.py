@@ -84,7 +84,7 @@ def silver_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def serving_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _declared(spark, data_dir, "serving_docs", schemas.DOCUMENTS)
+    return _declared(spark, data_dir, "serving_docs", schemas.STORE_DUMP)
 
 
 def refresh_log(spark: SparkSession, data_dir: str) -> DataFrame:

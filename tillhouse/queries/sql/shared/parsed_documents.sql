@@ -1,5 +1,5 @@
 -- The stored documents that are complete JSON objects, with the fields of the fact table.
-SELECT collection,
+SELECT storage_id, collection,
        CASE WHEN json_type(doc, 'id_achat') LIKE '%BIGINT'
             THEN TRY_CAST(doc ->> 'id_achat' AS BIGINT) END AS id_achat,
        CASE WHEN json_type(doc, 'id_client') LIKE '%BIGINT'
@@ -18,7 +18,7 @@ SELECT collection,
        doc ->> 'annee_semaine' AS annee_semaine,
        doc ->> 'date_inscription' AS signup_text
 FROM (
-    SELECT collection, CASE WHEN json_valid(doc_json) THEN doc_json END AS doc
+    SELECT storage_id, collection, CASE WHEN json_valid(doc_json) THEN doc_json END AS doc
     FROM serving_docs
     -- DuckDB accepts a comma before the closing brace, but JSON does not.
     WHERE NOT regexp_matches(doc_json, ',\s*}\s*$')

@@ -4,6 +4,8 @@ They show what one rule keeps, or give one figure, without the cost and the side
 stage that they belong to.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,14 +59,14 @@ def filter_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.priced_purchases(raw).where(within)
 
 
-def filter_not_future(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_not_future(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The typed bronze purchases that are not dated after the snapshot."""
-    return normalize_types(spark, data_dir).where(rules.is_not_future(F.col("date_achat"), AS_OF))
+    return normalize_types(spark, data_dir).where(rules.is_not_future(F.col("date_achat"), as_of))
 
 
-def filter_max_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_max_age(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The typed bronze purchases that are at most 3,650 days older than the snapshot."""
-    return normalize_types(spark, data_dir).where(rules.is_recent(F.col("date_achat"), AS_OF))
+    return normalize_types(spark, data_dir).where(rules.is_recent(F.col("date_achat"), as_of))
 
 
 def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,9 +75,9 @@ def dedup_first(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.keep_first(keyed, PURCHASES.key)
 
 
-def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_count(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many valid bronze purchases repeat the key of an earlier one."""
-    report = quality.cleaning_report(snapshot.raw_purchases(spark, data_dir), PURCHASES, AS_OF)
+    report = quality.cleaning_report(snapshot.raw_purchases(spark, data_dir), PURCHASES, as_of)
     return report.select("dataset", "nb_duplicates")
 
 

@@ -3,22 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import missing_as_null
-from tillhouse.operators.csv_records import bronze_rows, file_headers, split_records
+from tillhouse.operators.csv_records import bronze_rows, bronze_table, file_headers, split_records
 from tillhouse.operators.documents import from_documents, to_documents
 from tillhouse.operators.freshness import latest_exports
 from tillhouse.plans.publish import load_published
 from tillhouse.plans.silver import read_silver
 from tillhouse.queries import snapshot
-from tillhouse.queries.snapshot import AS_OF
 from tillhouse.schemas import PURCHASES
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.synthetic import synthetic_customers, synthetic_purchases
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the delivered purchase files, bound by header, with missing values null."""
     lines = snapshot.source_lines(spark, data_dir)
-    records = bronze_rows(split_records(lines, file_headers(lines)), PURCHASES)
+    rows = bronze_rows(split_records(lines, file_headers(lines)))
+    records = bronze_table(rows, PURCHASES.bronze_table)
     return missing_as_null(records, PURCHASES).select(*PURCHASES.raw_schema.names)
 
 
@@ -55,14 +54,4 @@ def refresh_log_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the customers, and give what the refresh log then says about that export."""
     store = snapshot.new_lake(spark).store
     store.publish("dim_clients", snapshot.customers(spark, data_dir))
-    return latest_exports(store.log.read()).select("collection", "record_count", "nb_entries")
-
-
-def generate_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up stand-in for every customer on file, for use where real names may not go."""
-    return synthetic_customers(snapshot.customers(spark, data_dir), AS_OF.date())
-
-
-def generate_achats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A made-up purchase history for every customer on file."""
-    return synthetic_purchases(snapshot.customers(spark, data_dir), AS_OF.date())
+    return latest_exports(store.log.read()).drop("log_id")

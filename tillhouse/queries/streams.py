@@ -1,5 +1,7 @@
 """The streaming jobs, each replayed over whole tables in several batches with stops between."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators.cleaning import outlier_cutoff
@@ -21,16 +23,16 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_per_file(replay(job, files))
 
 
-def stream_silver_clients(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_clients(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Keep the silver customers valid and unique as bronze rows stream in."""
-    job = ingest.SilverTable.of_customers(spark, scratch_folder(spark, "stream"), AS_OF)
+    job = ingest.SilverTable.of_customers(spark, scratch_folder(spark, "stream"), as_of)
     return replay(job, _bronze_rows(spark, data_dir, CUSTOMERS))
 
 
-def stream_silver_achats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_achats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Clean purchases as they stream in, judging outliers against the stored history."""
     cutoff = outlier_cutoff(snapshot.purchases(spark, data_dir))
-    job = ingest.SilverTable.of_purchases(spark, scratch_folder(spark, "stream"), cutoff, AS_OF)
+    job = ingest.SilverTable.of_purchases(spark, scratch_folder(spark, "stream"), cutoff, as_of)
     return replay(job, _bronze_rows(spark, data_dir, PURCHASES))
 
 

@@ -2,6 +2,7 @@
 
 import atexit
 import json
+import re
 import shutil
 import tempfile
 import threading
@@ -11,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from datetime import UTC, datetime
-from functools import partial
+from functools import cache, partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,7 +24,6 @@ from tillhouse.filesystem import Location, OwnedFolder
 
 Result = TypeVar("Result")
 
-_local_default_lock = threading.Lock()
 _scope: ContextVar[list[OwnedFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -32,22 +32,34 @@ def now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def once(job: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that runs ``job`` when it is first called, however many threads then want it."""
+    lock, cached = threading.Lock(), cache(job)
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
     Only a single-machine session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    with _local_default_lock:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-        if folder:
-            return folder
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="tillhouse-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-        return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+    return folder or _single_machine_folder()
+
+
+@once
+def _single_machine_folder() -> str:
+    temporary = tempfile.mkdtemp(prefix="tillhouse-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    return f"file:{temporary}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -78,14 +90,14 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Write ``rows`` to shared scratch space and read them back.
 
     This cuts the lineage in a way that outlives any executor, fixes values that depend on
     partitioning, and lets Spark plan later joins from the table's true size.
     """
     path = f"{scratch_folder(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

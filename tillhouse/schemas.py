@@ -83,6 +83,14 @@ class Dataset:
     def silver_schema(self) -> T.StructType:
         return table(**self.types, src_ord=BIGINT)
 
+    @property
+    def quarantine_table(self) -> str:
+        return f"{self.name}_quarantine"
+
+    @property
+    def quarantine_schema(self) -> T.StructType:
+        return self.raw_schema.add("reason", STRING).add("kept_ord", BIGINT)
+
 
 CUSTOMERS = Dataset(
     name="clients",
@@ -115,9 +123,14 @@ PURCHASES = Dataset(
     silver_table="achats",
 )
 DATASETS = {dataset.name: dataset for dataset in (CUSTOMERS, PURCHASES)}
+# The tables whose files are sorted, so that a filter on the column skips nearly all of each file.
+STORED_IN_ORDER_OF = {PURCHASES.silver_table: PURCHASES.day}
 
 SOURCE_LINES = table(line_id=BIGINT, file_name=STRING, line_text=STRING)
-MALFORMED_RECORDS = table(src_ord=BIGINT, file_name=STRING, dataset=STRING, line_text=STRING)
+MALFORMED_TABLE = "malformed_records"
+BRONZE = {dataset.bronze_table: dataset.landed_schema for dataset in DATASETS.values()} | {
+    MALFORMED_TABLE: table(src_ord=BIGINT, file_name=STRING, dataset=STRING, line_text=STRING)
+}
 
 _MEASURES = {"ca_total": DOUBLE, "panier_moyen": DOUBLE, "nb_achats": BIGINT, "nb_clients": BIGINT}
 
@@ -161,6 +174,8 @@ REVENUE = {"fact_achats": "montant"} | {
 
 DEFAULT_PREFIX = "gold_"
 DOCUMENTS = table(collection=STRING, doc_json=STRING)
+STORE_DUMP = table(storage_id=BIGINT, collection=STRING, doc_json=STRING)
+FILED_DOCUMENTS = table(doc_json=STRING, file=STRING)
 REFRESH_LOG = table(
     log_id=BIGINT,
     collection=STRING,

@@ -1,35 +1,81 @@
 """A folder of delivered CSV files, read as numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.filesystem import Location
-from tillhouse.operators.csv_records import dataset_of
+from tillhouse.filesystem import Location, is_hidden
 from tillhouse.operators.ordering import running_sums
-from tillhouse.runtime import materialize
+from tillhouse.operators.quoted_lines import join_quoted_lines
+from tillhouse.runtime import materialize, scratch_folder
+from tillhouse.schemas import DATASETS
 
-_DELIVERED_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_CSV_FILES = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+_SUFFIX = "|".join(re.escape(dataset.file_suffix) for dataset in DATASETS.values())
+# A large export comes as a folder with a delivery's name. Each part file in it has a header.
+_PART = r"/part-[0-9][^/]*\.csv"
+_DELIVERED = f"(?:{_SUFFIX})(?:{_PART})?$"
+# Where committers keep the files that they have not finished.
+_UNFINISHED = re.compile(r"(?:^|/)(?:_temporary|__magic[^/]*|\.spark-staging-[^/]*)/")
+_COPY_PREFIX = "copy-of-"
 
 
 class MissingSourceError(FileNotFoundError):
-    """The source folder is not there, or lacks customer files or purchase files."""
+    """The source folder is not there, lacks a kind of file, or has some that cannot be read."""
 
 
-def read_lines(spark: SparkSession, folder: str, first_id: int = 1) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
     """``line_id``, ``file_name`` and ``line_text`` of all customer and purchase files in a folder.
 
-    Files are UTF-8, lie at any depth, and are named relative to ``folder``.
+    Files are UTF-8, lie at any depth, and are named relative to ``folder``. A part of an export
+    has the export's ending added to its name, as in ``achats.csv/part-0.csv#achats.csv``.
+
+    :param multiline: let quoted fields hold line breaks. A row is then a whole record.
     """
-    text = spark.read.options(**_DELIVERED_FILES).text(_existing(spark, folder))
-    return number_lines(_located(text, folder), first_id)
+    root = _existing(spark, folder)
+    reader = spark.read.options(**_CSV_FILES, **({"lineSep": "\n"} if multiline else {}))
+    hidden = hidden_deliveries(root)
+    misnamed = [name for name in hidden if is_hidden(name.rpartition("/")[2])]
+    in_hidden_folders = [(root / name).uri for name in hidden if name not in misnamed]
+    scans = [_located(reader.text([folder, *in_hidden_folders]), _relative_name(root))]
+    if misnamed:
+        copies = Location(spark, scratch_folder(spark, "hidden-files"))
+        files = [_visible_copy(root, name, copies) for name in misnamed]
+        name = F.regexp_replace(_relative_name(copies), f"{_COPY_PREFIX}([^/]*)$", "$1")
+        scans.append(_located(reader.text(files), name))
+    lines = number_lines(reduce(DataFrame.union, scans))
+    return join_quoted_lines(lines) if multiline else lines
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The same files as a stream, each arriving whole. Pass every batch to ``number_lines``."""
-    reader = spark.readStream.options(**_DELIVERED_FILES)
+    refuse_hidden_deliveries(spark, folder)
+    reader = spark.readStream.options(**_CSV_FILES)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _located(reader.text(_existing(spark, folder)), folder)
+    return _located(reader.text(folder), _relative_name(Location(spark, folder)))
+
+
+def hidden_deliveries(root: Location) -> list[str]:
+    """The delivered files that Spark passes over because of their own or a folder's name."""
+    return [
+        name
+        for name in root.descendants()
+        if re.search(_DELIVERED, name)
+        and any(map(is_hidden, name.split("/")))
+        and not _UNFINISHED.search(name)
+        and (root / name).is_file()
+    ]
+
+
+def refuse_hidden_deliveries(spark: SparkSession, folder: str) -> None:
+    """Fail rather than let a stream, which cannot be made to read them, lose such files."""
+    if hidden := hidden_deliveries(_existing(spark, folder)):
+        raise MissingSourceError(
+            f"A stream cannot read names that start with _ or a point: rename {', '.join(hidden)}"
+        )
 
 
 def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
@@ -52,19 +98,31 @@ def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     )
 
 
-def _existing(spark: SparkSession, folder: str) -> str:
-    if not Location(spark, folder).exists():
+def _existing(spark: SparkSession, folder: str) -> Location:
+    root = Location(spark, folder)
+    if not root.exists():
         raise MissingSourceError(f"There is no source folder {folder}")
-    return folder
+    return root
+
+
+def _visible_copy(root: Location, name: str, copies: Location) -> str:
+    """Spark does not read a hidden file even if asked for it by name, so it is given a copy."""
+    folder, slash, file = name.rpartition("/")
+    copy = copies / f"{folder}{slash}{_COPY_PREFIX}{file}"
+    (root / name).copy_to(copy)
+    return copy.uri
 
 
-def _located(text: DataFrame, folder: str) -> DataFrame:
-    """Scanned ``text`` with the relative name of each line's file and the start of its block."""
-    root = Location(text.sparkSession, folder).absolute_path().rstrip("/")
+def _relative_name(root: Location) -> Column:
     escaped_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
-    return text.where(dataset_of(F.col("_metadata.file_path")).isNotNull()).select(
-        F.substr(path, F.lit(len(root) + 2)).alias("file_name"),
+    return F.substr(path, F.lit(len(root.absolute_path().rstrip("/")) + 2))
+
+
+def _located(text: DataFrame, name: Column) -> DataFrame:
+    """Scanned ``text`` with the name of each line's file and the start of its block."""
+    return text.where(F.col("_metadata.file_path").rlike(_DELIVERED)).select(
+        F.regexp_replace(name, f"({_SUFFIX}){_PART}$", "$0#$1").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
     )

@@ -1,9 +1,13 @@
 """Reading and writing one table. A path that ends in ``.csv`` is CSV; any other is Parquet."""
 
+import json
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.filesystem import Location
+from tillhouse.operators.columns import column
+
 # RFC 4180: quotes are doubled, a backslash is ordinary, and spaces belong to the value.
 _CSV_DIALECT = {
     "header": True,
@@ -14,6 +18,10 @@ _CSV_DIALECT = {
 }
 # Quoted line breaks make a CSV file unsplittable, so its size bounds a reading task's share.
 CSV_RECORDS_PER_FILE = 1_000_000
+# A reader skips Parquet pages by their least and greatest value, so sorted files get small pages.
+SORTED_PAGE_ROWS = 1024
+
+_COLUMNS = "_columns"
 
 
 def is_csv(path: str) -> bool:
@@ -32,24 +40,47 @@ def marked_writer(rows: DataFrame, mode: str) -> DataFrameWriter:
     )
 
 
-def write_table(rows: DataFrame, path: str, mode: str) -> None:
-    """Write a folder of part files. In CSV, null and empty text are both an empty field."""
-    writer = marked_writer(rows, mode)
+def write_table(
+    rows: DataFrame, path: str, mode: str = "errorifexists", sorted_by: str | None = None
+) -> None:
+    """Write a folder of part files. In CSV, null and empty text are both an empty field.
+
+    Parquet files are each ``sorted_by`` a column if one is named, which takes no shuffle.
+    """
     if is_csv(path):
-        writer.options(**_CSV_DIALECT, maxRecordsPerFile=CSV_RECORDS_PER_FILE).csv(
-            path, emptyValue="", lineSep="\n"
-        )
+        writer = marked_writer(rows, mode).option("maxRecordsPerFile", CSV_RECORDS_PER_FILE)
+        writer.options(**_CSV_DIALECT).csv(path, emptyValue="", lineSep="\n")
+    elif sorted_by in rows.columns:
+        writer = marked_writer(rows.sortWithinPartitions(sorted_by), mode)
+        writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS).parquet(path)
     else:
-        writer.parquet(path)
+        marked_writer(rows, mode).parquet(path)
+
+
+def record_columns(folder: Location, schema: StructType) -> None:
+    """Say what columns a Parquet table has whose files may differ in them.
+
+    Readers then need not merge the schemas of all files. A table only ever gains columns.
+    """
+    record = folder / f"{_COLUMNS}/{len(schema):06}.json"
+    record.write_bytes(schema.toNullable().json().encode())
+
+
+def recorded_columns(folder: Location) -> StructType | None:
+    latest = max((folder / _COLUMNS).names(), default=None)
+    if latest is None:
+        return None
+    return StructType.fromJson(json.loads((folder / f"{_COLUMNS}/{latest}").read_bytes()))
 
 
 def read_table(spark: SparkSession, path: str, declared: StructType | None = None) -> DataFrame:
     """All columns of a table. CSV columns bind by header name, and are text unless ``declared``."""
     if not is_csv(path):
-        return spark.read.parquet(path)
+        recorded = recorded_columns(Location(spark, path))
+        return (spark.read.schema(recorded) if recorded else spark.read).parquet(path)
     text = spark.read.options(**_CSV_DIALECT).csv(path, multiLine=True, enforceSchema=False)
     known = (field for field in declared or () if field.name in text.columns)
-    return text.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in known})
+    return text.withColumns({f.name: column(f.name).cast(f.dataType) for f in known})
 
 
 def read_columns(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

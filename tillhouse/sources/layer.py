@@ -1,17 +1,23 @@
 """A layer of the lake: a folder with one table per name."""
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.filesystem import Location
+from tillhouse.filesystem import SUCCESS_MARKER, Location
+from tillhouse.runtime import materialize, small_table
+from tillhouse.schemas import STORED_IN_ORDER_OF
 from tillhouse.sources import formats
+from tillhouse.sources.swap import HISTORY, SwappedFolder
 
 FORMATS = ("parquet", "csv")
-_APPLIED = ".applied"
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 class MissingTableError(FileNotFoundError):
@@ -22,7 +28,8 @@ class MissingTableError(FileNotFoundError):
 class Layer:
     """Tables are written as ``<root>/<name>.<format>`` on any Hadoop-compatible file system.
 
-    A table that exists only in the other format is read from there, by the ending of its name.
+    A name has one table, which is read in the format that it was last written in. A write that
+    fails leaves the table as it was.
     """
 
     spark: SparkSession
@@ -35,13 +42,11 @@ class Layer:
 
     def path(self, name: str) -> str:
         """Where the table is written."""
-        if not name.isidentifier():
-            raise ValueError(f"{name!r} cannot name a table")
-        return f"{self.root}/{name}.{self.format}"
+        return self._folder(name).place.uri
 
     def has(self, name: str) -> bool:
         """Whether the table was written to the end."""
-        stored = self._find(name)
+        stored = self._folder(name).find()
         return stored is not None and stored.is_complete()
 
     def read(self, name: str, declared: StructType | None = None) -> DataFrame:
@@ -53,64 +58,89 @@ class Layer:
         return formats.read_columns(self.spark, self._existing_path(name), schema)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store ``rows`` in place of the last copy, and return the stored table."""
-        formats.write_table(rows, self.path(name), mode="overwrite")
-        for staged in self._unapplied(name):
-            Location(self.spark, f"{staged.uri}{_APPLIED}").touch()
+        """Store ``rows``, which may come from the table itself, in its place, and return them."""
+        self._folder(name).replace(partial(_write_files, name, rows))
         return self.read_columns(name, rows.schema.toNullable())
 
+    def write_together(
+        self, rows: DataFrame, by: str, schemas: Mapping[str, StructType]
+    ) -> dict[str, DataFrame]:
+        """Replace several Parquet tables in one pass. The column ``by`` names each row's table."""
+        parquet = replace(self, format="parquet")
+        staged = Location(self.spark, self.root).new_folder(f"{HISTORY}/{uuid.uuid4().hex}")
+
+        def hand_over(name: str, path: str) -> None:
+            part = staged / f"{by}={name}"
+            if not part.exists():
+                formats.write_table(small_table(self.spark, [], schemas[name]), part.uri)
+            formats.record_columns(part, schemas[name])
+            (part / SUCCESS_MARKER).touch()
+            part.move_to(Location(self.spark, path, beside=part))
+
+        try:
+            rows.write.partitionBy(by).parquet(staged.uri, mode="append")
+            for name in schemas:
+                parquet._folder(name).replace(partial(hand_over, name))
+        finally:
+            staged.remove()
+        return {name: self.read_columns(name, schema) for name, schema in schemas.items()}
+
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a stored table, as new files beside the old ones."""
-        formats.write_table(rows, self._existing_path(name), mode="append")
+        """Add ``rows`` as new files beside the old ones. A column that one side lacks is null.
+
+        Only a CSV table that gains a column has to be written anew.
+        """
+        self._folder(name).finish()
+        path, stored = self._existing_path(name), self.read(name, rows.schema)
+        added = stored.limit(0).unionByName(rows, allowMissingColumns=True)
+        if added.columns != stored.columns:
+            if formats.is_csv(path):
+                self.write(name, stored.unionByName(rows, allowMissingColumns=True))
+                return
+            formats.record_columns(Location(self.spark, path), added.schema)
+        _write_files(name, added, path, mode="append")
 
     def update(
-        self,
-        name: str,
-        declared: StructType,
-        change: Callable[[DataFrame], DataFrame],
-        notes: Sequence[str] = (),
+        self, name: str, declared: StructType, change: Change, notes: Sequence[str] = ()
     ) -> DataFrame:
-        """Replace a table by ``change`` of itself, in a way that survives a stop at any point.
-
-        The new rows are staged beside the table before it is overwritten. If a run stops during
-        that overwrite, the next ``update`` finds the staged rows and finishes it first.
+        """Replace a table by ``change`` of itself.
 
         :param notes: columns that ``change`` adds for the caller, and that the table does not get.
         :return: the new rows with their notes.
         """
-        for staged in self._unapplied(name):
-            self.write(name, self.spark.read.parquet(staged.uri).drop(*notes))
-
-        changed = change(self.read(name, declared))
-        staged = self._staging(name).new_folder(uuid.uuid4().hex)
-        formats.marked_writer(changed, "append").parquet(staged.uri)
-        changed = formats.read_columns(self.spark, staged.uri, changed.schema)
+        changed = change(self.read_for_change(name, declared))
+        if not notes:
+            return self.write(name, changed)
+        changed = materialize(changed, name)
         self.write(name, changed.drop(*notes))
-        staged.remove_on_exit()
         return changed
 
-    def _find(self, name: str) -> Location | None:
-        """The stored table. The empty folder that a failed write leaves behind is not one."""
-        paths = (replace(self, format=format).path(name) for format in (self.format, *FORMATS))
-        places = (Location(self.spark, path) for path in paths)
-        return next((place for place in places if any(place.names())), None)
+    def patch(self, name: str, declared: StructType, affected: Change, change: Change) -> None:
+        """Replace just the files that hold ``affected`` rows, by ``change`` of all their rows."""
+        stored, file = self.read_for_change(name, declared), F.col("_metadata.file_name")
+        hit = affected(stored.withColumn("_file", file)).select("_file").distinct()
+        outdated = [file_name for (file_name,) in hit.collect()]
+        rows = change(stored.where(file.isin(outdated)))
+        as_stored = replace(self, format=self._existing_path(name).rpartition(".")[2])
+        as_stored._folder(name).patch(partial(_write_files, name, rows), outdated)
+
+    def read_for_change(self, name: str, declared: StructType) -> DataFrame:
+        """``read`` for the table's one writer, who first finishes a change that was stopped."""
+        self._folder(name).finish()
+        return self.read(name, declared)
+
+    def _folder(self, name: str) -> SwappedFolder:
+        if not name.isidentifier():
+            raise ValueError(f"{name!r} cannot name a table")
+        others = [f"{name}.{format}" for format in FORMATS if format != self.format]
+        return SwappedFolder(Location(self.spark, self.root), f"{name}.{self.format}", name, others)
 
     def _existing_path(self, name: str) -> str:
-        stored = self._find(name)
+        stored = self._folder(name).find()
         if stored is None:
             raise MissingTableError(f"There is no table {name} in {self.root}")
         return stored.uri
 
-    def _staging(self, name: str) -> Location:
-        return Location(self.spark, f"{self.root}/staged/{name}")
-
-    def _unapplied(self, name: str) -> list[Location]:
-        """Rows that an update staged, if no write of the table has come to an end since."""
-        staging = self._staging(name)
-        entries = set(staging.names())
-        runs = (
-            staging / entry
-            for entry in entries
-            if not entry.endswith(_APPLIED) and entry + _APPLIED not in entries
-        )
-        return [run for run in runs if run.is_complete()]
+
+def _write_files(name: str, rows: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    formats.write_table(rows, path, mode, STORED_IN_ORDER_OF.get(name))

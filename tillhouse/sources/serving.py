@@ -1,15 +1,12 @@
 """The serving store: collections of JSON documents, and a log of when each was refreshed."""
 
-import logging
 import re
 import time
-import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,108 +14,94 @@ from tillhouse.filesystem import Location
 from tillhouse.functions.json_text import on_one_line
 from tillhouse.operators.documents import from_documents, to_documents
 from tillhouse.runtime import now, small_table
-from tillhouse.schemas import DEFAULT_PREFIX, DOCUMENTS, GOLD, REFRESH_LOG
-
-logger = logging.getLogger(__name__)
+from tillhouse.schemas import DEFAULT_PREFIX, DOCUMENTS, FILED_DOCUMENTS, GOLD
+from tillhouse.sources.connector import Connector
+from tillhouse.sources.refresh_log import (
+    LOG_COLLECTION,
+    ConnectorLog,
+    Export,
+    FolderLog,
+    RefreshLog,
+)
+from tillhouse.sources.swap import SwappedFolder
+
+# Some 75 MB of facts. A change to one document rewrites the file that it is in.
+DOCUMENTS_PER_FILE = 250_000
 
 _COLLECTION_NAME = re.compile(r"[\w.-]+")
 
 
-@dataclass(frozen=True)
-class Export:
-    """One finished replacement of a collection."""
-
-    collection: str
-    write_start: datetime
-    write_end: datetime
-    duration_seconds: float
-    record_count: int
-
-
-@dataclass(frozen=True)
-class RefreshLog:
-    """An append-only table of exports.
-
-    Every append gets a folder of its own, so that concurrent exports never share a commit.
-    """
-
-    spark: SparkSession
-    path: str
-
-    def read(self) -> DataFrame:
-        if not Location(self.spark, self.path).exists():
-            return small_table(self.spark, [], REFRESH_LOG)
-        return self.spark.read.schema(REFRESH_LOG).parquet(self.path, recursiveFileLookup=True)
-
-    def append(self, entries: DataFrame) -> None:
-        entries.select(*REFRESH_LOG.names).write.parquet(f"{self.path}/{uuid.uuid4().hex}")
-
-    def record(self, export: Export) -> None:
-        """Log an export. Its documents are already served, so a failure here only warns."""
-        entry = vars(export) | {"log_id": time.time_ns(), "logged_at": now()}
-        try:
-            self.append(small_table(self.spark, [entry], REFRESH_LOG))
-        except Exception as error:
-            logger.warning("Could not log the export of %s: %s", export.collection, error)
-
-
-@dataclass(frozen=True)
 class ServingStore(ABC):
-    """Tables are addressed by their gold name; ``prefix`` keeps the tenants of one store apart.
-
-    The refresh log lies under ``root``, wherever the collections themselves are.
-    """
+    """Tables are addressed by their gold name; ``prefix`` keeps the tenants of one store apart."""
 
     spark: SparkSession
-    root: str
-    prefix: str = DEFAULT_PREFIX
-
-    @abstractmethod
-    def publish(self, table: str, rows: DataFrame) -> Export:
-        """Replace a collection by one flat document per row, and log the export."""
-
-    @abstractmethod
-    def documents(self, *tables: str) -> DataFrame:
-        """``collection`` and ``doc_json`` of all that is stored for these tables, if anything."""
+    prefix: str
 
     @property
+    @abstractmethod
     def log(self) -> RefreshLog:
-        return RefreshLog(self.spark, f"{self.root}/refresh_log")
+        """The exports of all tenants."""
 
     def collection(self, table: str) -> str:
         """The full name of a table's collection."""
         name = self.prefix + table
-        if not _COLLECTION_NAME.fullmatch(name):
+        if not _COLLECTION_NAME.fullmatch(name) or name == LOG_COLLECTION:
             raise ValueError(f"{name!r} cannot name a collection")
         return name
 
+    def publish(self, table: str, rows: DataFrame) -> Export:
+        """Replace a collection by one flat document per row, and log the export."""
+
+        def replace() -> int:
+            written = Observation()
+            self._replace(table, rows.observe(written, F.count("*").alias("count")))
+            return written.get["count"]
+
+        return self._logged(table, replace)
+
+    def documents(self, *tables: str) -> DataFrame:
+        """``collection`` and ``doc_json`` of all that is stored for these tables, if anything."""
+        found = small_table(self.spark, [], DOCUMENTS).limit(0)
+        for table in tables:
+            name = F.lit(self.collection(table))
+            found = found.union(self._stored(table).select(name, "doc_json"))
+        return found
+
     def read(self, table: str) -> DataFrame:
         """One of the nine published tables as typed rows."""
         return published_table(self.documents(table), table, self.prefix)
 
+    @abstractmethod
+    def _replace(self, table: str, rows: DataFrame) -> None: ...
+
+    @abstractmethod
+    def _stored(self, table: str) -> DataFrame: ...
+
     def _logged(self, table: str, export: Callable[[], int]) -> Export:
-        """Time and log an ``export``, which returns the number of documents that it wrote."""
+        """Time and log an ``export``, which returns the number of documents that it leaves."""
         started, stopwatch = now(), time.perf_counter()
         count = export()
         seconds = time.perf_counter() - stopwatch
-        done = Export(self.collection(table), started, now(), seconds, count)
+        done = Export(time.time_ns(), self.collection(table), started, now(), seconds, count)
         self.log.record(done)
         return done
 
 
+@dataclass(frozen=True)
 class FolderStore(ServingStore):
-    """Each collection is a folder of JSON Lines files, which databases bulk-load as they are."""
+    """Each collection is a folder of JSON Lines files, which databases bulk-load as they are.
 
-    def publish(self, table: str, rows: DataFrame) -> Export:
-        return self.publish_documents(table, to_documents(rows))
+    The old documents stay until the new ones are all written, so a failed export changes nothing.
+    """
 
-    def publish_documents(self, table: str, documents: DataFrame) -> Export:
-        """Replace a collection by the ``doc_json`` of ``documents``, and log the export.
+    spark: SparkSession
+    root: str
+    prefix: str = DEFAULT_PREFIX
+    documents_per_file: int = DOCUMENTS_PER_FILE
 
-        The old documents stay until the new ones are all written, so a failed export leaves the
-        collection as it was.
-        """
-        return self._logged(table, lambda: self._replace(table, documents))
+    @property
+    def log(self) -> FolderLog:
+        return FolderLog(self.spark, self._folder(LOG_COLLECTION))
 
     def restore(self, dump: DataFrame) -> None:
         """Fill a new store with the ``collection`` and ``doc_json`` of a dump, broken ones too.
@@ -126,74 +109,69 @@ class FolderStore(ServingStore):
         Rebalancing gives each small collection one file and still splits the large ones.
         """
         lines = dump.select("collection", on_one_line(F.col("doc_json")).alias("doc_json"))
-        lines.hint("rebalance", "collection").write.partitionBy("collection").text(
-            self._collections
-        )
+        writer = lines.hint("rebalance", "collection").write.partitionBy("collection")
+        writer.option("maxRecordsPerFile", self.documents_per_file).text(self._collections.uri)
 
-    def documents(self, *tables: str) -> DataFrame:
-        folders = [uri for uri in map(self._folder, tables) if Location(self.spark, uri).exists()]
-        if not folders:
-            return small_table(self.spark, [], DOCUMENTS)
-        reader = self.spark.read.schema(DOCUMENTS).option("basePath", self._collections)
-        return reader.text(folders).select(*DOCUMENTS.names)
+    def read_for_change(self, table: str) -> DataFrame:
+        """Each ``doc_json`` of a collection with its ``file``, for the collection's one writer."""
+        self._folder(self.collection(table)).finish()
+        return self._stored(table)
+
+    def patch(
+        self, table: str, outdated: Sequence[str], documents: DataFrame, total: int
+    ) -> Export:
+        """Put ``documents`` in place of the ``outdated`` files, and log that ``total`` are left."""
+
+        def swap_files() -> int:
+            if outdated or not documents.isEmpty():
+                folder = self._folder(self.collection(table))
+                folder.patch(partial(self._write, documents), outdated)
+            return total
+
+        return self._logged(table, swap_files)
 
     @property
-    def _collections(self) -> str:
-        return f"{self.root}/collections"
-
-    def _folder(self, table: str) -> str:
-        return f"{self._collections}/collection={self.collection(table)}"
-
-    def _replace(self, table: str, documents: DataFrame) -> int:
-        """A dynamic overwrite swaps the folder as the job commits, but only if it wrote a row."""
-        written = Observation()
-        lines = documents.select("doc_json").observe(written, F.count("*").alias("count"))
-        (
-            lines.withColumn("collection", F.lit(self.collection(table)))
-            .write.partitionBy("collection")
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .text(self._collections)
-        )
-        if written.get["count"] == 0:
-            nothing = small_table(self.spark, [], lines.schema)
-            nothing.write.mode("overwrite").text(self._folder(table))
-        return written.get["count"]
-
-
-@dataclass(frozen=True, kw_only=True)
-class ConnectorStore(ServingStore):
-    """Collections behind any Spark data source, such as a document database's connector.
+    def _collections(self) -> Location:
+        return Location(self.spark, f"{self.root}/collections")
 
-    ``{collection}`` in the value of an option stands for the collection's full name. What readers
-    see while a collection is being replaced is up to the data source.
-    """
+    def _folder(self, collection: str) -> SwappedFolder:
+        return SwappedFolder(self._collections, f"collection={collection}", f"of-{collection}")
 
-    format: str
-    options: Mapping[str, str]
+    def _replace(self, table: str, rows: DataFrame) -> None:
+        self._folder(self.collection(table)).replace(partial(self._write, to_documents(rows)))
 
-    def publish(self, table: str, rows: DataFrame) -> Export:
-        def overwrite() -> int:
-            rows.write.format(self.format).options(**self._options(table)).save(mode="overwrite")
-            return rows.count()
+    def _write(self, documents: DataFrame, path: str) -> None:
+        writer = documents.select("doc_json").write
+        writer.option("maxRecordsPerFile", self.documents_per_file).text(path)
 
-        return self._logged(table, overwrite)
+    def _stored(self, table: str) -> DataFrame:
+        folder = self._folder(self.collection(table)).find()
+        if folder is None:
+            return small_table(self.spark, [], FILED_DOCUMENTS)
+        lines = self.spark.read.text(folder.uri)
+        return lines.select("value", "_metadata.file_name").toDF(*FILED_DOCUMENTS.names)
 
-    def documents(self, *tables: str) -> DataFrame:
-        found = small_table(self.spark, [], DOCUMENTS)
-        for table in tables:
-            try:
-                rows = self.spark.read.format(self.format).options(**self._options(table)).load()
-            except AnalysisException as error:
-                logger.warning("Found no collection %s: %s", self.collection(table), error)
-                continue
-            documents = to_documents(rows.to(GOLD[table]))
-            found = found.union(documents.select(F.lit(self.collection(table)), "doc_json"))
-        return found
 
-    def _options(self, table: str) -> dict[str, str]:
-        name = self.collection(table)
-        return {key: value.replace("{collection}", name) for key, value in self.options.items()}
+@dataclass(frozen=True)
+class ConnectorStore(ServingStore):
+    """What readers see while a collection is being replaced is up to the data source."""
+
+    connector: Connector
+    prefix: str = DEFAULT_PREFIX
+
+    @property
+    def spark(self) -> SparkSession:
+        return self.connector.spark
+
+    @property
+    def log(self) -> ConnectorLog:
+        return ConnectorLog(self.connector)
+
+    def _replace(self, table: str, rows: DataFrame) -> None:
+        self.connector.write(self.collection(table), rows, "overwrite")
+
+    def _stored(self, table: str) -> DataFrame:
+        return to_documents(self.connector.read(self.collection(table), GOLD.get(table)))
 
 
 def documents_of(dump: DataFrame, tables: Iterable[str], prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import running_sums
 from tillhouse.schemas import CUSTOMERS, PURCHASES
-from tillhouse.sources.layer import Layer
+from tillhouse.sources.formats import write_table
 
 # The sample shop's markets, spelt as its reports expect them.
 COUNTRIES = (
@@ -61,10 +61,11 @@ def write_sample_delivery(
     mean_purchases: float = DEFAULT_PURCHASES,
     seed: int = DEFAULT_SEED,
 ) -> None:
-    """Write ``clients.csv`` and ``achats.csv`` into ``folder``, ready for the bronze stage."""
-    keys, delivery = customer_keys(spark, customers), Layer(spark, folder, "csv")
-    delivery.write(CUSTOMERS.name, synthetic_customers(keys, today, seed))
-    delivery.write(PURCHASES.name, synthetic_purchases(keys, today, mean_purchases, seed))
+    """Write ``clients.csv`` and ``achats.csv`` into a ``folder`` that has neither yet."""
+    keys = customer_keys(spark, customers)
+    purchases = synthetic_purchases(keys, today, mean_purchases, seed)
+    write_table(synthetic_customers(keys, today, seed), f"{folder}/{CUSTOMERS.file_suffix}")
+    write_table(purchases, f"{folder}/{PURCHASES.file_suffix}")
 
 
 def synthetic_customers(keys: DataFrame, today: date, seed: int = DEFAULT_SEED) -> DataFrame:

@@ -1,58 +1,79 @@
 """The fact table, from a stream of purchases and a stream of customers."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among
 from tillhouse.operators.star import fact_table
-from tillhouse.schemas import BOOLEAN, CUSTOMERS, GOLD, PURCHASES
+from tillhouse.runtime import in_parallel, materialize
+from tillhouse.schemas import GOLD, LINEAGE_COLUMNS, PURCHASES, table
 from tillhouse.streaming.job import StreamingJob
-from tillhouse.streaming.tables import BatchTable
+from tillhouse.streaming.tables import BUCKETS, BatchTable, BucketedTable
+
+_KEY = "id_client"
 
 
 class FactTable(StreamingJob):
-    """Stores each purchase at once, and fills in its customer whenever that arrives.
+    """Shows each purchase at once, and fills in its customer whenever that arrives.
 
     Spark's stream-stream outer join cannot do this: it needs a watermark, and holds a purchase
-    back until then. Instead each batch is joined with what is stored. A purchase whose customer
-    is not known yet is stored without one, and a second time in the batch that brings the
-    customer. Readers skip the first copy from then on, so no stored file is ever rewritten.
+    back until then. Here a purchase whose customer is not known yet joins a waiting set, and leaves
+    it for the stored facts in the batch that brings the customer. Customers and waiting purchases
+    lie in ``buckets`` by customer key, and a batch reads only the buckets of its own keys.
 
-    Both inputs are silver, so each purchase and each customer arrives once.
+    Both inputs are silver, so each purchase and each customer arrives once. Their extra columns
+    pass through.
     """
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         super().__init__(spark, folder)
-        self._customers = BatchTable(spark, f"{folder}/dim_clients", GOLD["dim_clients"])
-        flagged = StructType([*GOLD["fact_achats"], StructField("matched", BOOLEAN)])
-        self._facts = BatchTable(spark, f"{folder}/fact_achats", flagged, partition_by=["matched"])
+        bucketed = partial(BucketedTable, spark, key=_KEY, buckets=buckets)
+        self._customers = bucketed(f"{folder}/dim_clients", GOLD["dim_clients"])
+        self._waiting = bucketed(f"{folder}/waiting", table(**PURCHASES.types))
+        self._facts = BatchTable(spark, f"{folder}/fact_achats", GOLD["fact_achats"], widens=True)
 
     def changes(self, purchases: DataFrame, customers: DataFrame) -> DataFrame:
-        return purchases.select(*PURCHASES.fields).unionByName(
-            customers.select(*CUSTOMERS.fields), allowMissingColumns=True
+        def as_one_column(rows: DataFrame, name: str) -> DataFrame:
+            return rows.drop(*LINEAGE_COLUMNS).select(F.struct("*").alias(name))
+
+        return as_one_column(purchases, "purchase").unionByName(
+            as_one_column(customers, "customer"), allowMissingColumns=True
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_purchase = F.col("id_achat").isNotNull()
-        self._customers.write(batch.where(~is_purchase), batch_id)
-        arrived = _flagged_facts(batch.where(is_purchase), self._customers.read())
-        waiting = self._facts.read(before=batch_id).where(~F.col("matched"))
-        completed = _flagged_facts(waiting, self._customers.read_latest()).where("matched")
-        self._facts.write(arrived.union(completed), batch_id)
+        purchases, customers = (
+            batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in batch.columns
+        )
+        finding = (partial(self._customers.buckets_of, rows) for rows in (purchases, customers))
+        of_buyers, of_newcomers = in_parallel(self.spark, finding)
+        pending = _union(self._waiting.read(of_newcomers, before=batch_id), purchases)
+        on_file = among(self._customers.read(of_buyers, before=batch_id), purchases, _KEY)
+        known = materialize(_union(on_file, customers).withColumn("_known", F.lit(True)), "known")
+        facts = materialize(fact_table(pending, known), "facts")
+
+        unmatched = facts.where(F.col("_known").isNull()).to(pending.schema.toNullable())
+        writes = [
+            partial(self._customers.write, customers, batch_id),
+            partial(self._waiting.write, unmatched, batch_id, replacing=of_newcomers),
+        ]
+        in_parallel(self.spark, writes)
+        # The facts come last, since readers see a batch from the moment that they are stored.
+        self._facts.write(facts.where("_known").drop("_known"), batch_id)
+
+    def waiting(self) -> DataFrame:
+        """The purchases whose customer has not arrived."""
+        return self._waiting.read(before=len(self._facts.batch_ids()))
 
     def read(self) -> DataFrame:
-        batch_ids = self._facts.batch_ids()
-        facts = self._facts.read_batches(batch_ids)
-        known = self._customers.read_batches(batch_ids).select("id_client")
-        waiting = facts.where(~F.col("matched"))
-        still_waiting = lookup(waiting, known, "id_client", spread_by="id_achat", how="left_anti")
-        return facts.where("matched").union(still_waiting).select(*GOLD["fact_achats"].names)
-
-
-def _flagged_facts(purchases: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact rows with ``matched`` telling whether their customer was found."""
-    found = customers.withColumn("matched", F.lit(True))
-    return fact_table(purchases.select(*PURCHASES.fields), found).fillna({"matched": False})
+        stored_batches = len(self._facts.batch_ids())
+        nobody = self._customers.read(before=0)
+        unmatched = fact_table(self._waiting.read(before=stored_batches), nobody)
+        return _union(self._facts.read(before=stored_batches), unmatched)
+
+
+def _union(one: DataFrame, other: DataFrame) -> DataFrame:
+    return one.unionByName(other, allowMissingColumns=True)

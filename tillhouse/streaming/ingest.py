@@ -8,17 +8,18 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.operators import cleaning
-from tillhouse.operators.csv_records import file_headers, split_records
-from tillhouse.plans.bronze import MALFORMED_TABLE, bronze_tables, landed_records
+from tillhouse.operators.csv_records import bronze_rows, bronze_table, file_headers, split_records
+from tillhouse.plans.bronze import landed_records
 from tillhouse.runtime import for_each
-from tillhouse.schemas import CUSTOMERS, DATASETS, MALFORMED_RECORDS, PURCHASES, Dataset
-from tillhouse.sources.csv_folder import number_lines
+from tillhouse.schemas import BRONZE, CUSTOMERS, PURCHASES, Dataset
+from tillhouse.sources.csv_folder import number_lines, refuse_hidden_deliveries, stream_lines
 from tillhouse.sources.layer import Layer
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.streaming.tables import BatchTable, KeyedTable
 
 # Lines that arrive without a number are numbered from their batch's id times this.
 LINES_PER_BATCH = 10**12
+SECONDS_BETWEEN_LISTINGS = 300
 
 
 class BronzeIngest(StreamingJob):
@@ -33,27 +34,42 @@ class BronzeIngest(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schemas = {dataset.bronze_table: dataset.landed_schema for dataset in DATASETS.values()}
         self._tables = {
             name: BatchTable(spark, Layer(spark, folder).path(name), schema)
-            for name, schema in (schemas | {MALFORMED_TABLE: MALFORMED_RECORDS}).items()
+            for name, schema in BRONZE.items()
         }
 
+    def watch(self, source: str, every: str | None = None) -> None:
+        """Land a folder's files as ``start`` does, and fail if one comes that Spark would hide."""
+        query = self.start(stream_lines(self.spark, source), every=every)
+        try:
+            while not query.awaitTermination(SECONDS_BETWEEN_LISTINGS):
+                refuse_hidden_deliveries(self.spark, source)
+        finally:
+            query.stop()
+
     def changes(self, lines: DataFrame) -> DataFrame:
         return lines
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if "line_id" not in batch.columns:
             batch = number_lines(batch, first_id=batch_id * LINES_PER_BATCH + 1)
-        tables = bronze_tables(split_records(batch, file_headers(batch)))
-        for_each(self.spark, tables, lambda name: self._tables[name].write(tables[name], batch_id))
+        rows = bronze_rows(split_records(batch, file_headers(batch)))
+
+        def append(name: str) -> None:
+            self._tables[name].write(bronze_table(rows, name), batch_id)
+
+        for_each(self.spark, BRONZE, append)
 
     def read(self) -> DataFrame:
         return landed_records({name: table.read() for name, table in self._tables.items()})
 
 
 class SilverTable(StreamingJob):
-    """Keeps the first valid row of each key in source order, even if it is the last to arrive."""
+    """Keeps the first valid row of each key in source order, even if it is the last to arrive.
+
+    Extra columns of the stream pass through.
+    """
 
     def __init__(
         self,
@@ -66,7 +82,7 @@ class SilverTable(StreamingJob):
         self._key = dataset.key
         self._screen = screen
         path = f"{folder}/{dataset.silver_table}"
-        self._table = KeyedTable(spark, path, dataset.silver_schema, [dataset.key])
+        self._table = KeyedTable(spark, path, dataset.silver_schema, [dataset.key], widens=True)
 
     @classmethod
     def of_customers(cls, spark: SparkSession, folder: str, as_of: datetime | None = None) -> Self:

@@ -4,12 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.measures import revenue_and_count, total
+from tillhouse.functions.measures import added_revenue_and_count, revenue_and_count, total
 from tillhouse.functions.periods import month_start
 from tillhouse.operators.freshness import latest_exports
 from tillhouse.operators.indicators import latest_growth, mean_indicators
+from tillhouse.operators.joins import among
 from tillhouse.operators.quantiles import OrderStatistics
-from tillhouse.operators.rollups import buyer_totals, country_rollup, measures
+from tillhouse.operators.rollups import known_countries, measures
+from tillhouse.runtime import materialize
 from tillhouse.schemas import BIGINT, DATE, DOUBLE, GOLD, STRING, TIMESTAMP, table
 from tillhouse.streaming.job import StreamingJob
 from tillhouse.streaming.tables import BatchTable, KeyedTable
@@ -73,23 +75,37 @@ class DailyRollup(StreamingJob):
 class CountryRevenue(StreamingJob):
     """Publishes ``ca_par_pays`` after each batch.
 
-    The stream is reduced to running totals per buyer before it meets the stored ``customers``.
-    A hot buyer then cannot skew the join, and one who moves takes their revenue along.
+    A batch is reduced to one row per buyer, so a hot buyer cannot skew the join, and only those
+    buyers are picked out of the fixed ``customers``. What they bring is added to the stored totals.
+    The stream's state tells which of them buy for the first time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
-        self._customers = customers
-        totals = table(id_client=BIGINT, ca_total=DOUBLE, nb_achats=BIGINT)
-        self._buyers = KeyedTable(spark, f"{folder}/buyers", totals, ["id_client"])
+        self._customers = known_countries(customers)
         self._countries = BatchTable(spark, f"{folder}/ca_par_pays", GOLD["ca_par_pays"])
 
     def changes(self, purchases: DataFrame) -> DataFrame:
-        return buyer_totals(purchases)
+        newcomers = _tallies(purchases, ["id_client"]).where("is_new").select("id_client", "is_new")
+        return purchases.select("id_client", "montant", F.lit(False).alias("is_new")).unionByName(
+            newcomers, allowMissingColumns=True
+        )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._buyers.upsert(batch, batch_id)
-        self._countries.write(country_rollup(self._buyers.read(), self._customers), batch_id)
+        buyers = batch.groupBy("id_client").agg(
+            F.sum("montant").alias("ca_total"),
+            F.count_if(~F.col("is_new")).alias("nb_achats"),
+            F.count_if("is_new").alias("nb_clients"),
+        )
+        buyers = materialize(buyers, "buyers")
+        added = among(self._customers, buyers, "id_client").join(buyers, "id_client")
+        totals = (
+            self._countries.read_latest(before=batch_id)
+            .unionByName(added, allowMissingColumns=True)
+            .groupBy("pays")
+            .agg(*added_revenue_and_count(), F.sum("nb_clients").alias("nb_clients"))
+        )
+        self._countries.write(totals.select("pays", *measures()), batch_id)
 
     def read(self) -> DataFrame:
         return self._countries.read_latest()

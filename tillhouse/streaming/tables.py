@@ -5,7 +5,8 @@ batch therefore overwrites a folder named by its id, and readers skip folders th
 commit. A batch writes only its own rows, however large the table has grown.
 """
 
-from collections.abc import Sequence
+import json
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +14,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.filesystem import Location
+from tillhouse.operators.columns import column
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.runtime import small_table
-from tillhouse.schemas import BATCH, BIGINT
-from tillhouse.sources.formats import marked_writer
+from tillhouse.schemas import BATCH, BIGINT, INT, LINEAGE_COLUMNS
+from tillhouse.sources.formats import marked_writer, record_columns, recorded_columns
+
+BUCKETS = 16
+COMPACT_EVERY = 50
+
+_BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -25,12 +32,15 @@ class BatchTable:
 
     Where a method takes ``before``, it sees the table as it was when that batch began. A batch
     must read it that way, or it would see its own rows when it is run again.
+
+    A table that ``widens`` keeps the columns of a batch that ``schema`` does not name.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: Sequence[str] = ()
+    widens: bool = False
 
     def __post_init__(self) -> None:
         """Refuse a table written in one piece: Spark would overlook its files beside a batch."""
@@ -38,25 +48,38 @@ class BatchTable:
         if first_entry and not first_entry.startswith(f"{BATCH}="):
             raise FileExistsError(f"{self.path} holds a table that was not written by a stream")
 
+    def columns(self) -> StructType:
+        """The declared columns, and any that batches have brought."""
+        recorded = self.widens and recorded_columns(Location(self.spark, self.path))
+        return StructType(list(recorded or self.schema))
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        writer = marked_writer(rows.select(*self.schema.names), "overwrite")
-        writer.partitionBy(*self.partition_by).parquet(self._folder(batch_id))
+        columns = self.columns()
+        extra = [f for f in rows.schema if f.name not in (*columns.names, *LINEAGE_COLUMNS)]
+        if self.widens and extra:
+            columns = StructType([*columns, *extra])
+            record_columns(Location(self.spark, self.path), columns)
+        present = (column(name) for name in columns.names if name in rows.columns)
+        writer = marked_writer(rows.select(*present), "overwrite")
+        writer.partitionBy(*self.partition_by).parquet(self.folder(batch_id))
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that were written to the end, oldest first. Only the newest can be open."""
         folders = Location(self.spark, self.path).names()
         ids = sorted(int(name.removeprefix(f"{BATCH}=")) for name in folders)
-        if ids and not Location(self.spark, self._folder(ids[-1])).is_complete():
+        if ids and not Location(self.spark, self.folder(ids[-1])).is_complete():
             ids.pop()
         return [batch_id for batch_id in ids if before is None or batch_id < before]
 
     def read_batches(self, batch_ids: Sequence[int]) -> DataFrame:
         """The rows of these batches, with their ``batch_id``."""
-        schema = StructType(list(self.schema)).add(BATCH, BIGINT)
-        if not batch_ids:
+        return self.read_folders([self.folder(batch_id) for batch_id in batch_ids])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        schema = self.columns().add(BATCH, BIGINT)
+        if not folders:
             return small_table(self.spark, [], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, batch_ids))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches."""
@@ -66,7 +89,7 @@ class BatchTable:
         """The rows of the newest batch, for tables of which each batch writes a whole version."""
         return self.read_batches(self.batch_ids(before)[-1:]).drop(BATCH)
 
-    def _folder(self, batch_id: int) -> str:
+    def folder(self, batch_id: int) -> str:
         return f"{self.path}/{BATCH}={batch_id}"
 
 
@@ -84,10 +107,11 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        compact_every: int = 50,
+        compact_every: int = COMPACT_EVERY,
+        widens: bool = False,
     ):
-        self._changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
+        self._changes = BatchTable(spark, f"{path}/changes", schema, widens=widens)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema, widens=widens)
         self._key = list(key)
         self._compact_every = compact_every
 
@@ -103,7 +127,67 @@ class KeyedTable:
         snapshot = self._snapshots.batch_ids(before)[-1:]
         merged_up_to = max(snapshot, default=-1)
         newer = [batch for batch in self._changes.batch_ids(before) if batch > merged_up_to]
-        versions = self._snapshots.read_batches(snapshot).union(self._changes.read_batches(newer))
+        versions = self._changes.read_batches(newer).unionByName(
+            self._snapshots.read_batches(snapshot), allowMissingColumns=True
+        )
         if len(snapshot) + len(newer) > 1:
-            versions = top_per_group(versions, self._key, [F.desc(BATCH)], 1)
-        return versions.select(*self._changes.schema.names)
+            versions = top_per_group(versions, self._key, [F.desc(BATCH)], 1, "_position")
+        return versions.drop(BATCH, "_position")
+
+
+class BucketedTable:
+    """A table in buckets by the hash of a key, so that a batch reads and replaces only some.
+
+    Each batch notes down which batches hold the rows of every bucket. A bucket that is spread over
+    ``compact_every`` of them is written anew. The number of buckets must never change.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: str,
+        buckets: int = BUCKETS,
+        compact_every: int = COMPACT_EVERY,
+    ):
+        with_bucket = StructType(list(schema)).add(_BUCKET, INT)
+        self._batches = BatchTable(spark, path, with_bucket, [_BUCKET], widens=True)
+        self._bucket = F.pmod(F.hash(key), F.lit(buckets))
+        self._index_name = f"_{buckets}-buckets.json"
+        self._compact_every = compact_every
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
+
+    def read(self, buckets: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of these buckets, by default of all."""
+        folders = [
+            f"{self._batches.folder(batch_id)}/{_BUCKET}={bucket}"
+            for bucket, batch_ids in self._holders(before).items()
+            for batch_id in batch_ids
+            if buckets is None or bucket in buckets
+        ]
+        return self._batches.read_folders(folders).drop(BATCH, _BUCKET)
+
+    def write(self, rows: DataFrame, batch_id: int, replacing: Collection[int] = ()) -> None:
+        """Add ``rows``, after emptying the buckets that they are ``replacing``."""
+        holders = {b: ids for b, ids in self._holders(batch_id).items() if b not in replacing}
+        crowded = [b for b, batch_ids in holders.items() if len(batch_ids) >= self._compact_every]
+        rows = self.read(crowded, batch_id).unionByName(rows, allowMissingColumns=True)
+        bucketed = rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET)
+        self._batches.write(bucketed, batch_id)
+
+        folder = self._location(batch_id)
+        for bucket in (int(name.removeprefix(f"{_BUCKET}=")) for name in folder.names()):
+            holders[bucket] = [*([] if bucket in crowded else holders.get(bucket, [])), batch_id]
+        (folder / self._index_name).write_bytes(json.dumps(list(holders.items())).encode())
+
+    def _holders(self, before: int | None) -> dict[int, list[int]]:
+        batch_ids = self._batches.batch_ids(before)
+        if not batch_ids:
+            return {}
+        return dict(json.loads((self._location(batch_ids[-1]) / self._index_name).read_bytes()))
+
+    def _location(self, batch_id: int) -> Location:
+        return Location(self._batches.spark, self._batches.folder(batch_id))
