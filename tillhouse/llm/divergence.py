@@ -43,7 +43,7 @@ _CLASS_OF_CATEGORY = {"L": "letter", "M": "letter", "N": "digit", "Z": "space",
 
 @dataclass(frozen=True)
 class Reference:
-    """The shares of ``CHARACTER_CLASSES`` in a language, and of its ``words`` and then all others."""
+    """A language's shares of ``CHARACTER_CLASSES``, and of its ``words`` and then all others."""
 
     lang: str | None
     class_shares: np.ndarray
@@ -189,7 +189,8 @@ class _Profile:
         windows = window_hashes(words.hashes, REPEAT_WINDOW)[starts]
         windows = extend(windows, words.owners[starts].astype(np.uint64))
         ordered = np.sort(windows)
-        starts = starts[np.asarray(pc.is_in(windows, pa.array(ordered[~ragged.run_starts(ordered)])))]
+        repeated = pa.array(ordered[~ragged.run_starts(ordered)])
+        starts = starts[np.asarray(pc.is_in(windows, repeated))]
         covered = np.zeros(len(words), bool)
         for step in range(REPEAT_WINDOW):
             covered[starts + step] = True

@@ -5,9 +5,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import unused_name
 
-# A broadcast table of this many ids takes some 64 MB.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def text_of(name: str = "text") -> Column:
     """A text as operators read it: null is empty, and bytes that are not UTF-8 are U+FFFD."""
@@ -30,12 +27,3 @@ def one_row_per_id(docs: DataFrame) -> DataFrame:
     order = Window.partitionBy("doc_id").orderBy(F.desc("text"), F.to_json(F.struct("*")))
     firsts = identified.withColumn(place, F.row_number().over(order)).where(F.col(place) == 1)
     return firsts.drop(place).union(docs.where(F.col("doc_id").isNull()))
-
-
-def filter_by_ids(rows: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose ``doc_id`` is among the stored ``ids``, or with ``left_anti`` is not.
-
-    The ids are counted. Up to ``MAX_BROADCAST_IDS`` are broadcast; more are joined by a shuffle.
-    """
-    ids = ids.select("doc_id")
-    return rows.join(F.broadcast(ids) if ids.count() <= MAX_BROADCAST_IDS else ids, "doc_id", how)

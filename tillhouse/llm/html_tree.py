@@ -124,6 +124,7 @@ class Page:
         if tag in _BLOCK_TAGS:
             if not self._muted:
                 self._end_block()
+            if not self._muted or self._stack[-1].tag == "p":
                 self._end("p")
             while self._stack[-1].tag in _ENDED_BY.get(tag, ()):
                 self._pop()

@@ -23,10 +23,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import shingles
-from tillhouse.llm.documents import filter_by_ids, id_and_text, one_row_per_id
-from tillhouse.operators.columns import column
+from tillhouse.llm.documents import id_and_text, one_row_per_id
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among, lookup
 from tillhouse.runtime import materialize
 
 # The documents that share a shingle are compared in blocks of about this many.
@@ -64,8 +63,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     docs = one_row_per_id(docs)
     groups = _groups(_Corpus.of(id_and_text(docs), similarity))
     others = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    kept = filter_by_ids(docs, materialize(others, "duplicates"), "left_anti")
-    return kept.select(*map(column, docs.columns))
+    return among(docs, materialize(others, "duplicates"), "doc_id", "left_anti")
 
 
 def similar_pairs(
@@ -99,14 +97,13 @@ class _Corpus:
         sizes = members.where(~is_copy).select("doc_id", F.col("n_shingles").alias("size"))
         identified = texts.where(F.col("doc_id").isNotNull())
         shared = shingles.shared_shingles(
-            filter_by_ids(identified, members.where(is_copy), "left_anti"),
+            among(identified, members.where(is_copy), "doc_id", "left_anti"),
             length,
             total=sizes.agg(F.sum("size")).first()[0] or 0,
         )
         linkable = materialize(_rarest_shingles(shared, sizes, similarity.percent), "prefixes")
-        segments = shingles.set_segments(
-            filter_by_ids(texts, linkable), length, similarity.fragments
-        )
+        linkable_texts = among(texts, linkable, "doc_id")
+        segments = shingles.set_segments(linkable_texts, length, similarity.fragments)
         prefixes = _prefix_entries(linkable, similarity.percent)
         return cls(similarity, members, prefixes, materialize(segments, "segments"))
 
@@ -114,7 +111,7 @@ class _Corpus:
         """Those pairs of ``one`` and ``other``, whose sets have ``sizes`` together, that link."""
         pairs = materialize(candidates.distinct(), "pairs")
         involved = pairs.select(F.explode(F.array("one", "other")).alias("doc_id"))
-        segments = filter_by_ids(self.segments, involved)
+        segments = among(self.segments, involved, "doc_id")
 
         def segment_of(doc_id: str) -> Column:
             return F.struct(F.col(doc_id).alias("doc_id"), "fragment").alias("segment")

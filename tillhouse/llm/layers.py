@@ -16,6 +16,7 @@ from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
 
+import numpy as np
 import zstandard
 
 Span = tuple[int, int]
@@ -122,7 +123,7 @@ def _plain_character(found: re.Match) -> str:
 
 
 def _base64_runs(text: str) -> Iterator[Layer]:
-    """Each run is tried at all four alignments, since a path or a name may be stuck to its front."""
+    """Each run is tried at all four alignments, since a path or a name may lead it."""
     for run in _BASE64.finditer(text):
         if not _NOT_A_WORD.search(run[0]):
             continue
@@ -173,7 +174,9 @@ def _as_utf8(text: str) -> Iterator[Layer]:
     if text.isascii():
         return
     try:
-        decoded = text.encode("latin-1").decode()
+        data = text.encode("latin-1")
+        decoded = data.decode()
     except UnicodeError:
         return
-    yield Layer("utf-8", decoded, lambda a, b: (len(decoded[:a].encode()), len(decoded[:b].encode())))
+    starts = np.append(np.flatnonzero(np.frombuffer(data, np.uint8) & 0xC0 != 0x80), len(data))
+    yield Layer("utf-8", decoded, lambda start, end: (int(starts[start]), int(starts[end])))

@@ -8,13 +8,15 @@ confirms one of them and tells how its wording was changed. Nothing is shuffled.
 
 import re
 from collections.abc import Iterator, Sequence
-from difflib import SequenceMatcher
+from difflib import Match, SequenceMatcher
 from functools import lru_cache, partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -27,7 +29,8 @@ CUES = (
     r"(?i)licen[cs]|copyright|permission|redistribut|unencumbered|reserved|commons"
     r"|\b(?:apache|bsd|bsl|cc0?\b|epl|gfdl|[al]?gpl|mpl)"
 )
-WINNERS = 6
+# Templates are tried down the ranking until this many are confirmed, and the closest is taken.
+WINNERS = 4
 # The share of a template's words that a match must have, and of its own that must be from there.
 MIN_AGREEMENT = 0.8
 
@@ -44,8 +47,9 @@ _SPELLINGS = {
     "licenced": "licensed",
 }
 _CHARACTERS_PER_WORD = 12
-# Short matches count, and tables are small enough to set up for every block.
-_COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 4, "hash_log": 12}
+# Matches too short to be words are passed over, and tables are small enough for every block.
+_COMPRESSION = {"strategy": zstandard.STRATEGY_LAZY2, "min_match": 6, "hash_log": 12}
+_CODE_BYTES = 8
 
 
 class Notice(NamedTuple):
@@ -119,7 +123,7 @@ class Scanner:
         A saving is weighed by its share of what the template saves on itself, so that a line that
         is all there beats a page of which a few phrases are.
         """
-        block = _spelt(words)
+        block = _coded(words)
         alone = len(self._plain.compress(block))
         savings = [(alone - len(r.compressor.compress(block)), r) for r in self._references]
         useful = [(saved, reference) for saved, reference in savings if saved > 0]
@@ -139,8 +143,9 @@ class Scanner:
         words = [word.text for word in block]
         if not _CUES.search(" ".join(words)):
             return []
-        winners = self.rank(words)[:WINNERS]
-        confirmed = [found for saved, r in winners if (found := r.confirm(block, saved))]
+        ranking, spelt = self.rank(words), _spelt(words)
+        trials = (r.confirm(block, saved) for saved, r in ranking if r.has_decisive_words(spelt))
+        confirmed = list(islice(filter(None, trials), WINNERS))
         if not confirmed:
             return []
         _, best = max(confirmed, key=lambda found: found[0])
@@ -154,22 +159,22 @@ class _Reference:
         self.license = template.license
         self.words = _wording(template.text)
         self.decisive = [_spelt(_wording(text)) for text in template.decisive or [template.text]]
-        spelt = _spelt(self.words)
-        self.compressor = _compressor(spelt)
-        self.own_saving = max(len(plain.compress(spelt)) - len(self.compressor.compress(spelt)), 1)
+        block = _coded(self.words)
+        self.compressor = _compressor(_coded(self.words, filler=b"\1"))
+        self.own_saving = max(len(plain.compress(block)) - len(self.compressor.compress(block)), 1)
+
+    def has_decisive_words(self, spelt: str) -> bool:
+        return all(phrase in spelt for phrase in self.decisive)
 
     def confirm(self, block: Sequence[_Word], saved: int) -> tuple[int, Notice] | None:
         """If the block has this template: its agreeing less its differing words, and the notice."""
         words = [word.text for word in block]
-        spelt = _spelt(words)
-        if not all(phrase in spelt for phrase in self.decisive):
-            return None
         runs = self._agreeing_runs(words)
         agreeing = sum(run.size for run in runs)
         first, end = runs[0].b, runs[-1].b + runs[-1].size
         if agreeing < MIN_AGREEMENT * max(len(self.words), end - first):
             return None
-        if not all(phrase in _spelt(words[first:end]) for phrase in self.decisive):
+        if not self.has_decisive_words(_spelt(words[first:end])):
             return None
 
         missing, added, in_template, in_block = [], [], 0, first
@@ -183,12 +188,16 @@ class _Reference:
         notice = Notice(self.license, *span, saved, 2 * agreeing / total, *changes)
         return agreeing - (total - 2 * agreeing), notice
 
-    def _agreeing_runs(self, words: Sequence[str]) -> list:
-        """The runs of equal words, without those at the ends that only agree by chance."""
+    def _agreeing_runs(self, words: Sequence[str]) -> list[Match]:
+        """The runs of equal words, without short ones at the ends that lie far off by chance."""
+
+        def is_stray(run: Match, neighbour: Match) -> bool:
+            return abs(run.b - neighbour.b) - abs(run.a - neighbour.a) > 3 * run.size
+
         runs = SequenceMatcher(None, self.words, words, autojunk=False).get_matching_blocks()[:-1]
-        while len(runs) > 1 and runs[1].b - runs[0].b > 3 * runs[0].size + runs[1].a - runs[0].a:
+        while len(runs) > 1 and is_stray(runs[0], runs[1]):
             del runs[0]
-        while len(runs) > 1 and runs[-1].b - runs[-2].b > 3 * runs[-1].size + runs[-1].a - runs[-2].a:
+        while len(runs) > 1 and is_stray(runs[-1], runs[-2]):
             del runs[-1]
         return runs
 
@@ -206,8 +215,17 @@ def _wording(text: str) -> list[str]:
     return [word.text for word in _words(text, 0, len(text))]
 
 
-def _spelt(words: Sequence[str]) -> bytes:
-    return f" {' '.join(words)} ".encode()
+def _spelt(words: Sequence[str]) -> str:
+    return f" {' '.join(words)} "
+
+
+def _coded(words: Sequence[str], filler: bytes = b"\0") -> bytes:
+    """Words as codes of one length that do not compress by themselves.
+
+    Spelt out, a one-line notice saves so little that entropy coding can hide it. The filler is
+    there because Zstandard starts no match in the last eight bytes.
+    """
+    return b"".join(xxhash.xxh3_64_digest(word.encode()) for word in words) + filler * _CODE_BYTES
 
 
 def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import id_and_text
-from tillhouse.llm.workers import shuffle_partitions
+from tillhouse.operators.joins import shuffle_partitions
 
 SAMPLED_IDS_PER_SLICE = 50
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import ragged
 from tillhouse.llm.words import Words, span_hashes, window_hashes
-from tillhouse.llm.workers import Columns, map_batches, map_partitions, shuffle_partitions
+from tillhouse.llm.workers import Columns, map_batches, map_partitions
+from tillhouse.operators.joins import shuffle_partitions
 
 # One task counts about this many shingles, in some 100 MB.
 SHINGLES_PER_TASK = 1 << 21

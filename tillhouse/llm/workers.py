@@ -99,10 +99,6 @@ def distribute(spark: SparkSession, name: str, content: bytes) -> str:
     return uri.rpartition("/")[2]
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _shared_file(spark: SparkSession, name: str, content: bytes) -> str:
     """Store a file under a unique name, for as long as new executors may have to fetch it."""
     unique = uuid.uuid4().hex
