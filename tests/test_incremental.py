@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests import small_shop
 from tests.support import assert_same_rows, frame, rows_of, rows_scanned, stored_files, write_files
 from tillhouse.functions.periods import DAY
-from tillhouse.operators import deliveries
+from tillhouse.operators.deliveries import refreshed_rollup
 from tillhouse.operators.rollups import period_rollup
 from tillhouse.plans.end_to_end import run_all
 from tillhouse.plans.gold import read_gold, run_gold
@@ -68,6 +68,9 @@ def test_a_stopped_upsert_run_again_gives_the_same_dimension(spark, awkward_dir,
         upsert_customers(
             deliveries, LayerThatStopsHalfway(spark, lake.gold.root), "dim_clients", AS_OF
         )
+    on_file = rows_of(snapshot.customers(spark, awkward_dir))
+    assert rows_of(read_gold(lake.gold, "dim_clients")) == on_file
+    upsert_customers(deliveries, lake.gold, "dim_clients", AS_OF)
     again = upsert_customers(deliveries, lake.gold, "dim_clients", AS_OF)
 
     assert set(rows_of(again, "action")) == {("unchanged",)}
@@ -140,5 +143,5 @@ def test_a_one_day_delivery_reads_under_a_month_of_purchases(spark, lake):
     columns = PURCHASES.silver_schema.names[:4]
     stored = lake.silver.write("achats", history.toDF(*columns))
     new = frame(spark, stored.schema, [(-1, 1, date(2023, 5, 5), 1.0)])
-    refreshed = deliveries.refreshed_rollup(frame(spark, GOLD["agg_jour"], []), stored, new, DAY)
+    refreshed = refreshed_rollup(frame(spark, GOLD["agg_jour"], []), stored, new, DAY)
     assert 0 < rows_scanned(refreshed) < 400_000 * 30 / 1000
