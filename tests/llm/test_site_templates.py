@@ -79,6 +79,7 @@ def test_odd_rows(spark):
         ("<nav>a</nav><header>b</header>c<aside>d</aside><form>e</form><footer>f", "c"),
         ("<div id=cookieNotice>a</div><div class='has-sidebar'>b</div><p role=banner>c", "b"),
         ("<p>a <span class=ad>b<span>c</span>d</span> e<button>f</button>", "a e"),
+        ("<pre>x = 1 <span class=comment># why</span></pre>", "x = 1 # why"),
         ("<p hidden>a<p>b<div style='display: none'>c", "b"),
         ("<ul><li class=promo>a<li>b</ul><table><tr><td>c<td>d</table>", "b\nc\nd"),
         ("x<article><header><h1>a</h1>by me</header>b<article>c</article></article>y", "a\nb"),

@@ -133,7 +133,8 @@ class Page:
         elif role is Role.PLAIN and tag != "a" and not self._open[tag]:
             return
         elif role is Role.FURNITURE:
-            role = Role.HIDDEN
+            # In a listing, a class such as "comment" only colours the code.
+            role = Role.PLAIN if self._open["pre"] else Role.HIDDEN
         parent = self._stack[-1]
         in_article = parent.in_article or parent.role is Role.ARTICLE
         self._stack.append(Element(tag, role, len(self.blocks), in_article))
