@@ -11,7 +11,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import ragged
@@ -36,7 +36,9 @@ _REPEATED_WORD = np.uint64(1)
 def target_ids(labels: DataFrame, max_documents: int = MAX_TARGET_DOCUMENTS) -> DataFrame:
     """The ``doc_id`` of at most ``max_documents`` rows with ``quality`` 1, picked by hash."""
     good = labels.where((F.col("quality") == 1) & F.col("doc_id").isNotNull())
-    picked = good.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    # Thinning them out first spares the task that picks from getting every partition's choice.
+    draw, share = _uniform("target"), (2 * max_documents + 100) / max(good.count(), 1)
+    picked = good.select("doc_id").where(draw < share).orderBy(draw).limit(max_documents)
     return F.broadcast(picked.distinct())
 
 
@@ -88,8 +90,7 @@ def resample(weighed: DataFrame, size: int | None = None, seed: int = 0) -> Data
     it is the same in every attempt. Rows that tie with the last one drawn, as repeated rows do,
     are kept with it. Rows without a weight are never drawn. The cut is exact, and takes no sort.
     """
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
-    key = F.col("log_weight") - F.log(-F.log(uniform))
+    key = F.col("log_weight") - F.log(-F.log(_uniform(seed)))
     keyed = materialize(weighed.withColumn("sample_key", key), "weighed")
     if size is None:
         size = keyed.where(F.col("log_ratio") >= MIN_LOG_RATIO).count()
@@ -100,6 +101,11 @@ def resample(weighed: DataFrame, size: int | None = None, seed: int = 0) -> Data
     return keyed.withColumn("kept", F.coalesce(F.col("sample_key") >= least, F.lit(False)))
 
 
+def _uniform(seed: int | str) -> Column:
+    """A number strictly between 0 and 1 that depends only on the seed and the ``doc_id``."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
+
+
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram, and the number of its text.
 
