@@ -63,6 +63,7 @@ def test_the_query_matches_its_sql(spark, sample_dir):
 @pytest.mark.parametrize("similarity", [Similarity(4, 85), Similarity(2, 60, fragments=7)], ids=str)
 def test_groups_equal_those_of_all_pairs(spark, as_if_large, monkeypatch, similarity):
     monkeypatch.setattr(jaccard_join, "BLOCK_DOCUMENTS", 8)
+    monkeypatch.setattr("tillhouse.llm.shingles.SHINGLES_PER_FRAGMENT", 70)
     monkeypatch.setattr("tillhouse.operators.joins.MAX_BROADCAST_KEYS", -1)
     texts = tangled_texts()
     found = duplicate_groups(documents(spark, texts), similarity)

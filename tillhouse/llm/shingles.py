@@ -1,7 +1,9 @@
 """Sets of word shingles, and one order of all shingles of a corpus from rare to common."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +17,8 @@ from tillhouse.llm.words import Words, span_hashes, window_hashes
 from tillhouse.llm.workers import Columns, map_batches, map_partitions
 from tillhouse.operators.joins import shuffle_partitions
 
-# One task counts about this many shingles, in some 100 MB.
-SHINGLES_PER_TASK = 1 << 21
+# A task counts about this many shingles at a time, in some 100 MB.
+SHINGLES_PER_FRAGMENT = 1 << 21
 # A shingle that this many documents of one batch have is common, and is not counted any further.
 COMMON_IN_BATCH = 16
 
@@ -42,7 +44,7 @@ def shingle_sets(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
     hashes[is_whole_text] = span_hashes(
         words.hashes, words.offsets[:-1][short], words.offsets[1:][short]
     )
-    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+    for start, end in pairwise(offsets.tolist()):
         hashes[start:end].sort()
     distinct = ragged.run_starts(hashes, ragged.owners_of(offsets))
     return hashes[distinct], ragged.offsets_of(ragged.count_within(distinct, offsets))
@@ -80,18 +82,19 @@ def shared_shingles(texts: DataFrame, length: int, total: int) -> DataFrame:
     may get one rank, which makes them look shared but never hides one that is. Most shingles occur
     once, so they travel only to the task that counts their fragment, packed at four bytes each.
 
-    :param total: the sum of the sets' sizes, which decides the number of tasks.
+    :param total: the sum of the sets' sizes, which decides the number of fragments.
     """
-    fragments = max(total // SHINGLES_PER_TASK + 1, shuffle_partitions(texts.sparkSession))
-    fragments = min(fragments, _MAX_FRAGMENTS)
+    tasks = shuffle_partitions(texts.sparkSession)
+    fragments = min(tasks * max(round(total / tasks / SHINGLES_PER_FRAGMENT), 1), _MAX_FRAGMENTS)
     blocks = map_batches(
         # Routes depend on what a batch holds, so a task that is run again must cut equal batches.
         texts.sortWithinPartitions("doc_id"),
         partial(_route_shingles, length=length, fragments=fragments),
         "fragment int, doc_ids binary, counts binary, keys binary, common_keys binary",
     )
+    dealt = blocks.repartitionById(tasks, F.col("fragment") % tasks)
     return map_partitions(
-        blocks.repartitionById(fragments, "fragment"), _rank_fragment, "doc_id bigint, rank bigint"
+        dealt.sortWithinPartitions("fragment"), _rank_fragments, "doc_id bigint, rank bigint"
     )
 
 
@@ -137,14 +140,20 @@ def _route_shingles(doc_ids: pa.Array, texts: pa.Array, length: int, fragments:
     )
 
 
-def _rank_fragment(batches: Iterator[list[pa.Array]]) -> Iterator[Columns]:
-    columns = [pa.concat_arrays(parts) for parts in zip(*batches)]
-    if not columns:
-        return
-    fragment = columns[0][0].as_py()
+def _rank_fragments(batches: Iterator[list[pa.Array]]) -> Iterator[Columns]:
+    runs = (
+        (fragments[start].as_py(), [column[start:end] for column in columns])
+        for fragments, *columns in batches
+        for start, end in pairwise(ragged.run_offsets(fragments.to_numpy()))
+    )
+    for fragment, parts in groupby(runs, itemgetter(0)):
+        yield _rank_fragment(fragment, map(pa.concat_arrays, zip(*map(itemgetter(1), parts))))
+
+
+def _rank_fragment(fragment: int, blocks: Iterable[pa.Array]) -> Columns:
     doc_ids, counts, keys, common_keys = (
         ragged.unpack(packed, dtype)[0]
-        for packed, dtype in zip(columns[1:], (np.int64, np.int32, np.uint32, np.uint32))
+        for packed, dtype in zip(blocks, (np.int64, np.int32, np.uint32, np.uint32))
     )
     # Sorting each key together with the place of its document is much faster than an argsort.
     entries = keys.astype(np.uint64) << _HALF
@@ -160,4 +169,4 @@ def _rank_fragment(batches: Iterator[list[pa.Array]]) -> Iterator[Columns]:
     levels = np.repeat(np.log2(sizes) * _LEVELS_PER_DOUBLING, sizes).astype(np.int64)
     counted = levels << _LEVEL_SHIFT | fragment << 32
     ranks = np.where(is_common, _COMMON_LEVEL << _LEVEL_SHIFT, counted) | keys
-    yield doc_ids[entries[shared].astype(np.uint32)], ranks
+    return doc_ids[entries[shared].astype(np.uint32)], ranks
