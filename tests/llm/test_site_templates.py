@@ -56,6 +56,17 @@ def test_one_article_under_many_addresses_is_no_template(spark):
     assert extracted(spark, pages) == ["The only story"] * 9
 
 
+def test_recurrence_alone_removes_a_menu_that_comes_in_many_variants(spark):
+    texts = [prose(seed, 12) for seed in range(200)]
+    markup = "<nav><ul><li>Section {}<li>Home</ul></nav><aside>Offer {}</aside><p>{}"
+    rows = [(key, "//h/", markup.format(key % 40, key, text)) for key, text in enumerate(texts)]
+    pages = frame(spark, PAGES, rows)
+    found = extract_text(pages, learn_templates(pages), use_markup=False)
+    assert rows_of(found, "page_id", "text", "n_template_blocks") == [
+        (key, f"Offer {key}\n{text}", 2) for key, text in enumerate(texts)
+    ]
+
+
 def test_odd_rows(spark):
     long_page = "<p>word</p>" * 50_000
     rows = [(1, None, "<p>a"), (1, None, "<p>a"), (None, "x", None), (2, "//h/", "")]

@@ -156,7 +156,7 @@ class Page:
         if element.parts:
             element.end = len(self.blocks)
             content = "\n".join([element.tag, *element.parts])
-            element.digest = xxhash.xxh3_64_intdigest(content.encode())
+            element.digest = int.from_bytes(xxhash.xxh3_64_digest(content.encode()), signed=True)
             self._stack[-1].parts.append(str(element.digest))
             if is_block:
                 self.elements.append(element)

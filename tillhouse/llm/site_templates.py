@@ -10,6 +10,7 @@ Pages are parsed twice, so that counting moves only hashes.
 
 from collections.abc import Container
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, compress
 
 import pyarrow as pa
@@ -28,6 +29,7 @@ from tillhouse.runtime import materialize
 MENU_LINK_SHARE = 0.6
 
 _PROSE_TAGS = HEADINGS | {"p"}
+_SUBTREES = "array<struct<digest: bigint, min_share: double>>"
 
 
 @dataclass(frozen=True)
@@ -35,14 +37,20 @@ class Recurrence:
     """On how many of a host's pages a subtree must be to count as template.
 
     Authors quote each other and themselves, so prose, which is a paragraph, a heading or anything
-    in an article, needs the greater share. The shares also bound a host's template, to the
-    subtrees of an average page divided by the share.
+    in an article, needs the greatest share. Menus and footers come in many variants, so what the
+    markup calls furniture needs the least. The shares also bound a host's template, to the subtrees
+    of an average page divided by the share.
     """
 
     min_pages: int = 4
+    min_furniture_share: float = 0.01
     min_share: float = 0.2
     min_prose_share: float = 0.6
 
+    def share_for(self, element: Element) -> float:
+        is_prose = element.in_article or element.role is Role.ARTICLE or element.tag in _PROSE_TAGS
+        return self.min_prose_share if is_prose else self.min_share
+
 
 def host_of(url: Column) -> Column:
     """The host in lower case, without user or port. Null for a null or relative URL."""
@@ -59,54 +67,60 @@ def learn_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) ->
     hosted = pages.select(host_of(F.col("url")).alias("host"), text_of("html"))
     hashed = map_batches(
         hosted.where(F.col("host").isNotNull()),
-        _hash_subtrees,
-        "host string, subtrees array<struct<digest: bigint, is_prose: boolean>>",
+        partial(_hash_subtrees, recurrence=recurrence),
+        f"host string, content {_SUBTREES}, furniture {_SUBTREES}",
     )
-    contents = materialize(hashed.distinct(), "subtrees")
+    once_each = hashed.groupBy("host", "content").agg(F.min("furniture").alias("furniture"))
+    subtrees = F.concat("content", "furniture").alias("subtrees")
+    contents = materialize(once_each.select("host", subtrees), "subtrees")
     host_sizes = materialize(contents.groupBy("host").agg(F.count("*").alias("all_pages")), "hosts")
     recurring = (
         contents.select("host", F.inline("subtrees"))
         .groupBy("host", "digest")
-        .agg(F.count("*").alias("pages"), F.bool_or("is_prose").alias("is_prose"))
+        .agg(F.count("*").alias("pages"), F.max("min_share").alias("min_share"))
         .where(F.col("pages") >= recurrence.min_pages)
     )
-    share = F.when(F.col("is_prose"), recurrence.min_prose_share).otherwise(recurrence.min_share)
     templates = (
         lookup(materialize(recurring, "recurring"), host_sizes, "host", spread_by="digest")
-        .where(F.col("pages") >= share * F.col("all_pages"))
+        .where(F.col("pages") >= F.col("min_share") * F.col("all_pages"))
         .groupBy("host")
         .agg(F.sort_array(F.collect_list("digest")).alias("template"))
     )
     return materialize(templates, "templates")
 
 
-def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
+def extract_text(pages: DataFrame, templates: DataFrame, use_markup: bool = True) -> DataFrame:
     """Add the main ``text`` of each whole ``html``, and the ``n_template_blocks`` that went.
 
     Character references are decoded, white space in a block becomes one space, and blocks are
     joined by line feeds; ``<br>`` ends a block. A null page, or one without main text, gives an
     empty text. A page whose host has no template, or is null, is judged by its markup alone.
     Repeated rows stay, and other columns pass through, except those named like the added ones.
+
+    :param use_markup: whether to go on, after the template, to what the markup calls furniture.
     """
     row, host = F.struct("*").alias("page"), host_of(F.col("url")).alias("host")
     joined = lookup(pages.select(row, host), templates, "host", spread_by="page")
     template = unused_name("template", pages.columns, "_")
     joined = joined.select("page.*", F.coalesce("template", F.array()).alias(template))
-    inputs = [text_of("html"), F.col(template)]
-    extracted = with_computed(joined, _extract, inputs, "text string, n_template_blocks bigint")
-    return extracted.drop(template)
+    return with_computed(
+        joined,
+        partial(_extract, use_markup=use_markup),
+        [text_of("html"), F.col(template)],
+        "text string, n_template_blocks bigint",
+    ).drop(template)
 
 
-def main_text(markup: str, template: Container[int] = ()) -> tuple[str, int]:
+def main_text(
+    markup: str, template: Container[int] = (), use_markup: bool = True
+) -> tuple[str, int]:
     """The main text of one page, and how many blocks its host's template took."""
     page = Page(markup)
-    kept = _outside_furniture(page)
-    candidates = sum(kept)
-    for element in page.elements:
-        if _signed(element.digest) in template:
-            _drop(kept, element)
-    removed = candidates - sum(kept)
-    return "\n".join(compress(page.blocks, _within_article(page, kept))), removed
+    recurring = _covered(page, [element for element in page.elements if element.digest in template])
+    kept = bytearray(not marked for marked in recurring)
+    if use_markup:
+        kept = _within_article(page, bytearray(map(min, kept, _outside_furniture(page))))
+    return "\n".join(compress(page.blocks, kept)), sum(recurring)
 
 
 def _outside_furniture(page: Page) -> bytearray:
@@ -184,27 +198,28 @@ def _drop(kept: bytearray, element: Element) -> None:
     kept[element.first : element.end] = bytes(element.end - element.first)
 
 
-def _signed(digest: int) -> int:
-    return digest - (1 << 63)
-
-
-def _hash_subtrees(hosts: pa.Array, pages: pa.Array) -> Columns:
-    """Subtrees that hold any furniture are left out, so that adverts do not tell copies apart."""
-    subtrees = []
+def _hash_subtrees(hosts: pa.Array, pages: pa.Array, recurrence: Recurrence) -> Columns:
+    """Each page's distinct subtrees with the share that they need, the furniture apart so that an
+    advert does not tell two copies of a page apart. A piece of furniture counts as a whole."""
+    contents, furnishings = [], []
     for page in map(Page, ragged.objects(pages)):
         kept_before = [0, *accumulate(_outside_furniture(page))]
-        is_prose = {
-            _signed(e.digest): e.in_article or e.role is Role.ARTICLE or e.tag in _PROSE_TAGS
-            for e in page.elements
-            if _within(kept_before, e) == e.end - e.first
-        }
-        subtrees.append(sorted(is_prose.items()))
-    return hosts, subtrees
-
-
-def _extract(pages: pa.Array, templates: pa.ListArray) -> Columns:
+        content, furniture, furniture_from = {}, {}, len(page.blocks)
+        for element in reversed(page.elements):
+            kept = _within(kept_before, element)
+            if kept == element.end - element.first:
+                content[element.digest] = recurrence.share_for(element)
+            elif not kept and element.first < furniture_from:
+                furniture[element.digest] = recurrence.min_furniture_share
+                furniture_from = element.first
+        contents.append(sorted(content.items()))
+        furnishings.append([entry for entry in furniture.items() if entry[0] not in content])
+    return hosts, contents, furnishings
+
+
+def _extract(pages: pa.Array, templates: pa.ListArray, use_markup: bool) -> Columns:
     results = [
-        main_text(markup, set(template.tolist()))
+        main_text(markup, set(template.tolist()), use_markup)
         for markup, template in zip(ragged.objects(pages), ragged.objects(templates))
     ]
     return [text for text, _ in results], [removed for _, removed in results]
