@@ -16,6 +16,7 @@ from tillhouse.llm import (
     jaccard_join,
     lexicon,
     licenses,
+    multiset_hash,
     packing,
     secret_scan,
     site_templates,
@@ -51,6 +52,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", _n_chars(), "n_template_blocks")
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, which is the same for any order of its paragraphs."""
+    hashed = multiset_hash.with_fingerprints(_texts(spark, data_dir))
+    return hashed.select("doc_id", multiset_hash.to_hex(F.col("fingerprint")).alias("fingerprint"))
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     docs = _texts(spark, data_dir)
