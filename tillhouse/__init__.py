@@ -10,6 +10,7 @@ modelled as a star schema with revenue summaries (gold) and published as JSON do
 * ``plans``: the batch jobs that move data from one layer to the next.
 * ``streaming``: the same tables, kept current with Structured Streaming.
 * ``queries``: every job and report as a function of a folder of input tables.
+* ``llm``: optional operators that prepare text for training; nothing else imports them.
 """
 
 __version__ = "0.1.0"
