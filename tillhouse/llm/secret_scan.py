@@ -86,20 +86,27 @@ def scan(text: str) -> tuple[list[Finding], bool]:
     """The findings in a text and all its layers, and whether the last layer was reached."""
     found: dict[tuple[str, int, int], Sequence[Layer]] = {}
     budget = MAX_EXPANSION * len(text) + SPARE_CHARACTERS
-    # The same content from the same place is a cycle, or two decodings taken in either order.
-    seen = {(text, (0, len(text)))}
+    contents, placed = {text}, set()
+
+    def is_new(path: Sequence[Layer]) -> bool:
+        """The same content from the same place is a cycle, or two decodings in either order.
+        Finding the place takes a step per layer, so it is only done for content that recurs."""
+        content = path[-1].text
+        if content not in contents:
+            contents.add(content)
+            return True
+        known = len(placed)
+        placed.add((content, _in_original(path, (0, len(content)))))
+        return len(placed) > known
+
     worklist = deque([(text, ())])
     while worklist:
         content, layers = worklist.popleft()
         for kind, span in _matches(content):
             found.setdefault((kind, *_in_original(layers, span)), layers)
         for layer in unwrap(content, budget + 1) if budget >= 0 else ():
-            if not layer.text:
-                continue
-            identity = (layer.text, _in_original((*layers, layer), (0, len(layer.text))))
-            if identity not in seen:
-                seen.add(identity)
-                worklist.append((layer.text, (*layers, layer)))
+            if layer.text and is_new(path := (*layers, layer)):
+                worklist.append((layer.text, path))
             budget -= len(layer.text)
             if budget < 0:
                 break
