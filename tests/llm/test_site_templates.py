@@ -98,6 +98,7 @@ def test_odd_rows(spark):
         ("<form><nav>m</nav><div><h1>Title</h1><p>the story</p></div></form>", "Title\nthe story"),
         ("<div><a>Home</a> | <a>About us</a></div><p>See <a>this</a> page", "See this page"),
         ("<div>Sale</div><div><h1>Title</h1><p>the story</p></div><p>Hi", "Title\nthe story"),
+        ("<article>" + "<header><h1>a</h1>b" * 20_000, "\n".join("a" * 20_000)),
         ("before<main>inside</main>after", "inside"),
         ("<div>" * 20_000 + "deep &#" + "9" * 5000 + ";", "deep �"),
     ],

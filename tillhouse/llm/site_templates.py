@@ -125,24 +125,22 @@ def main_text(
 
 def _outside_furniture(page: Page) -> bytearray:
     """Marks the blocks that the markup does not call menu, advert, comment or the like."""
-    kept = bytearray([True]) * len(page.blocks)
     text_before = [0, *accumulate(map(len, page.blocks))]
     landmarks_before = _starts_before(
         page, [e for e in page.elements if e.tag == "h1" or e.role is Role.MAIN]
     )
-    in_heading = _covered(page, [e for e in page.elements if e.tag in HEADINGS])
+    furniture, article_headers = [], []
     for element in page.elements:
-        blocks = slice(element.first, element.end)
         if element.role is Role.HEADER and element.in_article:
-            kept[blocks] = bytes(map(min, kept[blocks], in_heading[blocks]))
+            article_headers.append(element)
         elif element.role in (Role.HEADER, Role.FURNITURE) or _is_comment(element):
             # Some sites wrap the whole page in a form, or name a wrapper after its sidebar.
-            wraps_page = _within(landmarks_before, element) and (
-                2 * _within(text_before, element) > text_before[-1]
-            )
-            if not wraps_page:
-                _drop(kept, element)
-    return kept
+            holds_most = 2 * _within(text_before, element) > text_before[-1]
+            if not (holds_most and _within(landmarks_before, element)):
+                furniture.append(element)
+    headings = [element for element in page.elements if element.tag in HEADINGS]
+    marks = zip(*(_covered(page, elements) for elements in (furniture, article_headers, headings)))
+    return bytearray(not aside and (heading or not header) for aside, header, heading in marks)
 
 
 def _within_article(page: Page, kept: bytearray) -> list[bool]:
@@ -178,11 +176,13 @@ def _is_comment(element: Element) -> bool:
     return element.role is Role.ARTICLE and element.in_article
 
 
-def _covered(page: Page, elements: list[Element]) -> bytearray:
-    covered = bytearray(len(page.blocks))
+def _covered(page: Page, elements: list[Element]) -> list[bool]:
+    """Marks the blocks that lie in any of the elements, in linear time however they are nested."""
+    steps = [0] * (len(page.blocks) + 1)
     for element in elements:
-        covered[element.first : element.end] = b"\1" * (element.end - element.first)
-    return covered
+        steps[element.first] += 1
+        steps[element.end] -= 1
+    return [depth > 0 for depth in accumulate(steps[:-1])]
 
 
 def _starts_before(page: Page, elements: list[Element]) -> list[int]:
@@ -194,10 +194,6 @@ def _within(running_totals: list[int], element: Element) -> int:
     return running_totals[element.end] - running_totals[element.first]
 
 
-def _drop(kept: bytearray, element: Element) -> None:
-    kept[element.first : element.end] = bytes(element.end - element.first)
-
-
 def _hash_subtrees(hosts: pa.Array, pages: pa.Array, recurrence: Recurrence) -> Columns:
     """Each page's distinct subtrees with the share that they need, the furniture apart so that an
     advert does not tell two copies of a page apart. A piece of furniture counts as a whole."""
