@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.documents import with_document_fields
+from tillhouse.operators.documents import from_documents, with_document_fields
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS
 from tillhouse.operators.ordering import number_rows
 from tillhouse.operators.quantiles import OrderStatistics
 from tillhouse.operators.star import fact_table
 from tillhouse.runtime import materialize
-from tillhouse.schemas import GOLD
+from tillhouse.schemas import BIGINT, GOLD, table
 
 PAGE_SIZE = 1000
 PREVIEW_SIZE = 100
@@ -90,10 +90,11 @@ def published_page(documents: DataFrame, skip: int = 0, limit: int = PAGE_SIZE)
     """One page of the fact ``documents`` as typed rows. Their keys may repeat or be absent.
 
     Documents with one key are ordered by ``storage_id`` if the store has one, else by their text.
+    Only the keys are read of the documents that are not on the page.
     """
-    facts = with_document_fields(documents, GOLD["fact_achats"])
-    page = page_of(facts, "id_achat", skip, limit, _tie_break(documents))
-    return page.rows.select(*GOLD["fact_achats"].names)
+    keyed = with_document_fields(documents, table(id_achat=BIGINT))
+    page = page_of(keyed, "id_achat", skip, limit, _tie_break(documents))
+    return from_documents(page.rows, GOLD["fact_achats"])
 
 
 def published_pages(documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
