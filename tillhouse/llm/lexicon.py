@@ -22,6 +22,8 @@ from tillhouse.llm.transducer import Transducer
 from tillhouse.llm.word_bpe import WordBpe
 from tillhouse.llm.words import Words
 from tillhouse.llm.workers import Columns, distribute, map_batches, with_computed
+from tillhouse.operators.quantiles import OrderStatistics
+from tillhouse.runtime import materialize, scratch_scope
 
 LEXICON_WORDS = 150_000
 MAX_LEXICON_WORD_BYTES = 48
@@ -35,8 +37,12 @@ class Lexicon:
     transducer_name: str
 
 
+@scratch_scope()
 def build_lexicon(docs: DataFrame, tokenizer_file: str, size: int = LEXICON_WORDS) -> Lexicon:
-    """Compile the ``size`` most frequent words of all texts; ties go to the lesser word.
+    """Compile at most ``size`` of the most frequent words of all texts.
+
+    Words that tie for the last places are all left out. The count at which to cut is found by rank,
+    so no task has to gather the candidates of all the others.
 
     :param tokenizer_file: a BPE with word ends of the ``tokenizers`` library, where the job starts.
     """
@@ -51,14 +57,17 @@ def build_lexicon(docs: DataFrame, tokenizer_file: str, size: int = LEXICON_WORD
         copies = np.repeat(np.bincount(piece_places), np.diff(words_of_piece.offsets))
         return words.dictionary, np.bincount(words.indices, copies).astype(np.int64)
 
-    frequent = (
+    counts = materialize(
         map_batches(docs.select(text_of()), count_words, "word string, count bigint")
         .where(F.octet_length("word") <= MAX_LEXICON_WORD_BYTES)
         .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), "word")
-        .limit(size)
+        .agg(F.sum("count").alias("count")),
+        "word-counts",
     )
+    ranks, frequent = OrderStatistics(counts, "count"), counts
+    if ranks.count > size:
+        [too_rare] = ranks.at_ranks([ranks.count - size - 1]).values()
+        frequent = counts.where(F.col("count") > too_rare)
     words = frequent.select("word").toArrow()["word"].combine_chunks().cast(pa.large_string())
     entries = zip(ragged.objects(words.view(pa.large_binary())), bpe.merge(words).to_pylist())
     compiled = Transducer.compile(entries).to_bytes()
