@@ -88,16 +88,28 @@ def decode(encoded: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     Null and unknown ids are skipped, and a null list is empty.
     """
+    return with_computed(
+        encoded, lambda ids: [_spelt(ids, lexicon)], [F.col("ids")], "decoded string"
+    )
+
+
+def round_trip(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """``encode`` and then ``decode``, with one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> Columns:
+        ids = _ids(texts, lexicon)
+        return ids, _spelt(ids, lexicon)
+
+    return with_computed(docs, there_and_back, [text_of()], "ids array<int>, decoded string")
 
-    def spell(ids: pa.ListArray) -> Columns:
-        tokens = _bpe(lexicon.tokenizer_name).tokens
-        flat = ids.flatten().fill_null(-1).to_numpy()
-        known = (flat >= 0) & (flat < len(tokens))
-        counts = ragged.count_within(known, ragged.offsets_of(ids.value_lengths().fill_null(0)))
-        spelt = ragged.lists(tokens.take(flat[known]), ragged.offsets_of(counts))
-        return [pc.binary_join(spelt, pa.scalar(" ", tokens.type))]
 
-    return with_computed(encoded, spell, [F.col("ids")], "decoded string")
+def _spelt(ids: pa.Array, lexicon: Lexicon) -> pa.LargeStringArray:
+    tokens = _bpe(lexicon.tokenizer_name).tokens
+    flat = ids.flatten().fill_null(-1).to_numpy()
+    known = (flat >= 0) & (flat < len(tokens))
+    counts = ragged.count_within(known, ragged.offsets_of(ids.value_lengths().fill_null(0)))
+    spelt = ragged.lists(tokens.take(flat[known]), ragged.offsets_of(counts))
+    return pc.binary_join(spelt, pa.scalar(" ", tokens.type))
 
 
 def _ids(texts: pa.Array, lexicon: Lexicon) -> pa.LargeListArray:

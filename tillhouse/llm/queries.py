@@ -62,7 +62,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoded text."""
     docs = _texts(spark, data_dir)
     compiled = lexicon.build_lexicon(docs, tokenizer_file(WORD_TOKENIZER))
-    return lexicon.decode(lexicon.encode(docs, compiled).drop("text"), compiled).select(
+    return lexicon.round_trip(docs, compiled).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
