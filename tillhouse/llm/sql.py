@@ -7,9 +7,10 @@ WITH RECURSIVE words AS (
         '[^\x20\x09-\x0D]+') AS w
     FROM documents
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(
-        [array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS shingle
-    FROM words WHERE len(w) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER four AS shingle
+    FROM (SELECT doc_id, unnest(w) AS word, generate_subscripts(w, 1) AS place FROM words)
+    WINDOW four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY place = 1 OR count(*) OVER four = 4
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
