@@ -15,20 +15,32 @@ from collections.abc import Callable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import partial
+from html.entities import html5
 
 import numpy as np
 import zstandard
 
 Span = tuple[int, int]
 
+# HTML's names for single ASCII characters, such as "quot;" and "equals;".
+_NAMED = {
+    name: value
+    for name, value in html5.items()
+    if name.endswith(";") and len(value) == 1 and value.isascii()
+}
 _PERCENT = re.compile(r"%[0-9A-Fa-f]{2}")
 _UNICODE = re.compile(
     r"\\u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})"
     r"|%u([0-9A-Fa-f]{4})|&#[xX]([0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
+    f"|&(?P<named>{'|'.join(_NAMED)})"
     r"""|\\(?P<quoted>["'/\\])"""
     "|(?P<wide>[\uff01-\uff5e\u3000\U0001d400-\U0001d7ff])"
     "|(?P<invisible>[\u200b-\u200d\u2060\ufeff])"
 )
+# The rest of a word and two more on its line. With its name and sign, no secret has over three.
+_REACH = re.compile(r"([^ \n]*)(?: +[^ \n]+){0,2}")
+# ASCII in UTF-16 of either byte order, as Windows tools encode it.
+_UTF16 = re.compile(r"\x00(?:[\t-~]\x00){14,}")
 # Twenty characters hold the shortest secret. Full lines may be wrapped, as in mail and PEM files.
 _BASE64 = re.compile(r"[\w+/-]{20,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*={0,2}", re.ASCII)
 # Encoded text has more than small letters after its first character, unlike a long word.
@@ -42,9 +54,13 @@ _COMPRESSED = re.compile(
 )
 _READABLE = re.compile(r"[\x20-\x7e]{16}")
 _FEED_BYTES = 1024
+# Zstandard takes no limit on its output, but makes at most 2 MB of this much input.
+_ZSTD_FEED_BYTES = 64
 
 # A text that matches none of these has no layers. RE2 reads them as Python does.
-SIGNS_OF_ENCODING = [pattern.pattern for pattern in (_PERCENT, _UNICODE, _NOT_A_WORD, _COMPRESSED)]
+SIGNS_OF_ENCODING = [
+    pattern.pattern for pattern in (_PERCENT, _UNICODE, _NOT_A_WORD, _COMPRESSED, _UTF16)
+]
 
 
 @dataclass(frozen=True)
@@ -58,22 +74,28 @@ class Layer:
 
 def unwrap(text: str, max_bytes: int) -> Iterator[Layer]:
     """Whatever one step of decoding gets out of a text. A stream is read up to ``max_bytes``."""
-    yield from _unescaped_lines(text, "url", _PERCENT, lambda found: chr(int(found[0][1:], 16)))
-    yield from _unescaped_lines(text, "unicode", _UNICODE, _plain_character)
+    yield from _unescaped(text, "url", _PERCENT, lambda found: chr(int(found[0][1:], 16)))
+    yield from _unescaped(text, "unicode", _UNICODE, _plain_character)
     yield from _base64_runs(text)
     yield from _compressed_streams(text, max_bytes)
     yield from _as_utf8(text)
+    yield from _utf16_runs(text)
 
 
-def _unescaped_lines(
+def _unescaped(
     text: str, encoding: str, escape: re.Pattern, meaning: Callable[[re.Match], str]
 ) -> Iterator[Layer]:
-    """Whole lines, because a secret's name may be plain while only its value is escaped."""
-    end = 0
-    while found := escape.search(text, end):
-        start = text.rfind("\n", 0, found.start()) + 1
-        end = text.find("\n", found.end()) + 1 or len(text)
-        yield _rewrite(encoding, text, start, end, escape, meaning)
+    """The words with escapes and those beside them, as a secret's name may be plain while only its
+    value is escaped. The rest of a long line is left out, or every layer would copy it again."""
+    stretches, done = [], 0
+    while found := escape.search(text, done):
+        start = found.start() - _REACH.match(text[done : found.start()][::-1]).end()
+        if stretches and start <= stretches[-1][1]:
+            start, _ = stretches.pop()
+        after = _REACH.match(text, found.end())
+        stretches.append((start, after.end()))
+        done = after.end(1)
+    return (_rewrite(encoding, text, *stretch, escape, meaning) for stretch in stretches)
 
 
 def _rewrite(
@@ -114,6 +136,8 @@ def _plain_character(found: re.Match) -> str:
     match found.lastgroup:
         case "quoted":
             return value
+        case "named":
+            return _NAMED[value]
         case "wide":
             return unicodedata.normalize("NFKC", value)
         case "invisible":
@@ -132,7 +156,8 @@ def _base64_runs(text: str) -> Iterator[Layer]:
         for skipped in range(4):
             end = len(digits) - ((len(digits) - skipped) % 4 == 1)
             decoded = binascii.a2b_base64(digits[skipped:end] + "==").decode("latin-1")
-            if _READABLE.search(decoded) or _COMPRESSED.search(decoded) or any(_as_utf8(decoded)):
+            signs = (sign.search(decoded) for sign in (_READABLE, _COMPRESSED, _UTF16))
+            if any(signs) or any(_as_utf8(decoded)):
                 yield Layer("base64", decoded, partial(_base64_span, joined, skipped))
 
 
@@ -153,16 +178,18 @@ def _compressed_streams(text: str, max_bytes: int) -> Iterator[Layer]:
 
 def _decompress(format: str, data: memoryview, max_bytes: int) -> tuple[bytearray, int]:
     """A stream's content as far as it is intact, and how many bytes of ``data`` that took."""
-    content, length = bytearray(), len(data)
+    content, length = bytearray(), 0
     with suppress(zlib.error, lzma.LZMAError, zstandard.ZstdError, OSError):
         if format == "zstd":
-            reader = zstandard.ZstdDecompressor().stream_reader(data)
-            while len(content) < max_bytes and (more := reader.read1(max_bytes - len(content))):
-                content += more
+            stream = zstandard.ZstdDecompressor().decompressobj()
+            while length < len(data) and len(content) < max_bytes and not stream.eof:
+                fed = data[length : length + _ZSTD_FEED_BYTES]
+                content += stream.decompress(fed)[: max_bytes - len(content)]
+                length += len(fed) - len(stream.unused_data)
             return content, length
         either_deflate_header = partial(zlib.decompressobj, zlib.MAX_WBITS | 32)
         makers = {"bzip2": bz2.BZ2Decompressor, "xz": lzma.LZMADecompressor}
-        stream, length = makers.get(format, either_deflate_header)(), 0
+        stream = makers.get(format, either_deflate_header)()
         while length < len(data) and len(content) < max_bytes and not stream.eof:
             fed = data[length : length + _FEED_BYTES]
             content += stream.decompress(fed, max_bytes - len(content))
@@ -170,6 +197,17 @@ def _decompress(format: str, data: memoryview, max_bytes: int) -> tuple[bytearra
     return content, length
 
 
+def _utf16_runs(text: str) -> Iterator[Layer]:
+    """A run is found by its zero bytes, and may have one more character at either end."""
+    for run in _UTF16.finditer(text):
+        first = run.start() - 1 if run.start() else 1
+        yield Layer("utf-16", text[first : run.end() + 1 : 2], partial(_utf16_span, first))
+
+
+def _utf16_span(first: int, start: int, end: int) -> Span:
+    return first + 2 * start, first + 2 * end - 1
+
+
 def _as_utf8(text: str) -> Iterator[Layer]:
     if text.isascii():
         return
