@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, prose, with_clashing
+from tests.llm.support import ODD_TEXTS, edited, prose, with_clashing
 from tests.support import assert_matches_sql, frame, rows_of
 from tillhouse.llm.divergence import fit_references, jensen_shannon, judge
 from tillhouse.llm.queries import quality_verdicts, table
@@ -68,6 +68,15 @@ def test_each_histogram_can_reject_and_a_wrong_tag_does_not(spark, references):
     assert short.kept and short.word_distance is None
 
 
+def test_a_crowd_of_junk_does_not_become_the_reference(spark):
+    spam = prose(99, 400, ["buy", "cheap"]).upper()
+    rows = [(key, prose(key, 400), "en") for key in range(40)]
+    rows += [(key, edited(spam, key, 2), "en") for key in range(40, 200)]
+    docs = frame(spark, DOCS, rows)
+    kept = judge(docs, fit_references(docs)).where("kept")
+    assert rows_of(kept, "doc_id") == [(key,) for key in range(40)]
+
+
 def test_without_references_the_base_rules_decide(spark):
     nothing = frame(spark, DOCS, [])
     assert fit_references(nothing) == [] and judge(nothing, []).isEmpty()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, documents, numbered, prose, with_clashing
+from tests.llm.support import ODD_TEXTS, documents, edited, numbered, prose, with_clashing
 from tests.support import frame, rows_of
 from tillhouse.llm.importance import fit_log_ratios, resample, target_ids, weigh
 from tillhouse.llm.queries import importance_sample, table
@@ -68,6 +68,18 @@ def test_odd_rows(spark):
     assert sample.where("value = 'mine' AND `a.b` = 'mine'").count() == 75
 
 
+@pytest.mark.parametrize("changes", [0, 4], ids=["exact", "near"])
+@pytest.mark.parametrize("in_target", [False, True])
+def test_a_crowd_of_copies_changes_no_verdict(spark, changes, in_target):
+    good = [(key, prose(key, 300)) for key in range(300)]
+    junk = [(key, prose(key, 300).replace(" ", " ### ")) for key in range(300, 350)]
+    crowd = [(key, edited(good[-1][1], key, changes)) for key in range(350, 1000)]
+    docs = numbered(spark, good + junk + crowd)
+    target = [(key,) for key, _ in good[:100] + crowd * in_target]
+    sample = resample(weigh(docs, fit_log_ratios(docs, frame(spark, "doc_id bigint", target))))
+    assert rows_of(sample.where("NOT kept"), "doc_id") == [(key,) for key, _ in junk]
+
+
 def test_the_target_is_bounded(spark):
     labels = frame(spark, LABELS, [(key, 1) for key in range(50)])
     assert target_ids(labels, max_documents=7).count() == 7

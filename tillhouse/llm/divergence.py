@@ -3,7 +3,7 @@
 Each language gets two reference histograms from the corpus: one over classes of characters, and
 one over its most common words plus a bin for all others. A document is held against the language
 that suits it best by Jensen-Shannon distance, so a wrong or absent language tag does it no harm.
-Texts are read twice and never shuffled.
+Texts are read three times and never shuffled.
 """
 
 import sys
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import ragged
+from tillhouse.llm.crowds import Crowds
 from tillhouse.llm.documents import text_of
 from tillhouse.llm.words import Words, extend, window_hashes
 from tillhouse.llm.workers import Columns, map_partitions, with_computed
@@ -76,12 +77,13 @@ def fit_references(
 ) -> list[Reference]:
     """A reference for each of the largest values of ``lang``, null being one of them.
 
-    All documents that pass the base rules of ``judge`` are counted.
+    All documents that pass the base rules of ``judge`` are counted, a crowd of copies as about one
+    text, so that mass-produced junk cannot become a language's reference.
     """
     partial_counts = map_partitions(
         docs.select(F.col("lang").cast("string"), text_of()),
-        _count_by_language,
-        "lang string, kind string, item string, count bigint",
+        partial(_count_by_language, crowds=Crowds.of(docs)),
+        "lang string, kind string, item string, count double",
     )
     counts = partial_counts.groupBy("lang", "kind", "item").agg(F.sum("count").alias("count"))
     most = max(common_words, len(CHARACTER_CLASSES))
@@ -197,22 +199,25 @@ class _Profile:
         return ragged.count_within(covered, words.offsets)
 
 
-def _count_by_language(batches: Iterator[list[pa.Array]]) -> Iterator[Columns]:
+def _count_by_language(batches: Iterator[list[pa.Array]], crowds: Crowds) -> Iterator[Columns]:
     for langs, texts in batches:
         profile = _Profile(texts)
         encoded = langs.dictionary_encode(null_encoding="encode")
         langs, lang_of_text = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
-        counted, owners = ~profile.base_failed, profile.words.owners
+        weights = crowds.weights(profile.words) * ~profile.base_failed
+        counted = ~profile.base_failed[profile.words.owners]
+        owners, places = profile.words.owners[counted], profile.word_places[counted]
 
         size = max(len(profile.vocabulary), 1)
-        pairs = (lang_of_text[owners] * size + profile.word_places)[counted[owners]]
-        pairs, counts = np.unique(pairs, return_counts=True)
+        distinct = pa.array(lang_of_text[owners] * size + places).dictionary_encode()
+        pairs = distinct.dictionary.to_numpy()
+        counts = np.bincount(distinct.indices.to_numpy(), weights[owners], len(pairs))
         words = profile.vocabulary.take(pairs % size)
         yield langs.take(pairs // size), pa.repeat("word", len(pairs)), words, counts
 
         per_text = {("class", name): n for name, n in zip(CHARACTER_CLASSES, profile.classes.T)}
         for (kind, item), values in (per_text | {("total", ""): profile.words.counts}).items():
-            sums = np.bincount(lang_of_text, values * counted, len(langs)).astype(np.int64)
+            sums = np.bincount(lang_of_text, values * weights, len(langs))
             yield langs, [kind] * len(langs), [item] * len(langs), sums
 
 

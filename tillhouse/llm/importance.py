@@ -3,7 +3,7 @@
 After Xie et al., "Data Selection for Language Models via Importance Resampling" (2023). Target and
 raw text each get a generative model over hashed unigrams and bigrams. A document's weight is the
 ratio of its likelihoods under the two, and the Gumbel top-k trick draws by weight without
-replacement. Texts are read twice and never shuffled.
+replacement. Texts are read three times and never shuffled.
 """
 
 from collections.abc import Iterator
@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import ragged
+from tillhouse.llm.crowds import Crowds
 from tillhouse.llm.documents import text_of
 from tillhouse.llm.words import PUNCTUATION_APART, Words, window_hashes
 from tillhouse.llm.workers import Columns, map_partitions, with_computed
@@ -48,15 +49,16 @@ def fit_log_ratios(
     """Per bucket, the log of its probability in the target over that in the raw text.
 
     All ``docs`` are the raw text, and those whose ``doc_id`` is in ``target``, which has each id
-    once, are the target too. Without any target text every log ratio is 0.
+    once, are the target too. Without any target text every log ratio is 0. In both models a crowd
+    of copies counts as about one text, so that a text is not judged by how often it was copied.
     """
     marked = docs.select("doc_id", "text").join(
         target.select("doc_id", F.lit(True).alias("in_target")), "doc_id", "left"
     )
     partial_counts = map_partitions(
         marked.select(text_of(), F.col("in_target").isNotNull()),
-        partial(_count_ngrams, buckets=buckets),
-        "bucket int, raw bigint, target bigint",
+        partial(_count_ngrams, buckets=buckets, crowds=Crowds.of(docs, PUNCTUATION_APART)),
+        "bucket int, raw double, target double",
     )
     sums = partial_counts.groupBy("bucket").agg(F.sum("raw"), F.sum("target")).toArrow()
     seen, in_raw, in_target = (column.to_numpy() for column in sums.columns)
@@ -106,13 +108,12 @@ def _uniform(seed: int | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2.0**52
 
 
-def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _hashed_ngrams(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The bucket of every unigram and bigram, and the number of its text.
 
     A word that repeats the one before is modelled as one event whatever the word, since
     stuttering would otherwise be spread too thinly over the buckets to show.
     """
-    words = Words.of(texts, PUNCTUATION_APART)
     unigrams = np.where(ragged.run_starts(words.hashes, words.owners), words.hashes, _REPEATED_WORD)
     paired = words.fits(2)
     hashes = np.concatenate([unigrams, window_hashes(unigrams, 2)[paired]])
@@ -120,18 +121,22 @@ def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarra
     return (hashes % np.uint64(buckets)).astype(np.int64), owners
 
 
-def _count_ngrams(batches: Iterator[list[pa.Array]], buckets: int) -> Iterator[Columns]:
-    raw, target = np.zeros((2, buckets), np.int64)
+def _count_ngrams(
+    batches: Iterator[list[pa.Array]], buckets: int, crowds: Crowds
+) -> Iterator[Columns]:
+    raw, target = np.zeros((2, buckets))
     for texts, in_target in batches:
-        ngrams, owners = _hashed_ngrams(texts, buckets)
-        raw += np.bincount(ngrams, minlength=buckets)
-        target += np.bincount(ngrams[np.asarray(in_target)[owners]], minlength=buckets)
+        words = Words.of(texts, PUNCTUATION_APART)
+        weights = crowds.weights(words)
+        ngrams, owners = _hashed_ngrams(words, buckets)
+        raw += np.bincount(ngrams, weights[owners], buckets)
+        target += np.bincount(ngrams, (weights * np.asarray(in_target))[owners], buckets)
     seen = np.flatnonzero(raw)
     yield seen, raw[seen], target[seen]
 
 
 def _mean_log_ratios(texts: pa.Array, log_ratios: np.ndarray) -> Columns:
-    ngrams, owners = _hashed_ngrams(texts, len(log_ratios))
+    ngrams, owners = _hashed_ngrams(Words.of(texts, PUNCTUATION_APART), len(log_ratios))
     counts = np.bincount(owners, minlength=len(texts))
     sums = np.bincount(owners, log_ratios[ngrams], len(texts))
     return counts, pa.array(sums / np.maximum(counts, 1), mask=counts == 0)
