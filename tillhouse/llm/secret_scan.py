@@ -64,17 +64,20 @@ _WORTH_SCANNING = "|".join([*(pattern.pattern for pattern in _PATTERNS), *SIGNS_
 _KIND_ORDER = {rule.kind: place for place, rule in enumerate(RULES)}
 
 
-def find_secrets(docs: DataFrame, marker: str = MARKER) -> DataFrame:
+def find_secrets(docs: DataFrame, marker: str = MARKER, whole_match: bool = False) -> DataFrame:
     """Add ``secrets``, a list of ``Finding``, ``fully_decoded`` and ``redacted_text``.
 
     Findings are ordered by start and then as ``RULES`` are. Those of one kind in the plain text
     do not overlap, but others may; overlapping ones are replaced by one ``marker``. A null or
     empty text has no findings and stays as it is. Rows are scanned one by one, repeated or not,
     and other columns pass through, except those named like the added ones.
+
+    :param whole_match: let an assignment's finding start at its name, such as ``password``.
+        Otherwise it covers just the value, so that the name stays in the redacted text.
     """
     scanned = with_computed(
         docs,
-        partial(_scan_batch, marker=marker),
+        partial(_scan_batch, marker=marker, whole_match=whole_match),
         [text_of()],
         "secrets array<struct<kind: string, start: bigint, end: bigint, layers: array<string>>>,"
         " fully_decoded boolean, redacted_text string",
@@ -82,7 +85,7 @@ def find_secrets(docs: DataFrame, marker: str = MARKER) -> DataFrame:
     return scanned.withColumn("redacted_text", F.coalesce("redacted_text", "text"))
 
 
-def scan(text: str) -> tuple[list[Finding], bool]:
+def scan(text: str, whole_match: bool = False) -> tuple[list[Finding], bool]:
     """The findings in a text and all its layers, and whether the last layer was reached."""
     found: dict[tuple[str, int, int], Sequence[Layer]] = {}
     budget = MAX_EXPANSION * len(text) + SPARE_CHARACTERS
@@ -102,7 +105,7 @@ def scan(text: str) -> tuple[list[Finding], bool]:
     worklist = deque([(text, ())])
     while worklist:
         content, layers = worklist.popleft()
-        for kind, span in _matches(content):
+        for kind, span in _matches(content, whole_match):
             found.setdefault((kind, *_in_original(layers, span)), layers)
         for layer in unwrap(content, budget + 1) if budget >= 0 else ():
             if layer.text and is_new(path := (*layers, layer)):
@@ -124,11 +127,11 @@ def redact(text: str, findings: Sequence[Finding], marker: str = MARKER) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def _matches(text: str) -> Iterator[tuple[str, Span]]:
+def _matches(text: str, whole_match: bool) -> Iterator[tuple[str, Span]]:
     for rule, pattern in zip(RULES, _PATTERNS):
         for match in pattern.finditer(text):
             if len(match[1]) >= rule.min_length:
-                yield rule.kind, match.span(1)
+                yield rule.kind, match.span(0 if whole_match else 1)
 
 
 def _in_original(layers: Sequence[Layer], span: Span) -> Span:
@@ -137,12 +140,12 @@ def _in_original(layers: Sequence[Layer], span: Span) -> Span:
     return span
 
 
-def _scan_batch(texts: pa.Array, marker: str) -> Columns:
+def _scan_batch(texts: pa.Array, marker: str, whole_match: bool) -> Columns:
     """One automaton over the batch rules out the texts that have neither a match nor a layer."""
     secrets, complete, redacted = [[]] * len(texts), [True] * len(texts), [None] * len(texts)
     for row in np.flatnonzero(pc.match_substring_regex(texts, _WORTH_SCANNING)):
         text = texts[row].as_py()
-        secrets[row], complete[row] = scan(text)
+        secrets[row], complete[row] = scan(text, whole_match)
         if secrets[row]:
             redacted[row] = redact(text, secrets[row], marker)
     return secrets, complete, redacted
