@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_snapshot, write_snapshot
 from tests.support import AS_IF_LARGE, session_settings
+from tillhouse.queries import snapshot
 from tillhouse.session import build_session
 from tillhouse.sources.lake import Lake
 
@@ -64,6 +65,13 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def query_lake(lake: Lake, monkeypatch: pytest.MonkeyPatch) -> Lake:
+    """The lake that a query builds, for looking at its files afterwards."""
+    monkeypatch.setattr(snapshot, "new_lake", lambda spark: lake)
+    return lake
+
+
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     with session_settings(spark, AS_IF_LARGE):

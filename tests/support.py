@@ -1,5 +1,6 @@
 """Helpers that tests share."""
 
+import gzip
 import math
 import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -148,6 +149,15 @@ def stored_files(*folders: str) -> set[Path]:
     return {file for folder in folders for file in Path(folder).glob("*/part-*")}
 
 
+def assert_compressed(store_root: str, collection: str, nb_documents: int) -> None:
+    """The collection has this many documents, in gzip files of under a third of their size."""
+    files = Path(store_root, "collections", f"collection={collection}").glob("part-*")
+    packed = b"".join(file.read_bytes() for file in files)
+    text = gzip.decompress(packed)
+    assert text.count(b"\n") == nb_documents
+    assert 3 * len(packed) < len(text)
+
+
 @once
 def _watch_actions() -> None:
     def watched(action: Callable) -> Callable:

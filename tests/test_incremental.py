@@ -2,22 +2,34 @@
 
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import small_shop
-from tests.support import assert_same_rows, frame, rows_of, rows_scanned, stored_files, write_files
+from tests.support import (
+    assert_compressed,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    rows_of,
+    rows_scanned,
+    stored_files,
+    write_files,
+)
 from tillhouse.functions.periods import DAY
-from tillhouse.operators.deliveries import refreshed_rollup
+from tillhouse.operators.deliveries import absent_from, refreshed_rollup
 from tillhouse.operators.rollups import period_rollup
 from tillhouse.plans.end_to_end import run_all
 from tillhouse.plans.gold import read_gold, run_gold
 from tillhouse.plans.incremental import (
+    Changes,
     apply_delivery,
     merge_purchases,
     run_increment,
     upsert_customers,
+    with_fact_actions,
 )
 from tillhouse.plans.silver import read_silver
 from tillhouse.queries import incremental, snapshot
@@ -145,3 +157,32 @@ def test_a_one_day_delivery_reads_under_a_month_of_purchases(spark, lake):
     new = frame(spark, stored.schema, [(-1, 1, date(2023, 5, 5), 1.0)])
     refreshed = refreshed_rollup(frame(spark, GOLD["agg_jour"], []), stored, new, DAY)
     assert 0 < rows_scanned(refreshed) < 400_000 * 30 / 1000
+
+
+def test_an_increment_leaves_no_uncompressed_documents(spark, awkward_dir, query_lake):
+    facts = incremental.incremental_run(spark, awkward_dir)
+    assert_compressed(query_lake.store.root, "gold_fact_achats", facts.count())
+    replaced = Path(query_lake.store.root, "collections", "_history").rglob("part-*")
+    assert {file.suffix for file in replaced} == {".gz"}
+
+
+def test_facts_get_their_actions_in_one_shuffle_that_splits_a_large_account(spark, as_if_large):
+    keys = spark.range(9000).selectExpr("id AS id_achat", "nullif(id % 3, 2) AS id_client")
+    facts = keys.to(GOLD["fact_achats"])
+    customers = spark.range(2).selectExpr(
+        "id AS id_client", "if(id = 0, 'updated', 'unchanged') AS _action"
+    )
+    marked = with_fact_actions(facts, Changes(keys.where("id_achat % 5 = 0"), customers))
+    shuffles = [line for line in physical_plan(marked).splitlines() if "Exchange" in line]
+    assert len(shuffles) == 2 and all("id_client" in line and "_salt" in line for line in shuffles)
+    assert rows_of(marked, "id_achat", "action") == [
+        (key, "inserted" if key % 5 == 0 else "restated" if key % 3 == 0 else "unchanged")
+        for key in range(9000)
+    ]
+
+
+def test_a_few_repeated_keys_do_not_shuffle_the_delivery(spark):
+    stored = spark.range(5_000_000).toDF("id_achat")
+    absent = absent_from(stored, spark.range(-2, 3).toDF("id_achat"))
+    assert "Exchange hashpartitioning" not in physical_plan(absent)
+    assert rows_of(absent) == [(-2,), (-1,)]

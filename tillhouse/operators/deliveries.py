@@ -30,8 +30,17 @@ def new_purchases(stored: DataFrame, delivery: DataFrame, as_of: datetime) -> Da
     stored keys, only those that it repeats are shuffled.
     """
     cleaned = materialize(clean(delivery, PURCHASES, as_of), "delivery")
-    repeated = among(stored.select("id_achat"), cleaned, "id_achat")
-    return cleaned.join(repeated, "id_achat", "left_anti")
+    return absent_from(stored, cleaned)
+
+
+def absent_from(stored: DataFrame, purchases: DataFrame) -> DataFrame:
+    """The ``purchases`` whose key is not among the ``stored`` ones.
+
+    The keys that both have are written out first. Spark then knows if they are few, and broadcasts
+    them instead of shuffling the purchases.
+    """
+    repeated = materialize(among(stored.select("id_achat"), purchases, "id_achat"), "repeated")
+    return purchases.join(repeated, "id_achat", "left_anti")
 
 
 def refreshed_rollup(

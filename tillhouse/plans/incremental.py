@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.periods import DAY, Grain
 from tillhouse.operators import deliveries, star
 from tillhouse.operators.cleaning import with_extra_columns, with_iso_dates
 from tillhouse.operators.columns import column
-from tillhouse.operators.joins import among, lookup
+from tillhouse.operators.joins import lookup, salted
 from tillhouse.plans.bronze import run_bronze
 from tillhouse.plans.gold import ROLLUPS, summary_recipes
 from tillhouse.plans.publish import PublishingError, run_publish
@@ -99,13 +99,23 @@ def run_increment(
 
 
 def with_fact_actions(facts: DataFrame, changes: Changes) -> DataFrame:
-    """Add whether each fact was ``inserted``, ``restated`` for its customer, or ``unchanged``."""
-    inserted = changes.purchases.select("id_achat", F.lit("inserted").alias("_inserted"))
-    restated = changes.changed_customers.withColumn("_restated", F.lit("restated"))
-    marked = lookup(facts, restated, "id_client", spread_by="id_achat")
-    action = F.coalesce("_inserted", "_restated", F.lit("unchanged"))
-    return marked.join(inserted, "id_achat", "left").select(
-        *GOLD["fact_achats"].names, action.alias("action")
+    """Add whether each fact was ``inserted``, ``restated`` for its customer, or ``unchanged``.
+
+    The wide facts are shuffled once, by customer, so that the columns they repeat compress well.
+    A marker per new purchase goes along and meets its fact there, without a shuffle by purchase.
+    """
+    columns = GOLD["fact_achats"].names
+    markers = changes.purchases.select("id_achat", "id_client", F.lit(True).alias("_marker"))
+    restated = changes.changed_customers.withColumn("_restated", F.lit(True))
+    rows = facts.select(*columns).unionByName(markers, allowMissingColumns=True)
+    rows, restated, key = salted(rows, restated, "id_client", spread_by="id_achat")
+    action = F.when(F.col("_inserted"), "inserted").when(F.col("_restated"), "restated")
+    return (
+        rows.repartition(*key)
+        .withColumn("_inserted", F.max("_marker").over(Window.partitionBy(*key, "id_achat")))
+        .where(F.col("_marker").isNull())
+        .join(restated, key, "left")
+        .select(*columns, action.otherwise("unchanged").alias("action"))
     )
 
 
@@ -198,8 +208,8 @@ def _update_facts(gold: Layer, purchases: DataFrame, changes: Changes) -> None:
     if star.fact_table(purchases.limit(0), customers.limit(0)).columns != facts.columns:
         gold.write(name, star.fact_table(purchases, customers))
         return
-    from_stopped_run = among(facts.select("id_achat"), changes.purchases, "id_achat")
-    absent = changes.purchases.join(from_stopped_run, "id_achat", "left_anti")
+    # A run that was stopped may have added some of them already.
+    absent = deliveries.absent_from(facts, changes.purchases)
     changed = materialize(changes.changed_customers, "changed-customers")
 
     def of_changed_customers(rows: DataFrame) -> DataFrame:
