@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests import small_shop
 from tests.support import (
+    assert_compressed,
     assert_matches_sql,
     assert_same_rows,
     database,
@@ -303,3 +304,11 @@ def test_a_collection_asked_for_alone_gets_its_row_of_the_audit(spark, sample_di
     assert (unknown.record_count, unknown.nb_broken, unknown.error) == (0, 0, NEVER_EXPORTED)
     live = check_collection(lake.store, "kpis").first()
     assert live.refresh_time_seconds == (live.read_start - live.write_timestamp).total_seconds()
+
+
+def test_a_restored_store_is_compressed_and_keeps_every_document(spark, lake):
+    # Made-up old documents, the last one cut off.
+    texts = [*(json.dumps({"id_client": key, "pays": "Italy"}) for key in range(500)), '{"id_cl']
+    lake.store.restore(frame(spark, DOCUMENTS, [("gold_dim_clients", text) for text in texts]))
+    assert_compressed(lake.store.root, "gold_dim_clients", len(texts))
+    assert rows_of(lake.store.documents("dim_clients"), "doc_json") == sorted(zip(texts))
