@@ -312,3 +312,10 @@ def test_a_restored_store_is_compressed_and_keeps_every_document(spark, lake):
     lake.store.restore(frame(spark, DOCUMENTS, [("gold_dim_clients", text) for text in texts]))
     assert_compressed(lake.store.root, "gold_dim_clients", len(texts))
     assert rows_of(lake.store.documents("dim_clients"), "doc_json") == sorted(zip(texts))
+
+
+def test_the_dashboard_is_exported_from_compressed_collections(spark, awkward_dir, query_lake):
+    figures = serving.dashboard_export(spark, awkward_dir)
+    nb_purchases = snapshot.purchases(spark, awkward_dir).count()
+    assert_compressed(query_lake.store.root, "gold_fact_achats", nb_purchases)
+    assert_matches_sql(figures, awkward_dir, expand("FROM {{dashboard_export}}"))
