@@ -319,3 +319,10 @@ def test_the_dashboard_is_exported_from_compressed_collections(spark, awkward_di
     nb_purchases = snapshot.purchases(spark, awkward_dir).count()
     assert_compressed(query_lake.store.root, "gold_fact_achats", nb_purchases)
     assert_matches_sql(figures, awkward_dir, expand("FROM {{dashboard_export}}"))
+
+
+def test_the_freshness_check_counts_compressed_documents(spark, awkward_dir, query_lake):
+    report = serving.publish_and_check_freshness(spark, awkward_dir)
+    nb_purchases = snapshot.purchases(spark, awkward_dir).count()
+    assert ("fact_achats", nb_purchases) in rows_of(report, "collection", "record_count")
+    assert_compressed(query_lake.store.root, "gold_fact_achats", nb_purchases)
