@@ -326,3 +326,15 @@ def test_the_freshness_check_counts_compressed_documents(spark, awkward_dir, que
     nb_purchases = snapshot.purchases(spark, awkward_dir).count()
     assert ("fact_achats", nb_purchases) in rows_of(report, "collection", "record_count")
     assert_compressed(query_lake.store.root, "gold_fact_achats", nb_purchases)
+
+
+def test_compressed_fact_documents_replace_plain_ones(spark, awkward_dir, query_lake):
+    store = query_lake.store
+    replace(store, compression="none").publish("fact_achats", spark.range(1, numPartitions=1))
+    (plain,) = Path(store.root).glob("collections/collection=gold_fact_achats/part-*")
+    assert plain.read_text() == '{"id":0}\n'
+    assert rows_of(store.documents("fact_achats"), "doc_json") == [('{"id":0}',)]
+
+    keys = rows_of(snapshot.purchases(spark, awkward_dir), "id_achat")
+    assert rows_of(serving.publish_fact_documents(spark, awkward_dir), "id_achat") == keys
+    assert_compressed(store.root, "gold_fact_achats", len(keys))
