@@ -16,6 +16,7 @@ from tests.support import (
     rows_of,
     rows_scanned,
     stored_files,
+    submitted_plans,
     write_files,
 )
 from tillhouse.functions.periods import DAY
@@ -186,3 +187,36 @@ def test_a_few_repeated_keys_do_not_shuffle_the_delivery(spark):
     absent = absent_from(stored, spark.range(-2, 3).toDF("id_achat"))
     assert "Exchange hashpartitioning" not in physical_plan(absent)
     assert rows_of(absent) == [(-2,), (-1,)]
+
+
+def test_an_increment_finds_its_days_and_large_accounts_once(spark, lake, tmp_path, as_if_large):
+    # Made up for the test: a third of the purchases are Ada's, a third have no buyer, a few repeat.
+    stored = spark.range(9000).selectExpr(
+        "id AS id_achat",
+        "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END AS id_client",
+        "date_add(DATE '2025-01-01', int(id % 50)) AS date_achat",
+        "double(id % 7) AS montant",
+        "if(id % 2 = 0, 'Pen', NULL) AS produit",
+        "id AS src_ord",
+    )
+    small_shop.write_silver(lake.silver)
+    lake.silver.write("achats", stored.union(stored.where("id_achat < 3")))
+    run_gold(lake.silver, lake.gold)
+    bought = [(at, str(9000 + at // 2), "1", "2025-03-02", "5", None) for at in range(3)]
+    moved = [(1, "1", "Ada", "a@b", "2024-01-10", "Italy")]
+    raw = frame(spark, PURCHASES.raw_schema, bought), frame(spark, CUSTOMERS.raw_schema, moved)
+
+    with submitted_plans() as plans:
+        changes = run_increment(*raw, lake, AS_OF)
+        marked = with_fact_actions(read_gold(lake.gold, "fact_achats"), changes)
+
+    samples = [plan for plan in plans if "key_hash" in plan and "xxhash64(id_client" in plan]
+    assert len(samples) == 1 and "/subtotals-" in samples[0]
+    assert "_salt" in physical_plan(marked)
+    scans = [line for plan in plans for line in plan.splitlines() if "/new-purchases-" in line]
+    assert sum(scan.endswith("struct<date_achat:date>") for scan in scans) <= 1
+    assert rows_of(marked.groupBy("action").count()) == [
+        ("inserted", 2), ("restated", 3003), ("unchanged", 6000)
+    ]
+    run_increment(raw[0].limit(0), raw[1].withColumn("pays", F.lit("Spain")), lake, AS_OF)
+    assert_as_if_rebuilt(lake, tmp_path)

@@ -122,3 +122,12 @@ def test_interval_join_against_brute_force(spark, as_if_large):
         for span, span_key, start, end in spans
         if key and key == span_key and start <= at < end
     ]
+
+
+def test_hot_keys_are_found_in_subtotals_too(spark):
+    counts = spark.range(60_001).selectExpr("nullif(id, 0) AS key", "if(id = 0, 30000, 1) AS size")
+    (null_hash,) = counts.where("key IS NULL").select(F.xxhash64("key")).first()
+    found = hot_keys(counts, "key", partitions=8, weight="size")
+    assert found == {null_hash: pytest.approx(8 * 4 / 3, abs=1.5)}
+    assert hot_keys(counts.where("size = 1"), "key", partitions=8, weight="size") == {}
+    assert hot_keys(counts.limit(0), "key", partitions=8, weight="size") == {}

@@ -33,27 +33,36 @@ def new_purchases(stored: DataFrame, delivery: DataFrame, as_of: datetime) -> Da
     return absent_from(stored, cleaned)
 
 
-def absent_from(stored: DataFrame, purchases: DataFrame) -> DataFrame:
+def absent_from(stored: DataFrame, purchases: DataFrame, count: int | None = None) -> DataFrame:
     """The ``purchases`` whose key is not among the ``stored`` ones.
 
     The keys that both have are written out first. Spark then knows if they are few, and broadcasts
     them instead of shuffling the purchases.
+
+    :param count: the number of ``purchases``, if it is known.
     """
-    repeated = materialize(among(stored.select("id_achat"), purchases, "id_achat"), "repeated")
-    return purchases.join(repeated, "id_achat", "left_anti")
+    repeated = among(stored.select("id_achat"), purchases, "id_achat", count=count)
+    return purchases.join(materialize(repeated, "repeated"), "id_achat", "left_anti")
 
 
 def refreshed_rollup(
-    rollup: DataFrame, stored: DataFrame, new: DataFrame, grain: Grain
+    rollup: DataFrame,
+    stored: DataFrame,
+    new: DataFrame,
+    grain: Grain,
+    new_days: DataFrame | None = None,
 ) -> DataFrame:
     """The ``rollup`` of the ``stored`` purchases after ``new`` ones are added.
 
     Only periods with a new purchase are recomputed, and are marked as ``refreshed``. They need
     their stored purchases again, because distinct buyers cannot be added up. The calendar bounds
     their number, so they are handed to the scan as a filter.
+
+    :param new_days: every ``date_achat`` of ``new``, if they are known, which saves a scan.
     """
     columns, period = ["date_achat", "id_client", "montant"], rollup.columns[0]
-    affected = stored.select(*columns).where(_on_days(_days_of_periods(new, grain)))
+    days = _days_of_periods(new if new_days is None else new_days, grain)
+    affected = stored.select(*columns).where(_on_days(days))
     recomputed = period_rollup(affected.unionByName(new.select(*columns)), grain)
     versions = rollup.withColumn("refreshed", F.lit(False)).unionByName(
         recomputed.withColumn("refreshed", F.lit(True))

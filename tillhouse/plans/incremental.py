@@ -5,7 +5,7 @@ changed customers again, and every step before can be repeated without harm.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -16,9 +16,9 @@ from tillhouse.functions.periods import DAY, Grain
 from tillhouse.operators import deliveries, star
 from tillhouse.operators.cleaning import with_extra_columns, with_iso_dates
 from tillhouse.operators.columns import column
-from tillhouse.operators.joins import lookup, salted
+from tillhouse.operators.joins import HotKeys, hot_keys, lookup, salted, shuffle_partitions
 from tillhouse.plans.bronze import run_bronze
-from tillhouse.plans.gold import ROLLUPS, summary_recipes
+from tillhouse.plans.gold import ROLLUPS, shared_subtotals, summary_recipes
 from tillhouse.plans.publish import PublishingError, run_publish
 from tillhouse.plans.silver import read_silver
 from tillhouse.runtime import for_each, in_parallel, materialize, now, scratch_folder
@@ -31,10 +31,14 @@ _FROM_CUSTOMERS = ("fact_achats", "dim_clients", "ca_par_pays")
 
 @dataclass(frozen=True)
 class Changes:
-    """A delivery's new ``purchases``, and all ``customers`` with their ``_action``."""
+    """A delivery's new ``purchases``, and all ``customers`` with their ``_action``.
+
+    ``hot_buyers`` are the ``hot_keys`` among stored and new purchases together, if they are known.
+    """
 
     purchases: DataFrame
     customers: DataFrame
+    hot_buyers: HotKeys | None = None
 
     @property
     def changed_customers(self) -> DataFrame:
@@ -87,7 +91,8 @@ def run_increment(
         for name in GOLD
         if (any_purchases and name != "dim_clients") or (any_customers and name in _FROM_CUSTOMERS)
     ]
-    _update_gold(lake.gold, tables, stored, changes)
+    if tables:
+        changes = _update_gold(lake.gold, tables, stored, changes)
     failed = run_publish(lake.gold, lake.store, tables).where(F.col("status") != "ok").first()
     if failed:
         raise PublishingError(f"Could not publish {failed.table_name}: {failed.error}")
@@ -108,7 +113,9 @@ def with_fact_actions(facts: DataFrame, changes: Changes) -> DataFrame:
     markers = changes.purchases.select("id_achat", "id_client", F.lit(True).alias("_marker"))
     restated = changes.changed_customers.withColumn("_restated", F.lit(True))
     rows = facts.select(*columns).unionByName(markers, allowMissingColumns=True)
-    rows, restated, key = salted(rows, restated, "id_client", spread_by="id_achat")
+    rows, restated, key = salted(
+        rows, restated, "id_client", spread_by="id_achat", hot=changes.hot_buyers
+    )
     action = F.when(F.col("_inserted"), "inserted").when(F.col("_restated"), "restated")
     return (
         rows.repartition(*key)
@@ -152,13 +159,22 @@ def find_new_purchases(stored: DataFrame, delivery: DataFrame, as_of: datetime)
     return materialize(new.withColumn(SOURCE_ORDER, order).drop(*untracked), "new-purchases")
 
 
-def update_rollup(gold: Layer, stored: DataFrame, new: DataFrame, grain: Grain = DAY) -> DataFrame:
+def update_rollup(
+    gold: Layer,
+    stored: DataFrame,
+    new: DataFrame,
+    grain: Grain = DAY,
+    new_days: DataFrame | None = None,
+) -> DataFrame:
     """Recompute the periods of a time rollup in which ``new`` purchases join the ``stored`` ones.
 
+    :param new_days: every ``date_achat`` of ``new``, if they are known.
     :return: the whole rollup, with ``refreshed`` marking those periods.
     """
     name = f"agg_{grain.name}"
-    refresh = partial(deliveries.refreshed_rollup, stored=stored, new=new, grain=grain)
+    refresh = partial(
+        deliveries.refreshed_rollup, stored=stored, new=new, grain=grain, new_days=new_days
+    )
     return gold.update(name, GOLD[name], refresh, notes=["refreshed"])
 
 
@@ -177,46 +193,60 @@ def _upserted(customers: DataFrame, delivery: DataFrame, as_of: datetime) -> Dat
     return deliveries.upserted_customers(customers, versions)
 
 
-def _update_gold(gold: Layer, tables: list[str], stored: DataFrame, changes: Changes) -> None:
+def _update_gold(gold: Layer, tables: list[str], stored: DataFrame, changes: Changes) -> Changes:
     """Only ``kpis`` and ``ca_par_pays`` go back to all purchases, in one scan of three columns:
-    an exact median and distinct buyers cannot be had from the old figures."""
+    an exact median and distinct buyers cannot be had from the old figures.
+
+    What several tables need to know is found once: the days of the new purchases, and the largest
+    accounts, which that scan has counted anyway.
+
+    :return: the ``changes`` with their ``hot_buyers``.
+    """
     new, customers = changes.purchases, changes.customers.drop("_action")
     purchases = stored.unionByName(new, allowMissingColumns=True)
-    rebuilt = summary_recipes(purchases, customers, tables) | {
+    new_days = materialize(new.groupBy("date_achat").count(), "new-days")
+    nb_new = sum(count for _, count in new_days.collect())
+    subtotals = shared_subtotals(purchases, tables)
+    # Without kpis the subtotals are not stored, and a join's own sample costs less.
+    if "kpis" in tables:
+        hot = hot_keys(subtotals().buyers, "id_client", shuffle_partitions(gold.spark), "nb_achats")
+        changes = replace(changes, hot_buyers=hot)
+    rebuilt = summary_recipes(subtotals, customers) | {
         "dim_clients": partial(star.customer_dimension, customers)
     }
 
     def update(name: str) -> None:
         if name in ROLLUPS:
-            update_rollup(gold, stored, new, ROLLUPS[name])
+            update_rollup(gold, stored, new, ROLLUPS[name], new_days)
         elif name == "fact_achats":
-            _update_facts(gold, purchases, changes)
+            _update_facts(gold, purchases, changes, nb_new)
         elif name == "dim_produits":
             gold.update(name, GOLD[name], partial(star.with_new_products, purchases=new))
         elif name == "dim_dates":
-            gold.update(name, GOLD[name], partial(star.with_new_dates, purchases=new))
+            gold.update(name, GOLD[name], partial(star.with_new_dates, purchases=new_days))
         else:
             gold.write(name, rebuilt[name]())
 
     for_each(gold.spark, tables, update)
+    return changes
 
 
-def _update_facts(gold: Layer, purchases: DataFrame, changes: Changes) -> None:
+def _update_facts(gold: Layer, purchases: DataFrame, changes: Changes, nb_new: int) -> None:
     """Add the new facts, and write anew only the files that hold facts of changed customers."""
     name, customers = "fact_achats", changes.customers.drop("_action")
-    facts = gold.read_for_change(name, GOLD[name])
+    facts, hot = gold.read_for_change(name, GOLD[name]), changes.hot_buyers
     if star.fact_table(purchases.limit(0), customers.limit(0)).columns != facts.columns:
-        gold.write(name, star.fact_table(purchases, customers))
+        gold.write(name, star.fact_table(purchases, customers, hot))
         return
     # A run that was stopped may have added some of them already.
-    absent = deliveries.absent_from(facts, changes.purchases)
+    absent = deliveries.absent_from(facts, changes.purchases, nb_new)
     changed = materialize(changes.changed_customers, "changed-customers")
 
     def of_changed_customers(rows: DataFrame) -> DataFrame:
-        return lookup(rows, changed, "id_client", spread_by="id_achat", how="left_semi")
+        return lookup(rows, changed, "id_client", spread_by="id_achat", how="left_semi", hot=hot)
 
     def restated(rows: DataFrame) -> DataFrame:
         bare = rows.select(*map(column, purchases.drop(*LINEAGE_COLUMNS).columns))
-        return star.fact_table(bare.unionByName(absent, allowMissingColumns=True), customers)
+        return star.fact_table(bare.unionByName(absent, allowMissingColumns=True), customers, hot)
 
     gold.patch(name, GOLD[name], of_changed_customers, restated)
