@@ -13,9 +13,11 @@ from tests.support import (
     frame,
     rows_of,
     session_settings,
+    submitted_plans,
     write_files,
 )
 from tillhouse.operators.cleaning import outlier_cutoff
+from tillhouse.operators.star import fact_table
 from tillhouse.plans.silver import read_silver, run_silver
 from tillhouse.queries import snapshot
 from tillhouse.queries.catalog import sql_statements
@@ -127,6 +129,45 @@ def test_a_purchase_shows_at_once_and_gets_its_customer_later(spark, tmp_path):
     assert rows_of(FactTable(spark, str(tmp_path / "job")).waiting(), "id_achat") == [(2,), (5,)]
 
 
+def test_a_batch_of_facts_is_read_at_most_four_times(spark, tmp_path, as_if_large):
+    job, passes = FactTable(spark, str(tmp_path)), []
+    store = job.store
+
+    def store_and_count(batch, batch_id):
+        with submitted_plans() as plans:
+            store(batch, batch_id)
+        passes.append(sum(plan.count("Scan ExistingRDD[purchase") for plan in plans))
+
+    job.store = store_and_count
+    purchases = frame(spark, PURCHASES.silver_schema, small_shop.SILVER_PURCHASES)
+    customers = frame(spark, CUSTOMERS.silver_schema, small_shop.SILVER_CUSTOMERS)
+    replay(job, Feed(purchases, "src_ord"), Feed(customers, "src_ord"), deliveries=2)
+    assert 1 <= max(passes) <= 4
+
+
+def test_null_keys_repeated_rows_and_empty_batches_give_the_fact_table(spark, tmp_path):
+    def odd(dataset, rows):
+        given = frame(spark, dataset.silver_schema, [*rows, rows[0]])
+        return given.union(given.withColumn("id_client", F.lit(None)))
+
+    purchases = odd(PURCHASES, small_shop.SILVER_PURCHASES)
+    customers = odd(CUSTOMERS, small_shop.SILVER_CUSTOMERS)
+    arrivals = [
+        ("id_achat < 3", "false"),
+        ("false", "id_client <=> 1"),
+        ("false", "false"),
+        ("id_achat >= 3", "NOT id_client <=> 1"),
+    ]
+    job = FactTable(spark, str(tmp_path / "job"))
+    for conditions in arrivals:
+        streams = []
+        for name, rows, condition in zip(("achats", "clients"), (purchases, customers), conditions):
+            rows.where(condition).write.parquet(str(tmp_path / name), "append")
+            streams.append(parquet_stream(spark, str(tmp_path / name), rows.schema))
+        job.catch_up(*streams)
+    assert rows_of(job.read()) == rows_of(fact_table(purchases, customers))
+
+
 def test_extra_columns_of_a_stream_pass_through(spark, tmp_path):
     def noted(schema, rows, note):
         return Feed(frame(spark, schema, rows).withColumn("note", F.lit(note)), "src_ord")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import among
@@ -45,13 +45,12 @@ class FactTable(StreamingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        purchases, customers = (
-            batch.where(F.col(name).isNotNull()).select(f"{name}.*") for name in batch.columns
-        )
-        finding = (partial(self._customers.buckets_of, rows) for rows in (purchases, customers))
-        of_buyers, of_newcomers = in_parallel(self.spark, finding)
+        purchases = _rows_of(batch, "purchase")
+        customers, nb_purchases, of_buyers = self._first_pass(batch)
+        of_newcomers = self._customers.buckets_of(customers)
         pending = _union(self._waiting.read(of_newcomers, before=batch_id), purchases)
-        on_file = among(self._customers.read(of_buyers, before=batch_id), purchases, _KEY)
+        in_buckets = self._customers.read(of_buyers, before=batch_id)
+        on_file = among(in_buckets, purchases, _KEY, count=nb_purchases)
         known = materialize(_union(on_file, customers).withColumn("_known", F.lit(True)), "known")
         facts = materialize(fact_table(pending, known), "facts")
 
@@ -74,6 +73,24 @@ class FactTable(StreamingJob):
         unmatched = fact_table(self._waiting.read(before=stored_batches), nobody)
         return _union(self._facts.read(before=stored_batches), unmatched)
 
+    def _first_pass(self, batch: DataFrame) -> tuple[DataFrame, int, list[int]]:
+        """The batch's customers, its number of purchases, and the buckets of their buyers.
+
+        Spark pushes no filter into a micro-batch, so every use of it reads both inputs whole. The
+        customers are therefore set aside, and the purchases are summed up on the way.
+        """
+        is_purchase, seen = F.col("purchase").isNotNull(), Observation()
+        bucket = F.when(is_purchase, self._customers.bucket_for(F.col("purchase")[_KEY]))
+        observed = batch.observe(
+            seen, F.count("purchase").alias("count"), F.collect_set(bucket).alias("buckets")
+        )
+        customers = materialize(_rows_of(observed, "customer"), "newcomers")
+        return customers, seen.get["count"], seen.get["buckets"]
+
+
+def _rows_of(batch: DataFrame, kind: str) -> DataFrame:
+    return batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+
 
 def _union(one: DataFrame, other: DataFrame) -> DataFrame:
     return one.unionByName(other, allowMissingColumns=True)

@@ -9,7 +9,7 @@ import json
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -153,10 +153,14 @@ class BucketedTable:
     ):
         with_bucket = StructType(list(schema)).add(_BUCKET, INT)
         self._batches = BatchTable(spark, path, with_bucket, [_BUCKET], widens=True)
-        self._bucket = F.pmod(F.hash(key), F.lit(buckets))
+        self._buckets = buckets
+        self._bucket = self.bucket_for(F.col(key))
         self._index_name = f"_{buckets}-buckets.json"
         self._compact_every = compact_every
 
+    def bucket_for(self, key: Column) -> Column:
+        return F.pmod(F.hash(key), F.lit(self._buckets))
+
     def buckets_of(self, rows: DataFrame) -> list[int]:
         return [bucket for (bucket,) in rows.select(self._bucket).distinct().collect()]
 
