@@ -6,19 +6,24 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     database,
     frame,
+    physical_plan,
     rows_of,
     session_settings,
+    submitted_plans,
     write_files,
 )
-from tillhouse.operators.csv_records import audit_files
+from tillhouse.operators import csv_records, quoted_lines
+from tillhouse.operators.csv_records import LINES_PER_STRETCH, audit_files
 from tillhouse.operators.quoted_lines import join_quoted_lines
-from tillhouse.plans.bronze import landed_records, run_bronze
+from tillhouse.operators.temporal import as_of_join
+from tillhouse.plans.bronze import landed_records, numbered_within_files, run_bronze
 from tillhouse.queries.catalog import expand
 from tillhouse.schemas import MALFORMED_TABLE, SOURCE_LINES
 from tillhouse.sources.csv_folder import MissingSourceError, read_lines, stream_lines
@@ -112,3 +117,69 @@ def test_a_stray_quote_does_not_swallow_a_file(spark):
     lines = frame(spark, SOURCE_LINES, [(at, "achats.csv", text) for at, text in enumerate(texts)])
     joined = rows_of(join_quoted_lines(lines, max_lines=3), "line_id", "line_text")
     assert joined == list(enumerate([*texts[:4], '"a\nb"']))
+
+
+def test_only_lines_near_an_open_quote_are_shuffled_and_only_once(spark, monkeypatch):
+    texts = ['1,"a, b"', "2,c"] * 2500
+    long_record = ['3,"first', *['say ""more""', "more"] * 300, 'last"']
+    texts[1000 : 1000 + len(long_record)] = long_record
+    lines = frame(spark, SOURCE_LINES, [(at, "achats.csv", text) for at, text in enumerate(texts)])
+    sizes = []
+
+    def watched_join(events, *arguments):
+        sizes.append(events.count())
+        return as_of_join(events, *arguments)
+
+    monkeypatch.setattr(quoted_lines, "as_of_join", watched_join)
+    records = join_quoted_lines(lines)
+
+    assert max(sizes) <= len(long_record) + 2 * LINES_PER_STRETCH
+    assert "hashpartitioning" not in physical_plan(records)
+    expected = list(enumerate(texts))
+    expected[1000 : 1000 + len(long_record)] = [(1000, "\n".join(long_record))]
+    assert rows_of(records, "line_id", "line_text") == expected
+
+
+def test_setting_whole_lines_aside_changes_no_record(spark, monkeypatch):
+    draw = random.Random(2)
+    odd = ['"open', 'shut"', '"', '",x', 'a","b', '5" disk', '""', "", "x\r", 'y"\r', None]
+    texts = [*odd, *['1,"a,b"'] * 20, *["plain"] * 60]
+    ids = sorted(draw.sample(range(-500, 5000), 4000))
+    rows = [(at, draw.choice(["a.csv", "b.csv", None]), draw.choice(texts)) for at in ids]
+    rows += [(6000, "a.csv", '"never shut'), (2**40, "a.csv", "far away")]
+    lines = frame(spark, SOURCE_LINES, rows + rows[::50])
+    monkeypatch.setattr(csv_records, "LINES_PER_STRETCH", 4)
+    narrowed = join_quoted_lines(lines, max_lines=6)
+    assert "LeftAnti" in physical_plan(narrowed)
+    assert join_quoted_lines(lines.limit(0)).isEmpty()
+
+    monkeypatch.setattr(quoted_lines, "MAX_OPEN_SHARE", 0)
+    line_by_line = join_quoted_lines(lines, max_lines=6)
+    assert "LeftAnti" not in physical_plan(line_by_line)
+    assert rows_of(narrowed) == rows_of(line_by_line)
+
+
+def test_records_are_numbered_in_one_shuffle_that_splits_a_large_file(spark, as_if_large):
+    names = ["large.csv"] * 8 + ["small.csv", None]
+    ids = [at for at in range(-300, 20_000) if at % 7] + [4, 4, 2**40]
+    rows = [(at, names[at % 10], f"text {at}") for at in sorted(ids)]
+    landed = frame(spark, "line_id bigint, file_name string, nom string", rows)
+    with submitted_plans() as plans:
+        numbered = numbered_within_files(landed)
+    assert not any("rangepartitioning" in line and "line_id" in line for line in _lines(plans))
+    shuffles = [line for line in _lines([physical_plan(numbered)]) if "Exchange hash" in line]
+    assert sum("_place" in line for line in shuffles) == 2
+
+    expected = [
+        (name, number, row[2])
+        for name in set(names)
+        for number, row in enumerate((row for row in rows if row[1] == name), 1)
+    ]
+    assert_same_rows(numbered.collect(), expected)
+    tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("record_no")).collect()
+    assert max(size for _, size in tasks) < len(rows) / 3
+    assert numbered_within_files(landed.limit(0)).isEmpty()
+
+
+def _lines(plans):
+    return [line for plan in plans for line in plan.splitlines()]

multiline_csv_ingest: work by stretches of lines

Symptom: Landing CSV files with quoted line breaks read and shuffled all lines many times, however few records spanned lines.
Evidence: Quote state and record numbers were carried from line to line, in four shuffles of all the text (404 MB), and the joined records were built again for each reader, in six scans of all lines.
Fix: Carry both from one stretch of 256 lines to the next. Only stretches where a quote may be open are joined line by line, their records are stored once, and numbering takes one shuffle. Lines find their block by number, which keeps that broadcast small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2699 -> 1511 s, shuffle 4.96 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 8.71 -> 4.54 GB, longest task 30 -> 43 s, peak JVM execution memory of a task 470 -> 638 MB; at 6 GB of input CPU 8110 -> 5985 s, shuffle 29.79 -> 10.70 GB, spill 3.78 -> 1.81 GB, read 52.79 -> 27.53 GB, longest task 61 -> 56 s, peak JVM execution memory of a task 1174 -> 1276 MB; with hot keys, at 1 GB of input CPU 1863 -> 1310 s, shuffle 4.85 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 8.46 -> 4.44 GB, longest task 23 -> 32 s, peak JVM execution memory of a task 403 -> 671 MB.

@@ -16,6 +16,16 @@ from tillhouse.operators.joins import lookup
 from tillhouse.runtime import materialize
 from tillhouse.schemas import BRONZE, DATASETS, EXTRA_FIELDS, MALFORMED_TABLE, SOURCE_ORDER
 
+LINES_PER_STRETCH = 256
+
+
+def line_stretch() -> Column:
+    """The number of a line's stretch of neighbours. It rises with ``line_id``.
+
+    What has to be carried along a file can be carried from stretch to stretch, in far fewer rows.
+    """
+    return F.expr(f"line_id div {LINES_PER_STRETCH}")
+
 
 def dataset_of(file_name: Column) -> Column:
     """``clients`` or ``achats`` by the end of a file's name, or null for any other file."""

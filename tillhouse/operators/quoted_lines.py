@@ -3,13 +3,16 @@
 Whether a line starts inside quotes depends on all lines before it, which is why CSV readers give
 such a file to one task. Here the file stays split. Each line with a quote is summed up by what it
 does to that state, and the state is then carried along the file by running aggregates.
+
+That takes shuffles, so it is done only for the stretches of a file in which a quote may be open.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.functions.csv_text import ends_inside_quotes
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.csv_records import line_stretch
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.ordering import running_max, running_sums
 from tillhouse.operators.temporal import as_of_join
 from tillhouse.runtime import materialize
@@ -17,6 +20,8 @@ from tillhouse.schemas import SOURCE_LINES
 
 # A quote that stays open for longer is taken for a stray one.
 MAX_RECORD_LINES = 100_000
+# If a quote may be open in more of the stretches than this, setting the others aside does not pay.
+MAX_OPEN_SHARE = 0.5
 
 
 def join_quoted_lines(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFrame:
@@ -26,7 +31,8 @@ def join_quoted_lines(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> Da
     record and kept anywhere else. Lines under a quote that does not close within ``max_lines``
     stay apart, so the first of them is malformed and the others are not lost with it.
     """
-    carried = as_of_join(lines, _states(lines), "file_name", "line_id", "from_line", "after_line")
+    whole, rest = _set_aside_whole_lines(lines.select(*SOURCE_LINES.names))
+    carried = as_of_join(rest, _states(rest), "file_name", "line_id", "from_line", "after_line")
     was_inside = F.coalesce("inside", F.lit(False))
     marked = carried.select(
         *SOURCE_LINES.names,
@@ -46,11 +52,50 @@ def join_quoted_lines(lines: DataFrame, max_lines: int = MAX_RECORD_LINES) -> Da
         lookup(pieces, closed, "record", spread_by="line_id")
         .groupBy(F.coalesce("first", "line_id"), "file_name")
         .agg(F.array_join(in_order, "\n"))
+        .toDF(*SOURCE_LINES.names)
     )
-    records = marked.where(F.col("record").isNull()).select(*SOURCE_LINES.names).union(joined)
+    single = marked.where(F.col("record").isNull()).select(*SOURCE_LINES.names)
+    records = whole.union(single).union(materialize(joined, "joined-lines"))
     return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
+def _set_aside_whole_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Lines that are surely a record each, and the rest.
+
+    None are set aside if they would be few, or if it would take a shuffle to find them.
+    """
+    seen, is_open = Observation(), F.col("may_be_open")
+    stretches = _stretches(lines).observe(seen, F.avg(is_open.cast("int")).alias("share"))
+    opened = materialize(stretches.where(is_open).select("stretch"), "open-stretches")
+    if (seen.get["share"] or 0) > MAX_OPEN_SHARE or not fits_broadcast(opened):
+        return lines.limit(0), lines
+    whole, rest = (
+        lines.join(F.broadcast(opened), line_stretch() == F.col("stretch"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    return whole, materialize(rest, "open-lines")
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Each ``stretch`` of each file, and whether a quote ``may_be_open`` at a line break in it or
+    just before it. No record reaches into or out of the other stretches."""
+    line, opening, closing = F.col("line_id"), F.col("opening"), F.col("closing")
+    closes = F.col("line_text").contains('"') & ~_stays_open()
+    last_lines = lines.groupBy("file_name", line_stretch().alias("stretch")).agg(
+        F.max(F.when(_opens(), line)).alias("opening"), F.max(F.when(closes, line)).alias("closing")
+    )
+    stretches = materialize(last_lines, "stretches")
+    # A line that closes an open quote and opens none ends outside quotes, wherever it began.
+    ends = stretches.where(opening.isNotNull() | closing.isNotNull()).select(
+        "file_name",
+        (F.col("stretch") + 1).alias("from_stretch"),
+        opening.eqNullSafe(F.greatest(opening, closing)).alias("left_open"),
+    )
+    carried = as_of_join(stretches, ends, "file_name", "stretch", "from_stretch", "left_open")
+    may_be_open = opening.isNotNull() | F.coalesce("left_open", F.lit(False))
+    return carried.select("stretch", may_be_open.alias("may_be_open"))
+
+
 def _states(lines: DataFrame) -> DataFrame:
     """``from_line`` on: whether lines start ``inside`` quotes, and the last ``after_line`` with a
     quote that ended a record. That tells the records of a file apart."""

@@ -2,10 +2,10 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.csv_records import bronze_rows, file_headers, split_records
+from tillhouse.operators.csv_records import bronze_rows, file_headers, line_stretch, split_records
 from tillhouse.operators.ordering import running_sums
 from tillhouse.runtime import scratch_scope
 from tillhouse.schemas import BRONZE, CUSTOMERS, DATASETS, MALFORMED_TABLE, PURCHASES, SOURCE_ORDER
@@ -55,9 +55,26 @@ def landed_records(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def numbered_within_files(landed: DataFrame) -> DataFrame:
-    """The ``landed_records`` with ``record_no``, from 1 in each file, in place of their line."""
-    numbered = running_sums(landed, {"record_no": F.lit(1)}, ["line_id"], within=["file_name"])
-    return numbered.select("file_name", "record_no", *landed.drop("line_id", "file_name").columns)
+    """The ``landed_records`` with ``record_no``, from 1 in each file, in place of their line.
+
+    The records are shuffled once, and numbered within their stretch of lines. Only the sizes of
+    the stretches are added up along each file.
+    """
+    stretched = landed.withColumn("_stretch", line_stretch())
+    # As one value, so that records without a file name find their stretch too.
+    place = F.struct("_stretch", "file_name").alias("_place")
+    sizes = stretched.groupBy("_stretch", "file_name").count()
+    totals = running_sums(sizes, {"so_far": F.col("count")}, ["_stretch"], within=["file_name"])
+    offsets = totals.select(place, (F.col("so_far") - F.col("count")).alias("_offset"))
+    fields = landed.drop("line_id", "file_name").columns
+    position = F.row_number().over(Window.partitionBy("_place").orderBy("line_id"))
+    return (
+        stretched.select(place, "line_id", *fields)
+        .withColumn("_position", position)
+        .join(offsets, "_place", "left")
+        .withColumn("record_no", F.col("_offset") + F.col("_position"))
+        .select("_place.file_name", "record_no", *fields)
+    )
 
 
 def records_per_file(landed: DataFrame) -> DataFrame:

@@ -88,12 +88,18 @@ def number_lines(lines: DataFrame, first_id: int = 1) -> DataFrame:
     block = ["file_name", "block_start"]
     scanned = materialize(lines.withColumn("position", F.monotonically_increasing_id()), "lines")
     blocks = scanned.groupBy(*block).agg(
-        F.count("*").alias("size"), F.max("position").alias("last")
+        F.count("*").alias("size"),
+        F.min("position").alias("first"),
+        F.max("position").alias("last"),
     )
+    block_hash = F.xxhash64(*block)
+    shift = F.col("lines_so_far") - F.col("last") + (first_id - 1)
     shifts = running_sums(blocks, {"lines_so_far": F.col("size")}, block).select(
-        *block, (F.col("lines_so_far") - F.col("last") + (first_id - 1)).alias("shift")
+        block_hash.alias("block_hash"), "first", "last", shift.alias("shift")
     )
-    return scanned.join(materialize(shifts, "blocks"), block).select(
+    # A broadcast by number takes far less memory than one by name. The range keeps the join exact.
+    in_block = (block_hash == F.col("block_hash")) & F.expr("position BETWEEN first AND last")
+    return scanned.join(materialize(shifts, "blocks"), in_block).select(
         (F.col("position") + F.col("shift")).alias("line_id"), "file_name", "line_text"
     )
 
